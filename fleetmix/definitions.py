@@ -1,10 +1,13 @@
 """Plain DuckDB SQL that states what a query returns, from the `.sql` file beside its code.
 
 The statements are written for clarity, not scale, and share nothing with the Spark code. The tests
-compare the two. A statement can select from the input tables and from other statements by name.
+compare the two. A statement selects from the input tables and from other statements by name. With
+`($name)` it runs another statement on its own common table expressions, in place of the tables or
+statements that they are named after.
 """
 
 import re
+from collections.abc import Set
 from functools import cache
 from graphlib import TopologicalSorter
 from pathlib import Path
@@ -15,19 +18,24 @@ def has_definition(name: str) -> bool:
     return name in _statements()
 
 
-def sql_definition(name: str) -> str:
-    """The query's statement, preceded by all that it builds on."""
-    statements = _statements()
+def sql_definition(name: str, replaced: Set[str] = frozenset()) -> str:
+    """The query's statement, preceded by all that it builds on except the `replaced` ones."""
     needs, pending = {}, [name]
     while pending:
         current = pending.pop()
-        sources = re.findall(r"\b(?:FROM|JOIN) (\w+)", statements[current])
-        needs[current] = sorted(set(sources) & statements.keys())
+        sources = set(re.findall(r"\b(?:FROM|JOIN) (\w+)", _statements()[current]))
+        needs[current] = sorted(sources & _statements().keys() - replaced)
         pending.extend(source for source in needs[current] if source not in needs)
-    steps = (f"{step} AS (\n{statements[step]})" for step in TopologicalSorter(needs).static_order())
+    steps = (f"{step} AS (\n{_expanded(step)})" for step in TopologicalSorter(needs).static_order())
     return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"
 
 
+def _expanded(name: str) -> str:
+    statement = _statements()[name]
+    own = set(re.findall(r"(\w+) AS \(", statement))
+    return re.sub(r"(?<=\()\$(\w+)", lambda call: sql_definition(call[1], own), statement)
+
+
 @cache
 def _statements() -> dict[str, str]:
     files = Path(__file__).parent.rglob("*.sql")

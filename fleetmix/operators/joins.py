@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetmix.functions.sql import derive, listed
 from fleetmix.operators.lineage import Measured, measure
+from fleetmix.operators.partitioning import shuffle_tasks
 
 _MAX_SALTS = 1000
 
@@ -36,7 +37,7 @@ def lookup(
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
+    salts = min(shuffle_tasks(rows.sparkSession), _MAX_SALTS)
     key_hash = f"xxhash64({listed(keys)})"
     # At most 4 * salts hashes, among them every key that holds a quarter of a task's fair share.
     (hot,) = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], 1 / (4 * salts)).first()

@@ -15,6 +15,7 @@ from fleetmix.functions.sql import derive, exprs, listed
 from fleetmix.operators.joins import lookup
 from fleetmix.operators.lineage import Measured, materialize, measure
 from fleetmix.operators.ordered import top_per_group
+from fleetmix.operators.partitioning import spread
 
 CELL_SIZE = 4096
 _AXES_PER_SPLIT = 4
@@ -96,9 +97,8 @@ def _search(queries: DataFrame, candidates: DataFrame, wanted: int) -> DataFrame
         offsets = np.arange(len(nearest) + 1, dtype=np.int32) * nearest.shape[1]
         return visitors.append_column("peers", pa.ListArray.from_arrays(offsets, pairs))
 
-    tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    visiting = queries.select("cell", "point", "reach").repartition(tasks, "cell")
-    resident = candidates.select(*exprs(cell="cell", point="point", id="id")).repartition(tasks, "cell")
+    visiting = spread(queries.select("cell", "point", "reach"), "cell")
+    resident = spread(candidates.select(*exprs(cell="cell", point="point", id="id")), "cell")
     peer = f"struct<distance: double, id: {candidates.schema['id'].dataType.simpleString()}>"
     schema = f"cell string, point array<double>, reach double, peers array<{peer}>"
     found = visiting.groupBy("cell").cogroup(resident.groupBy("cell")).applyInArrow(search, schema)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from fleetmix.functions.sql import derive, exprs, listed
+from fleetmix.operators.partitioning import spread
 
 
 def one_edit_groups(texts: DataFrame, keys: Sequence[str], text: str, member: str) -> DataFrame:
@@ -16,9 +17,8 @@ def one_edit_groups(texts: DataFrame, keys: Sequence[str], text: str, member: st
     one edit apart exactly if they share such a pattern. A pattern fits at most one text per
     character of the alphabet, so no group can be large, and only its 128-bit digest is shuffled.
     """
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = texts.repartition(tasks, *keys, text)
-    variants = derive(spread, _variant=f"explode(sequence(0, 2 * length({text})))")
+    texts = spread(texts, *keys, text)
+    variants = derive(texts, _variant=f"explode(sequence(0, 2 * length({text})))")
     pattern = f"overlay(binary({text}), binary('*'), int(_variant DIV 2) + 1, _variant % 2)"
     hashed = listed([*keys, "_pattern"])
     return (

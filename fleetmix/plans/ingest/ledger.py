@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetmix.functions.counts import known_sum
 from fleetmix.functions.sql import derive, exprs
-from fleetmix.operators.lineage import materialize, measure
+from fleetmix.operators.lineage import materialize
 from fleetmix.sources.folders import fetch_files, scan_file_names, unpack_files
 from fleetmix.sources.paths import scratch_folder
 from fleetmix.sources.stages import load_stage, save_stage
@@ -21,7 +21,6 @@ from fleetmix.sources.tables import FUEL, FUEL_WORKBOOKS
 from fleetmix.sources.workbooks import FUEL_SHEET, decode_workbooks, rejected_files, sheet_lines
 
 LINES_BY_RUN = "fuel_lines_by_run"
-FILES_PER_TASK = 64
 
 # The history that `ingest_new_workbooks` replays: a first load, a catch-up, and a run with no news.
 RUN_CUTOFFS = (datetime(2022, 2, 1, tzinfo=UTC), None, None)
@@ -43,10 +42,8 @@ def run_incremental_ingest(spark: SparkSession, input_dir: str, output_dir: str)
     """Load the fuel workbooks that the ledger doesn't name yet, without opening any other."""
     ledger = stored_ledger(spark, output_dir)
     run = max(ledger.last_batch(), 0) + 1
-    new = measure(scan_file_names(spark, input_dir).join(ledger.read(), "file_name", "anti"))
-    tasks = max(min(new.rows, spark.sparkContext.defaultParallelism), new.rows // FILES_PER_TASK, 1)
-    files = fetch_files(new.frame.repartition(tasks, "file_name"), input_dir)
-    decoded = materialize(decode_workbooks(files, FUEL_SHEET))
+    new = scan_file_names(spark, input_dir).join(ledger.read(), "file_name", "anti")
+    decoded = materialize(decode_workbooks(fetch_files(new, input_dir), FUEL_SHEET))
     rejected_files(decoded)
     save_stage(sheet_lines(decoded).select(*FUEL.columns), output_dir, f"{LINES_BY_RUN}/run={run}")
     entries = decoded.groupBy("file_name", "ano").agg(

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetmix.operators.partitioning import spread
 from fleetmix.sources.paths import SharedPath, scratch_folder
 
 FILES_SCHEMA = "file_name string, content binary"
@@ -41,7 +42,7 @@ def scan_file_names(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fetch_files(names: DataFrame, folder: str) -> DataFrame:
-    """Read just the files of a folder that `names` lists under `file_name`."""
+    """Read, once each, just the files of a folder that `names` lists under `file_name`."""
     location = SharedPath(names.sparkSession, folder).qualified()
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,7 +52,7 @@ def fetch_files(names: DataFrame, folder: str) -> DataFrame:
                 with system.open_input_file(f"{path}/{name}") as file:
                     yield pa.record_batch({"file_name": [name], "content": [file.read()]})
 
-    return names.select("file_name").mapInArrow(fetch, FILES_SCHEMA)
+    return spread(names.select("file_name"), "file_name").distinct().mapInArrow(fetch, FILES_SCHEMA)
 
 
 def unpack_files(files: DataFrame, folder: str | None = None) -> str:

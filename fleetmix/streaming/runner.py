@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from fleetmix.sources.folders import named_files
+from fleetmix.functions.sql import derive
+from fleetmix.sources.folders import named_files, unpack_files
 from fleetmix.sources.paths import SharedPath
 from fleetmix.sources.stored import StoredTable
 from fleetmix.sources.tables import Table
@@ -48,12 +49,18 @@ def watch_data_folder(spark: SparkSession, table: Table, data_dir: str) -> DataF
 
 
 def watch_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the files that arrive in a folder, as `file_name` and `content`.
+    """Stream the `file_name` of each file that arrives in a folder, for `fetch_files` to read.
 
-    Empty files and names that start with a dot or an underscore are taken as uploads in progress.
+    A batch can repeat its names: Spark does that when one of them has brackets or braces. Empty
+    files, and names that start with a dot or an underscore, are taken for unfinished uploads.
     """
     reader = _reader(spark, files_per_batch).format("binaryFile").schema(_BINARY_FILE)
-    return named_files(reader.load(str(folder)))
+    return named_files(reader.load(str(folder))).select("file_name")
+
+
+def deliver_files(packed: DataFrame) -> str:
+    """Unpack files into a new folder, under names that `watch_files` takes for finished ones."""
+    return unpack_files(derive(packed, file_name="regexp_replace(file_name, '^[._]', 'file $0')"))
 
 
 def first_deliveries(revisions: DataFrame) -> DataFrame:

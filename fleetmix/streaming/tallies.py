@@ -11,14 +11,21 @@ from fleetmix.operators.joins import join_on
 from fleetmix.operators.lineage import materialize, measure
 from fleetmix.plans.estimate import model
 from fleetmix.plans.estimate.jobs import ESTIMATE_SCHEMA
-from fleetmix.plans.ingest.jobs import TYPE_TOTALS_SCHEMA, type_folder
+from fleetmix.plans.ingest.jobs import TYPE_TOTALS_SCHEMA
 from fleetmix.plans.lines import IS_KEPT_TYPE, counted_fuel
+from fleetmix.sources.folders import fetch_files
 from fleetmix.sources.paths import scratch_folder
 from fleetmix.sources.stages import in_year_parts
 from fleetmix.sources.stored import SINGLE_PART, StoredTable
-from fleetmix.sources.tables import FUEL, TYPES
+from fleetmix.sources.tables import FUEL, TYPE_WORKBOOKS, TYPES
 from fleetmix.sources.workbooks import TYPE_SHEET, decode_workbooks, rejected_files, sheet_lines
-from fleetmix.streaming.runner import RunningJob, maintain, watch_data_folder, watch_files
+from fleetmix.streaming.runner import (
+    RunningJob,
+    deliver_files,
+    maintain,
+    watch_data_folder,
+    watch_files,
+)
 from fleetmix.vocabulary import FUEL_COLUMNS, STATE_YEAR, TYPE_COLUMNS
 
 FUEL_TOTALS_SCHEMA = "ano string, uf string, combustivel string, quantidade double"
@@ -42,14 +49,16 @@ def start_fuel_totals(fuel: DataFrame, output_dir: str, interval: str | None = N
     return maintain(table, totals, update, "complete", interval)
 
 
-def start_type_totals(files: DataFrame, output_dir: str, interval: str | None = None) -> RunningJob:
-    """Add each arriving type workbook to `live_type_totals`. Rejected files are logged."""
+def start_type_totals(
+    spark: SparkSession, input_dir: str, output_dir: str, interval: str | None = None
+) -> RunningJob:
+    """Add each type workbook that reaches a folder to `live_type_totals`, or log its rejection."""
     schema = f"{TYPE_TOTALS_SCHEMA}, files bigint"
-    table = StoredTable(files.sparkSession, f"{output_dir}/live_type_totals", schema, SINGLE_PART)
+    table = StoredTable(spark, f"{output_dir}/live_type_totals", schema, SINGLE_PART)
     key = [*STATE_YEAR, "tipo"]
 
-    def update(rows: DataFrame, batch: int) -> None:
-        decoded = materialize(rows)
+    def update(names: DataFrame, batch: int) -> None:
+        decoded = materialize(decode_workbooks(fetch_files(names, input_dir), TYPE_SHEET))
         rejected_files(decoded)
         arrived = (
             sheet_lines(decoded)
@@ -60,7 +69,7 @@ def start_type_totals(files: DataFrame, output_dir: str, interval: str | None =
         together = table.read().unionByName(arrived).groupBy(*key)
         table.replace(together.agg(*exprs(qtde=strict_sum("qtde"), files="sum(files)")), batch=batch)
 
-    return maintain(table, decode_workbooks(files, TYPE_SHEET), update, interval=interval)
+    return maintain(table, watch_files(spark, input_dir), update, interval=interval)
 
 
 def start_estimate(
@@ -94,8 +103,8 @@ def stream_fuel_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_type_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the type workbooks, and give the state totals once all of them have arrived."""
-    files = watch_files(spark, type_folder(spark, data_dir))
-    return start_type_totals(files, scratch_folder(spark, "stream")).result()
+    inbox = deliver_files(TYPE_WORKBOOKS.read(spark, data_dir))
+    return start_type_totals(spark, inbox, scratch_folder(spark, "stream")).result()
 
 
 def stream_fleet_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
