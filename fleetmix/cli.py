@@ -9,7 +9,8 @@ from pyspark.sql import SparkSession
 
 from fleetmix import queries
 from fleetmix.operators.lineage import materialize
-from fleetmix.plans.estimate.jobs import run_estimate, run_refresh
+from fleetmix.plans.estimate.editions import run_refresh
+from fleetmix.plans.estimate.jobs import run_estimate
 from fleetmix.plans.ingest.exports import publish_fuel_lines, save_both_tallies
 from fleetmix.plans.ingest.jobs import run_from_workbooks, run_fuel_ingest, run_type_ingest
 from fleetmix.plans.ingest.ledger import run_incremental_ingest

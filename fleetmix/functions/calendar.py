@@ -4,17 +4,18 @@ from fleetmix.functions.sql import literal
 
 MINUTE_MICROS = 60_000_000
 DAY_MICROS = 24 * 60 * MINUTE_MICROS
-FOUR_DIGITS = r"\A[0-9]{4}\z"
+FOUR_DIGITS = literal("[0-9]{4}")
 
 
 def is_year(text: str) -> str:
-    """Whether the text is exactly four digits."""
-    return f"{text} RLIKE {literal(FOUR_DIGITS)}"
+    """Whether the text is exactly four digits. The cast spares ordinary years the slower pattern."""
+    digits = f"try_cast({text} AS INT) >= 1000 OR {text} RLIKE {FOUR_DIGITS}"
+    return f"coalesce(octet_length({text}) = 4 AND ({digits}), false)"
 
 
 def year_in(text: str) -> str:
     """The first four consecutive digits of the text, or null."""
-    return f"regexp_substr({text}, '[0-9]{{4}}')"
+    return f"regexp_substr({text}, {FOUR_DIGITS})"
 
 
 def year_text(year: str) -> str:
@@ -34,5 +35,10 @@ def utc_day(instant: str) -> str:
 
 
 def utc_month(instant: str) -> str:
-    """The UTC month of an instant, as `yyyy-MM`."""
-    return f"left(string({utc_day(instant)}), 7)"
+    """The UTC month of an instant, as a number such as 202501."""
+    return f"(year({utc_day(instant)}) * 100 + month({utc_day(instant)}))"
+
+
+def month_text(month: str) -> str:
+    """A number from `utc_month` as `yyyy-MM`."""
+    return f"format_string('%04d-%02d', {month} DIV 100, {month} % 100)"

@@ -58,6 +58,13 @@ def row_total(counts: Collection[str]) -> str:
     return f"IF(coalesce({listed(counts)}) IS NULL, NULL, {added(map(or_zero, counts))})"
 
 
+def row_median(values: Iterable[str]) -> str:
+    """The median of the non-null values of one row, or null if all are null."""
+    ranked = f"sort_array(array_compact(array({listed(values)})))"
+    middle = "(get(v, int((size(v) - 1) / 2)) + get(v, int(size(v) / 2))) / 2"
+    return f"transform(array({ranked}), v -> {middle})[0]"
+
+
 def whole(count: str) -> str:
     """The nearest whole number, with ties to even. Adding zero turns -0.0 into 0.0."""
     return f"(rint({count}) + 0D)"

@@ -4,17 +4,22 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from fleetmix.functions.sql import derive, exprs, listed
+from fleetmix.functions.sql import derive, exprs, listed, over
 from fleetmix.operators.joins import lookup
 from fleetmix.operators.lineage import materialize
 from fleetmix.operators.ordered import scan_in_order
 
+_REMAINDER_BINS = 32
+
 
 def apportion(rows: DataFrame, keys: Sequence[str], tie_break: str) -> DataFrame:
     """Divide whole units by largest remainder, into the new column `received`.
 
     Rows need three bigint columns: their own `weight`, and their group's `amount` and
     `total_weight`. Remainders are compared exactly; ties go to the smaller `tie_break`.
+
+    A histogram of each group's remainders shows in which bin the spare units run out. Only that
+    bin's rows are shuffled and ranked. The rows are read several times, so they should be cheap.
     """
 
     def exactly(operator: str) -> str:
@@ -22,12 +27,26 @@ def apportion(rows: DataFrame, keys: Sequence[str], tie_break: str) -> DataFrame
         wide = f"CAST(amount AS DECIMAL(19)) * CAST(weight AS DECIMAL(19)) {operator} total_weight"
         return f"coalesce({narrow}, bigint({wide}))"
 
-    quotas = derive(rows, _floor=exactly("DIV"), _shortfall=f"total_weight - {exactly('%')}")
-    ranked = scan_in_order(
-        quotas, keys, ["_shortfall", tie_break], sums={"_rows": "1", "_floors": "_floor"}
+    quotas = derive(
+        rows,
+        _floor=exactly("DIV"),
+        _shortfall=f"total_weight - {exactly('%')}",
+        _bin=f"int(_shortfall / total_weight * {_REMAINDER_BINS})",
+    )
+    bins = quotas.groupBy(*keys, "_bin").agg(
+        *exprs(size="count(*)", floors="sum(_floor)", amount="max(amount)")
+    )
+    spare = f"amount - sum(floors) {over(keys)} - (sum(size) {over(keys, ['_bin'])} - size)"
+    last_bins = derive(bins, _spare=spare).where("_spare >= 0 AND _spare < size")
+    marked = lookup(quotas, last_bins.selectExpr(*keys, "_bin AS _last_bin", "_spare"), keys)
+
+    settled = marked.where("_bin != _last_bin")
+    contested = scan_in_order(
+        marked.where("_bin = _last_bin"), keys, ["_shortfall", tie_break], sums={"_turn": "1"}
+    )
+    return settled.selectExpr(*rows.columns, "_floor + int(_bin < _last_bin) AS received").union(
+        contested.selectExpr(*rows.columns, "_floor + int(_turn_so_far <= _spare)")
     )
-    received = "_floor + IF(_rows_so_far <= amount - _floors_total, 1, 0)"
-    return ranked.select(*rows.columns, *exprs(received=received))
 
 
 def spread_excess(rows: DataFrame, keys: Sequence[str], claim: str, cap: str) -> DataFrame:

@@ -11,6 +11,11 @@ from fleetmix.operators.lineage import Measured, measure
 from fleetmix.operators.partitioning import shuffle_tasks
 
 _MAX_SALTS = 1000
+_HASH_BYTES_PER_TASK = 64 * 2**20
+
+# Spark holds its broadcast threshold against compressed files. Tables here are measured as rows in
+# memory, which are at least this much larger.
+_COMPRESSION = 6
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -31,23 +36,25 @@ def lookup(
     those takes a pass over `rows`, which should therefore be a scan or materialised.
     """
     measured = table if isinstance(table, Measured) else measure(table)
-    if measured.bytes <= _broadcast_threshold(rows.sparkSession):
+    if measured.bytes <= _COMPRESSION * _broadcast_threshold(rows.sparkSession):
         return join_on(rows, F.broadcast(measured.frame), keys, how)
-    return _salted_join(rows, measured.frame, keys, how)
+    return _salted_join(rows, measured, keys, how)
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    salts = min(shuffle_tasks(rows.sparkSession), _MAX_SALTS)
+def _salted_join(rows: DataFrame, table: Measured, keys: Sequence[str], how: str) -> DataFrame:
+    tasks = shuffle_tasks(rows.sparkSession)
+    salts = min(4 * tasks, _MAX_SALTS)
     key_hash = f"xxhash64({listed(keys)})"
-    # At most 4 * salts hashes, among them every key that holds a quarter of a task's fair share.
-    (hot,) = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], 1 / (4 * salts)).first()
+    # At most `salts` hashes, among them every key with more than one in `salts` of the rows.
+    (hot,) = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], 1 / salts).first()
     is_hot = f"{key_hash} IN ({listed(f'{value}L' for value in hot)})" if hot else "false"
 
     # The partition id spreads exact copies. Unlike a random salt, it is the same in a retried task.
-    salt = f"pmod(hash(spark_partition_id(), {listed(rows.columns)}), {salts})"
-    salted = derive(rows, _salt=f"IF({is_hot}, {salt}, 0)")
-    copies = derive(table, _salt=f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0)))")
-    return join_on(salted, copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    salt = f"pmod(bigint(hash({listed(rows.columns)})) + spark_partition_id(), {salts})"
+    salted = derive(rows, _salt=f"IF({is_hot}, int({salt}), 0)")
+    copies = derive(table.frame, _salt=f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0)))")
+    strategy = "shuffle_hash" if table.bytes <= tasks * _HASH_BYTES_PER_TASK else "merge"
+    return join_on(salted, copies.hint(strategy), [*keys, "_salt"], how).drop("_salt")
 
 
 def _broadcast_threshold(spark: SparkSession) -> int:

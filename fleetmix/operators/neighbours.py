@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from fleetmix.functions.counts import INFINITY
 from fleetmix.functions.sql import derive, exprs, listed
 from fleetmix.operators.joins import lookup
 from fleetmix.operators.lineage import Measured, materialize, measure
@@ -26,13 +27,16 @@ def nearest_neighbours(
     rows: DataFrame, identity: str, coordinates: Sequence[str], k: int, cell_size: int = CELL_SIZE
 ) -> DataFrame:
     """Each row's `id` with its `k` nearest others, as `peer`, `position` from 1 and `distance`."""
-    points = materialize(rows.select(*exprs(id=identity, point=f"array({listed(coordinates)})")))
+    located = rows.select(*exprs(id=identity, point=f"array({listed(coordinates)})"))
+    points = materialize(located)
     # Of the rows at one spot, one searches for all, and any k + 1 are as near as the rest.
-    candidates = materialize(top_per_group(points, ["point"], ["id"], k + 1))
-    placed, levels = _divide(candidates, len(coordinates), cell_size)
+    candidates = top_per_group(points, ["point"], ["id"], k + 1)
+    placed, levels = _divide(candidates, len(coordinates), max(cell_size, k + 1))
 
-    at_home = materialize(_search(placed.where("position = 1"), placed, k + 1))
-    found = at_home.union(_search(_cells_in_reach(at_home, levels), placed, k + 1)) if levels else at_home
+    found = _search(placed.where("position = 1"), placed, k + 1)
+    if levels:
+        at_home = materialize(found)
+        found = at_home.union(_search(_cells_in_reach(at_home, levels), placed, k + 1))
     best = f"slice(sort_array(flatten(collect_list(peers))), 1, {k + 1})"
     nearest = lookup(points, found.groupBy("point").agg(*exprs(peers=best)), ["point"])
     others = f"posexplode(slice(filter(peers, other -> other.id != id), 1, {k})) AS (index, other)"
@@ -53,14 +57,15 @@ def _divide(points: DataFrame, dimensions: int, cell_size: int) -> tuple[DataFra
             'low', min(point[{axis}]), 'mean', avg(point[{axis}]), 'high', max(point[{axis}]))"""
         for axis in range(dimensions)
     )
+    extent = exprs(crowded=f"count(*) > {cell_size}", box=f"array({axes})")
     widest = f"slice(sort_array(filter(box, a -> a.low < a.high), false), 1, {_AXES_PER_SPLIT})"
     cut = "IF(a.mean >= a.low AND a.mean < a.high, a.mean, a.low)"
     side = f"aggregate({widest}, 0, (code, a) -> 2 * code + int(point[a.axis] > {cut}))"
 
-    placed, levels = derive(points, cell="''", reach="double('Infinity')"), []
+    divided, levels = derive(points, cell="''", reach=INFINITY), []
     while True:
-        boxes = placed.groupBy("cell").agg(*exprs(crowded=f"count(*) > {cell_size}", box=f"array({axes})"))
-        cells = measure(boxes, any_crowded="bool_or(crowded)")
+        placed = materialize(divided)
+        cells = measure(placed.groupBy("cell").agg(*extent), any_crowded="bool_or(crowded)")
         levels.append(cells)
         if not cells.metrics["any_crowded"]:
             return placed, levels[1:]
@@ -68,14 +73,13 @@ def _divide(points: DataFrame, dimensions: int, cell_size: int) -> tuple[DataFra
             lookup(placed, cells, ["cell"]),
             cell=f"concat(cell, char(ascii('a') + IF(crowded, {side}, 0)))",
             reach=f"IF(crowded, {_length('a.high - a.low')}, reach)",
-        )
-        placed = materialize(divided.drop("crowded", "box"))
+        ).drop("crowded", "box")
 
 
 def _cells_in_reach(queries: DataFrame, levels: list[Measured]) -> DataFrame:
     """Walk down the levels, keeping each query in all cells within its reach except its own."""
     gap = _length("greatest(a.low - point[a.axis], point[a.axis] - a.high, 0D)")
-    visits = queries.selectExpr("point", "reach", "cell AS home", "'' AS cell")
+    visits = queries.selectExpr("point", "reach", "cell AS home", "left(cell, 0) AS cell")
     for cells in levels:
         children = cells.select("left(cell, length(cell) - 1) AS parent", "cell", "box")
         entered = lookup(visits.withColumnRenamed("cell", "parent"), children, ["parent"], "inner")

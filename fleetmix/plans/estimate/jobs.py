@@ -1,17 +1,13 @@
-"""Publishing the estimate, and keeping a stored copy current as states reissue their tallies."""
+"""The main job: from the two tallies to the published estimate."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetmix.functions.sql import derive, exprs
-from fleetmix.operators.joins import join_on, lookup
-from fleetmix.operators.lineage import materialize, measure
+from fleetmix.operators.lineage import materialize
 from fleetmix.plans.estimate.model import estimate_fleet
 from fleetmix.sources.csv import write_csv_file
 from fleetmix.sources.paths import scratch_folder
-from fleetmix.sources.stages import in_year_parts
-from fleetmix.sources.stored import StoredTable
-from fleetmix.sources.tables import EDITIONS, FUEL, TYPES
-from fleetmix.vocabulary import ESTIMATE_KEY, STATE_YEAR
+from fleetmix.sources.tables import FUEL, TYPES
+from fleetmix.vocabulary import ESTIMATE_KEY
 
 ESTIMATE = "fleet_estimate"
 ESTIMATE_SCHEMA = "ano string, uf string, tipo string, combustivel string, qtde double"
@@ -29,56 +25,7 @@ def run_estimate(spark: SparkSession, fuel_path: str, type_path: str, output_dir
     return publish_estimate(FUEL.load(spark, fuel_path), TYPES.load(spark, type_path), output_dir)
 
 
-def stored_estimate(spark: SparkSession, output_dir: str) -> StoredTable:
-    """The estimate kept by year; `refreshed` marks the years that an edition has changed."""
-    return StoredTable(spark, f"{output_dir}/{ESTIMATE}", f"{ESTIMATE_SCHEMA}, refreshed boolean")
-
-
-def store_estimate(table: StoredTable, fuel: DataFrame, types: DataFrame) -> None:
-    """Fill the stored estimate from the tallies as first published."""
-    table.replace(derive(estimate_fleet(fuel, types), refreshed="false"))
-
-
-def apply_editions(table: StoredTable, fuel: DataFrame, types: DataFrame, editions: DataFrame) -> None:
-    """Redo the years that `editions` touch, with each state-year's latest edition as its tally.
-
-    An edition moves its year's factor, so the whole year is redone, and `editions` must hold all
-    editions of the years that it touches. Other years are neither read nor written.
-    """
-    latest = measure(
-        editions.groupBy(*STATE_YEAR).agg(*exprs(issued_at="max(issued_at)")),
-        years=f"collect_set({table.part})",
-    )
-    years = latest.metrics["years"]
-    if not years:
-        return
-    in_force = lookup(editions, latest, [*STATE_YEAR, "issued_at"], "semi").drop("issued_at")
-    unchanged = lookup(types.where(in_year_parts(years)), latest, STATE_YEAR, "anti")
-    estimate = estimate_fleet(fuel.where(in_year_parts(years)), unchanged.unionByName(in_force))
-    reissued = latest.frame.selectExpr("ano", "true AS refreshed").distinct()
-    marked = join_on(estimate, reissued, ["ano"]).fillna({"refreshed": False})
-    table.replace(marked, years)
-
-
-def run_refresh(
-    spark: SparkSession, fuel_path: str, type_path: str, editions_path: str, output_dir: str
-) -> DataFrame:
-    """Apply reissued type tallies to the stored estimate, which is first built if it is missing."""
-    fuel, types = FUEL.load(spark, fuel_path), TYPES.load(spark, type_path)
-    table = stored_estimate(spark, output_dir)
-    if not table.exists():
-        store_estimate(table, fuel, types)
-    apply_editions(table, fuel, types, EDITIONS.load(spark, editions_path))
-    return table.read()
-
-
 def fleet_by_type_and_fuel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the vehicles per year, state, type and fuel, and publish them as CSV."""
     output_dir = scratch_folder(spark, "estimate")
     return run_estimate(spark, FUEL.path(data_dir), TYPES.path(data_dir), output_dir)
-
-
-def refresh_fleet_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the estimate, then redo just the years for which states reissued their type tally."""
-    inputs = (table.path(data_dir) for table in (FUEL, TYPES, EDITIONS))
-    return run_refresh(spark, *inputs, scratch_folder(spark, "refresh"))

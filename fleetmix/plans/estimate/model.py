@@ -30,6 +30,7 @@ HEAVY = tuple(map(slug, HEAVY_TYPES))
 FLEX_USERS = ("automovel", "utilitario")
 LIGHT_TRUCKS = ("caminhonete", "camioneta")
 SINGLE_FUEL_PAIRS = tuple(pair for pair in PAIRS if pair.tipo not in LIGHT_TYPES)
+HAS_VOIDED_TYPE = " OR ".join(f"(has_{column} AND {column} IS NULL)" for column in TYPE_COLUMNS)
 
 
 def sum_lines(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -63,7 +64,7 @@ def with_factor(sheet: DataFrame, scope: Sequence[str] = ("ano",)) -> DataFrame:
     A voided fuel total is left out, but a voided type total voids the factor. The sheet must be at
     state level, so that a scope has no more rows than there are states.
     """
-    voided = f"bool_or({_fleet_of(TYPE_COLUMNS)} IS NULL) {over(scope)}"
+    voided = f"bool_or({HAS_VOIDED_TYPE}) {over(scope)}"
     totals = derive(
         sheet,
         fuel_fleet=f"sum({row_total(FUEL_COLUMNS)}) {over(scope)}",

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetmix.functions.counts import added, known_sum, row_total, strict_sum
-from fleetmix.functions.sql import derive, exprs, literal
+from fleetmix.functions.sql import derive, exprs, literal, over
 from fleetmix.operators.reshape import unstack
 from fleetmix.plans.estimate import model
 from fleetmix.sources.tables import read_tallies
-from fleetmix.vocabulary import ESTIMATE_KEY, FUEL_COLUMNS, PAIRS, STATE_YEAR
+from fleetmix.vocabulary import ESTIMATE_KEY, FUEL_COLUMNS, PAIRS, STATE_YEAR, TYPE_COLUMNS
 
 
 def subtotals(estimate: DataFrame) -> DataFrame:
@@ -63,6 +63,39 @@ def diagnostics(fuel: DataFrame, types: DataFrame) -> DataFrame:
     )
 
 
+def factor_influence(fuel: DataFrame, types: DataFrame) -> DataFrame:
+    """What each year's factor would be without each state, and by how much the state moves it.
+
+    `voids_year` marks the states whose blank type counts leave the year without a factor.
+    """
+    sheet = model.state_sheet(fuel, types)
+    states = sheet.select(
+        *STATE_YEAR,
+        *exprs(
+            fuel_total=row_total(FUEL_COLUMNS),
+            type_total=row_total(TYPE_COLUMNS),
+            voids_year=model.HAS_VOIDED_TYPE,
+        ),
+    ).where("voids_year OR coalesce(fuel_total, type_total) IS NOT NULL")
+
+    def ratio(frames: list[str]) -> str:
+        windows = [over(["ano"], ["uf"], f"ROWS BETWEEN {frame}") for frame in frames]
+        fuels, types, voids = (
+            row_total([f"sum({value}) {window}" for window in windows])
+            for value in ("fuel_total", "type_total", "int(voids_year)")
+        )
+        return f"IF({voids} > 0, NULL, try_divide({fuels}, {types}))"
+
+    factors = derive(
+        states,
+        factor=ratio(["UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"]),
+        factor_without=ratio(
+            ["UNBOUNDED PRECEDING AND 1 PRECEDING", "1 FOLLOWING AND UNBOUNDED FOLLOWING"]
+        ),
+    )
+    return derive(factors, influence="factor - factor_without")
+
+
 def fleet_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the estimate with every subtotal, from single cells up to the national fleet."""
     return subtotals(model.estimate_fleet(*read_tallies(spark, data_dir)))
@@ -78,5 +111,10 @@ def estimate_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics(*read_tallies(spark, data_dir))
 
 
+def state_factor_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which states pull each year's correction factor, or void it."""
+    return factor_influence(*read_tallies(spark, data_dir))
+
+
 def _how_many(cells: list[str], test: str) -> str:
     return added(f"IF({cell} {test}, 1L, 0L)" for cell in cells)

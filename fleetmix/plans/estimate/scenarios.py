@@ -39,8 +39,8 @@ def compare_scenarios(
     )
 
 
-def changed_cells(fuel: DataFrame, types: DataFrame) -> DataFrame:
-    """The cells that differ before and after an edit of the tallies, and by how much.
+def before_and_after(fuel: DataFrame, types: DataFrame) -> DataFrame:
+    """The estimate's cells before and after an edit of the tallies, and their `change`.
 
     Each line's `edit` says whether it is `kept`, `removed` or `added`.
     """
@@ -50,10 +50,15 @@ def changed_cells(fuel: DataFrame, types: DataFrame) -> DataFrame:
         .groupBy(*keys, "label")
         .agg(*exprs(vehicles=f"sum({contagious('vehicles')})"))
     )
-    sides = "array(IF(edit = 'added', NULL, 'qtde_before'), IF(edit = 'removed', NULL, 'qtde_after'))"
-    both = derive(totals, scenario=f"explode(array_compact({sides}))")
+    sides = "IF(edit = 'added', NULL, 'qtde_before'), IF(edit = 'removed', NULL, 'qtde_after')"
+    both = derive(totals, scenario=f"explode(array_compact(array({sides})))")
     cells = compare_scenarios(both, ["qtde_before", "qtde_after"])
-    return derive(cells.where("NOT qtde_before <=> qtde_after"), change="qtde_after - qtde_before")
+    return derive(cells, change="qtde_after - qtde_before")
+
+
+def changed_cells(fuel: DataFrame, types: DataFrame) -> DataFrame:
+    """Those rows of `before_and_after` that differ. A null differs from a number."""
+    return before_and_after(fuel, types).where("NOT qtde_before <=> qtde_after")
 
 
 def estimate_skipping_blanks(fuel: DataFrame, types: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ def save_both_tallies(fuel: DataFrame, types: DataFrame, output_dir: str) -> Non
 
 
 def load_both_tallies(
-    spark: SparkSession, output_dir: str, years: Collection[str] | None = None
+    spark: SparkSession, output_dir: str, years: Collection[int] | None = None
 ) -> DataFrame:
     """The lines that `save_both_tallies` staged, of all years or the given ones."""
     return load_stage(spark, output_dir, BOTH_TALLIES, BOTH_TALLIES_SCHEMA, years)

@@ -19,7 +19,7 @@ from fleetmix.sources.workbooks import (
     TYPE_SHEET,
     Layout,
     decode_workbooks,
-    rejected_files,
+    report_rejected,
     sheet_lines,
 )
 from fleetmix.vocabulary import STATE_YEAR
@@ -71,7 +71,7 @@ def run_from_workbooks(spark: SparkSession, fuel_dir: str, type_dir: str, output
 def harmonized_type_lines(files: DataFrame) -> DataFrame:
     """Every line of the given type workbooks in one schema. Rejected files are logged."""
     decoded = materialize(decode_workbooks(files, TYPE_SHEET))
-    rejected_files(decoded)
+    report_rejected(decoded)
     return sheet_lines(decoded).drop("sheet_row")
 
 
@@ -111,7 +111,7 @@ def _read_lines(
 ) -> DataFrame:
     """Decode a folder once, however many outputs follow, and report the files that it rejects."""
     decoded = materialize(decode_workbooks(scan_folder(spark, input_dir), layout))
-    rejected = rejected_files(decoded)
+    rejected = report_rejected(decoded)
     write_csv_parts(rejected, output_dir, f"{stage}_rejected", rejected.columns, ["file_name"])
     return sheet_lines(decoded)
 

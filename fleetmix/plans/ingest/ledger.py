@@ -18,7 +18,7 @@ from fleetmix.sources.paths import scratch_folder
 from fleetmix.sources.stages import load_stage, save_stage
 from fleetmix.sources.stored import SINGLE_PART, StoredTable
 from fleetmix.sources.tables import FUEL, FUEL_WORKBOOKS
-from fleetmix.sources.workbooks import FUEL_SHEET, decode_workbooks, rejected_files, sheet_lines
+from fleetmix.sources.workbooks import FUEL_SHEET, decode_workbooks, report_rejected, sheet_lines
 
 LINES_BY_RUN = "fuel_lines_by_run"
 
@@ -44,7 +44,7 @@ def run_incremental_ingest(spark: SparkSession, input_dir: str, output_dir: str)
     run = max(ledger.last_batch(), 0) + 1
     new = scan_file_names(spark, input_dir).join(ledger.read(), "file_name", "anti")
     decoded = materialize(decode_workbooks(fetch_files(new, input_dir), FUEL_SHEET))
-    rejected_files(decoded)
+    report_rejected(decoded)
     save_stage(sheet_lines(decoded).select(*FUEL.columns), output_dir, f"{LINES_BY_RUN}/run={run}")
     entries = decoded.groupBy("file_name", "ano").agg(
         *exprs(loaded="count(problem) = 0", lines="count(sheet_row)", vehicles=known_sum("quantidade"))

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetmix.functions.calendar import year_text
-from fleetmix.functions.counts import grid_median, or_zero
+from fleetmix.functions.counts import grid_median, or_zero, row_median
 from fleetmix.functions.series import BY_YEAR, year_after, year_before
-from fleetmix.functions.sql import derive, exprs, listed
+from fleetmix.functions.sql import derive, exprs
 from fleetmix.operators.joins import lookup
 from fleetmix.operators.lineage import measure
 from fleetmix.operators.reshape import unpivot_measures
@@ -26,15 +26,10 @@ def one_year_forecasts(fuel: DataFrame) -> DataFrame:
     """
     growth = {f"{name}_growth": f"ln({name}) - ln({year_before(name)})" for name in FUEL_COLUMNS}
     series = measure(derive(municipal_fuel(fuel), **growth), latest="coalesce(max(int(ano)), 0)")
-    national = series.frame.groupBy("ano").agg(
-        *exprs(**{f"{name}_trend": or_zero(grid_median(f"{name}_growth")) for name in FUEL_COLUMNS})
-    )
-    excesses = listed(f"{name}_growth - {name}_trend" for name in FUEL_COLUMNS)
-    compared = derive(
-        lookup(series.frame, national, ["ano"]),
-        ranked=f"sort_array(array_compact(array({excesses})))",
-        excess="(get(ranked, int((size(ranked) - 1) / 2)) + get(ranked, int(size(ranked) / 2))) / 2",
-    )
+    trends = {f"{name}_trend": or_zero(grid_median(f"{name}_growth")) for name in FUEL_COLUMNS}
+    national = series.frame.groupBy("ano").agg(*exprs(**trends))
+    excess = row_median(f"{name}_growth - {name}_trend" for name in FUEL_COLUMNS)
+    compared = derive(lookup(series.frame, national, ["ano"]), excess=excess)
     drift = or_zero(f"percentile(excess, 0.5) {BY_YEAR}")
     origins = derive(
         compared,

@@ -2,15 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetmix.functions.counts import contagious, finite, grid_median, is_blank, or_zero
-from fleetmix.functions.series import year_before
+from fleetmix.functions.counts import (
+    contagious,
+    finite,
+    grid_median,
+    is_blank,
+    or_zero,
+    row_median,
+)
+from fleetmix.functions.series import BY_YEAR, year_before
 from fleetmix.functions.sql import derive, exprs, over
 from fleetmix.operators.joins import lookup
 from fleetmix.operators.lineage import materialize
 from fleetmix.operators.reshape import pivot_sums, unpivot_measures
 from fleetmix.plans.lines import HAS_PLACE_AND_YEAR, counted_types
 from fleetmix.sources.tables import TYPES
-from fleetmix.vocabulary import PLACE, PLACE_YEAR, TYPE_COLUMNS
+from fleetmix.vocabulary import PLACE_YEAR, TYPE_COLUMNS
 
 HOLD_OUT_ONE_IN = 20
 
@@ -22,31 +29,30 @@ def imputed_totals(types: DataFrame, hold_out_one_in: int | None = HOLD_OUT_ONE_
 
     The model works on a total's standing: its logarithm less that of a national index for its type
     and year. The standing is interpolated along the municipality's own series. Failing that, it is
-    the mean standing of the report's other types, and failing that, the median municipality's.
+    the median standing of the report's other types, and failing that, the median municipality's.
     """
     totals = _municipal_totals(types, hold_out_one_in)
-    standings = derive(
-        lookup(totals, _national_index(totals), ["ano", "tipo"]),
-        year="int(ano)",
-        standing="level - index",
-        anchor="IF(standing IS NULL, NULL, struct(year, standing))",
-    )
-    series = over([*PLACE, "tipo"], ["year"])
-    surrounded = derive(
-        standings.repartition(*PLACE),
-        earlier=f"lag(anchor) IGNORE NULLS {series}",
-        later=f"lead(anchor) IGNORE NULLS {series}",
-        alongside=f"avg(standing) {over([*PLACE, 'year'])}",
-    )
-    progress = "(year - earlier.year) / (later.year - earlier.year)"
+    standings = {f"{name}_standing": f"{name}_level - {name}_index" for name in TYPE_COLUMNS}
+    compared = derive(lookup(totals, _national_index(totals), ["ano"]), **standings)
+
+    def surroundings(name: str) -> dict[str, str]:
+        point = f"struct(int(ano) AS year, {name}_standing AS standing)"
+        known = f"IF({name}_standing IS NULL, NULL, {point})"
+        return {
+            "role": f"{name}_role",
+            "actual": finite(name),
+            "index": f"{name}_index",
+            "earlier": f"lag({known}) IGNORE NULLS {BY_YEAR}",
+            "later": f"lead({known}) IGNORE NULLS {BY_YEAR}",
+        }
+
+    compared = derive(compared, alongside=row_median(standings))
+    gaps = unpivot_measures(compared, [*PLACE_YEAR, "alongside"], "tipo", TYPE_COLUMNS, surroundings)
+    progress = "(int(ano) - earlier.year) / (later.year - earlier.year)"
     between = f"earlier.standing + (later.standing - earlier.standing) * {progress}"
     standing = f"coalesce({between}, earlier.standing, later.standing, alongside, 0D)"
-    return surrounded.where("role IS NOT NULL").select(
-        *PLACE_YEAR,
-        "tipo",
-        "role",
-        *exprs(actual=finite("total"), imputed=f"greatest(expm1(index + {standing}), 0D)"),
-    )
+    imputed = exprs(imputed=f"greatest(expm1(index + {standing}), 0D)")
+    return gaps.where("role IS NOT NULL").select(*PLACE_YEAR, "tipo", "role", "actual", *imputed)
 
 
 def impute_blank_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,26 +61,36 @@ def impute_blank_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _municipal_totals(types: DataFrame, hold_out_one_in: int | None) -> DataFrame:
-    """Each total with its `role` and, if the model may see it, its log `level` and `growth`."""
-
-    def described(name: str) -> dict[str, str]:
-        ticket = f"(int(ano) + length(municipio) + {len(TYPE_COLUMNS[name])})"
+    """Each type's total with its role and, if the model may see it, its log level and growth."""
+    described, growth = {}, {}
+    for name, label in TYPE_COLUMNS.items():
+        ticket = f"(int(ano) + length(municipio) + {len(label)})"
         held_out = f"{ticket} % {hold_out_one_in} = 0" if hold_out_one_in else "false"
-        role = f"CASE WHEN {is_blank(name)} THEN 'blank' WHEN {held_out} THEN 'test' END"
-        level = f"IF({role} IS NULL, log1p({name}), NULL)"
-        return {"total": name, "role": role, "level": level, "growth": f"{level} - {year_before(level)}"}
+        described[f"{name}_role"] = f"""CASE WHEN {name} IS NULL THEN NULL
+            WHEN {is_blank(name)} THEN 'blank' WHEN {held_out} THEN 'test' END"""
+        described[f"{name}_level"] = f"IF({name}_role IS NULL, log1p({name}), NULL)"
+        growth[f"{name}_growth"] = f"{name}_level - {year_before(f'{name}_level')}"
 
-    lines = counted_types(types).where(f"({is_blank('qtde')} OR qtde >= 0) AND {HAS_PLACE_AND_YEAR}")
+    lines = counted_types(types).where(HAS_PLACE_AND_YEAR).where(f"qtde >= 0 OR {is_blank('qtde')}")
     sums = pivot_sums(lines, PLACE_YEAR, "tipo", contagious("qtde"), TYPE_COLUMNS)
-    totals = unpivot_measures(sums, PLACE_YEAR, "tipo", TYPE_COLUMNS, described)
-    return materialize(totals.where("total IS NOT NULL"))
+    return materialize(derive(derive(sums, **described), **growth))
 
 
 def _national_index(totals: DataFrame) -> DataFrame:
     """Median growth chained over the years, shifted to the level of the median municipality."""
-    yearly = totals.groupBy("ano", "tipo").agg(
-        *exprs(level=grid_median("level"), growth=or_zero(grid_median("growth")))
+    medians = {
+        column: grid_median(column)
+        for name in TYPE_COLUMNS
+        for column in (f"{name}_level", f"{name}_growth")
+    }
+    yearly = unpivot_measures(
+        totals.groupBy("ano").agg(*exprs(**medians)),
+        ["ano"],
+        "tipo",
+        TYPE_COLUMNS,
+        lambda name: {"level": f"{name}_level", "growth": or_zero(f"{name}_growth")},
     )
     chained = derive(yearly, chain=f"sum(growth) {over(['tipo'], ['ano'])}")
-    shift = or_zero(f"avg(level - chain) {over(['tipo'])}")
-    return chained.select("ano", "tipo", *exprs(index=f"chain + {shift}"))
+    shifted = derive(chained, shift=or_zero(f"avg(level - chain) {over(['tipo'])}"))
+    columns = {f"{name}_index": label for name, label in TYPE_COLUMNS.items()}
+    return pivot_sums(shifted, ["ano"], "tipo", "chain + shift", columns)

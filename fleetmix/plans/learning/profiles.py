@@ -36,7 +36,7 @@ def profile_clusters(types: DataFrame, kinds: int = 4, starts: int = 2) -> DataF
     )
     if counts.rows == 0:
         return derive(profiles, cluster="0").drop("features")
-    kmeans = KMeans(k=kinds, predictionCol="cluster", maxIter=100, tol=1e-3)
+    kmeans = KMeans(k=kinds, predictionCol="cluster", initSteps=kinds - 1, maxIter=100)
     models = (kmeans.setSeed(seed).fit(profiles) for seed in range(starts))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(profiles).drop("features")

@@ -9,9 +9,11 @@ in an adjacent year. A misspelled or misfiled report leaves one of each, of abou
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetmix.functions.calendar import is_year, year_text
+from fleetmix.functions.counts import row_median
+from fleetmix.functions.series import year_after, year_before
 from fleetmix.functions.sql import derive, exprs, literal
 from fleetmix.functions.text import folded, repair_encoding
-from fleetmix.operators.joins import join_on, lookup
+from fleetmix.operators.joins import lookup
 from fleetmix.operators.lineage import materialize
 from fleetmix.operators.one_edit import one_edit_groups
 from fleetmix.operators.ordered import scan_in_order
@@ -30,11 +32,12 @@ from fleetmix.vocabulary import PLACE, PLACE_YEAR
 # A link scores the ratio of the smaller size to the larger, times these for each doubt about it.
 ONE_LETTER_OFF = 0.9
 STATE_UNKNOWN = 0.9
+NO_ADJACENT_YEAR = 0.85
 
 _REMARK = r"(?s)(?<=.)\(.*"
 _REPORT = ("tally", *PLACE_YEAR, "vehicles")
 _BLOCK = ("tally", "ano", "state", "name", "name_distance")
-_IS_MATCHED = "state IS NOT NULL AND fuel_total IS NOT NULL AND type_total IS NOT NULL"
+_STATE_IS_KNOWN = f"uf IS NOT NULL AND {NO_PLACEHOLDER}"
 
 
 def link_strays(fuel: DataFrame, types: DataFrame) -> DataFrame:
@@ -45,13 +48,10 @@ def link_strays(fuel: DataFrame, types: DataFrame) -> DataFrame:
     aside. The best has the highest `score`, which is 1 for a perfect fit. `evidence` says what
     `expected_vehicles` rests on.
     """
-    reports = materialize(_reports(fuel, types))
-    names = materialize(_comparable_names(reports.select(*PLACE).distinct()))
-    named = join_on(reports, names, PLACE, "inner")
-    strays = unpivot_present(
-        named.where(f"NOT ({_IS_MATCHED})"), [*PLACE_YEAR, "state", "name"], "tally", "vehicles", TALLY_TOTALS
-    )
-    offers = lookup(materialize(_vacancies(named)), _near_names(names), ["own_name"], "inner")
+    edges = materialize(_with_comparable_names(_edges_of_runs(_reports(fuel, types))))
+    keys = [*PLACE_YEAR, "state", "name"]
+    strays = unpivot_present(edges.where("NOT matched"), keys, "tally", "vehicles", TALLY_TOTALS)
+    offers = lookup(_vacancies(edges), _near_names(edges), ["own_name"], "inner")
     return _best_fits(strays, offers)
 
 
@@ -62,82 +62,95 @@ def link_unmatched_municipalities(spark: SparkSession, data_dir: str) -> DataFra
 
 def _reports(fuel: DataFrame, types: DataFrame) -> DataFrame:
     lines = stack_tallies(fuel.where(HAS_FUEL_CLASS), types.where(IS_KEPT_TYPE), PLACE_YEAR)
-    sound = lines.where(f"{is_usable_count('vehicles')} AND municipio IS NOT NULL AND {is_year('ano')}")
-    return pivot_sums(sound, PLACE_YEAR, "tally", "vehicles", TALLY_TOTALS)
+    sound = f"{is_usable_count('vehicles')} AND municipio IS NOT NULL AND {is_year('ano')}"
+    totals = pivot_sums(lines.where(sound), PLACE_YEAR, "tally", "vehicles", TALLY_TOTALS)
+    return derive(totals, matched=f"{_STATE_IS_KNOWN} AND fuel_total + type_total IS NOT NULL")
+
+
+def _edges_of_runs(reports: DataFrame) -> DataFrame:
+    """Strays, and reports next to a skipped year, with the matched sizes of adjacent years.
+
+    Other reports neither seek nor offer a place, and they are the great majority.
+    """
+    columns = {
+        "gap_before": f"{year_before('ano')} IS NULL",
+        "gap_after": f"{year_after('ano')} IS NULL",
+    }
+    for total in TALLY_TOTALS:
+        trusted = f"IF(matched, {total}, NULL)"
+        columns[f"{total}_nearby"] = row_median([year_before(trusted), year_after(trusted)])
+    return derive(reports, **columns).where("NOT matched OR gap_before OR gap_after")
 
 
-def _comparable_names(places: DataFrame) -> DataFrame:
+def _with_comparable_names(reports: DataFrame) -> DataFrame:
     """Add the folded `state`, null if it is unknown, and the folded `name` without its remark."""
     bare_name = f"regexp_replace({repair_encoding('municipio')}, {literal(_REMARK)}, '')"
-    both = places.withColumns({"state": folded(repair_encoding("uf")), "name": folded(bare_name)})
-    return derive(both, state=f"IF(uf IS NOT NULL AND {NO_PLACEHOLDER}, state, NULL)")
-
-
-def _vacancies(named: DataFrame) -> DataFrame:
-    """Each report raises expectations for its own and adjacent years; these are the unmet ones."""
-    signs = []
-    for tally, own, other in (("fuel", "fuel_total", "type_total"), ("type", "type_total", "fuel_total")):
-        nothing = {"tally": literal(tally), "filed": "NULL", "other": "NULL", "adjacent": "NULL"}
-        signs.append(nothing | {"year": "int(ano)", "filed": own, "other": other})
-        for year in ("int(ano) - 1", "int(ano) + 1"):
-            signs.append(nothing | {"year": year, "adjacent": f"IF({_IS_MATCHED}, {own}, NULL)"})
-    place = [*PLACE, "state", "name"]
-    evidence = "IF(other IS NULL, 'adjacent_years', IF(adjacent IS NULL, 'other_tally', 'both'))"
-    return (
-        unstack(named.where("state IS NOT NULL AND name != ''"), place, signs)
-        .groupBy("tally", "year", *place)
-        .agg(*exprs(filed="max(filed)", other="max(other)", adjacent="avg(adjacent)"))
-        .where("filed IS NULL AND coalesce(adjacent, other) IS NOT NULL")
-        .select(
-            "tally",
-            "state",
-            *exprs(
-                ano=year_text("year"),
-                own_name="name",
-                vehicles="coalesce(adjacent, other)",
-                vacancy=f"struct(uf, municipio, vehicles AS expected, {evidence} AS evidence)",
-            ),
-        )
-    )
+    both = reports.withColumns({"state": folded(repair_encoding("uf")), "name": folded(bare_name)})
+    return derive(both, state=f"IF({_STATE_IS_KNOWN}, state, NULL)")
+
+
+def _vacancies(edges: DataFrame) -> DataFrame:
+    """A stray leaves a vacancy in the other tally; a matched report, in skipped adjacent years."""
 
+    def vacancy(tally: str, offset: int, expected: str, evidence: str) -> dict[str, str]:
+        ano = year_text(f"int(ano) + {offset}")
+        return {"tally": literal(tally), "ano": ano, "vehicles": expected, "evidence": evidence}
 
-def _near_names(names: DataFrame) -> DataFrame:
+    kinds = []
+    for total, tally in TALLY_TOTALS.items():
+        expected = f"IF({total} IS NULL, coalesce({total}_nearby, fuel_total, type_total), NULL)"
+        kinds += [
+            vacancy(tally, 0, expected, f"IF({total}_nearby IS NULL, 'other_tally', 'both')"),
+            vacancy(tally, -1, f"IF(matched AND gap_before, {total}, NULL)", "'adjacent_years'"),
+            vacancy(tally, 1, f"IF(matched AND gap_after, {total}, NULL)", "'adjacent_years'"),
+        ]
+    named = edges.where("state IS NOT NULL AND name != ''")
+    found = unstack(named, [*PLACE, "state", "name AS own_name"], kinds)
+    details = "struct(uf, municipio, vehicles AS expected, evidence)"
+    return derive(found.where("vehicles IS NOT NULL"), vacancy=details).drop(*PLACE, "evidence")
+
+
+def _near_names(named: DataFrame) -> DataFrame:
     """Each `own_name` with itself and with every `name` that is one letter off."""
-    distinct = names.select("name").distinct()
+    names = named.select("name").distinct()
     near = (
-        one_edit_groups(distinct, [], "name", "name")
+        one_edit_groups(names, [], "name", "name")
         .selectExpr("explode(members) AS own_name", "members")
-        .selectExpr("own_name", "explode(array_remove(members, own_name)) AS name", "1 AS name_distance")
+        .selectExpr("own_name", "explode(array_remove(members, own_name)) AS name")
     )
-    return near.union(distinct.selectExpr("name", "name", "0"))
+    return derive(near, name_distance="1").union(names.selectExpr("name", "name", "0"))
 
 
 def _best_fits(strays: DataFrame, offers: DataFrame) -> DataFrame:
-    """Match by sorting instead of pairing: a block's best vacancy is next to the stray in size."""
+    """Match by sorting instead of pairing: of equal doubts, the nearest size scores highest."""
     seeking = derive(strays, name_distance="explode(array(0, 1))")
     offered = derive(offers.drop("own_name"), state="explode(array(state, NULL))")
     by_size = scan_in_order(
         seeking.unionByName(offered, allowMissingColumns=True),
         _BLOCK,
         ["vehicles", "vacancy"],
-        nearest={"fit": "vacancy"},
+        nearest={
+            "firm": "IF(vacancy.evidence != 'other_tally', vacancy, NULL)",
+            "weak": "IF(vacancy.evidence = 'other_tally', vacancy, NULL)",
+        },
+    )
+    fits = "explode(array(firm_before, firm_after, weak_before, weak_after))"
+    score = f"""(least(vehicles, fit.expected) + 1) / (greatest(vehicles, fit.expected) + 1)
+        * IF(name_distance > 0, {ONE_LETTER_OFF}D, 1D)
+        * IF(state IS NULL, {STATE_UNKNOWN}D, 1D)
+        * IF(fit.evidence = 'other_tally', {NO_ADJACENT_YEAR}D, 1D)"""
+    link = f"IF(fit IS NULL, NULL, struct({score} AS score, name_distance, fit))"
+    counterpart = exprs(
+        counterpart_uf="best.fit.uf",
+        counterpart_municipio="best.fit.municipio",
+        expected_vehicles="best.fit.expected",
+        evidence="best.fit.evidence",
+        name_distance="best.name_distance",
+        score="best.score",
     )
-    sizes = "(least(vehicles, fit.expected) + 1) / (greatest(vehicles, fit.expected) + 1)"
-    doubts = f"IF(name_distance > 0, {ONE_LETTER_OFF}D, 1D) * IF(state IS NULL, {STATE_UNKNOWN}D, 1D)"
-    link = f"IF(fit IS NULL, NULL, struct({sizes} * {doubts} AS score, name_distance, fit))"
     return (
-        derive(by_size.where("vacancy IS NULL"), fit="explode(array(fit_before, fit_after))")
+        derive(by_size.where("vacancy IS NULL"), fit=fits)
         .groupBy(*_REPORT)
         .agg(*exprs(best=f"max({link})"))
-        .select(
-            *_REPORT,
-            *exprs(
-                counterpart_uf="best.fit.uf",
-                counterpart_municipio="best.fit.municipio",
-                expected_vehicles="best.fit.expected",
-                evidence="best.fit.evidence",
-                name_distance="best.name_distance",
-                score="best.score",
-            ),
-        )
+        .select(*_REPORT, *counterpart)
     )

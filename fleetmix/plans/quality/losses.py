@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetmix.functions.counts import finite, is_blank, known_sum
-from fleetmix.functions.sql import derive, exprs, one_of
+from fleetmix.functions.sql import derive, exprs, listed, one_of
 from fleetmix.functions.text import nearest_label
 from fleetmix.operators.joins import lookup
 from fleetmix.operators.lineage import materialize
@@ -99,9 +99,14 @@ def unknown_labels(lines: DataFrame, label: str, count: str, known: Collection[s
 
 
 def repeated_keys(fuel: DataFrame) -> DataFrame:
-    """Keys with several lines. `surplus` is the vehicles that exact copies add to them."""
+    """Keys with several lines. `surplus` is the vehicles that exact copies add to them.
+
+    Most keys have one line. Counting key hashes rules those out, so their text is never shuffled.
+    """
+    lines = derive(fuel, quantidade=finite("quantidade"), key=f"xxhash64({listed(FUEL_KEY)})")
+    repeated = lines.groupBy("key").count().where("count > 1").select("key")
     values = (
-        derive(fuel, quantidade=finite("quantidade"))
+        lookup(lines, repeated, ["key"], "semi")
         .groupBy(*FUEL_KEY, "quantidade")
         .agg(*exprs(copies="count(*)"))
     )

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetmix.functions.calendar import utc_month
+from fleetmix.functions.calendar import month_text, utc_month
 from fleetmix.functions.counts import contagious, finite, strict_sum
-from fleetmix.functions.sql import derive, exprs, listed, literal, over
+from fleetmix.functions.sql import derive, exprs, listed, over
 from fleetmix.operators.joins import lookup
 from fleetmix.operators.lineage import measure
 from fleetmix.operators.ordered import scan_in_order
@@ -68,14 +68,14 @@ def monthly_totals(fuel: DataFrame, revisions: DataFrame) -> DataFrame:
         .groupBy(*total, "since", "until")
         .agg(*exprs(quantidade=f"sum({contagious('quantidade')})"))
     )
-    months = f"CAST(array({listed(map(literal, periods.metrics['months']))}) AS ARRAY<STRING>)"
-    return (
+    months = f"CAST(array({listed(map(str, periods.metrics['months']))}) AS ARRAY<INT>)"
+    totals = (
         derive(by_period, as_of=f"explode({months})")
         .where("(since IS NULL OR since <= as_of) AND (until IS NULL OR as_of < until)")
         .groupBy("as_of", *total)
         .agg(*exprs(quantidade=strict_sum("quantidade")))
-        .where("quantidade IS NOT NULL")
     )
+    return derive(totals.where("quantidade IS NOT NULL"), as_of=month_text("as_of"))
 
 
 def impact_on_estimate(fuel: DataFrame, types: DataFrame, revisions: DataFrame) -> DataFrame:

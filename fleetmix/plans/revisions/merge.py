@@ -9,6 +9,7 @@ from fleetmix.functions.sql import derive, exprs
 from fleetmix.operators.joins import join_on, lookup
 from fleetmix.operators.lineage import measure
 from fleetmix.sources.paths import scratch_folder
+from fleetmix.sources.stages import YEARS_PRESENT
 from fleetmix.sources.stored import StoredTable
 from fleetmix.sources.tables import FUEL, REVISIONS
 from fleetmix.vocabulary import FUEL_KEY
@@ -57,7 +58,7 @@ def store_tally(table: StoredTable, fuel: DataFrame) -> None:
 
 def merge_revisions(table: StoredTable, revisions: DataFrame) -> None:
     """Rewrite the years that `revisions` touch. Instalments can come in any order, or twice."""
-    incoming = measure(winners(revisions), years=f"collect_set({table.part})")
+    incoming = measure(winners(revisions), years=YEARS_PRESENT)
     years = incoming.metrics["years"]
     stored = table.read(years)
     in_force = winners(stored.where("revision_id IS NOT NULL").unionByName(incoming.frame))

@@ -1,10 +1,12 @@
 """Every named query in one place. Each takes `(spark, data_dir)` and returns a DataFrame."""
 
-from fleetmix.plans.estimate.jobs import fleet_by_type_and_fuel, refresh_fleet_years
+from fleetmix.plans.estimate.editions import edition_changes, edition_impact, refresh_fleet_years
+from fleetmix.plans.estimate.jobs import fleet_by_type_and_fuel
 from fleetmix.plans.estimate.reports import (
     estimate_diagnostics,
     fleet_subtotals,
     fuel_conservation_gap,
+    state_factor_influence,
 )
 from fleetmix.plans.estimate.scenarios import fleet_skipping_blanks, fleet_with_state_factors
 from fleetmix.plans.estimate.steps import (
@@ -67,6 +69,7 @@ from fleetmix.plans.quality.losses import (
     tally_loss_ledger,
     trace_blank_counts,
 )
+from fleetmix.plans.quality.repairs import fleet_with_imputed_blanks, fleet_with_repaired_spellings
 from fleetmix.plans.quality.suspects import score_suspect_reports
 from fleetmix.plans.revisions.history import fuel_totals_as_of, revision_history, revision_impact
 from fleetmix.plans.revisions.merge import merge_fuel_revisions
@@ -105,6 +108,8 @@ __all__ = [
     "count_spikes",
     "downscale_state_fleet",
     "drop_unknown_states",
+    "edition_changes",
+    "edition_impact",
     "electric_adoption_curves",
     "electric_shares",
     "estimate_diagnostics",
@@ -115,6 +120,8 @@ __all__ = [
     "fleet_from_workbooks",
     "fleet_skipping_blanks",
     "fleet_subtotals",
+    "fleet_with_imputed_blanks",
+    "fleet_with_repaired_spellings",
     "fleet_with_state_factors",
     "forecast_municipal_fleet",
     "fuel_conservation_gap",
@@ -154,6 +161,7 @@ __all__ = [
     "spread_capped_flex",
     "stage_both_tallies",
     "state_coverage",
+    "state_factor_influence",
     "stream_fleet_estimate",
     "stream_fuel_totals",
     "stream_revised_totals",

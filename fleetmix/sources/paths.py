@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -62,16 +65,28 @@ class SharedPath:
             self._fs, self._path, other._fs, other._path, delete_source, overwrite, self._conf
         )
 
-    def temporary_child(self, prefix: str) -> str:
-        """Make a new, uniquely named folder in this one, to last until the application ends."""
-        child = SharedPath(self._spark, f"{self.qualified()}/{prefix}-{uuid.uuid4().hex}")
-        child._fs.mkdirs(child._path)
-        child._fs.deleteOnExit(child._path)
-        return child.qualified()
+
+class _ScratchFolder(SharedPath):
+    """A folder that is made here under a fresh name. Nothing else is ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        super().__init__(spark, f"{parent}/fleetmix-{purpose}-{uuid.uuid4().hex}")
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)
+
+    def release(self) -> None:
+        self._fs.cancelDeleteOnExit(self._path)
+        self._fs.delete(self._path, True)
+
+
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder that all executors can reach, inside `spark.checkpoint.dir`."""
+    """A new folder that all executors can reach, inside `spark.checkpoint.dir`.
+
+    It lasts until the enclosing `scratch_scope` ends, or else the application.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
@@ -79,4 +94,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="fleetmix-"))
         root = context.getCheckpointDir()
-    return SharedPath(spark, root).temporary_child(f"fleetmix-{purpose}")
+    folder = _ScratchFolder(spark, root, purpose)
+    if (scope := _scope.get()) is not None:
+        scope.callback(folder.release)
+    return folder.qualified()
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders made in this block when it ends. Its DataFrames end with it."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield

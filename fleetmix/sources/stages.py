@@ -6,20 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmix.functions.calendar import is_year
-from fleetmix.functions.sql import derive, one_of
+from fleetmix.functions.sql import derive, listed, one_of
 
-OTHER_YEARS = "other"
+OTHER_YEARS = -1
 
 # `ano` is free text, so it stays in the files and folders are named after this instead. That keeps
-# its exact value, and allows at most 10,001 folders however dirty it is.
-YEAR_PART = f"IF({is_year('ano')}, ano, '{OTHER_YEARS}')"
+# its exact value and allows at most 10,001 folders. Writers sort by it, which is fast for a number.
+YEAR_PART = f"IF({is_year('ano')}, int(ano), {OTHER_YEARS})"
+YEARS_PRESENT = f"collect_set({YEAR_PART})"
 
 
-def in_year_parts(parts: Collection[str]) -> str:
+def in_year_parts(parts: Collection[int]) -> str:
     """Whether a line's year belongs to one of `parts`, in a form that scans can push down."""
-    if not parts:
-        return "false"
-    return one_of(YEAR_PART if OTHER_YEARS in parts else "ano", parts)
+    if OTHER_YEARS in parts:
+        return f"{YEAR_PART} IN ({listed(map(str, parts))})"
+    return one_of("ano", [f"{year:04}" for year in parts]) if parts else "false"
 
 
 def save_stage(rows: DataFrame, output_dir: str, name: str) -> None:
@@ -33,10 +34,10 @@ def load_stage(
     output_dir: str,
     name: str,
     schema: str,
-    years: Collection[str] | None = None,
+    years: Collection[int] | None = None,
 ) -> DataFrame:
     """Read a stage with its declared schema. Given `years`, only their folders are read."""
-    rows = spark.read.schema(f"{schema}, year string").parquet(f"{output_dir}/{name}")
+    rows = spark.read.schema(f"{schema}, year int").parquet(f"{output_dir}/{name}")
     if years is not None:
         rows = rows.where(F.col("year").isin(list(years)))
     return rows.drop("year")

@@ -7,8 +7,9 @@ which make up the table. Folders that no commit lists are never read.
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -16,22 +17,22 @@ from pyspark.sql.types import StructType
 from fleetmix.sources.paths import SharedPath
 from fleetmix.sources.stages import YEAR_PART
 
-SINGLE_PART = "'all'"
+SINGLE_PART = "0"
 
 
 @dataclass
 class _Commit:
     version: int = 0
     batch: int = -1
-    folders: dict[str, list[str]] = field(default_factory=dict)
+    folders: list[str] = field(default_factory=list)
 
 
 @dataclass(frozen=True)
 class StoredTable:
     """A table with one writer at a time.
 
-    `part` is the SQL expression that divides it. Its values name folders, and their number must
-    not grow with the data: years and months qualify.
+    `part` is the integer SQL expression that divides it. Its values name folders, and their number
+    must not grow with the data: years and months qualify.
     """
 
     spark: SparkSession
@@ -47,30 +48,23 @@ class StoredTable:
         """The highest batch number committed, or -1. It tells a restarted job what to skip."""
         return self._latest().batch
 
-    def parts(self) -> list[str]:
+    def parts(self) -> list[int]:
         """The parts that hold rows."""
-        return sorted(self._latest().folders)
+        return sorted(set(map(_part_of, self._latest().folders)))
 
-    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+    def read(self, parts: Collection[int] | None = None) -> DataFrame:
         """The committed rows, of all parts or the given ones. Later updates don't affect it."""
-        paths = [
-            f"{self.folder}/{path}"
-            for part, folders in self._latest().folders.items()
-            if parts is None or part in parts
-            for path in folders
-        ]
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def replace(self, rows: DataFrame, parts: Collection[str] | None = None, batch: int = -1) -> None:
+        wanted = (path for path in self._latest().folders if _is_among(path, parts))
+        return self.spark.read.schema(self.schema).parquet(*(f"{self.folder}/{p}" for p in wanted))
+
+    def replace(
+        self, rows: DataFrame, parts: Collection[int] | None = None, batch: int = -1
+    ) -> None:
         """Put `rows` in place of the given parts, or of the whole table."""
         latest = self._latest()
-        kept = {} if parts is None else latest.folders
-        folders = {part: paths for part, paths in kept.items() if part not in parts}
-        for part, path in self._write(rows).items():
-            folders.setdefault(part, []).append(path)
-        commit = _Commit(latest.version + 1, max(batch, latest.batch), folders)
-        record = SharedPath(self.spark, f"{self.folder}/commits/{commit.version:012}.json")
-        record.create_atomically(json.dumps(asdict(commit)))
+        kept = [path for path in latest.folders if not _is_among(path, parts)]
+        commit = _Commit(latest.version + 1, max(batch, latest.batch), kept + self._write(rows))
+        self._record(commit.version).create_atomically(json.dumps(vars(commit)))
 
     def append(self, rows: DataFrame, batch: int = -1) -> None:
         """Add `rows` to the table."""
@@ -78,24 +72,39 @@ class StoredTable:
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned folders, for the owner to clear while no job uses the table."""
-        used = {path for paths in self._latest().folders.values() for path in paths}
-        writes = SharedPath(self.spark, f"{self.folder}/data").names()
-        found = (path for write in writes for path in self._folders_in(f"data/{write}").values())
-        return [f"{self.folder}/{path}" for path in found if path not in used]
+        found = {path for write in self._path("data").names() for path in self._folders_of(write)}
+        return [f"{self.folder}/{path}" for path in sorted(found - set(self._latest().folders))]
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
-        write = f"data/{uuid.uuid4().hex}"
+    def _write(self, rows: DataFrame) -> list[str]:
+        write = uuid.uuid4().hex
         divided = rows.selectExpr(*StructType.fromDDL(self.schema).names, f"{self.part} AS part")
-        divided.write.parquet(f"{self.folder}/{write}", partitionBy="part")
-        return self._folders_in(write)
+        divided.write.parquet(f"{self.folder}/data/{write}", partitionBy="part")
+        return self._folders_of(write)
 
-    def _folders_in(self, write: str) -> dict[str, str]:
-        names = SharedPath(self.spark, f"{self.folder}/{write}").names()
-        return {n.removeprefix("part="): f"{write}/{n}" for n in names if n.startswith("part=")}
+    def _folders_of(self, write: str) -> list[str]:
+        names = self._path(f"data/{write}").names()
+        return [f"data/{write}/{name}" for name in names if name.startswith("part=")]
 
     def _latest(self) -> _Commit:
-        commits = f"{self.folder}/commits"
-        names = [name for name in SharedPath(self.spark, commits).names() if name.endswith(".json")]
-        if not names:
-            return _Commit()
-        return _Commit(**json.loads(SharedPath(self.spark, f"{commits}/{names[-1]}").read_text()))
+        """Versions are consecutive, so a search finds the last without listing a long history."""
+        missing = 1
+        while self._record(missing).exists():
+            missing *= 2
+        version = bisect_left(
+            range(1, missing), True, missing // 2, key=lambda n: not self._record(n).exists()
+        )
+        return _Commit(**json.loads(self._record(version).read_text())) if version else _Commit()
+
+    def _record(self, version: int) -> SharedPath:
+        return self._path(f"commits/{version:012}.json")
+
+    def _path(self, relative: str) -> SharedPath:
+        return SharedPath(self.spark, f"{self.folder}/{relative}")
+
+
+def _part_of(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
+
+
+def _is_among(folder: str, parts: Collection[int] | None) -> bool:
+    return parts is None or _part_of(folder) in parts

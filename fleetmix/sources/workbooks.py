@@ -56,7 +56,7 @@ def decode_workbooks(files: DataFrame, layout: Layout) -> DataFrame:
     """One row per sheet line, and one more per file, tagged with the year in the file's name.
 
     A file's own row has a null `sheet_row`, and a `problem` if the file was rejected. Use
-    `sheet_lines` and `rejected_files` to tell the two kinds apart.
+    `sheet_lines` and `report_rejected` to tell the two kinds apart.
     """
     fields = {"file_name": pa.string(), "problem": pa.string(), "sheet_row": pa.int64()}
     schema = pa.schema(fields | dict.fromkeys(layout.columns, pa.string()))
@@ -84,7 +84,7 @@ def sheet_lines(decoded: DataFrame) -> DataFrame:
     return decoded.where("sheet_row IS NOT NULL").drop("problem")
 
 
-def rejected_files(decoded: DataFrame) -> DataFrame:
+def report_rejected(decoded: DataFrame) -> DataFrame:
     """The name and problem of each rejected file, which are also logged as warnings."""
     rejected = decoded.where("problem IS NOT NULL").select("file_name", "problem")
     for name, problem in rejected.hint("rebalance").toLocalIterator():

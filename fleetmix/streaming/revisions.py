@@ -16,7 +16,7 @@ from fleetmix.operators.lineage import measure
 from fleetmix.plans.estimate.steps import fuel_totals
 from fleetmix.plans.revisions.merge import REVISED_SCHEMA, published_counts, revised_lines, winners
 from fleetmix.sources.paths import scratch_folder
-from fleetmix.sources.stages import YEAR_PART, in_year_parts
+from fleetmix.sources.stages import YEARS_PRESENT, in_year_parts
 from fleetmix.sources.stored import SINGLE_PART, StoredTable
 from fleetmix.sources.tables import FUEL, REVISIONS
 from fleetmix.streaming.runner import RunningJob, first_deliveries, maintain, watch_data_folder
@@ -27,7 +27,6 @@ LATE_AFTER_MICROS = DAY_MICROS
 LONGEST_PAUSE_MICROS = 30 * MINUTE_MICROS
 ALERT_FACTOR = 2
 
-_YEARS = f"collect_set({YEAR_PART})"
 _ACTIVITY_SCHEMA = (
     "day date, uf string, revisions bigint, withdrawals bigint, late bigint, last_received timestamp"
 )
@@ -56,7 +55,7 @@ def start_revised_totals(
         table.replace(fuel_totals(fuel))
 
     def update(rows: DataFrame, batch: int) -> None:
-        incoming = measure(winners(rows), years=_YEARS)
+        incoming = measure(winners(rows), years=YEARS_PRESENT)
         years = incoming.metrics["years"]
         in_force.replace(winners(in_force.read(years).unionByName(incoming.frame)), years)
         touched = measure(incoming.frame.select(*STATE_YEAR).distinct())
@@ -110,7 +109,7 @@ def start_alerts(
     table = StoredTable(fuel.sparkSession, f"{output_dir}/revision_alerts", _ALERTS_SCHEMA, SINGLE_PART)
 
     def update(rows: DataFrame, batch: int) -> None:
-        new = measure(rows, years=_YEARS)
+        new = measure(rows, years=YEARS_PRESENT)
         table.append(alerts_for(new.frame, fuel.where(in_year_parts(new.metrics["years"]))), batch)
 
     return maintain(table, first_deliveries(revisions), update, interval=interval)

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from fleetmix.functions.sql import derive
 from fleetmix.sources.folders import named_files, unpack_files
-from fleetmix.sources.paths import SharedPath
+from fleetmix.sources.paths import SharedPath, scratch_scope
 from fleetmix.sources.stored import StoredTable
 from fleetmix.sources.tables import Table
 
@@ -93,7 +93,8 @@ def maintain(
 
     def update_once(rows: DataFrame, batch: int) -> None:
         if batch > table.last_batch():
-            update(rows, batch)
+            with scratch_scope():
+                update(rows, batch)
         else:
             # The table has this replayed batch, but the stream's state still has to take it in.
             rows.write.format("noop").mode("append").save()

@@ -15,10 +15,10 @@ from fleetmix.plans.ingest.jobs import TYPE_TOTALS_SCHEMA
 from fleetmix.plans.lines import IS_KEPT_TYPE, counted_fuel
 from fleetmix.sources.folders import fetch_files
 from fleetmix.sources.paths import scratch_folder
-from fleetmix.sources.stages import in_year_parts
+from fleetmix.sources.stages import YEARS_PRESENT, in_year_parts
 from fleetmix.sources.stored import SINGLE_PART, StoredTable
 from fleetmix.sources.tables import FUEL, TYPE_WORKBOOKS, TYPES
-from fleetmix.sources.workbooks import TYPE_SHEET, decode_workbooks, rejected_files, sheet_lines
+from fleetmix.sources.workbooks import TYPE_SHEET, decode_workbooks, report_rejected, sheet_lines
 from fleetmix.streaming.runner import (
     RunningJob,
     deliver_files,
@@ -59,7 +59,7 @@ def start_type_totals(
 
     def update(names: DataFrame, batch: int) -> None:
         decoded = materialize(decode_workbooks(fetch_files(names, input_dir), TYPE_SHEET))
-        rejected_files(decoded)
+        report_rejected(decoded)
         arrived = (
             sheet_lines(decoded)
             .where(IS_KEPT_TYPE)
@@ -85,7 +85,7 @@ def start_estimate(
     sums = StoredTable(spark, f"{table.folder}/state_sums", _SUMS_SCHEMA, SINGLE_PART)
 
     def update(rows: DataFrame, batch: int) -> None:
-        changed = measure(rows, years=f"collect_set({table.part})")
+        changed = measure(rows, years=YEARS_PRESENT)
         years = changed.metrics["years"]
         unchanged = join_on(sums.read(), changed.frame.select(*STATE_YEAR), STATE_YEAR, "anti")
         sums.replace(unchanged.unionByName(changed.frame))

@@ -3,9 +3,11 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame
 
 from fleetmix.session import build_session
+from tests.support.plans import assert_scalable
 from tests.support.tables import awkward_tables, write_data_folder
 
 
@@ -38,6 +40,24 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def only_scalable_plans(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Check the plan of every table that any test writes or fetches."""
+
+    def guard(owner: type, action: str, frame_of: Callable) -> None:
+        original = getattr(owner, action)
+
+        def guarded(self, *args, **kwargs):
+            assert_scalable(frame_of(self))
+            return original(self, *args, **kwargs)
+
+        monkeypatch.setattr(owner, action, guarded)
+
+    guard(DataFrameWriter, "parquet", lambda writer: writer._df)
+    guard(DataFrame, "toArrow", lambda frame: frame)
+    guard(DataFrame, "toPandas", lambda frame: frame)
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
     """Change session settings for one test."""

@@ -1,9 +1,7 @@
 """Running the SQL definitions, and comparing tables whatever their row order."""
 
-import io
 import math
 from collections.abc import Iterable
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -36,13 +34,6 @@ def defined_frame(name: str, data_dir: str) -> pd.DataFrame:
     return defined_rows(name, data_dir).to_pandas()
 
 
-def plan_of(rows: DataFrame) -> str:
-    """The physical plan as `explain` prints it."""
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
-
-
 def as_tuples(rows: Rows) -> list[tuple]:
     if isinstance(rows, DataFrame):
         rows = rows.toArrow()

@@ -3,7 +3,8 @@
 import pytest
 
 from fleetmix.plans.estimate import model
-from fleetmix.plans.estimate.jobs import run_estimate, run_refresh, stored_estimate
+from fleetmix.plans.estimate.editions import run_refresh, stored_estimate
+from fleetmix.plans.estimate.jobs import run_estimate
 from fleetmix.plans.estimate.steps import fuel_totals, yearly_factors
 from fleetmix.sources.paths import SharedPath
 from fleetmix.sources.tables import EDITIONS, FUEL, TYPES
@@ -180,7 +181,7 @@ def test_refresh_survives_a_stop_and_leaves_other_years_alone(spark, awkward_dir
     table = stored_estimate(spark, str(tmp_path))
     write_rows(tmp_path / "none.parquet", EDITIONS, [])
     first = as_tuples(refresh(tmp_path / "none.parquet"))
-    untouched_files = table.read(["2020"]).inputFiles()
+    untouched_files = table.read([2020]).inputFiles()
 
     with stopping_at(SharedPath, "create_atomically"), pytest.raises(Stopped):
         refresh(EDITIONS.path(awkward_dir))
@@ -189,4 +190,4 @@ def test_refresh_survives_a_stop_and_leaves_other_years_alone(spark, awkward_dir
     expected = defined_rows("refresh_fleet_years", awkward_dir)
     assert_same_rows(refresh(EDITIONS.path(awkward_dir)), expected)
     assert_same_rows(refresh(EDITIONS.path(awkward_dir)), expected)
-    assert table.read(["2020"]).inputFiles() == untouched_files != []
+    assert table.read([2020]).inputFiles() == untouched_files != []

@@ -19,7 +19,8 @@ from fleetmix.operators.one_edit import one_edit_groups
 from fleetmix.operators.ordered import scan_in_order
 from fleetmix.operators.raking import rake_across_rows
 from tests.support.brute_force import components, within_one_edit
-from tests.support.compare import as_tuples, assert_same_rows, plan_of
+from tests.support.compare import as_tuples, assert_same_rows
+from tests.support.plans import plan_of
 from tests.support.tables import frame
 
 LOOKUPS = {
@@ -31,7 +32,7 @@ LOOKUPS = {
 
 
 @pytest.mark.parametrize("how", LOOKUPS)
-@pytest.mark.parametrize(("threshold", "broadcast"), [("1MB", True), ("20b", False)])
+@pytest.mark.parametrize(("threshold", "broadcast"), [("1MB", True), ("10b", False)])
 def test_lookup_matches_nulls_and_broadcasts_only_what_fits(spark, configure, how, threshold, broadcast):
     configure("spark.sql.autoBroadcastJoinThreshold", threshold)
     rows = frame(spark, "k string, n bigint", [("a", 1), (None, 2), ("b", 3)] * 20)

@@ -1,12 +1,11 @@
-"""What holds for all queries: empty input is no error, and no plan has a step that cannot scale."""
+"""The shape of the plans, and that empty input is no error."""
 
 import re
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from fleetmix import queries
-from tests.support.compare import plan_of
+from tests.support.plans import plan_of
 from tests.support.tables import write_data_folder
 
 
@@ -16,19 +15,9 @@ def empty_dir(tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", queries.__all__)
-def test_empty_input_gives_no_rows_by_scalable_plans(spark, empty_dir, monkeypatch, name):
-    plans, write = [], DataFrameWriter.parquet
-
-    def recording(writer, *args, **kwargs):
-        plans.append(plan_of(writer._df))
-        write(writer, *args, **kwargs)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
-    result = getattr(queries, name)(spark, empty_dir)
-    for plan in [*plans, plan_of(result)]:
-        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
-        assert "SinglePartition" not in plan or "Window" not in plan
-    assert len(result.collect()) == (20 if name == "type_fuel_dictionary" else 0)
+def test_empty_input_gives_no_rows(spark, empty_dir, name):
+    result = getattr(queries, name)(spark, empty_dir).toArrow()
+    assert len(result) == (20 if name == "type_fuel_dictionary" else 0)
 
 
 def test_estimate_scans_each_tally_once_and_joins_nothing(spark, awkward_dir):

@@ -10,8 +10,8 @@ from pyspark.errors import PythonException
 from fleetmix import queries
 from fleetmix.plans.ingest.exports import publish_fuel_lines
 from fleetmix.sources.folders import scan_folder, unpack_files
-from fleetmix.sources.paths import SharedPath, scratch_folder
-from fleetmix.sources.stages import load_stage, save_stage
+from fleetmix.sources.paths import SharedPath, scratch_folder, scratch_scope
+from fleetmix.sources.stages import OTHER_YEARS, load_stage, save_stage
 from fleetmix.sources.stored import StoredTable
 from fleetmix.sources.tables import FUEL, FUEL_WORKBOOKS
 from fleetmix.sources.xlsx import first_sheet
@@ -88,7 +88,7 @@ def test_one_year_of_a_stage_loads_without_the_others(spark, tmp_path):
 
     for other in (tmp_path / "counts" / "year=2020").glob("*.parquet"):
         other.write_bytes(b"corrupted on purpose")
-    assert_same_rows(load_stage(spark, str(tmp_path), "counts", SCHEMA, ["0007"]), [("0007", 3)])
+    assert_same_rows(load_stage(spark, str(tmp_path), "counts", SCHEMA, [7]), [("0007", 3)])
 
 
 def test_stored_table_replaces_empties_and_appends_parts(spark, tmp_path):
@@ -97,12 +97,12 @@ def test_stored_table_replaces_empties_and_appends_parts(spark, tmp_path):
 
     table.replace(frame(spark, SCHEMA, [("2019", 1), ("2020", 2), (None, 3)]))
     snapshot = table.read()
-    table.replace(frame(spark, SCHEMA, [("2019", 4)]), ["2019", "2020"])
+    table.replace(frame(spark, SCHEMA, [("2019", 4)]), [2019, 2020])
     table.append(frame(spark, SCHEMA, [("2019", 5)]), batch=7)
 
     assert_same_rows(table.read(), [("2019", 4), ("2019", 5), (None, 3)])
     assert_same_rows(snapshot, [("2019", 1), ("2020", 2), (None, 3)])
-    assert (table.parts(), table.last_batch()) == (["2019", "other"], 7)
+    assert (table.parts(), table.last_batch()) == ([OTHER_YEARS, 2019], 7)
     assert [Path(folder).name for folder in table.unused_folders()] == ["part=2019", "part=2020"]
 
 
@@ -114,6 +114,13 @@ def test_stored_table_ignores_a_write_that_was_not_committed(spark, tmp_path):
     assert_same_rows(table.read(), [("2019", 1)])
 
 
+def test_stored_table_always_finds_its_latest_commit(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), SCHEMA)
+    for batch in range(9):
+        table.append(frame(spark, SCHEMA, []), batch)
+        assert table.last_batch() == batch
+
+
 def test_second_writer_of_a_commit_is_refused(spark, tmp_path):
     record = SharedPath(spark, str(tmp_path / "commit.json"))
     record.create_atomically("first")
@@ -127,3 +134,12 @@ def test_scratch_folders_are_new_and_inside_the_checkpoint_folder(spark):
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert first != second
     assert first.startswith(SharedPath(spark, root).qualified())
+
+
+def test_scope_frees_only_the_scratch_folders_made_within_it(spark):
+    before = scratch_folder(spark, "test")
+    with scratch_scope():
+        within = scratch_folder(spark, "test")
+    after = scratch_folder(spark, "test")
+    kept = [SharedPath(spark, folder).exists() for folder in (before, within, after)]
+    assert kept == [True, False, True]
