@@ -60,7 +60,11 @@ def watch_type_workbooks(
 
 
 def watch_estimate(
-    spark: SparkSession, fuel_path: str, type_path: str, output_dir: str, interval: str | None = None
+    spark: SparkSession,
+    fuel_path: str,
+    type_path: str,
+    output_dir: str,
+    interval: str | None = None,
 ) -> None:
     """Keep the estimate current as lines of both tallies arrive."""
     fuel, types = watch_table(spark, FUEL, fuel_path), watch_table(spark, TYPES, type_path)
@@ -68,7 +72,11 @@ def watch_estimate(
 
 
 def watch_revised_totals(
-    spark: SparkSession, feed_path: str, fuel_path: str, output_dir: str, interval: str | None = None
+    spark: SparkSession,
+    feed_path: str,
+    fuel_path: str,
+    output_dir: str,
+    interval: str | None = None,
 ) -> None:
     """Keep the state fuel totals correct as revisions arrive."""
     feed, fuel = watch_table(spark, REVISIONS, feed_path), FUEL.load(spark, fuel_path)
@@ -76,7 +84,11 @@ def watch_revised_totals(
 
 
 def watch_alerts(
-    spark: SparkSession, feed_path: str, fuel_path: str, output_dir: str, interval: str | None = None
+    spark: SparkSession,
+    feed_path: str,
+    fuel_path: str,
+    output_dir: str,
+    interval: str | None = None,
 ) -> None:
     """Record an alert for each arriving revision that upends a published count."""
     feed, fuel = watch_table(spark, REVISIONS, feed_path), FUEL.load(spark, fuel_path)

@@ -8,7 +8,7 @@ FOUR_DIGITS = literal("[0-9]{4}")
 
 
 def is_year(text: str) -> str:
-    """Whether the text is exactly four digits. The cast spares ordinary years the slower pattern."""
+    """Whether the text is exactly four digits. The cast spares most years the slower pattern."""
     digits = f"try_cast({text} AS INT) >= 1000 OR {text} RLIKE {FOUR_DIGITS}"
     return f"coalesce(octet_length({text}) = 4 AND ({digits}), false)"
 

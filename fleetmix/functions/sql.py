@@ -39,7 +39,7 @@ def none_of(value: str, labels: Iterable[str]) -> str:
 
 def recode(value: str, groups: Mapping[str, Iterable[str]]) -> str:
     """The name of the group that lists `value`, or null."""
-    cases = (f"WHEN {one_of(value, labels)} THEN {literal(name)}" for name, labels in groups.items())
+    cases = (f"WHEN {one_of(value, group)} THEN {literal(name)}" for name, group in groups.items())
     return f"CASE {' '.join(cases)} END"
 
 

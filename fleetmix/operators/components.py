@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame
 from fleetmix.functions.sql import exprs
 from fleetmix.operators.joins import lookup
 from fleetmix.operators.lineage import materialize
-from fleetmix.operators.reshape import unstack
 
 
 def connected_components(edges: DataFrame, one: str, other: str) -> DataFrame:
@@ -43,6 +42,6 @@ def _shortcut(links: DataFrame) -> DataFrame:
 
 def _all_stars(links: DataFrame) -> bool:
     """Whether every node that links to another takes part in no further link."""
-    ends = unstack(links, [], [{"id": "node", "leaves": "true"}, {"id": "target", "leaves": "false"}])
+    ends = links.selectExpr("stack(2, node, true, target, false) AS (id, leaves)")
     nodes = ends.groupBy("id").agg(*exprs(unsettled="bool_or(leaves) AND count(*) > 1"))
     return nodes.where("unsettled").isEmpty()

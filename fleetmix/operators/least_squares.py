@@ -48,7 +48,9 @@ def fit_per_group(
     )
 
 
-def minimise_over_shares(curvature: np.ndarray, pull: np.ndarray, owners: Sequence[int]) -> np.ndarray:
+def minimise_over_shares(
+    curvature: np.ndarray, pull: np.ndarray, owners: Sequence[int]
+) -> np.ndarray:
     """Minimise `x @ curvature @ x / 2 - pull @ x` over shares that add up to 1 for each owner.
 
     This is the primal active-set method: solve with some shares pinned at 0, pin one that would

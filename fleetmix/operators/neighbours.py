@@ -36,7 +36,8 @@ def nearest_neighbours(
     found = _search(placed.where("position = 1"), placed, k + 1)
     if levels:
         at_home = materialize(found)
-        found = at_home.union(_search(_cells_in_reach(at_home, levels), placed, k + 1))
+        visits, hosts = _sharded(_cells_in_reach(at_home, levels), placed, 4 * cell_size)
+        found = at_home.union(_search(visits, hosts, k + 1))
     best = f"slice(sort_array(flatten(collect_list(peers))), 1, {k + 1})"
     nearest = lookup(points, found.groupBy("point").agg(*exprs(peers=best)), ["point"])
     others = f"posexplode(slice(filter(peers, other -> other.id != id), 1, {k})) AS (index, other)"
@@ -87,6 +88,16 @@ def _cells_in_reach(queries: DataFrame, levels: list[Measured]) -> DataFrame:
     return visits.where("cell != home")
 
 
+def _sharded(visits: DataFrame, placed: DataFrame, visitors: int) -> tuple[DataFrame, DataFrame]:
+    """Copy each cell as often as needed for a copy to have about `visitors` visitors at most."""
+    shards = measure(visits.groupBy("cell").agg(*exprs(shards=f"ceil(count(*) / {visitors})")))
+    visiting = derive(lookup(visits, shards, ["cell"]), shard="pmod(hash(point), shards)")
+    hosting = lookup(placed, shards, ["cell"], "inner")
+    hosting = derive(hosting, shard="explode(sequence(0, shards - 1))")
+    copy = "concat(cell, '/', shard)"
+    return derive(visiting, cell=copy), derive(hosting, cell=copy)
+
+
 def _length(side: str) -> str:
     return f"sqrt(aggregate(box, 0D, (total, a) -> total + pow({side}, 2)))"
 
@@ -95,7 +106,8 @@ def _search(queries: DataFrame, candidates: DataFrame, wanted: int) -> DataFrame
     """Each query with its nearest `peers` in its cell, and its `reach` cut down to the farthest."""
 
     def search(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        nearest, distances = _closest(_matrix(visitors["point"]), _matrix(residents["point"]), wanted)
+        origins, points = _matrix(visitors["point"]), _matrix(residents["point"])
+        nearest, distances = _closest(origins, points, wanted)
         ids = residents["id"].combine_chunks().take(nearest.ravel())
         pairs = pa.StructArray.from_arrays([pa.array(distances.ravel()), ids], ["distance", "id"])
         offsets = np.arange(len(nearest) + 1, dtype=np.int32) * nearest.shape[1]

@@ -6,6 +6,7 @@ WITH granted AS (
     FROM flex_claims WHERE tipo = 'AUTOMOVEL'
 )
 SELECT ano, uf, flex AS automovel_flex,
-    CASE WHEN flex IS NOT NULL THEN greatest(fleet - ethanol - flex - gas, 0) END AS automovel_gasolina,
+    CASE WHEN flex IS NOT NULL THEN greatest(fleet - ethanol - flex - gas, 0) END
+        AS automovel_gasolina,
     ethanol AS automovel_alcool, gas AS automovel_gnv, eletrico AS automovel_eletrico
 FROM granted

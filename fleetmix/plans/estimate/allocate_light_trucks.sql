@@ -5,7 +5,8 @@ WITH trucks AS (
     WHERE tipo IN ('CAMINHONETE', 'CAMIONETA')
     WINDOW state AS (PARTITION BY ano, uf)
 ), granted AS (
-    SELECT t.*, round_even(d.residual_diesel * (t.quantidade / nullif(t.together, 0)), 0) + 0 AS diesel
+    SELECT t.*,
+        round_even(d.residual_diesel * (t.quantidade / nullif(t.together, 0)), 0) + 0 AS diesel
     FROM trucks t LEFT JOIN spare_diesel d ON d.ano = t.ano AND d.uf = t.uf
 )
 SELECT ano, uf,

@@ -63,7 +63,7 @@ def restated_counts(types: DataFrame, editions: DataFrame) -> DataFrame:
     lines = _edited_lines(types, editions, _latest_issues(editions)).where("edit != 'kept'")
     key, sides = [*PLACE_YEAR, "tipo"], {"old": "removed", "new": "added"}
     totals = pivot_sums(counted_types(lines), key, "edit", contagious("qtde"), sides)
-    outcome = "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'dropped' ELSE 'changed' END"
+    outcome = "IF(old IS NULL, 'added', IF(new IS NULL, 'dropped', 'changed'))"
     compared = totals.select(
         *key, *exprs(outcome=outcome, qtde_before=finite("old"), qtde_after=finite("new"))
     )

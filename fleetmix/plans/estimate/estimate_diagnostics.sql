@@ -1,5 +1,6 @@
 WITH cells AS (
-    SELECT ano, uf, count(*) - count(qtde) AS null_cells, count(*) FILTER (qtde < 0) AS negative_cells
+    SELECT ano, uf, count(*) - count(qtde) AS null_cells,
+        count(*) FILTER (qtde < 0) AS negative_cells
     FROM assemble_fleet GROUP BY ano, uf
 )
 SELECT s.*,

@@ -33,9 +33,8 @@ def type_totals(types: DataFrame) -> DataFrame:
 def yearly_factors(sheet: DataFrame) -> DataFrame:
     """For each year of the fuel tally, both national totals and their ratio, from a state sheet."""
     factors = model.with_factor(sheet).where("fuel_fleet IS NOT NULL")
-    return factors.selectExpr(
-        "ano", "fuel_fleet AS qtde_comb", "type_fleet AS qtde_tipo", "factor AS fator_correcao_frota"
-    ).distinct()
+    columns = exprs(qtde_comb="fuel_fleet", qtde_tipo="type_fleet", fator_correcao_frota="factor")
+    return factors.select("ano", *columns).distinct()
 
 
 def pair_coverage(sheet: DataFrame) -> DataFrame:
@@ -142,10 +141,12 @@ def _per_type(
     sheet: DataFrame, columns: Iterable[str], measures: Callable[[str], Mapping[str, str]]
 ) -> DataFrame:
     """A row with the given measures for each of the types that a state-year reports."""
+
+    def flagged(column: str) -> dict[str, str]:
+        return {"reported": f"has_{column}", **measures(column)}
+
     labels = {column: TYPE_COLUMNS[column] for column in columns}
-    rows = unpivot_measures(
-        sheet, STATE_YEAR, "tipo", labels, lambda name: {"reported": f"has_{name}", **measures(name)}
-    )
+    rows = unpivot_measures(sheet, STATE_YEAR, "tipo", labels, flagged)
     return rows.where("reported").drop("reported")
 
 

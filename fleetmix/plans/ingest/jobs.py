@@ -37,7 +37,8 @@ def run_fuel_ingest(spark: SparkSession, input_dir: str, output_dir: str) -> Dat
     with _recording_completion(spark, input_dir, output_dir, FUEL_STAGE):
         lines = _read_lines(spark, input_dir, FUEL_SHEET, output_dir, FUEL_STAGE)
         save_stage(lines.select(*FUEL.columns), output_dir, FUEL_STAGE)
-        write_csv_parts(lines, output_dir, FUEL_STAGE, FUEL.columns, ["ano", "file_name", "sheet_row"])
+        order = ["ano", "file_name", "sheet_row"]
+        write_csv_parts(lines, output_dir, FUEL_STAGE, FUEL.columns, order)
     return load_stage(spark, output_dir, FUEL_STAGE, FUEL.schema)
 
 
@@ -54,7 +55,9 @@ def run_type_ingest(spark: SparkSession, input_dir: str, output_dir: str) -> Dat
     return totals
 
 
-def run_from_workbooks(spark: SparkSession, fuel_dir: str, type_dir: str, output_dir: str) -> DataFrame:
+def run_from_workbooks(
+    spark: SparkSession, fuel_dir: str, type_dir: str, output_dir: str
+) -> DataFrame:
     """Ingest both workbook folders, then estimate the fleet from the stages and publish it.
 
     An ingest is skipped if it ran to its end before and its folder has not changed since.
@@ -142,5 +145,5 @@ def _marker(spark: SparkSession, output_dir: str, stage: str) -> SharedPath:
 
 
 def _fingerprint(spark: SparkSession, folder: str) -> str:
-    listing = sorted((file.base_name, file.size, file.mtime_ns) for file in list_files(spark, folder))
+    listing = sorted((f.base_name, f.size, f.mtime_ns) for f in list_files(spark, folder))
     return hashlib.sha256(repr(listing).encode()).hexdigest()

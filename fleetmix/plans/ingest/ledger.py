@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmix.functions.counts import known_sum
-from fleetmix.functions.sql import derive, exprs
+from fleetmix.functions.sql import exprs
 from fleetmix.operators.lineage import materialize
 from fleetmix.sources.folders import fetch_files, scan_file_names, unpack_files
 from fleetmix.sources.paths import scratch_folder
@@ -46,10 +46,13 @@ def run_incremental_ingest(spark: SparkSession, input_dir: str, output_dir: str)
     decoded = materialize(decode_workbooks(fetch_files(new, input_dir), FUEL_SHEET))
     report_rejected(decoded)
     save_stage(sheet_lines(decoded).select(*FUEL.columns), output_dir, f"{LINES_BY_RUN}/run={run}")
-    entries = decoded.groupBy("file_name", "ano").agg(
-        *exprs(loaded="count(problem) = 0", lines="count(sheet_row)", vehicles=known_sum("quantidade"))
+    entry = exprs(
+        run=str(run),
+        loaded="count(problem) = 0",
+        lines="count(sheet_row)",
+        vehicles=known_sum("quantidade"),
     )
-    ledger.append(derive(entries, run=str(run)), batch=run)
+    ledger.append(decoded.groupBy("file_name", "ano").agg(*entry), batch=run)
     return ledger.read()
 
 

@@ -31,7 +31,7 @@ def check_folders(spark: SparkSession, fuel_dir: str, type_dir: str) -> DataFram
 
 
 def header_spellings(files: DataFrame) -> DataFrame:
-    """Each header of the given type workbooks: its normal form and role, and its files and years."""
+    """Each header of the given type workbooks: its normal form, role, files and years."""
     headers = describe_workbooks(files, TYPE_SHEET).selectExpr("ano", "inline(headers)")
     return headers.groupBy("header", "normalised", "role").agg(
         *exprs(files="count(*)", first_ano="min(ano)", last_ano="max(ano)")

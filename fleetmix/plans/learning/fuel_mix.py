@@ -24,7 +24,7 @@ _SMALLEST_SHARE = 1e-9
 
 
 def fuel_rates(tallies: DataFrame) -> DataFrame:
-    """Per year, the split of each type among its fuels that best explains the municipal fuel shares.
+    """Per year, the split of each type among its fuels that best explains municipal fuel shares.
 
     The rates are the exact least-squares optimum among all that are valid shares.
     """
@@ -87,7 +87,7 @@ def predicted_mix(tallies: DataFrame, held_out: str = HELD_OUT) -> DataFrame:
 
 
 def learn_fuel_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn each type's yearly fuel split from the municipal tallies, as a check on the fixed rules."""
+    """Learn each type's yearly fuel split from the tallies, as a check on the fixed rules."""
     return fuel_rates(municipal_tallies(*read_tallies(spark, data_dir)))
 
 

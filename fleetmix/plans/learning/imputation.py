@@ -47,7 +47,9 @@ def imputed_totals(types: DataFrame, hold_out_one_in: int | None = HOLD_OUT_ONE_
         }
 
     compared = derive(compared, alongside=row_median(standings))
-    gaps = unpivot_measures(compared, [*PLACE_YEAR, "alongside"], "tipo", TYPE_COLUMNS, surroundings)
+    gaps = unpivot_measures(
+        compared, [*PLACE_YEAR, "alongside"], "tipo", TYPE_COLUMNS, surroundings
+    )
     progress = "(int(ano) - earlier.year) / (later.year - earlier.year)"
     between = f"earlier.standing + (later.standing - earlier.standing) * {progress}"
     standing = f"coalesce({between}, earlier.standing, later.standing, alongside, 0D)"

@@ -43,7 +43,7 @@ def profile_clusters(types: DataFrame, kinds: int = 4, starts: int = 2) -> DataF
 
 
 def similar_municipalities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each municipality's five nearest peers by type mix, as benchmarks for its fuel figures."""
+    """Find each municipality's five nearest peers by type mix, as benchmarks for its fuels."""
     return nearest_peers(TYPES.read(spark, data_dir))
 
 

@@ -1,4 +1,4 @@
--- Every type line, with a blank count as null, and whether its type is kept or its state a placeholder.
+-- Every type line, with a blank count as null, and flags for kept types and placeholder states.
 SELECT t.ano, t.uf, t.municipio, t.tipo,
     CASE WHEN isfinite(t.qtde) THEN t.qtde END AS qtde,
     k.tipo IS NOT NULL AS kept,

@@ -27,7 +27,8 @@ def scale_type_lines(fuel: DataFrame, types: DataFrame) -> DataFrame:
             nation=_ratio(f"sum(fuel) {over(['ano'])}", f"sum(types) {over(['ano'])}"),
         ),
     )
-    areas = derive(lookup(sizes, wider, STATE_YEAR), municipality=_ratio("fuel_total", "type_total"))
+    own = derive(sizes, municipality=_ratio("fuel_total", "type_total"))
+    areas = lookup(own, wider, STATE_YEAR)
     basis = """CASE WHEN municipality IS NOT NULL THEN 'municipality'
         WHEN state IS NOT NULL THEN 'state' WHEN nation IS NOT NULL THEN 'nation' END"""
     factors = areas.where("type_total IS NOT NULL").select(
@@ -38,9 +39,9 @@ def scale_type_lines(fuel: DataFrame, types: DataFrame) -> DataFrame:
 
 
 def carry_fuel_mix_forward(tallies: DataFrame, sweeps: int = 10) -> DataFrame:
-    """Last year's municipal fuel counts, fitted to this year's fleet sizes and state fuel totals."""
-    last_year = {f"{name}_before": year_before(name) for name in FUEL_COLUMNS}
-    sheet = materialize(tallies.select(*PLACE_YEAR, "type_total", *FUEL_COLUMNS, *exprs(**last_year)))
+    """Last year's municipal fuel counts, fitted to this year's fleet sizes and state totals."""
+    last_year = exprs(**{f"{name}_before": year_before(name) for name in FUEL_COLUMNS})
+    sheet = materialize(tallies.select(*PLACE_YEAR, "type_total", *FUEL_COLUMNS, *last_year))
     targets = {name: f"{name}_in_state" for name in FUEL_COLUMNS}
     states = sheet.groupBy(*STATE_YEAR).agg(*exprs(**{t: f"sum({n})" for n, t in targets.items()}))
     starts = {

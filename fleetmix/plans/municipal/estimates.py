@@ -16,7 +16,6 @@ from fleetmix.sources.tables import read_tallies
 from fleetmix.vocabulary import (
     ESTIMATE_KEY,
     FUEL_COLUMNS,
-    FUELS_BY_TYPE,
     PAIRS,
     PLACE_YEAR,
     STATE_YEAR,
@@ -46,12 +45,12 @@ def downscale(estimate: DataFrame, types: DataFrame) -> DataFrame:
     """
     by_type = [*STATE_YEAR, "tipo"]
     slugs = {name: name for name in TYPE_COLUMNS}
-    counts = unpivot_present(materialize(municipal_types(types)), PLACE_YEAR, "tipo", "weight", slugs)
+    totals = materialize(municipal_types(types))
+    counts = unpivot_present(totals, PLACE_YEAR, "tipo", "weight", slugs)
     weights = derive(counts, weight="bigint(rint(weight))").where("weight > 0")
-    cells = (
-        derive(estimate.where("qtde IS NOT NULL"), amount="bigint(rint(abs(qtde)))")
-        .join(weights.groupBy(*by_type).agg(*exprs(total_weight="sum(weight)")), by_type)
-    )
+    state_weights = weights.groupBy(*by_type).agg(*exprs(total_weight="sum(weight)"))
+    amounts = derive(estimate.where("qtde IS NOT NULL"), amount="bigint(rint(abs(qtde)))")
+    cells = amounts.join(state_weights, by_type)
     parts = apportion(lookup(weights, cells, by_type, "inner"), ESTIMATE_KEY, tie_break="municipio")
     return parts.select(
         *PLACE_YEAR, "tipo", "combustivel", *exprs(qtde="IF(qtde < 0, -received, received)")
@@ -62,7 +61,7 @@ def pair_bounds(tallies: DataFrame) -> DataFrame:
     """The range in which `municipal_tallies` alone put each cell, and whether it is empty."""
 
     def limits(pair: Pair) -> dict[str, str]:
-        others = added(p.fuel_column for p in PAIRS if p.tipo == pair.tipo and p != pair)
+        others = added(other.fuel_column for other in pair.alternatives)
         return {
             **pair_labels(pair),
             "at_least": f"greatest({pair.type_column} - {others}, 0D)",
@@ -83,13 +82,13 @@ def closest_nonnegative(tallies: DataFrame) -> DataFrame:
     """
 
     def turn(pair: Pair) -> tuple[bool, bool, bool]:
-        has_choice = len(FUELS_BY_TYPE[pair.tipo]) > 1
+        has_choice = bool(pair.alternatives)
         return has_choice, pair.combustivel in ("Gasolina", "Elétrico"), pair.combustivel == "Flex"
 
     def vehicles(pair: Pair) -> str:
-        if pair.combustivel != "Gasolina" and len(FUELS_BY_TYPE[pair.tipo]) > 1:
+        if pair.combustivel != "Gasolina" and pair.alternatives:
             return pair.cell
-        return residual(pair.type_column, (p.cell for p in PAIRS if p.tipo == pair.tipo and p != pair))
+        return residual(pair.type_column, (other.cell for other in pair.alternatives))
 
     rounded = {name: f"bigint(rint({or_zero(name)}))" for name in _TOTALS}
     budgets = {p.cell: (p.type_column, p.fuel_column) for p in sorted(PAIRS, key=turn)}
@@ -124,7 +123,7 @@ def municipal_pair_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nonnegative_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allocate each municipality's fuels without negative cells, as near to its tally as possible."""
+    """Allocate each municipality's fuels without negative cells, keeping closest to its tally."""
     return closest_nonnegative(municipal_tallies(*read_tallies(spark, data_dir)))
 
 

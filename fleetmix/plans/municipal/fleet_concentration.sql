@@ -1,5 +1,6 @@
 WITH ranked AS (
-    SELECT ano, combustivel, quantidade, count(*) OVER class AS n, sum(quantidade) OVER class AS total,
+    SELECT ano, combustivel, quantidade,
+        count(*) OVER class AS n, sum(quantidade) OVER class AS total,
         row_number() OVER rising AS place, sum(quantidade) OVER rising AS up_to_here
     FROM municipal_class_totals
     WHERE quantidade > 0

@@ -22,10 +22,10 @@ _CLASS_YEAR = ("ano", "combustivel")
 
 def electric_leaders(fuel: DataFrame, places: int = 10) -> DataFrame:
     """Each state-year's municipalities with the highest electric share, numbered by `position`."""
-    candidates = municipal_fuel(fuel).where("eletrico > 0").select(
-        *PLACE_YEAR, *exprs(electric="eletrico", vehicles="fuel_total", share="eletrico / fuel_total")
-    )
-    top = top_per_group(candidates, STATE_YEAR, ["share DESC", "electric DESC", "municipio"], places)
+    measures = exprs(electric="eletrico", vehicles="fuel_total", share="eletrico / fuel_total")
+    candidates = municipal_fuel(fuel).where("eletrico > 0").select(*PLACE_YEAR, *measures)
+    order = ["share DESC", "electric DESC", "municipio"]
+    top = top_per_group(candidates, STATE_YEAR, order, places)
     return top.select(*STATE_YEAR, "position", "municipio", "electric", "vehicles", "share")
 
 
@@ -70,12 +70,9 @@ def reporting_municipalities(fuel: DataFrame) -> DataFrame:
 
     Only fixed-size sketches are shuffled, and the running figure is a union of the yearly ones.
     """
-    yearly = (
-        usable_fuel(fuel)
-        .where("quantidade > 0")
-        .groupBy(*_CLASS_YEAR)
-        .agg(*exprs(lines="count(*)", seen=f"theta_sketch_agg(xxhash64(uf, municipio), {SKETCH_BITS})"))
-    )
+    sketch = f"theta_sketch_agg(xxhash64(uf, municipio), {SKETCH_BITS})"
+    lines = usable_fuel(fuel).where("quantidade > 0")
+    yearly = lines.groupBy(*_CLASS_YEAR).agg(*exprs(lines="count(*)", seen=sketch))
     so_far = f"theta_union_agg(seen, {SKETCH_BITS}) {over(['combustivel'], ['ano'])}"
     return yearly.select(
         *_CLASS_YEAR,
@@ -91,10 +88,10 @@ def size_quantiles(types: DataFrame) -> DataFrame:
     """Approximate quantiles of the municipal totals of each year and type."""
     totals = unpivot_present(municipal_types(types), ["ano"], "tipo", "qtde", TYPE_COLUMNS)
     levels = f"array({listed(map(str, QUANTILES.values()))})"
-    sketched = totals.groupBy("ano", "tipo").agg(
-        *exprs(municipalities="count(*)", found=f"percentile_approx(qtde, {levels}, {QUANTILE_ACCURACY})")
-    )
-    return derive(sketched, **{name: f"found[{i}]" for i, name in enumerate(QUANTILES)}).drop("found")
+    sketch = f"percentile_approx(qtde, {levels}, {QUANTILE_ACCURACY})"
+    sketched = totals.groupBy("ano", "tipo").agg(*exprs(municipalities="count(*)", found=sketch))
+    quantiles = {name: f"found[{index}]" for index, name in enumerate(QUANTILES)}
+    return derive(sketched, **quantiles).drop("found")
 
 
 def dominant_municipalities(fuel: DataFrame, one_in: int = 100) -> DataFrame:
@@ -108,7 +105,8 @@ def dominant_municipalities(fuel: DataFrame, one_in: int = 100) -> DataFrame:
         .groupingSets([PLACE_YEAR, STATE_YEAR], *PLACE_YEAR)
         .agg(*exprs(vehicles="sum(quantidade)"))
     )
-    largest = top_per_group(totals, STATE_YEAR, ["municipio IS NOT NULL", "vehicles DESC"], one_in + 1)
+    state_then_largest = ["municipio IS NOT NULL", "vehicles DESC"]
+    largest = top_per_group(totals, STATE_YEAR, state_then_largest, one_in + 1)
     state_vehicles = f"max(IF(municipio IS NULL, vehicles, NULL)) {over(STATE_YEAR)}"
     return derive(largest.drop("position"), state_vehicles=state_vehicles).where(
         f"municipio IS NOT NULL AND state_vehicles > 0 AND vehicles * {one_in} >= state_vehicles"
@@ -118,8 +116,8 @@ def dominant_municipalities(fuel: DataFrame, one_in: int = 100) -> DataFrame:
 def recount_sample(fuel: DataFrame, draws: int = 10, seed: int = 0) -> DataFrame:
     """`draws` draws per state-year among its municipalities, in proportion to their vehicles."""
     sizes = usable_fuel(fuel).groupBy(*PLACE_YEAR).agg(*exprs(vehicles="sum(quantidade)"))
-    drawn = draw_by_size(sizes.where("vehicles > 0"), STATE_YEAR, "municipio", "vehicles", draws, seed)
-    return drawn.where("draws > 0")
+    fleets = sizes.where("vehicles > 0")
+    return draw_by_size(fleets, STATE_YEAR, "municipio", "vehicles", draws, seed).where("draws > 0")
 
 
 def top_electric_municipalities(spark: SparkSession, data_dir: str) -> DataFrame:

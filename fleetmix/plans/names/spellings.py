@@ -52,7 +52,8 @@ def name_clusters(names: DataFrame) -> DataFrame:
     roots = connected_components(edges, "hub", "spoke")
     forms = materialize(derive(forms.join(roots, "node", "left"), root="coalesce(root, node)"))
 
-    clusters = forms.groupBy("root").agg(*exprs(cluster_name="min(best).municipio", members="sum(size)"))
+    summary = exprs(cluster_name="min(best).municipio", members="sum(size)")
+    clusters = forms.groupBy("root").agg(*summary)
     labelled = lookup(forms, clusters, ["root"]).select(*_FORM, "cluster_name", "members")
     return lookup(names, labelled, _FORM).select(*PLACE, "cluster_name", "members")
 

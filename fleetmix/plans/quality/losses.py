@@ -23,6 +23,8 @@ from fleetmix.vocabulary import CLASS_OF_LABEL, FUEL_KEY, KEPT_TYPES, PLACE_YEAR
 
 MAX_TYPOS = 2
 
+_BLANK_AND_KNOWN = {"blanks": f"count_if({is_blank('vehicles')})", "known": known_sum("vehicles")}
+
 
 def line_fates(fuel: DataFrame, types: DataFrame) -> DataFrame:
     """Lines and vehicles per tally, year and `fate`: used, or the first reason why not.
@@ -35,7 +37,7 @@ def line_fates(fuel: DataFrame, types: DataFrame) -> DataFrame:
         STATE_YEAR,
     )
     totals = lines.groupBy("tally", *STATE_YEAR, "label").agg(
-        *exprs(size="count(*)", blanks=f"count_if({is_blank('vehicles')})", known=known_sum("vehicles"))
+        *exprs(size="count(*)", **_BLANK_AND_KNOWN)
     )
     dropped = f"""CASE WHEN NOT {NO_PLACEHOLDER} THEN 'placeholder_state'
         WHEN tally = 'fuel' AND (ano IS NULL OR uf IS NULL) THEN 'missing_key'
@@ -68,16 +70,15 @@ def blank_counts(fuel: DataFrame, types: DataFrame) -> DataFrame:
         return lines.select("ano", *exprs(tally=f"'{tally}'", scope=scope, **kept, vehicles=count))
 
     classed = counted_fuel(derive(fuel, raw_label="combustivel"))
-    lines = scoped(classed, "fuel", "concat(combustivel, '/', uf)", "raw_label", "quantidade").union(
-        scoped(counted_types(types), "type", "''", "tipo", "qtde")
-    )
+    fuel_lines = scoped(classed, "fuel", "concat(combustivel, '/', uf)", "raw_label", "quantidade")
+    lines = fuel_lines.union(scoped(counted_types(types), "type", "''", "tipo", "qtde"))
     scope = ["tally", "ano", "scope"]
     totals = materialize(
-        lines.groupBy(*scope, "uf", "municipio", "label").agg(
-            *exprs(blanks=f"count_if({is_blank('vehicles')})", known=known_sum("vehicles"))
-        )
+        lines.groupBy(*scope, "uf", "municipio", "label").agg(*exprs(**_BLANK_AND_KNOWN))
+    )
+    scopes = totals.groupBy(*scope).agg(
+        *exprs(scope_blanks="sum(blanks)", scope_vehicles="sum(known)")
     )
-    scopes = totals.groupBy(*scope).agg(*exprs(scope_blanks="sum(blanks)", scope_vehicles="sum(known)"))
     return lookup(totals.where("blanks > 0"), scopes, scope).select(
         "tally", *PLACE_YEAR, "label", "blanks", "scope_blanks", "scope_vehicles"
     )

@@ -55,11 +55,11 @@ def fleet_with_imputed_blanks(spark: SparkSession, data_dir: str) -> DataFrame:
 def _respelled(lines: DataFrame, label: str, count: str, known: Collection[str]) -> DataFrame:
     """Each state total as written and as repaired. Lines are totalled first: repairs are slow."""
     totals = lines.groupBy(*STATE_YEAR, label).agg(*exprs(**{count: f"sum({contagious(count)})"}))
-    matched = derive(totals, nearest=f"IF({one_of(label, known)}, NULL, {nearest_label(label, known)})")
+    nearest = f"IF({one_of(label, known)}, NULL, {nearest_label(label, known)})"
     written = {"edit": "'removed'", "uf": "uf", label: label}
     repaired = {
         "edit": "'added'",
         "uf": repair_encoding("uf"),
         label: f"IF(nearest.distance <= {MAX_TYPOS}, nearest.label, {label})",
     }
-    return unstack(matched, ["ano", count], [written, repaired])
+    return unstack(derive(totals, nearest=nearest), ["ano", count], [written, repaired])

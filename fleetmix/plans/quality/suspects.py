@@ -34,7 +34,7 @@ def rank_reports(tallies: DataFrame) -> DataFrame:
     """
     measured = measure(_departures(_reports(tallies)), **{s: grid_median(s) for s in SIGNALS})
     usual = {s: max(measured.metrics[s] or 0, SMALLEST_USUAL_DEPARTURE) for s in SIGNALS}
-    scaled = derive(measured.frame, **{signal: f"{signal} / {usual[signal]}D" for signal in SIGNALS})
+    scaled = derive(measured.frame, **{s: f"{s} / {usual[s]}D" for s in SIGNALS})
     named = (f"struct({or_zero(s)} AS size, {literal(s)} AS name)" for s in SIGNALS)
     scored = derive(
         scaled,
@@ -69,7 +69,7 @@ def _reports(tallies: DataFrame) -> DataFrame:
 
 
 def _departures(reports: DataFrame) -> DataFrame:
-    """History is the more alike of two nearby reports, so a bad one doesn't taint its neighbours."""
+    """History is the more alike of two nearby reports, so that a bad one taints no other."""
     peers = reports.groupBy(*_PEERS).agg(
         *exprs(
             usual_mix=f"array({listed(f'avg({share})' for share in _SHARES)})",

@@ -52,8 +52,8 @@ def stored_tally(spark: SparkSession, output_dir: str) -> StoredTable:
 
 def store_tally(table: StoredTable, fuel: DataFrame) -> None:
     """Fill the stored tally with the counts as first published."""
-    unrevised = {"revision_id": "bigint(NULL)", "revised_at": "timestamp(NULL)", "withdrawn": "false"}
-    table.replace(derive(key_totals(fuel), **unrevised))
+    unrevised = derive(key_totals(fuel), revision_id="bigint(NULL)", revised_at="timestamp(NULL)")
+    table.replace(derive(unrevised, withdrawn="false"))
 
 
 def merge_revisions(table: StoredTable, revisions: DataFrame) -> None:
@@ -72,7 +72,9 @@ def current_tally(table: StoredTable) -> DataFrame:
     return table.read().where("NOT withdrawn").select(*FUEL_KEY, "quantidade", "revision_id")
 
 
-def run_merge(spark: SparkSession, fuel_path: str, revisions_path: str, output_dir: str) -> DataFrame:
+def run_merge(
+    spark: SparkSession, fuel_path: str, revisions_path: str, output_dir: str
+) -> DataFrame:
     """Merge revisions into the stored fuel tally, which is first built if it is missing."""
     table = stored_tally(spark, output_dir)
     if not table.exists():

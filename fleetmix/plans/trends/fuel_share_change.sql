@@ -6,7 +6,8 @@ WITH panel AS (
 )
 SELECT p.ano, p.uf, c.class AS combustivel, count(*) AS municipalities,
     sum(coalesce(b.quantidade, 0)) / sum(size_before) AS share_before,
-    sum(coalesce(a.quantidade, 0) / size_after * size_before) / sum(size_before) AS share_fixed_weights,
+    sum(coalesce(a.quantidade, 0) / size_after * size_before) / sum(size_before)
+        AS share_fixed_weights,
     sum(coalesce(a.quantidade, 0)) / sum(size_after) AS share_after
 FROM panel p
 JOIN (SELECT DISTINCT class FROM fuel_classes) c ON true

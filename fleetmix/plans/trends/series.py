@@ -17,7 +17,8 @@ def fuel_growth(fuel: DataFrame) -> DataFrame:
     def history(name: str) -> dict[str, str]:
         return {"quantidade": name, "previous": year_before(name), "peak": f"max({name}) {BY_YEAR}"}
 
-    series = unpivot_measures(municipal_fuel(fuel), PLACE_YEAR, "combustivel", FUEL_COLUMNS, history)
+    totals = municipal_fuel(fuel)
+    series = unpivot_measures(totals, PLACE_YEAR, "combustivel", FUEL_COLUMNS, history)
     return series.where("quantidade IS NOT NULL").select(
         *FUEL_KEY,
         "quantidade",

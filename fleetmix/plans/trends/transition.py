@@ -48,14 +48,16 @@ def share_changes(fuel: DataFrame) -> DataFrame:
             "size_before": year_before("fuel_total"),
         }
 
-    rows = unpivot_measures(municipal_fuel(fuel), STATE_YEAR, "combustivel", FUEL_COLUMNS, both_years)
+    totals = municipal_fuel(fuel)
+    rows = unpivot_measures(totals, STATE_YEAR, "combustivel", FUEL_COLUMNS, both_years)
+    panel = rows.where("size > 0 AND size_before > 0")
     measures = exprs(
         municipalities="count(*)",
         share_before="sum(part_before) / sum(size_before)",
         share_fixed_weights="sum(part / size * size_before) / sum(size_before)",
         share_after="sum(part) / sum(size)",
     )
-    return rows.where("size > 0 AND size_before > 0").groupBy(*STATE_YEAR, "combustivel").agg(*measures)
+    return panel.groupBy(*STATE_YEAR, "combustivel").agg(*measures)
 
 
 def adoption_curves(fuel: DataFrame, horizon: int = 5) -> DataFrame:

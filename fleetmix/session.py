@@ -16,8 +16,10 @@ SQL_DEFAULTS = {
 }
 
 
-def build_session(name: str = "fleetmix", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. `settings` and the cluster's own take precedence over the defaults."""
+def build_session(
+    name: str = "fleetmix", settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Start or join a session. `SQL_DEFAULTS` apply where neither it nor `settings` has a value."""
     builder = (
         SparkSession.builder.appName(name)
         .config("spark.ui.enabled", "false")

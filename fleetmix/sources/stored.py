@@ -24,6 +24,8 @@ SINGLE_PART = "0"
 class _Commit:
     version: int = 0
     batch: int = -1
+    schema: str = ""
+    part: str = ""
     folders: list[str] = field(default_factory=list)
 
 
@@ -40,6 +42,14 @@ class StoredTable:
     schema: str
     part: str = YEAR_PART
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> "StoredTable":
+        """A table that a job has written, with the schema and parts that it was committed with."""
+        latest = cls(spark, folder, schema="")._latest()
+        if not latest.version:
+            raise FileNotFoundError(f"Nothing has been committed to {folder}")
+        return cls(spark, folder, latest.schema, latest.part)
+
     def exists(self) -> bool:
         """Whether anything has been committed."""
         return self._latest().version > 0
@@ -63,8 +73,9 @@ class StoredTable:
         """Put `rows` in place of the given parts, or of the whole table."""
         latest = self._latest()
         kept = [path for path in latest.folders if not _is_among(path, parts)]
-        commit = _Commit(latest.version + 1, max(batch, latest.batch), kept + self._write(rows))
-        self._record(commit.version).create_atomically(json.dumps(vars(commit)))
+        version, batch = latest.version + 1, max(batch, latest.batch)
+        commit = _Commit(version, batch, self.schema, self.part, kept + self._write(rows))
+        self._record(version).create_atomically(json.dumps(vars(commit)))
 
     def append(self, rows: DataFrame, batch: int = -1) -> None:
         """Add `rows` to the table."""

@@ -23,7 +23,8 @@ log = logging.getLogger(__name__)
 
 HEADER_ROW = 1
 _DESCRIPTION = (
-    "problem string, lines bigint, headers array<struct<header string, normalised string, role string>>"
+    "problem string, lines bigint, "
+    "headers array<struct<header string, normalised string, role string>>"
 )
 
 

@@ -63,8 +63,9 @@ def _read_first_sheet(archive: ZipFile) -> Sheet:
 def _links(archive: ZipFile, part: str) -> dict[str, str]:
     """The parts that `part` links to, both by link id and by kind."""
     folder, name = posixpath.split(part)
+    listing = archive.read(posixpath.join(folder, "_rels", f"{name}.rels"))
     links = {}
-    for link in ElementTree.fromstring(archive.read(posixpath.join(folder, "_rels", f"{name}.rels"))):
+    for link in ElementTree.fromstring(listing):
         target = posixpath.normpath(posixpath.join("/", folder, link.attrib["Target"])).lstrip("/")
         links[link.attrib["Id"]] = links[posixpath.basename(link.attrib["Type"])] = target
     return links
@@ -101,8 +102,8 @@ def _cell_text(cell: Element, strings: list[str]) -> str:
 
 def _rich_text(item: Element) -> str:
     """A string's runs joined, without phonetic hints and with `_x000D_` escapes resolved."""
-    runs = (run for run in item if not run.tag.endswith("}rPh"))
-    text = "".join(node.text or "" for run in runs for node in run.iter() if node.tag.endswith("}t"))
+    nodes = (node for run in item if not run.tag.endswith("}rPh") for node in run.iter())
+    text = "".join(node.text or "" for node in nodes if node.tag.endswith("}t"))
     if "_x" not in text:
         return text
     return re.sub("_x(00[0-9A-Fa-f]{2})_", lambda match: chr(int(match[1], 16)), text)

@@ -28,7 +28,8 @@ LONGEST_PAUSE_MICROS = 30 * MINUTE_MICROS
 ALERT_FACTOR = 2
 
 _ACTIVITY_SCHEMA = (
-    "day date, uf string, revisions bigint, withdrawals bigint, late bigint, last_received timestamp"
+    "day date, uf string, revisions bigint, withdrawals bigint, "
+    "late bigint, last_received timestamp"
 )
 _ALERTS_SCHEMA = (
     "revision_id bigint, ano string, uf string, municipio string, combustivel string, "
@@ -69,7 +70,9 @@ def start_revised_totals(
     return maintain(table, revisions, update, interval=interval)
 
 
-def start_activity(revisions: DataFrame, output_dir: str, interval: str | None = None) -> RunningJob:
+def start_activity(
+    revisions: DataFrame, output_dir: str, interval: str | None = None
+) -> RunningJob:
     """Keep `revision_activity`: per day and state, the revisions, withdrawals and late arrivals."""
     folder = f"{output_dir}/revision_activity"
     table = StoredTable(revisions.sparkSession, folder, _ACTIVITY_SCHEMA, SINGLE_PART)
@@ -106,7 +109,8 @@ def start_alerts(
     revisions: DataFrame, fuel: DataFrame, output_dir: str, interval: str | None = None
 ) -> RunningJob:
     """Append to `revision_alerts`, once each, the `alerts_for` the static `fuel` lines."""
-    table = StoredTable(fuel.sparkSession, f"{output_dir}/revision_alerts", _ALERTS_SCHEMA, SINGLE_PART)
+    folder = f"{output_dir}/revision_alerts"
+    table = StoredTable(fuel.sparkSession, folder, _ALERTS_SCHEMA, SINGLE_PART)
 
     def update(rows: DataFrame, batch: int) -> None:
         new = measure(rows, years=YEARS_PRESENT)
@@ -146,7 +150,7 @@ def unite_bursts(pieces: DataFrame) -> DataFrame:
 
 
 def start_bursts(revisions: DataFrame, output_dir: str, interval: str | None = None) -> RunningJob:
-    """Keep `revision_bursts`: each municipality's runs of revisions without a pause over 30 minutes.
+    """Keep `revision_bursts`: each municipality's revisions, split at pauses over 30 minutes.
 
     Bursts are stored by the month in which they end. A revision cannot change a burst that ended
     well before it, so a batch rewrites only the months from its oldest revision on.

@@ -29,11 +29,12 @@ from fleetmix.streaming.runner import (
 from fleetmix.vocabulary import FUEL_COLUMNS, STATE_YEAR, TYPE_COLUMNS
 
 FUEL_TOTALS_SCHEMA = "ano string, uf string, combustivel string, quantidade double"
-_SUMS_SCHEMA = f"ano string, uf string, {listed(f'{c} double' for c in FUEL_COLUMNS | TYPE_COLUMNS)}"
+_SUM_COLUMNS = listed(f"{name} double" for name in FUEL_COLUMNS | TYPE_COLUMNS)
+_SUMS_SCHEMA = f"ano string, uf string, {_SUM_COLUMNS}"
 
 
 def start_fuel_totals(fuel: DataFrame, output_dir: str, interval: str | None = None) -> RunningJob:
-    """Keep `live_fuel_totals` current from a stream of fuel lines. A blank count voids its total."""
+    """Keep `live_fuel_totals` current from a stream of fuel lines. A blank voids its total."""
     schema = f"{FUEL_TOTALS_SCHEMA}, lines bigint, blanks bigint"
     table = StoredTable(fuel.sparkSession, f"{output_dir}/live_fuel_totals", schema, SINGLE_PART)
     measures = exprs(
@@ -55,19 +56,15 @@ def start_type_totals(
     """Add each type workbook that reaches a folder to `live_type_totals`, or log its rejection."""
     schema = f"{TYPE_TOTALS_SCHEMA}, files bigint"
     table = StoredTable(spark, f"{output_dir}/live_type_totals", schema, SINGLE_PART)
-    key = [*STATE_YEAR, "tipo"]
+    key, total = [*STATE_YEAR, "tipo"], strict_sum("qtde")
 
     def update(names: DataFrame, batch: int) -> None:
         decoded = materialize(decode_workbooks(fetch_files(names, input_dir), TYPE_SHEET))
         report_rejected(decoded)
-        arrived = (
-            sheet_lines(decoded)
-            .where(IS_KEPT_TYPE)
-            .groupBy(*key)
-            .agg(*exprs(qtde=strict_sum("qtde"), files="count(DISTINCT file_name)"))
-        )
+        kept = sheet_lines(decoded).where(IS_KEPT_TYPE)
+        arrived = kept.groupBy(*key).agg(*exprs(qtde=total, files="count(DISTINCT file_name)"))
         together = table.read().unionByName(arrived).groupBy(*key)
-        table.replace(together.agg(*exprs(qtde=strict_sum("qtde"), files="sum(files)")), batch=batch)
+        table.replace(together.agg(*exprs(qtde=total, files="sum(files)")), batch=batch)
 
     return maintain(table, watch_files(spark, input_dir), update, interval=interval)
 

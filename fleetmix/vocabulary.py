@@ -75,6 +75,11 @@ class Pair(NamedTuple):
     def cell(self) -> str:
         return f"{self.type_column}_{self.fuel_column}"
 
+    @property
+    def alternatives(self) -> list["Pair"]:
+        """The same type with each of its other fuels."""
+        return [other for other in PAIRS if other.tipo == self.tipo and other != self]
+
 
 PAIRS = tuple(Pair(tipo, fuel) for tipo, fuels in FUELS_BY_TYPE.items() for fuel in fuels)
 CLASS_OF_LABEL = {label: fuel for fuel, labels in FUEL_CLASSES.items() for label in labels}

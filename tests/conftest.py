@@ -92,4 +92,6 @@ def sample_dir() -> str:
 
 @pytest.fixture
 def data_dir(data_set: str, awkward_dir: str) -> str:
-    return awkward_dir if data_set == "awkward" else str(Path(os.environ["TEST_DATA_DIR"], data_set))
+    if data_set == "awkward":
+        return awkward_dir
+    return str(Path(os.environ["TEST_DATA_DIR"], data_set))

@@ -36,7 +36,9 @@ _ARROW_TYPES = {
 
 def arrow_table(schema: str, rows: Iterable[tuple]) -> pa.Table:
     fields = {name: _ARROW_TYPES[kind] for name, kind in map(str.split, schema.split(","))}
-    return pa.Table.from_pylist([dict(zip(fields, row, strict=True)) for row in rows], pa.schema(fields))
+    return pa.Table.from_pylist(
+        [dict(zip(fields, row, strict=True)) for row in rows], pa.schema(fields)
+    )
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
@@ -67,7 +69,9 @@ def awkward_tables(seed: int = 1) -> dict[Table, list[tuple]]:
     types = _tally(rng, [*KEPT_TYPES, "REBOQUE", "Onibus", "AUTOMOVEL ", "", None])
     editions = [
         (*line[:3], rng.choice([line[3], 7.0]), ano, START + timedelta(days=day))
-        for uf, ano, day in [("SUL", "2019", 2), ("SUL", "2019", 1), ("NORTE", "2024", 1), ("SUL", "", 1)]
+        for uf, ano, day in [
+            ("SUL", "2019", 2), ("SUL", "2019", 1), ("NORTE", "2024", 1), ("SUL", "", 1)
+        ]
         for line in types
         if (line[0], line[4]) == (uf, "2019")
     ]
@@ -112,7 +116,9 @@ def _revisions(rng: random.Random, fuel: list[tuple]) -> list[tuple]:
         count = rng.choice([float(rng.randint(0, 90))] * 12 + [None, nan, -1.0, 0.5])
         made = START + timedelta(minutes=15 * rng.randint(0, 40), days=rng.choice([0, 0, 28, 90]))
         received = made + timedelta(hours=rng.choice([0, 1, 24, 25, 900]))
-        revision = (revision_id, uf, municipio, label, count, ano, rng.random() < 0.15, made, received)
+        revision = (
+            revision_id, uf, municipio, label, count, ano, rng.random() < 0.15, made, received
+        )
         revisions += [revision] * rng.choice([1, 1, 1, 2, 3])
     rng.shuffle(revisions)
     return revisions

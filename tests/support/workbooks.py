@@ -11,6 +11,8 @@ from string import ascii_uppercase
 _SCHEMAS = "http://schemas.openxmlformats.org"
 _MAIN = f'xmlns="{_SCHEMAS}/spreadsheetml/2006/main"'
 _KINDS = f"{_SCHEMAS}/officeDocument/2006/relationships"
+_LINKS = f'xmlns:r="{_KINDS}"'
+_SHEET = f"<worksheet {_MAIN}><sheetData>{{}}</sheetData></worksheet>"
 
 FUEL_HEADER = ("UF", "Município", "Combustível", "Qtd. Veículos")
 TYPE_HEADER = ("UF", "Município", "Tipo Veículo", "Qtd. Veículos")
@@ -51,14 +53,14 @@ def workbook_from_xml(rows: str, strings: str = "") -> bytes:
     decoy = '<row r="2"><c r="D2"><v>999</v></c></row>'
     parts = {
         "_rels/.rels": links(("officeDocument", "xl/workbook.xml")),
-        "xl/workbook.xml": f'<workbook {_MAIN} xmlns:r="{_KINDS}"><sheets>{sheets}</sheets></workbook>',
+        "xl/workbook.xml": f"<workbook {_MAIN} {_LINKS}><sheets>{sheets}</sheets></workbook>",
         "xl/_rels/workbook.xml.rels": links(
             ("worksheet", "worksheets/sheet1.xml"),
             ("worksheet", "worksheets/sheet2.xml"),
             ("sharedStrings", "/xl/sharedStrings.xml"),
         ),
-        "xl/worksheets/sheet1.xml": f"<worksheet {_MAIN}><sheetData>{decoy}</sheetData></worksheet>",
-        "xl/worksheets/sheet2.xml": f"<worksheet {_MAIN}><sheetData>{rows}</sheetData></worksheet>",
+        "xl/worksheets/sheet1.xml": _SHEET.format(decoy),
+        "xl/worksheets/sheet2.xml": _SHEET.format(rows),
         "xl/sharedStrings.xml": f"<sst {_MAIN}>{strings}</sst>",
     }
     buffer = io.BytesIO()
@@ -91,7 +93,9 @@ def naive_headers(rows: dict[int, dict[str, str]]) -> dict[str, str]:
     """The normalised header of each column letter."""
     plain, names = [], {}
     for letter, header in rows.get(1, {}).items():
-        bare = "".join(c for c in unicodedata.normalize("NFD", header) if not unicodedata.combining(c))
+        bare = "".join(
+            c for c in unicodedata.normalize("NFD", header) if not unicodedata.combining(c)
+        )
         plain.append("_".join(re.findall("[a-z0-9]+", bare.lower())))
         repeats = plain.count(plain[-1])
         names[letter] = plain[-1] + (f"_{repeats}" if repeats > 1 else "")

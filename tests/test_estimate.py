@@ -57,7 +57,9 @@ CELLS = {
     "utilitario_gasolina": (15, 0, 15),
 }
 FLEX_CELLS = ["automovel_flex", "automovel_gasolina", "utilitario_flex", "utilitario_gasolina"]
-DIESEL_CELLS = [f"{t}_{fuel}" for t in ("caminhonete", "camioneta") for fuel in ("diesel", "gasolina")]
+DIESEL_CELLS = [
+    f"{t}_{fuel}" for t in ("caminhonete", "camioneta") for fuel in ("diesel", "gasolina")
+]
 
 
 def lines(counts):
@@ -85,7 +87,9 @@ def tallies(spark, fuel, types):
 
 
 def test_estimate_ignores_placeholder_states_and_other_labels(spark):
-    fuel = lines(FUEL_COUNTS) + [(uf, "X", "DIESEL", 9, "2020") for uf in (*PLACEHOLDER_STATES, None)]
+    fuel = lines(FUEL_COUNTS) + [
+        (uf, "X", "DIESEL", 9, "2020") for uf in (*PLACEHOLDER_STATES, None)
+    ]
     types = lines(TYPE_COUNTS) + [(uf, "X", "AUTOMOVEL", 9, "2020") for uf in PLACEHOLDER_STATES]
     fuel.append(("SP", "X", "SEM INFORMACAO", 9, "2020"))
     types.append(("SP", "X", "REBOQUE", 9, "2020"))
@@ -108,7 +112,10 @@ def test_every_known_label_has_its_class(spark):
     ("change", "differences"),
     [
         ({"ALCOOL/GASOLINA": 780}, dict(zip(FLEX_CELLS, (700, 0, 37, 2)))),
-        ({"ALCOOL": 800}, {"automovel_alcool": 800, "automovel_flex": -40, "automovel_gasolina": 0}),
+        (
+            {"ALCOOL": 800},
+            {"automovel_alcool": 800, "automovel_flex": -40, "automovel_gasolina": 0},
+        ),
         ({"DIESEL": 82}, dict(zip(DIESEL_CELLS, (2, 115, 0, 39)))),
         (
             {"ELETRICO/FONTE EXTERNA": 10},

@@ -44,14 +44,17 @@ def test_plain_numbers_are_shortest_and_read_back(spark):
     texts = evaluate(spark, counts.plain_number("x"), "double", values)
     assert texts == [format(Decimal(repr(value)).normalize(), "f") for value in values]
 
-    extremes = [value for (value,) in struct.iter_unpack("d", rng.randbytes(4000)) if isfinite(value)]
+    extremes = [
+        value for (value,) in struct.iter_unpack("d", rng.randbytes(4000)) if isfinite(value)
+    ]
     texts = evaluate(spark, counts.plain_number("x"), "double", extremes)
     assert list(map(float, texts)) == extremes and set("".join(texts)) <= set("-.0123456789")
 
 
 def test_null_is_none_of_the_labels_and_leaves_a_choice_open(spark):
-    assert evaluate(spark, sql.none_of("x", ["a"]), "string", ["a", "b", None]) == [False, True, True]
-    assert evaluate(spark, sql.choose("x", "1", "2"), "boolean", [True, False, None]) == [1, 2, None]
+    kept = evaluate(spark, sql.none_of("x", ["a"]), "string", ["a", "b", None])
+    chosen = evaluate(spark, sql.choose("x", "1", "2"), "boolean", [True, False, None])
+    assert (kept, chosen) == ([False, True, True], [1, 2, None])
 
 
 def test_literal_survives_quotes_and_backslashes(spark):
@@ -78,7 +81,9 @@ def test_encoding_is_repaired_once_and_only_where_it_can_be_wrong(spark):
     # The garbled names are made up for the test.
     once = "SÃO".encode().decode("latin-1")
     twice = once.encode().decode("latin-1")
-    repaired = evaluate(spark, text.repair_encoding("x"), "string", [once, twice, "SÃO", f"{once}€"])
+    repaired = evaluate(
+        spark, text.repair_encoding("x"), "string", [once, twice, "SÃO", f"{once}€"]
+    )
     assert repaired == ["SÃO", once, "SÃO", f"{once}€"]
 
 

@@ -35,7 +35,9 @@ def body(rows):
 
 
 def fuel_lines(name, rows):
-    return [(*map(row.get, "ABC"), naive_number(row.get("D")), naive_year(name)) for row in body(rows)]
+    return [
+        (*map(row.get, "ABC"), naive_number(row.get("D")), naive_year(name)) for row in body(rows)
+    ]
 
 
 def type_columns(rows):
@@ -48,7 +50,9 @@ def type_columns(rows):
 
 
 def all_fuel_lines(data_dir):
-    return [line for sheet in sheets(FUEL_WORKBOOKS, data_dir).items() for line in fuel_lines(*sheet)]
+    return [
+        line for sheet in sheets(FUEL_WORKBOOKS, data_dir).items() for line in fuel_lines(*sheet)
+    ]
 
 
 def all_type_lines(data_dir):
@@ -102,7 +106,9 @@ def test_ledger(spark, data_dir):
         rows = naive_rows(content)
         counts = [line[3] or 0.0 for line in fuel_lines(name, rows)]
         run = 1 if arrived < datetime(2022, 2, 1, tzinfo=UTC) else 2
-        expected.append((name, run, naive_year(name), rows is not None, len(counts), sum(counts, 0.0)))
+        expected.append(
+            (name, run, naive_year(name), rows is not None, len(counts), sum(counts, 0.0))
+        )
     assert_same_rows(queries.ingest_new_workbooks(spark, data_dir), expected)
 
 
@@ -147,12 +153,16 @@ def folders(tmp_path):
     types.mkdir()
     many = [("SUL", f"M{number}", "DIESEL", number) for number in range(30, 0, -1)]
     (fuel / "b 2020.xlsx").write_bytes(workbook([FUEL_HEADER, *many]))
-    (fuel / "c 2019.xlsx").write_bytes(workbook([FUEL_HEADER, ("SUL", "SÃO, X", "ALCOOL", 12345678)]))
+    (fuel / "c 2019.xlsx").write_bytes(
+        workbook([FUEL_HEADER, ("SUL", "SÃO, X", "ALCOOL", 12345678)])
+    )
     (fuel / "a.xlsx").write_bytes(workbook([FUEL_HEADER, ("SUL", None, "DIESEL", "n/d")]))
     (fuel / "notes 2020.txt").write_text("not a workbook")
     (types / "t 2020.xlsx").write_bytes(workbook([TYPE_HEADER, ("SUL", "X", "AUTOMOVEL", 9)]))
     (types / "u.xlsx").write_bytes(workbook([("QTDE", "TIPO", "UF"), ("1,5", "ONIBUS")]))
-    (types / "v 2020.xlsx").write_bytes(workbook([("Estado", "Tipo", "Qtde"), ("SUL", "ONIBUS", 1)]))
+    (types / "v 2020.xlsx").write_bytes(
+        workbook([("Estado", "Tipo", "Qtde"), ("SUL", "ONIBUS", 1)])
+    )
     return str(fuel), str(types), str(output)
 
 
@@ -216,5 +226,7 @@ def test_stopped_incremental_load_neither_loses_nor_doubles_lines(spark, folders
 
     Path(fuel, "e 2020.xlsx").write_bytes(workbook([FUEL_HEADER, ("SUL", "E", "ALCOOL", 5)]))
     entries = ledger.run_incremental_ingest(spark, fuel, output)
-    assert_same_rows(entries.where("run = 2").select("file_name"), [["d 2020.xlsx"], ["e 2020.xlsx"]])
+    assert_same_rows(
+        entries.where("run = 2").select("file_name"), [["d 2020.xlsx"], ["e 2020.xlsx"]]
+    )
     assert_same_rows(ledger.loaded_lines(spark, output), jobs.run_fuel_ingest(spark, fuel, output))

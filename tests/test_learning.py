@@ -38,7 +38,9 @@ def test_peers_are_the_true_nearest(spark, data_dir):
 
 @pytest.mark.parametrize("places", [1, 3])
 def test_few_municipalities_have_each_other_as_peers(spark, places):
-    types = frame(spark, TYPES.schema, [("SUL", str(n), "ONIBUS", 1, "2020") for n in range(places)])
+    types = frame(
+        spark, TYPES.schema, [("SUL", str(n), "ONIBUS", 1, "2020") for n in range(places)]
+    )
     assert nearest_peers(types).count() == places * (places - 1)
 
 
@@ -61,7 +63,8 @@ def test_clusters_are_converged_and_tight(spark, data_dir):
     distances = distances_to_centres(labels)
     assert len(clusters) == len(profiles) and set(labels) == {0, 1, 2, 3}
     assert (distances.argmin(axis=1) == labels).mean() >= 0.99
-    assert distances[range(len(points)), labels].sum() <= 1.6 * min(map(cost_from_random_start, range(20)))
+    least_known = min(map(cost_from_random_start, range(20)))
+    assert distances[range(len(points)), labels].sum() <= 1.6 * least_known
 
 
 @pytest.mark.parametrize("different", [1, 2, 4])
@@ -110,7 +113,8 @@ def test_fuel_mix_beats_the_yearly_mean_without_seeing_the_test_rows(spark, samp
     result = predicted_mix(municipal_tallies(fuel, types)).toPandas()
     means = result.query("role == 'train'").groupby(["ano", "combustivel"]).actual.mean()
     test = result.query("role == 'test'").join(means.rename("naive"), on=["ano", "combustivel"])
-    assert (test.predicted - test.actual).abs().mean() < 0.5 * (test.naive - test.actual).abs().mean()
+    errors = test[["predicted", "naive"]].sub(test.actual, axis=0).abs().mean()
+    assert errors.predicted < 0.5 * errors.naive
 
     altered = derive(fuel, quantidade="IF(length(municipio) % 5 = 0, sqrt(quantidade), quantidade)")
     again = predicted_mix(municipal_tallies(altered, types)).drop("actual")
@@ -148,7 +152,8 @@ def test_forecast_beats_last_years_count_without_seeing_its_target(spark, sample
 
 def test_every_blank_and_hidden_total_is_imputed(spark, data_dir):
     lines = defined_frame("marked_type_lines", data_dir).dropna(subset=AREA)
-    lines = lines[lines.kept & ~lines.placeholder & lines.ano.str.fullmatch("[0-9]{4}") & ~(lines.qtde < 0)]
+    lines = lines[lines.kept & ~lines.placeholder & ~(lines.qtde < 0)]
+    lines = lines[lines.ano.str.fullmatch("[0-9]{4}")]
     totals = lines.groupby([*AREA, "tipo"]).qtde.agg(["sum", "count", "size"])
     expected = []
     for (ano, uf, municipio, tipo), total, filled, size in totals.itertuples():
@@ -166,7 +171,9 @@ def test_imputation_beats_copying_last_year_without_seeing_hidden_totals(spark,
     types = TYPES.read(spark, sample_dir)
     result = imputed_totals(types).toPandas()
     totals = defined_frame("municipal_type_totals", sample_dir)
-    test = pd.merge(result.query("role == 'test'"), totals.assign(ano=(totals.year + 1).astype(str)))
+    test = pd.merge(
+        result.query("role == 'test'"), totals.assign(ano=(totals.year + 1).astype(str))
+    )
     errors = test[["imputed", "qtde"]].sub(test.actual, axis=0).abs().median()
     assert len(test) > 1000 and errors.imputed < 0.5 * errors.qtde
 

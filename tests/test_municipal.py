@@ -32,10 +32,11 @@ def test_raking_within_municipalities(spark, data_dir):
 
 def test_raking_to_state_totals(spark, data_dir):
     fuel = defined_frame("municipal_class_totals", data_dir)
+    pools = fuel.groupby([*STATE, "combustivel"]).quantidade.sum().rename("pool")
     cells = (
         fuel.assign(ano=(fuel.year + 1).map("{:04}".format), value=fuel.quantidade)
         .join(type_totals(data_dir).sum(axis=1).rename("fleet"), on=AREA)
-        .join(fuel.groupby([*STATE, "combustivel"]).quantidade.sum().rename("pool"), [*STATE, "combustivel"])
+        .join(pools, on=pools.index.names)
         .query("value > 0 and fleet > 0 and pool > 0")
     )
     for _ in range(10):
@@ -56,7 +57,7 @@ def test_nonnegative_allocation_reaches_the_least_possible_misfit(spark, data_di
     # No allocation can match more vehicles than any cut between types and fuels lets through.
     cuts = [
         classes[list(cut)].sum(axis=1)
-        + types[[tipo for tipo, fuels in FUELS_BY_TYPE.items() if set(fuels) - set(cut)]].sum(axis=1)
+        + types[[t for t, fuels in FUELS_BY_TYPE.items() if set(fuels) - set(cut)]].sum(axis=1)
         for size in range(7)
         for cut in itertools.combinations(FUEL_CLASSES, size)
     ]
@@ -79,7 +80,9 @@ def test_reporting_municipalities_are_counted(spark, data_dir):
 
 
 def test_sketched_counts_are_close_and_ignore_repeats_and_order(spark):
-    columns = ["'SUL' AS uf", "string(id) AS municipio", "'DIESEL' AS combustivel", "1D AS quantidade"]
+    columns = [
+        "'SUL' AS uf", "string(id) AS municipio", "'DIESEL' AS combustivel", "1D AS quantidade"
+    ]
     fuel = spark.range(300_000).selectExpr(*columns, "string(2020 + id % 2) AS ano")
     once, twice = (
         sorted(as_tuples(reporting_municipalities(lines).drop("lines")))

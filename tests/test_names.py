@@ -85,7 +85,9 @@ def test_strays_are_linked_to_their_true_place(spark):
         ]
 
     fuel = [*tally("fuel", "DIESEL"), ("SUL", "VILA ALTA", "DIESEL", 50, "2021")]
-    links = link_strays(frame(spark, FUEL.schema, fuel), frame(spark, TYPES.schema, tally("type", "ONIBUS")))
+    links = link_strays(
+        frame(spark, FUEL.schema, fuel), frame(spark, TYPES.schema, tally("type", "ONIBUS"))
+    )
     found = {row[:4]: row[5:7] for row in as_tuples(links)}
     for (name, ano, *true_place), filed_under in misfiled.items():
         assert found[name, ano, *filed_under] == tuple(true_place)

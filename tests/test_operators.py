@@ -2,7 +2,6 @@
 
 import itertools
 import random
-from collections import Counter
 
 import numpy as np
 import pytest
@@ -33,7 +32,9 @@ LOOKUPS = {
 
 @pytest.mark.parametrize("how", LOOKUPS)
 @pytest.mark.parametrize(("threshold", "broadcast"), [("1MB", True), ("10b", False)])
-def test_lookup_matches_nulls_and_broadcasts_only_what_fits(spark, configure, how, threshold, broadcast):
+def test_lookup_matches_nulls_and_broadcasts_only_what_fits(
+    spark, configure, how, threshold, broadcast
+):
     configure("spark.sql.autoBroadcastJoinThreshold", threshold)
     rows = frame(spark, "k string, n bigint", [("a", 1), (None, 2), ("b", 3)] * 20)
     table = frame(spark, "k string, v bigint", [("a", 10), (None, 20), ("", 30)])
@@ -46,12 +47,15 @@ def test_lookup_matches_nulls_and_broadcasts_only_what_fits(spark, configure, ho
 def test_lookup_spreads_exact_copies_over_tasks(spark):
     rows = spark.range(64_000, numPartitions=64).selectExpr("IF(id % 2 = 0, -1, id) AS k")
     joined = lookup(rows, rows.distinct().selectExpr("k", "k AS v"), ["k"])
-    sizes = joined.selectExpr("spark_partition_id() AS task", "v").groupBy("task").agg({"v": "count"})
+    tasks = joined.selectExpr("spark_partition_id() AS task", "v")
+    sizes = tasks.groupBy("task").agg({"v": "count"})
     assert max(size for _, size in sizes.collect()) < 64_000 / 3
 
 
 def test_measured_size_is_that_of_uncompressed_rows(spark):
-    measured = measure(spark.range(100).selectExpr("repeat('x', 1000) AS text", "id"), top="max(id)")
+    measured = measure(
+        spark.range(100).selectExpr("repeat('x', 1000) AS text", "id"), top="max(id)"
+    )
     assert (measured.rows, measured.metrics) == (100, {"top": 99})
     assert 100_000 < measured.bytes < 110_000
 
@@ -70,14 +74,18 @@ def test_scan_in_order_equals_a_plain_window(spark):
         f"lag(rare) IGNORE NULLS {window}",
         f"lead(rare) IGNORE NULLS {window}",
     )
-    assert_same_rows(scan_in_order(rows, ["k"], ["t"], sums={"s": "n"}, nearest={"r": "rare"}), expected)
+    assert_same_rows(
+        scan_in_order(rows, ["k"], ["t"], sums={"s": "n"}, nearest={"r": "rare"}), expected
+    )
 
 
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("scale", [1, 10**14])
 def test_apportion_is_exact_with_ties_and_beyond_64_bits(spark, scale):
     rng = random.Random(7)
-    weights = {f"m{i:03}": rng.choice([1, 1, 1, 2, rng.randint(1, 50)]) * scale + i % 2 for i in range(300)}
+    weights = {
+        f"m{i:03}": rng.choice([1, 1, 1, 2, rng.randint(1, 50)]) * scale + i % 2 for i in range(300)
+    }
     amount, total = 777 * scale + 5, sum(weights.values())
     expected = {name: amount * weight // total for name, weight in weights.items()}
     by_remainder = sorted(weights, key=lambda name: (-(amount * weights[name] % total), name))
@@ -91,9 +99,13 @@ def test_apportion_is_exact_with_ties_and_beyond_64_bits(spark, scale):
 
 def test_excess_cascades_until_it_fits_or_all_are_full(spark):
     expected = [
-        *[("fits", 1.0, 2.0, 1.0), ("fits", 3.0, 3.0, 3.0)],
-        *[("cascades", 50.0, 10.0, 10.0), ("cascades", 10.0, 15.0, 15.0), ("cascades", 10.0, 99.0, 45.0)],
-        *[("full", 9.0, 1.0, 1.0), ("full", 1.0, 2.0, 2.0)],
+        ("fits", 1.0, 2.0, 1.0),
+        ("fits", 3.0, 3.0, 3.0),
+        ("cascades", 50.0, 10.0, 10.0),
+        ("cascades", 10.0, 15.0, 15.0),
+        ("cascades", 10.0, 99.0, 45.0),
+        ("full", 9.0, 1.0, 1.0),
+        ("full", 1.0, 2.0, 2.0),
     ]
     rows = frame(spark, "k string, claim double, cap double", [row[:3] for row in expected])
     assert_same_rows(spread_excess(rows, ["k"], "claim", "cap"), expected)
@@ -101,7 +113,9 @@ def test_excess_cascades_until_it_fits_or_all_are_full(spark):
 
 def test_draws_average_their_expectation(spark):
     sizes = "stack(4, 'a', 1D, 'b', 4D, 'c', 27D, 'd', 68D) AS (unit, size)"
-    drawn = draw_by_size(spark.range(4000).selectExpr("id", sizes), ["id"], "unit", "size", 10, seed=1)
+    drawn = draw_by_size(
+        spark.range(4000).selectExpr("id", sizes), ["id"], "unit", "size", 10, seed=1
+    )
     means = dict(as_tuples(drawn.groupBy("unit").avg("draws")))
     assert means == pytest.approx({"a": 0.1, "b": 0.4, "c": 2.7, "d": 6.8}, abs=0.03)
 
@@ -118,7 +132,9 @@ def test_raking_by_aggregation_equals_raking_by_windows(spark):
         for limit in (20, 19)
     )
     assert_same_rows(by_aggregation, by_windows)
-    assert_same_rows(by_windows.groupBy("k").sum("a", "b"), [(f"g{i}", 100.0, 40.0) for i in range(3)])
+    assert_same_rows(
+        by_windows.groupBy("k").sum("a", "b"), [(f"g{i}", 100.0, 40.0) for i in range(3)]
+    )
 
 
 def test_components_of_a_long_chain_a_hub_and_a_tangle(spark):
@@ -127,7 +143,9 @@ def test_components_of_a_long_chain_a_hub_and_a_tangle(spark):
     edges = [*itertools.pairwise(chain), *((500, spoke) for spoke in range(200, 400)), (900, 900)]
     edges += [(rng.randint(600, 700), rng.randint(600, 700)) for _ in range(70)]
     expected = [(node, min(group)) for group in components(edges) for node in group - {min(group)}]
-    assert_same_rows(connected_components(frame(spark, "a bigint, b bigint", edges), "a", "b"), expected)
+    assert_same_rows(
+        connected_components(frame(spark, "a bigint, b bigint", edges), "a", "b"), expected
+    )
 
 
 def test_one_edit_groups_hold_exactly_the_pairs_one_edit_apart(spark):
@@ -137,7 +155,8 @@ def test_one_edit_groups_hold_exactly_the_pairs_one_edit_apart(spark):
     rows = frame(spark, "k string, text string", [*(("x", text) for text in texts), ("y", "AC")])
     groups = as_tuples(one_edit_groups(rows, ["k"], "text", "text"))
     found = {pair for (members,) in groups for pair in itertools.combinations(sorted(members), 2)}
-    assert found == {pair for pair in itertools.combinations(sorted(texts), 2) if within_one_edit(*pair)}
+    every_pair = itertools.combinations(sorted(texts), 2)
+    assert found == {pair for pair in every_pair if within_one_edit(*pair)}
 
 
 @pytest.mark.parametrize("cell_size", [40, 5000])

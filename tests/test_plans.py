@@ -31,7 +31,9 @@ def test_estimate_scans_each_tally_once_and_joins_nothing(spark, awkward_dir):
 
 @pytest.mark.parametrize("name", ["top_electric_municipalities", "approx_dominant_municipalities"])
 def test_rankings_are_cut_before_their_shuffle(spark, awkward_dir, name):
-    assert re.search(r"row_number\(\), \d+, Partial", plan_of(getattr(queries, name)(spark, awkward_dir)))
+    assert re.search(
+        r"row_number\(\), \d+, Partial", plan_of(getattr(queries, name)(spark, awkward_dir))
+    )
 
 
 @pytest.mark.parametrize("name", ["fuel_line_shares", "scale_to_local_totals"])

@@ -27,7 +27,8 @@ def test_sheet_cells_of_every_kind():
     strings = "<si><r><t>SÃO </t></r><r><rPr/><t>X_x000D_</t></r><rPh><t>hint</t></rPh></si>"
     rows = """<row><c t="s"><v>0</v></c><c t="b"><v>1</v></c><c t="e"><v>#N/A</v></c>
         <c t="str"><f>A1</f><v> a </v></c><c r="AB1"><v>1.5E3</v></c></row>
-        <row r="7"><c r="A7"/></row><row><c r="B8" t="inlineStr"><is><t>\xa0b\t</t></is></c></row>"""
+        <row r="7"><c r="A7"/></row>
+        <row><c r="B8" t="inlineStr"><is><t>\xa0b\t</t></is></c></row>"""
     assert first_sheet(workbook_from_xml(rows, strings)) == {
         1: {0: "SÃO X\r", 1: "TRUE", 3: "a", 27: "1.5E3"},
         8: {1: "\xa0b"},
@@ -73,7 +74,9 @@ def test_exported_records(spark, data_dir):
 def test_export_is_sorted_across_files_that_each_have_a_header(spark, awkward_dir, tmp_path):
     publish_fuel_lines(FUEL.read(spark, awkward_dir).limit(3), str(tmp_path))
     folder = publish_fuel_lines(FUEL.read(spark, awkward_dir), str(tmp_path))
-    parts = [part.read_bytes().decode().split("\n", 1) for part in sorted(Path(folder).glob("part-*"))]
+    parts = [
+        part.read_bytes().decode().split("\n", 1) for part in sorted(Path(folder).glob("part-*"))
+    ]
     assert [header for header, _ in parts] == ["uf,municipio,combustivel,quantidade,ano"] * 8
     lines = sorted(read_rows(FUEL, awkward_dir), key=lambda line: (line[4] is None, line[4] or ""))
     expected = "".join(",".join(map(csv_field, line)) + "\n" for line in lines)
@@ -94,6 +97,8 @@ def test_one_year_of_a_stage_loads_without_the_others(spark, tmp_path):
 def test_stored_table_replaces_empties_and_appends_parts(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), SCHEMA)
     assert not table.exists() and table.read().count() == 0
+    with pytest.raises(FileNotFoundError):
+        StoredTable.open(spark, str(tmp_path))
 
     table.replace(frame(spark, SCHEMA, [("2019", 1), ("2020", 2), (None, 3)]))
     snapshot = table.read()
@@ -101,6 +106,7 @@ def test_stored_table_replaces_empties_and_appends_parts(spark, tmp_path):
     table.append(frame(spark, SCHEMA, [("2019", 5)]), batch=7)
 
     assert_same_rows(table.read(), [("2019", 4), ("2019", 5), (None, 3)])
+    assert StoredTable.open(spark, str(tmp_path)) == table
     assert_same_rows(snapshot, [("2019", 1), ("2020", 2), (None, 3)])
     assert (table.parts(), table.last_batch()) == ([OTHER_YEARS, 2019], 7)
     assert [Path(folder).name for folder in table.unused_folders()] == ["part=2019", "part=2020"]

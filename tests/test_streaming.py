@@ -48,11 +48,15 @@ def inbox(spark, tmp_path):
 
 @pytest.mark.parametrize("after_commit", [False, True])
 @pytest.mark.parametrize("name", JOBS)
-def test_stream_resumes_without_losing_or_doubling(spark, awkward_dir, inbox, tmp_path, name, after_commit):
+def test_stream_resumes_without_losing_or_doubling(
+    spark, awkward_dir, inbox, tmp_path, name, after_commit
+):
     start, streamed, static = JOBS[name]
 
     def run():
-        inputs = [*map(inbox.watch, streamed), *(table.read(spark, awkward_dir) for table in static)]
+        inputs = [
+            *map(inbox.watch, streamed), *(table.read(spark, awkward_dir) for table in static)
+        ]
         return start(*inputs, str(tmp_path / "out")).result()
 
     for files, table in zip((3, 2), streamed):
@@ -74,7 +78,9 @@ def test_live_estimate_redoes_only_touched_years_and_a_late_blank_voids_one(inbo
 
     years = ("2019", "2020")
     inbox.deliver(FUEL, [("SUL", "A", "DIESEL", 20, ano) for ano in years])
-    inbox.deliver(TYPES, [("SUL", "A", t, 5, ano) for ano in years for t in ("AUTOMOVEL", "ONIBUS")])
+    inbox.deliver(
+        TYPES, [("SUL", "A", t, 5, ano) for ano in years for t in ("AUTOMOVEL", "ONIBUS")]
+    )
     first = run()
     assert_same_rows(first, [("2019", 10.0), ("2020", 10.0)])
 
@@ -87,7 +93,9 @@ def test_live_estimate_redoes_only_touched_years_and_a_late_blank_voids_one(inbo
 def test_late_revision_unites_two_bursts_across_a_month_end(inbox, tmp_path):
     def deliver_and_run(*minutes):
         times = {minute: START + timedelta(minutes=minute) for minute in minutes}
-        inbox.deliver(REVISIONS, [(n, "SUL", "A", "X", 1, "2020", False, t, t) for n, t in times.items()])
+        inbox.deliver(
+            REVISIONS, [(n, "SUL", "A", "X", 1, "2020", False, t, t) for n, t in times.items()]
+        )
         bursts = revisions.start_bursts(inbox.watch(REVISIONS), str(tmp_path / "out")).result()
         return sorted(row.revisions for row in bursts.collect())
 
