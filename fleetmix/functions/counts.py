@@ -40,7 +40,7 @@ def grid_median(value: str) -> str:
     does not depend on the order or partitioning of the rows.
     """
     clamped = f"CASE WHEN {value} > 30 THEN 30 WHEN {value} < -30 THEN -30 ELSE {value} END"
-    return f"(median(rint(({clamped}) * 1000) + 0D) / 1000)"
+    return f"(median(int(rint(({clamped}) * 1000))) / 1000)"
 
 
 def or_zero(count: str) -> str:

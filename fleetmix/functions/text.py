@@ -43,8 +43,8 @@ def strip_accents(text: str) -> str:
 def folded(text: str) -> Column:
     """Non-null text reduced to words of A-Z and 0-9, with single spaces between them.
 
-    Spark has no Unicode normalisation, so accents come off in Python. Apply this to distinct
-    names, not to tally lines.
+    Spark has no Unicode normalisation, so accents come off in Python. Apply this after lines
+    have been totalled, not to each of them.
     """
 
     @F.arrow_udf("string")

@@ -6,11 +6,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetmix.functions.sql import derive, listed
+from fleetmix.functions.sql import listed
 from fleetmix.operators.lineage import Measured, measure
 from fleetmix.operators.partitioning import shuffle_tasks
 
-_MAX_SALTS = 1000
+MAX_HOT_KEYS = 10_000
+
+_HOT_KEY_SAMPLE = 0.01
+_FEWEST_SAMPLED_IF_HOT = 10
 _HASH_BYTES_PER_TASK = 64 * 2**20
 
 # Spark holds its broadcast threshold against compressed files. Tables here are measured as rows in
@@ -32,29 +35,33 @@ def lookup(
     """`join_on` for many, possibly skewed `rows` and a `table` with a few rows per key.
 
     The table is measured first. Within the session's broadcast threshold it is broadcast, and
-    `rows` are not shuffled. Beyond it both sides are shuffled with the hot keys salted; finding
-    those takes a pass over `rows`, which should therefore be a scan or materialised.
+    `rows` are not shuffled. Beyond it both sides are shuffled, except that rows with a hot key stay
+    where they are and get their few matches by broadcast. That reads `rows` up to three times, so
+    they should come from a scan or be materialised.
     """
+    spark = rows.sparkSession
     measured = table if isinstance(table, Measured) else measure(table)
-    if measured.bytes <= _COMPRESSION * _broadcast_threshold(rows.sparkSession):
+    if measured.bytes <= _COMPRESSION * _broadcast_threshold(spark):
         return join_on(rows, F.broadcast(measured.frame), keys, how)
-    return _salted_join(rows, measured, keys, how)
-
 
-def _salted_join(rows: DataFrame, table: Measured, keys: Sequence[str], how: str) -> DataFrame:
-    tasks = shuffle_tasks(rows.sparkSession)
-    salts = min(4 * tasks, _MAX_SALTS)
+    fits_in_tasks = measured.bytes <= shuffle_tasks(spark) * _HASH_BYTES_PER_TASK
+    shuffled = measured.frame.hint("shuffle_hash" if fits_in_tasks else "merge")
     key_hash = f"xxhash64({listed(keys)})"
-    # At most `salts` hashes, among them every key with more than one in `salts` of the rows.
-    (hot,) = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], 1 / salts).first()
-    is_hot = f"{key_hash} IN ({listed(f'{value}L' for value in hot)})" if hot else "false"
-
-    # The partition id spreads exact copies. Unlike a random salt, it is the same in a retried task.
-    salt = f"pmod(bigint(hash({listed(rows.columns)})) + spark_partition_id(), {salts})"
-    salted = derive(rows, _salt=f"IF({is_hot}, int({salt}), 0)")
-    copies = derive(table.frame, _salt=f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0)))")
-    strategy = "shuffle_hash" if table.bytes <= tasks * _HASH_BYTES_PER_TASK else "merge"
-    return join_on(salted, copies.hint(strategy), [*keys, "_salt"], how).drop("_salt")
+    hot = _hot_values(rows, key_hash)
+    if not hot:
+        return join_on(rows, shuffled, keys, how)
+    is_hot = f"{key_hash} IN ({listed(f'{value}L' for value in hot)})"
+    in_place = join_on(rows.where(is_hot), F.broadcast(measured.frame.where(is_hot)), keys, how)
+    return in_place.union(join_on(rows.where(f"NOT {is_hot}"), shuffled, keys, how))
+
+
+def _hot_values(rows: DataFrame, key: str) -> list[int]:
+    """The values that a sample puts above half of a task's fair share: `MAX_HOT_KEYS` at most."""
+    one_in = min(2 * shuffle_tasks(rows.sparkSession), MAX_HOT_KEYS)
+    sampled = rows.sample(_HOT_KEY_SAMPLE, seed=0).selectExpr(f"{key} AS value")
+    sizes = dict(sampled.rollup("value").count().orderBy(F.desc("count")).take(one_in + 1))
+    limit = max(sizes.pop(None, 0) / one_in, _FEWEST_SAMPLED_IF_HOT)
+    return [value for value, size in sizes.items() if size > limit]
 
 
 def _broadcast_threshold(spark: SparkSession) -> int:

@@ -5,13 +5,13 @@ point first finds its neighbours in its own cell. That bounds how far the true o
 then visits only those other cells whose bounding box is nearer.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from fleetmix.functions.counts import INFINITY
+from fleetmix.functions.counts import INFINITY, added
 from fleetmix.functions.sql import derive, exprs, listed
 from fleetmix.operators.joins import lookup
 from fleetmix.operators.lineage import Measured, materialize, measure
@@ -36,8 +36,8 @@ def nearest_neighbours(
     found = _search(placed.where("position = 1"), placed, k + 1)
     if levels:
         at_home = materialize(found)
-        visits, hosts = _sharded(_cells_in_reach(at_home, levels), placed, 4 * cell_size)
-        found = at_home.union(_search(visits, hosts, k + 1))
+        visits = _cells_in_reach(at_home, levels, len(coordinates))
+        found = at_home.union(_search(*_sharded(visits, placed, 4 * cell_size), k + 1))
     best = f"slice(sort_array(flatten(collect_list(peers))), 1, {k + 1})"
     nearest = lookup(points, found.groupBy("point").agg(*exprs(peers=best)), ["point"])
     others = f"posexplode(slice(filter(peers, other -> other.id != id), 1, {k})) AS (index, other)"
@@ -62,6 +62,7 @@ def _divide(points: DataFrame, dimensions: int, cell_size: int) -> tuple[DataFra
     widest = f"slice(sort_array(filter(box, a -> a.low < a.high), false), 1, {_AXES_PER_SPLIT})"
     cut = "IF(a.mean >= a.low AND a.mean < a.high, a.mean, a.low)"
     side = f"aggregate({widest}, 0, (code, a) -> 2 * code + int(point[a.axis] > {cut}))"
+    diagonal = _length(f"box[{axis}].high - box[{axis}].low" for axis in range(dimensions))
 
     divided, levels = derive(points, cell="''", reach=INFINITY), []
     while True:
@@ -73,18 +74,21 @@ def _divide(points: DataFrame, dimensions: int, cell_size: int) -> tuple[DataFra
         divided = derive(
             lookup(placed, cells, ["cell"]),
             cell=f"concat(cell, char(ascii('a') + IF(crowded, {side}, 0)))",
-            reach=f"IF(crowded, {_length('a.high - a.low')}, reach)",
+            reach=f"IF(crowded, {diagonal}, reach)",
         ).drop("crowded", "box")
 
 
-def _cells_in_reach(queries: DataFrame, levels: list[Measured]) -> DataFrame:
+def _cells_in_reach(queries: DataFrame, levels: list[Measured], dimensions: int) -> DataFrame:
     """Walk down the levels, keeping each query in all cells within its reach except its own."""
-    gap = _length("greatest(a.low - point[a.axis], point[a.axis] - a.high, 0D)")
+    gap = _length(
+        f"greatest(box[{axis}].low - point[{axis}], point[{axis}] - box[{axis}].high, 0D)"
+        for axis in range(dimensions)
+    )
     visits = queries.selectExpr("point", "reach", "cell AS home", "left(cell, 0) AS cell")
     for cells in levels:
         children = cells.select("left(cell, length(cell) - 1) AS parent", "cell", "box")
         entered = lookup(visits.withColumnRenamed("cell", "parent"), children, ["parent"], "inner")
-        visits = entered.where(f"{gap} <= reach").drop("parent", "box")
+        visits = materialize(entered.where(f"{gap} <= reach").drop("parent", "box"))
     return visits.where("cell != home")
 
 
@@ -98,8 +102,8 @@ def _sharded(visits: DataFrame, placed: DataFrame, visitors: int) -> tuple[DataF
     return derive(visiting, cell=copy), derive(hosting, cell=copy)
 
 
-def _length(side: str) -> str:
-    return f"sqrt(aggregate(box, 0D, (total, a) -> total + pow({side}, 2)))"
+def _length(sides: Iterable[str]) -> str:
+    return f"sqrt({added(f'pow({side}, 2)' for side in sides)})"
 
 
 def _search(queries: DataFrame, candidates: DataFrame, wanted: int) -> DataFrame:

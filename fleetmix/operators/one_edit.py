@@ -17,7 +17,7 @@ def one_edit_groups(texts: DataFrame, keys: Sequence[str], text: str, member: st
     one edit apart exactly if they share such a pattern. A pattern fits at most one text per
     character of the alphabet, so no group can be large, and only its 128-bit digest is shuffled.
     """
-    texts = spread(texts, *keys, text)
+    texts = spread(derive(texts, _lot=f"hash({text})"), "_lot")
     variants = derive(texts, _variant=f"explode(sequence(0, 2 * length({text})))")
     pattern = f"overlay(binary({text}), binary('*'), int(_variant DIV 2) + 1, _variant % 2)"
     hashed = listed([*keys, "_pattern"])

@@ -110,15 +110,15 @@ def _examples(tallies: DataFrame, held_out: str) -> DataFrame:
 
 
 def _ridge(type_by_type: np.ndarray, type_by_fuel: np.ndarray) -> np.ndarray:
-    """Each type's effect on each fuel, drawn towards the mean fuel mix where data is thin."""
+    """Per fuel, each type's effect on it, drawn towards the mean fuel mix where data is thin."""
     mean_mix = type_by_fuel.sum(axis=0) / type_by_fuel.sum()
     damped = type_by_type + RIDGE * np.eye(len(type_by_type))
-    return np.linalg.solve(damped, type_by_fuel + RIDGE * mean_mix)
+    return np.linalg.solve(damped, type_by_fuel + RIDGE * mean_mix).T
 
 
 def _linear_fit(fuel: str) -> str:
-    offset, stride = list(FUEL_COLUMNS).index(fuel), len(FUEL_COLUMNS)
-    return added(f"{name} * solution[{i * stride + offset}]" for i, name in enumerate(TYPE_COLUMNS))
+    first = list(FUEL_COLUMNS).index(fuel) * len(TYPE_COLUMNS)
+    return added(f"{name} * get(solution, {at})" for at, name in enumerate(TYPE_COLUMNS, first))
 
 
 def _nearest_year(years: list[str], trained: list[str]) -> str:

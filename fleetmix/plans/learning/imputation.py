@@ -29,7 +29,7 @@ def imputed_totals(types: DataFrame, hold_out_one_in: int | None = HOLD_OUT_ONE_
 
     The model works on a total's standing: its logarithm less that of a national index for its type
     and year. The standing is interpolated along the municipality's own series. Failing that, it is
-    the median standing of the report's other types, and failing that, the median municipality's.
+    the median standing of the report's other types, and failing that, the average municipality's.
     """
     totals = _municipal_totals(types, hold_out_one_in)
     standings = {f"{name}_standing": f"{name}_level - {name}_index" for name in TYPE_COLUMNS}
@@ -79,14 +79,11 @@ def _municipal_totals(types: DataFrame, hold_out_one_in: int | None) -> DataFram
 
 
 def _national_index(totals: DataFrame) -> DataFrame:
-    """Median growth chained over the years, shifted to the level of the median municipality."""
-    medians = {
-        column: grid_median(column)
-        for name in TYPE_COLUMNS
-        for column in (f"{name}_level", f"{name}_growth")
-    }
+    """Median growth chained over the years, shifted to the level of the average municipality."""
+    typical = {f"{name}_level": f"avg({name}_level)" for name in TYPE_COLUMNS}
+    typical |= {f"{name}_growth": grid_median(f"{name}_growth") for name in TYPE_COLUMNS}
     yearly = unpivot_measures(
-        totals.groupBy("ano").agg(*exprs(**medians)),
+        totals.groupBy("ano").agg(*exprs(**typical)),
         ["ano"],
         "tipo",
         TYPE_COLUMNS,

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetmix.functions.counts import added, or_zero
+from fleetmix.functions.counts import added, or_zero, whole
 from fleetmix.functions.sql import derive, exprs
 from fleetmix.operators.allocation import fill_in_order, residual
 from fleetmix.operators.distribution import apportion
@@ -90,12 +90,12 @@ def closest_nonnegative(tallies: DataFrame) -> DataFrame:
             return pair.cell
         return residual(pair.type_column, (other.cell for other in pair.alternatives))
 
-    rounded = {name: f"bigint(rint({or_zero(name)}))" for name in _TOTALS}
+    rounded = {name: whole(or_zero(name)) for name in _TOTALS}
     budgets = {p.cell: (p.type_column, p.fuel_column) for p in sorted(PAIRS, key=turn)}
     matched = fill_in_order(derive(tallies.where(_IN_BOTH_TALLIES), **rounded), budgets)
     scored = derive(matched, unmatched=f"{added(_TOTALS)} - 2 * {added(budgets)}")
     cells = ({**pair_labels(p), "qtde": vehicles(p), "misfit": "unmatched"} for p in PAIRS)
-    return unstack(scored, PLACE_YEAR, cells)
+    return derive(unstack(scored, PLACE_YEAR, cells), qtde="bigint(qtde)", misfit="bigint(misfit)")
 
 
 def estimate_by_raking(tallies: DataFrame, sweeps: int = 25) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetmix.functions.counts import finite, strict_sum
 from fleetmix.functions.sql import derive, exprs
-from fleetmix.operators.joins import join_on, lookup
+from fleetmix.operators.joins import lookup
 from fleetmix.operators.lineage import measure
 from fleetmix.sources.paths import scratch_folder
 from fleetmix.sources.stages import YEARS_PRESENT
@@ -62,8 +62,8 @@ def merge_revisions(table: StoredTable, revisions: DataFrame) -> None:
     years = incoming.metrics["years"]
     stored = table.read(years)
     in_force = winners(stored.where("revision_id IS NOT NULL").unionByName(incoming.frame))
-    revised_keys = incoming.frame.select(*FUEL_KEY)
-    untouched = join_on(stored.where("revision_id IS NULL"), revised_keys, FUEL_KEY, "anti")
+    revised_keys = incoming.select(*FUEL_KEY)
+    untouched = lookup(stored.where("revision_id IS NULL"), revised_keys, FUEL_KEY, "anti")
     table.replace(untouched.unionByName(in_force), years)
 
 

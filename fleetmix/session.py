@@ -8,6 +8,10 @@ SQL_DEFAULTS = {
     # Tally lines compress to under three bytes each, so a file of a few megabytes is worth
     # splitting among tasks.
     "spark.sql.files.openCostInBytes": "256k",
+    # Writing a dozen years at once spares every task a sort by year.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # The JVM only interprets longer methods, and the widest plans here would generate some.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # No revision is ever too late, so streams remember every id. That state belongs off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

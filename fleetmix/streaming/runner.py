@@ -15,6 +15,9 @@ from fleetmix.sources.paths import SharedPath, scratch_scope
 from fleetmix.sources.stored import StoredTable
 from fleetmix.sources.tables import Table
 
+# A backlog is worked off in batches of this size, so a stop loses no more work than that.
+BYTES_PER_BATCH = 64 * 2**30
+
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -107,4 +110,6 @@ def maintain(
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     # By default Spark ignores files that are a week older than the newest. Some come years late.
     reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)

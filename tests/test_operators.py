@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from fleetmix.operators.components import connected_components
 from fleetmix.operators.distribution import apportion, draw_by_size, spread_excess
-from fleetmix.operators.joins import lookup
+from fleetmix.operators.joins import join_on, lookup
 from fleetmix.operators.least_squares import fit_per_group, minimise_over_shares
 from fleetmix.operators.lineage import materialize, measure
 from fleetmix.operators.neighbours import nearest_neighbours
@@ -44,12 +44,15 @@ def test_lookup_matches_nulls_and_broadcasts_only_what_fits(
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_lookup_spreads_exact_copies_over_tasks(spark):
-    rows = spark.range(64_000, numPartitions=64).selectExpr("IF(id % 2 = 0, -1, id) AS k")
-    joined = lookup(rows, rows.distinct().selectExpr("k", "k AS v"), ["k"])
-    tasks = joined.selectExpr("spark_partition_id() AS task", "v")
-    sizes = tasks.groupBy("task").agg({"v": "count"})
-    assert max(size for _, size in sizes.collect()) < 64_000 / 3
+@pytest.mark.parametrize("how", LOOKUPS)
+def test_lookup_leaves_hot_keys_spread_over_tasks(spark, how):
+    key = "CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN -1 ELSE id END AS k"
+    rows = spark.range(30_000, numPartitions=8).selectExpr(key)
+    table = rows.distinct().where("k IS NULL OR k % 2 = 0").selectExpr("k", "1 AS v")
+    joined = lookup(rows, table, ["k"], how)
+    tasks = joined.selectExpr("spark_partition_id() AS task", "*").toPandas().task
+    assert tasks.value_counts().max() < 3000
+    assert_same_rows(joined, join_on(rows, table, ["k"], how))
 
 
 def test_measured_size_is_that_of_uncompressed_rows(spark):

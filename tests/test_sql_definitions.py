@@ -27,5 +27,5 @@ def test_query_matches_its_definition(spark, data_dir, name):
 
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", SENSITIVE_TO_SIZE)
-def test_query_matches_its_definition_when_salted_and_sliced(spark, awkward_dir, name):
+def test_query_matches_its_definition_when_shuffled_and_sliced(spark, awkward_dir, name):
     assert_same_rows(getattr(queries, name)(spark, awkward_dir), defined_rows(name, awkward_dir))
