@@ -1,3 +1 @@
-SELECT uf, municipio, tipo, qtde, ano
-FROM type_raw t
-WHERE NOT EXISTS (SELECT 1 FROM placeholder_states p WHERE p.uf = t.uf)
+SELECT uf, municipio, tipo, qtde, ano FROM marked_type_lines WHERE NOT placeholder

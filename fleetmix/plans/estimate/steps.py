@@ -4,8 +4,8 @@ from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetmix.functions.counts import strict_sum
-from fleetmix.functions.sql import exprs, literal
+from fleetmix.functions.counts import finite, strict_sum
+from fleetmix.functions.sql import derive, exprs, literal
 from fleetmix.operators.reshape import unpivot_measures, unstack
 from fleetmix.plans.estimate import model
 from fleetmix.plans.lines import (
@@ -53,13 +53,13 @@ def summarize_fuel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_unknown_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the type lines that are not filed under a placeholder state."""
-    return without_placeholder_states(TYPES.read(spark, data_dir))
+    """List the type lines outside placeholder states, with blank counts as null."""
+    return derive(without_placeholder_states(TYPES.read(spark, data_dir)), qtde=finite("qtde"))
 
 
 def summarize_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the type tally per year, state and kept type, outside placeholder states."""
-    return type_totals(drop_unknown_states(spark, data_dir))
+    return type_totals(without_placeholder_states(TYPES.read(spark, data_dir)))
 
 
 def correction_factor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,6 +33,7 @@ from fleetmix.vocabulary import PLACE, PLACE_YEAR
 ONE_LETTER_OFF = 0.9
 STATE_UNKNOWN = 0.9
 NO_ADJACENT_YEAR = 0.85
+LEAST_SCORE = 0.4
 
 _REMARK = r"(?s)(?<=.)\(.*"
 _REPORT = ("tally", *PLACE_YEAR, "vehicles")
@@ -45,8 +46,9 @@ def link_strays(fuel: DataFrame, types: DataFrame) -> DataFrame:
 
     Candidates are in the same tally, year and state (any state, if the stray's is unknown). Their
     names are at most one letter apart once encoding, case, accents, spacing and remarks are set
-    aside. The best has the highest `score`, which is 1 for a perfect fit. `evidence` says what
-    `expected_vehicles` rests on.
+    aside. The best has the highest `score`, from `LEAST_SCORE` up to 1 for a perfect fit.
+    `evidence` says what `expected_vehicles` rests on. Several strays can name one vacancy, so the
+    links are suggestions for a person to confirm.
     """
     edges = materialize(_with_comparable_names(_edges_of_runs(_reports(fuel, types))))
     keys = [*PLACE_YEAR, "state", "name"]
@@ -139,7 +141,8 @@ def _best_fits(strays: DataFrame, offers: DataFrame) -> DataFrame:
         * IF(name_distance > 0, {ONE_LETTER_OFF}D, 1D)
         * IF(state IS NULL, {STATE_UNKNOWN}D, 1D)
         * IF(fit.evidence = 'other_tally', {NO_ADJACENT_YEAR}D, 1D)"""
-    link = f"IF(fit IS NULL, NULL, struct({score} AS score, name_distance, fit))"
+    plausible = f"fit IS NOT NULL AND score >= {LEAST_SCORE}"
+    link = f"IF({plausible}, struct(score, name_distance, fit), NULL)"
     counterpart = exprs(
         counterpart_uf="best.fit.uf",
         counterpart_municipio="best.fit.municipio",
@@ -148,9 +151,5 @@ def _best_fits(strays: DataFrame, offers: DataFrame) -> DataFrame:
         name_distance="best.name_distance",
         score="best.score",
     )
-    return (
-        derive(by_size.where("vacancy IS NULL"), fit=fits)
-        .groupBy(*_REPORT)
-        .agg(*exprs(best=f"max({link})"))
-        .select(*_REPORT, *counterpart)
-    )
+    scored = derive(derive(by_size.where("vacancy IS NULL"), fit=fits), score=score)
+    return scored.groupBy(*_REPORT).agg(*exprs(best=f"max({link})")).select(*_REPORT, *counterpart)

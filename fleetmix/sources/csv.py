@@ -13,7 +13,8 @@ from fleetmix.functions.counts import plain_number
 from fleetmix.functions.sql import derive, literal
 from fleetmix.sources.paths import SharedPath, scratch_folder
 
-RECORDS_PER_FILE = 200_000
+RECORDS_PER_FILE = 5_000_000
+RECORDS_PER_SMALL_FILE = 200_000
 
 _FORMAT = {
     "header": True,
@@ -31,7 +32,12 @@ _RECORD = r'((?:[^"\n]++|"[^"]*+")*+)\n'
 
 
 def write_csv_parts(
-    rows: DataFrame, output_dir: str, name: str, columns: Sequence[str], order: Sequence[str]
+    rows: DataFrame,
+    output_dir: str,
+    name: str,
+    columns: Sequence[str],
+    order: Sequence[str],
+    records_per_file: int = RECORDS_PER_FILE,
 ) -> str:
     """Write a table of any size to the folder `<name>_csv`, in place of an earlier one.
 
@@ -40,7 +46,7 @@ def write_csv_parts(
     """
     folder = f"{output_dir}/{name}_csv"
     ordered = rows.orderBy(*map(F.asc_nulls_last, order)).select(*columns)
-    writer = _as_text(ordered).write.options(**_FORMAT, maxRecordsPerFile=RECORDS_PER_FILE)
+    writer = _as_text(ordered).write.options(**_FORMAT, maxRecordsPerFile=records_per_file)
     writer.mode("overwrite").csv(folder)
     return folder
 
@@ -63,7 +69,7 @@ def write_csv_file(rows: DataFrame, output_dir: str, name: str, order: Sequence[
 def read_csv_records(spark: SparkSession, folder: str) -> DataFrame:
     """The data records that `write_csv_parts` wrote, verbatim, in the column `record`.
 
-    A record can span lines, so files are split as a whole; `RECORDS_PER_FILE` bounds their size.
+    A record can span lines, so each file is held whole. Write with `RECORDS_PER_SMALL_FILE`.
     """
     files = spark.read.text(folder, wholetext=True)
     records = f"posexplode(regexp_extract_all(value, {literal(_RECORD)})) AS (position, record)"

@@ -21,7 +21,8 @@ def pytest_addoption(parser: pytest.Parser) -> None:
 
 def pytest_generate_tests(metafunc: pytest.Metafunc) -> None:
     if "data_set" in metafunc.fixturenames:
-        metafunc.parametrize("data_set", metafunc.config.getoption("--data-sets").split(","))
+        data_sets = metafunc.config.getoption("--data-sets").split(",")
+        metafunc.parametrize("data_set", data_sets, scope="module")
 
 
 @pytest.fixture(scope="session")
@@ -40,8 +41,8 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
-@pytest.fixture(autouse=True)
-def only_scalable_plans(monkeypatch: pytest.MonkeyPatch) -> None:
+@pytest.fixture(scope="session", autouse=True)
+def only_scalable_plans() -> Iterator[None]:
     """Check the plan of every table that any test writes or fetches."""
 
     def guard(owner: type, action: str, frame_of: Callable) -> None:
@@ -51,11 +52,13 @@ def only_scalable_plans(monkeypatch: pytest.MonkeyPatch) -> None:
             assert_scalable(frame_of(self))
             return original(self, *args, **kwargs)
 
-        monkeypatch.setattr(owner, action, guarded)
+        patches.setattr(owner, action, guarded)
 
-    guard(DataFrameWriter, "parquet", lambda writer: writer._df)
-    guard(DataFrame, "toArrow", lambda frame: frame)
-    guard(DataFrame, "toPandas", lambda frame: frame)
+    with pytest.MonkeyPatch.context() as patches:
+        guard(DataFrameWriter, "parquet", lambda writer: writer._df)
+        guard(DataFrame, "toArrow", lambda frame: frame)
+        guard(DataFrame, "toPandas", lambda frame: frame)
+        yield
 
 
 @pytest.fixture
@@ -90,7 +93,7 @@ def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
-@pytest.fixture
+@pytest.fixture(scope="module")
 def data_dir(data_set: str, awkward_dir: str) -> str:
     if data_set == "awkward":
         return awkward_dir

@@ -2,13 +2,14 @@
 
 import pytest
 
+from fleetmix import queries
 from fleetmix.plans.estimate import model
 from fleetmix.plans.estimate.editions import run_refresh, stored_estimate
 from fleetmix.plans.estimate.jobs import run_estimate
 from fleetmix.plans.estimate.steps import fuel_totals, yearly_factors
 from fleetmix.sources.paths import SharedPath
 from fleetmix.sources.tables import EDITIONS, FUEL, TYPES
-from fleetmix.vocabulary import CLASS_OF_LABEL, LIGHT_TYPES, PLACEHOLDER_STATES
+from fleetmix.vocabulary import CLASS_OF_LABEL, LIGHT_TYPES, PLACEHOLDER_STATES, slug
 from tests.support.compare import as_tuples, assert_same_rows, defined_rows
 from tests.support.faults import Stopped, stopping_at
 from tests.support.tables import frame, write_data_folder, write_rows
@@ -167,6 +168,25 @@ def test_missing_state_counts_towards_the_factor_and_gets_rows(spark):
     assert [cells[name] for name in FLEX_CELLS + DIESEL_CELLS] == [None] * 8
 
 
+def test_each_types_cells_add_up_to_its_scaled_count(spark, data_dir):
+    cells = queries.assemble_fleet(spark, data_dir).toPandas()
+    sums = cells.groupby(["ano", "uf", "tipo"]).qtde.agg(lambda own: own.sum(skipna=False)).dropna()
+    scaled = queries.apply_correction(spark, data_dir).toPandas()
+    scaled = scaled.assign(tipo=scaled.tipo.map(slug)).set_index(["ano", "uf", "tipo"]).qtde
+    # Only a fractional fuel total lets a rounded flex claim overshoot, by half a vehicle at most.
+    assert len(sums) > 100 and (sums - scaled[sums.index]).between(0, 0.5).all()
+
+
+def test_estimate_is_unmoved_by_splitting_lines_and_by_other_years(spark):
+    def halved(counts):
+        halves = [(*line[:3], line[3] / 2, line[4]) for line in lines(counts)]
+        return [*halves, *reversed(halves), ("SP", "X", next(iter(counts)), None, "1999")]
+
+    fuel, types = tallies(spark, halved(FUEL_COUNTS), halved(TYPE_COUNTS))
+    estimate = model.estimate_fleet(fuel.repartition(5), types.repartition(3))
+    assert by_area(estimate.where("ano > '1999'")) == {area: expected_cells(area) for area in AREAS}
+
+
 def test_published_file_is_sorted_and_replaced_by_a_rerun(spark, tmp_path):
     def publish(types):
         data_dir = write_data_folder(tmp_path / "data", {FUEL: lines(FUEL_COUNTS), TYPES: types})

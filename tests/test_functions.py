@@ -74,7 +74,8 @@ def test_days_and_months_are_those_of_utc(spark):
     instants = [datetime(2025, 1, 31, 23, 59, tzinfo=UTC), datetime(1969, 12, 31, 12, tzinfo=UTC)]
     days = evaluate(spark, calendar.utc_day("x"), "timestamp", instants)
     assert days == [date(2025, 1, 31), date(1969, 12, 31)]
-    assert evaluate(spark, calendar.utc_month("x"), "timestamp", instants) == ["2025-01", "1969-12"]
+    month = calendar.month_text(calendar.utc_month("x"))
+    assert evaluate(spark, month, "timestamp", instants) == ["2025-01", "1969-12"]
 
 
 def test_encoding_is_repaired_once_and_only_where_it_can_be_wrong(spark):

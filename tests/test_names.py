@@ -85,6 +85,7 @@ def test_strays_are_linked_to_their_true_place(spark):
         ]
 
     fuel = [*tally("fuel", "DIESEL"), ("SUL", "VILA ALTA", "DIESEL", 50, "2021")]
+    fuel.append(("Não se Aplica", "SÃO BENTO", "DIESEL", 90_000, "2020"))
     links = link_strays(
         frame(spark, FUEL.schema, fuel), frame(spark, TYPES.schema, tally("type", "ONIBUS"))
     )
@@ -93,3 +94,4 @@ def test_strays_are_linked_to_their_true_place(spark):
         assert found[name, ano, *filed_under] == tuple(true_place)
     assert found["type", "2018", "SUL", "SÃO BENTO"] == ("SUL", "São Bentto")
     assert found["fuel", "2021", "SUL", "VILA ALTA"] == (None, None)
+    assert found["fuel", "2020", "Não se Aplica", "SÃO BENTO"] == (None, None)

@@ -1,6 +1,7 @@
 """The shape of the plans, and that empty input is no error."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -9,15 +10,15 @@ from tests.support.plans import plan_of
 from tests.support.tables import write_data_folder
 
 
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_data_folder(tmp_path_factory.mktemp("empty"), {})
+def test_empty_input_gives_no_rows_even_with_queries_running_side_by_side(spark, tmp_path):
+    empty_dir = write_data_folder(tmp_path, {})
 
+    def size_of(name):
+        return len(getattr(queries, name)(spark, empty_dir).toArrow())
 
-@pytest.mark.parametrize("name", queries.__all__)
-def test_empty_input_gives_no_rows(spark, empty_dir, name):
-    result = getattr(queries, name)(spark, empty_dir).toArrow()
-    assert len(result) == (20 if name == "type_fuel_dictionary" else 0)
+    with ThreadPoolExecutor(4) as pool:
+        sizes = dict(zip(queries.__all__, pool.map(size_of, queries.__all__)))
+    assert {name: size for name, size in sizes.items() if size} == {"type_fuel_dictionary": 20}
 
 
 def test_estimate_scans_each_tally_once_and_joins_nothing(spark, awkward_dir):

@@ -89,6 +89,7 @@ def test_one_year_of_a_stage_loads_without_the_others(spark, tmp_path):
     save_stage(frame(spark, SCHEMA, rows), str(tmp_path), "counts")
     assert_same_rows(load_stage(spark, str(tmp_path), "counts", SCHEMA), rows)
 
+    # Made-up damage to another year shows that it isn't read.
     for other in (tmp_path / "counts" / "year=2020").glob("*.parquet"):
         other.write_bytes(b"corrupted on purpose")
     assert_same_rows(load_stage(spark, str(tmp_path), "counts", SCHEMA, [7]), [("0007", 3)])

@@ -1,5 +1,7 @@
 """Every query that has a SQL definition returns exactly its rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from fleetmix import queries
@@ -18,14 +20,27 @@ SENSITIVE_TO_SIZE = [
 ]
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected queries' results. They run side by side, since each leaves most cores idle."""
+
+    def run(name):
+        return getattr(queries, name)(spark, data_dir).toArrow()
+
+    tests = (item for item in request.session.items if item.function is test_query_matches_its_sql)
+    names = sorted({test.callspec.params["name"] for test in tests})
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
 @pytest.mark.parametrize("name", [name for name in queries.__all__ if has_definition(name)])
-def test_query_matches_its_definition(spark, data_dir, name):
-    result, expected = getattr(queries, name)(spark, data_dir), defined_rows(name, data_dir)
-    assert result.columns == expected.column_names
+def test_query_matches_its_sql(results, data_dir, name):
+    result, expected = results[name].result(), defined_rows(name, data_dir)
+    assert result.column_names == expected.column_names
     assert_same_rows(result, expected)
 
 
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", SENSITIVE_TO_SIZE)
-def test_query_matches_its_definition_when_shuffled_and_sliced(spark, awkward_dir, name):
+def test_query_matches_its_sql_when_shuffled_and_sliced(spark, awkward_dir, name):
     assert_same_rows(getattr(queries, name)(spark, awkward_dir), defined_rows(name, awkward_dir))

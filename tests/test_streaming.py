@@ -41,6 +41,12 @@ class Inbox:
         return watch_table(self.spark, table, str(self.root / table.name), files_per_batch=1)
 
 
+@pytest.fixture(autouse=True)
+def few_state_partitions(configure):
+    """Each partition opens a state store in every batch, which is most of these tests' time."""
+    configure("spark.sql.shuffle.partitions", "3")
+
+
 @pytest.fixture
 def inbox(spark, tmp_path):
     return Inbox(spark, tmp_path / "inbox")
