@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from fleetmix.functions.sql import derive, exprs, listed, over
 from fleetmix.operators.joins import lookup
-from fleetmix.operators.lineage import materialize
+from fleetmix.operators.lineage import measure
 from fleetmix.operators.ordered import scan_in_order
 
 _REMAINDER_BINS = 32
@@ -37,12 +37,18 @@ def apportion(rows: DataFrame, keys: Sequence[str], tie_break: str) -> DataFrame
         *exprs(size="count(*)", floors="sum(_floor)", amount="max(amount)")
     )
     spare = f"amount - sum(floors) {over(keys)} - (sum(size) {over(keys, ['_bin'])} - size)"
-    last_bins = derive(bins, _spare=spare).where("_spare >= 0 AND _spare < size")
-    marked = lookup(quotas, last_bins.selectExpr(*keys, "_bin AS _last_bin", "_spare"), keys)
+    last_bins = measure(
+        derive(bins, _spare=spare).where("_spare >= 0 AND _spare < size"), largest="max(size)"
+    )
+    marked = lookup(quotas, last_bins.select(*keys, "_bin AS _last_bin", "_spare"), keys)
 
     settled = marked.where("_bin != _last_bin")
     contested = scan_in_order(
-        marked.where("_bin = _last_bin"), keys, ["_shortfall", tie_break], sums={"_turn": "1"}
+        marked.where("_bin = _last_bin"),
+        keys,
+        ["_shortfall", tie_break],
+        sums={"_turn": "1"},
+        largest_group=last_bins.metrics["largest"],
     )
     return settled.selectExpr(*rows.columns, "_floor + int(_bin < _last_bin) AS received").union(
         contested.selectExpr(*rows.columns, "_floor + int(_turn_so_far <= _spare)")
@@ -56,9 +62,15 @@ def spread_excess(rows: DataFrame, keys: Sequence[str], claim: str, cap: str) ->
     roomiest rows stay below their caps gives a candidate for m. No candidate overshoots and the
     right k hits it, so m is the largest candidate and nothing has to be iterated.
     """
-    rows = materialize(rows)
-    by_room = rows.select(*keys, claim, cap, *exprs(fullness=f"{claim} / {cap}"))
-    scanned = scan_in_order(by_room, keys, ["fullness"], sums={"claims": claim, "caps": cap})
+    measured = measure(rows)
+    rows = measured.frame
+    scanned = scan_in_order(
+        rows.select(*keys, claim, cap, *exprs(fullness=f"{claim} / {cap}")),
+        keys,
+        ["fullness"],
+        sums={"claims": claim, "caps": cap},
+        largest_group=measured.rows,
+    )
     candidate = "(claims_total - (caps_total - caps_so_far)) / claims_so_far"
     multipliers = scanned.groupBy(*keys).agg(
         *exprs(_multiplier=f"IF(bool_or({claim} > {cap}), greatest(max({candidate}), 1D), 1D)")

@@ -9,9 +9,15 @@ from fleetmix.functions.sql import derive, exprs, listed, over
 from fleetmix.operators.joins import join_on
 from fleetmix.operators.lineage import materialize
 
+ROWS_PER_WINDOW = 100_000
+
 _SO_FAR = "ROWS UNBOUNDED PRECEDING"
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
+# For each side of a row: the window function that looks that way, and the aggregate that finds the
+# nearest value in a slice on that side.
+_SIDES = {"before": ("lag", "max_by"), "after": ("lead", "min_by")}
+
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str], k: int) -> DataFrame:
     """The first `k` rows of each group, numbered from 1 in `position`.
@@ -28,6 +34,7 @@ def scan_in_order(
     *,
     sums: Mapping[str, str] | None = None,
     nearest: Mapping[str, str] | None = None,
+    largest_group: int | None = None,
 ) -> DataFrame:
     """What a window over `keys` sorted by the columns `order` gives, for groups of any size.
 
@@ -36,34 +43,58 @@ def scan_in_order(
     are its closest non-null values on either side of the row.
 
     The rows are cut into even, consecutive slices. Windows run within a slice, and a group that
-    spans several is corrected from a summary of each.
+    spans several is corrected from a summary of each. Slicing is skipped if the caller has measured
+    a `largest_group` that one task handles easily.
     """
-    sliced = materialize(
-        derive(rows.repartitionByRange(*keys, *order), _slice="spark_partition_id()")
-    )
+    sums, nearest = sums or {}, nearest or {}
+    if largest_group is not None and largest_group <= ROWS_PER_WINDOW:
+        return derive(rows, **_windows(keys, order, sums, nearest))
+
+    ranges = rows.repartitionByRange(*keys, *order)
+    sliced = materialize(derive(ranges, _slice="spark_partition_id()"))
     piece = [*keys, "_slice"]
-    summary, carry, result = {}, {}, {}
-    for name, value in (sums or {}).items():
+    result = _windows(piece, order, sums, nearest)
+    for name in sums:
+        result[f"{name}_so_far"] += f" + coalesce(_{name}_earlier, 0)"
+        result[f"{name}_total"] = f"coalesce(_{name}_total, {result[f'{name}_total']})"
+    for column in (f"{name}_{side}" for name in nearest for side in _SIDES):
+        result[column] = f"coalesce({result[column]}, _{column})"
+    # Only a slice's first and last group can span slices, so this has at most two rows per slice.
+    carried = F.broadcast(_from_other_slices(sliced, keys, order, sums, nearest))
+    return join_on(sliced, carried, piece).select(*rows.columns, *exprs(**result))
+
+
+def _windows(
+    keys: Sequence[str], order: Sequence[str], sums: Mapping[str, str], nearest: Mapping[str, str]
+) -> dict[str, str]:
+    columns = {}
+    for name, value in sums.items():
+        columns[f"{name}_so_far"] = f"sum({value}) {over(keys, order, _SO_FAR)}"
+        columns[f"{name}_total"] = f"sum({value}) {over(keys)}"
+    for name, value in nearest.items():
+        for side, (step, _) in _SIDES.items():
+            columns[f"{name}_{side}"] = f"{step}({value}) IGNORE NULLS {over(keys, order)}"
+    return columns
+
+
+def _from_other_slices(
+    sliced: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    sums: Mapping[str, str],
+    nearest: Mapping[str, str],
+) -> DataFrame:
+    """For each piece of a group that spans slices, what the group's other pieces contribute."""
+    summary, carry = {}, {"_slices": f"count(*) {over(keys)}"}
+    for name, value in sums.items():
         summary[name] = f"sum({value})"
         carry[f"_{name}_earlier"] = f"sum({name}) {over(keys, ['_slice'], _EARLIER)}"
         carry[f"_{name}_total"] = f"sum({name}) {over(keys)}"
-        own = f"sum({value}) {over(piece, order, _SO_FAR)}"
-        result[f"{name}_so_far"] = f"coalesce(_{name}_earlier, 0) + {own}"
-        result[f"{name}_total"] = f"coalesce(_{name}_total, sum({value}) {over(piece)})"
-    for name, value in (nearest or {}).items():
-        for side, edge, step in (("before", "max_by", "lag"), ("after", "min_by", "lead")):
+    for name, value in nearest.items():
+        known = f"FILTER (WHERE {value} IS NOT NULL)"
+        for side, (step, edge) in _SIDES.items():
             column = f"{name}_{side}"
-            known = f"FILTER (WHERE {value} IS NOT NULL)"
             summary[column] = f"{edge}({value}, struct({listed(order)})) {known}"
             carry[f"_{column}"] = f"{step}({column}) IGNORE NULLS {over(keys, ['_slice'])}"
-            own = f"{step}({value}) IGNORE NULLS {over(piece, order)}"
-            result[column] = f"coalesce({own}, _{column})"
-
-    # Only a slice's first and last group can span slices, so this has at most two rows per slice.
-    carried = (
-        sliced.groupBy(*piece)
-        .agg(*exprs(**summary))
-        .select(*piece, *exprs(**carry, _slices=f"count(*) {over(keys)}"))
-        .where("_slices > 1")
-    )
-    return join_on(sliced, F.broadcast(carried), piece).select(*rows.columns, *exprs(**result))
+    pieces = sliced.groupBy(*keys, "_slice").agg(*exprs(**summary))
+    return pieces.select(*keys, "_slice", *exprs(**carry)).where("_slices > 1")

@@ -18,6 +18,7 @@ from fleetmix.sources.paths import SharedPath
 from fleetmix.sources.stages import YEAR_PART
 
 SINGLE_PART = "0"
+MOST_ADDITIONS = 200
 
 
 @dataclass
@@ -78,8 +79,11 @@ class StoredTable:
         self._record(version).create_atomically(json.dumps(vars(commit)))
 
     def append(self, rows: DataFrame, batch: int = -1) -> None:
-        """Add `rows` to the table."""
-        self.replace(rows, parts=(), batch=batch)
+        """Add `rows`. Once many small additions have piled up, they are rewritten together."""
+        if len(self._latest().folders) < len(self.parts()) + MOST_ADDITIONS:
+            self.replace(rows, parts=(), batch=batch)
+        else:
+            self.replace(self.read().unionByName(rows), batch=batch)
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned folders, for the owner to clear while no job uses the table."""

@@ -76,8 +76,9 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
 
 
 @pytest.fixture
-def as_if_large(configure: Callable[[str, str], None]) -> None:
-    """Make small input take the paths of large input: no broadcasts, and many partitions."""
+def as_if_large(configure: Callable[[str, str], None], monkeypatch: pytest.MonkeyPatch) -> None:
+    """Make small input take the paths of large input: no broadcasts, and many slices."""
+    monkeypatch.setattr("fleetmix.operators.ordered.ROWS_PER_WINDOW", 0)
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
 

@@ -1,5 +1,8 @@
 """The command line reaches each job with its arguments."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from fleetmix import queries
@@ -56,3 +59,8 @@ def test_list_describes_every_query(capsys):
 def test_unknown_query_is_refused():
     with pytest.raises(SystemExit):
         main(["query", "no_such_query", "in", "out"])
+
+
+def test_every_query_is_documented():
+    catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"### \[(\w+)\]", catalogue)) == queries.__all__

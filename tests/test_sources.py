@@ -121,11 +121,14 @@ def test_stored_table_ignores_a_write_that_was_not_committed(spark, tmp_path):
     assert_same_rows(table.read(), [("2019", 1)])
 
 
-def test_stored_table_always_finds_its_latest_commit(spark, tmp_path):
+def test_stored_table_tracks_and_compacts_many_additions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("fleetmix.sources.stored.MOST_ADDITIONS", 3)
     table = StoredTable(spark, str(tmp_path), SCHEMA)
     for batch in range(9):
-        table.append(frame(spark, SCHEMA, []), batch)
+        table.append(frame(spark, SCHEMA, [("2020", batch)]), batch)
         assert table.last_batch() == batch
+    assert_same_rows(table.read(), [("2020", batch) for batch in range(9)])
+    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 4
 
 
 def test_second_writer_of_a_commit_is_refused(spark, tmp_path):
