@@ -19,7 +19,7 @@ from fleetmix.operators.ordered import top_per_group
 from fleetmix.operators.partitioning import spread
 
 CELL_SIZE = 4096
-_AXES_PER_SPLIT = 4
+_MOST_CUTS = 4
 _QUERIES_PER_PRODUCT = 512
 
 
@@ -58,8 +58,12 @@ def _divide(points: DataFrame, dimensions: int, cell_size: int) -> tuple[DataFra
             'low', min(point[{axis}]), 'mean', avg(point[{axis}]), 'high', max(point[{axis}]))"""
         for axis in range(dimensions)
     )
-    extent = exprs(crowded=f"count(*) > {cell_size}", box=f"array({axes})")
-    widest = f"slice(sort_array(filter(box, a -> a.low < a.high), false), 1, {_AXES_PER_SPLIT})"
+    extent = exprs(
+        box=f"array({axes})",
+        crowded=f"count(*) > {cell_size}",
+        cuts=f"least(int(log2(count(*) / {cell_size})) + 2, {_MOST_CUTS})",
+    )
+    widest = "slice(sort_array(filter(box, a -> a.low < a.high), false), 1, cuts)"
     cut = "IF(a.mean >= a.low AND a.mean < a.high, a.mean, a.low)"
     side = f"aggregate({widest}, 0, (code, a) -> 2 * code + int(point[a.axis] > {cut}))"
     diagonal = _length(f"box[{axis}].high - box[{axis}].low" for axis in range(dimensions))
@@ -75,7 +79,7 @@ def _divide(points: DataFrame, dimensions: int, cell_size: int) -> tuple[DataFra
             lookup(placed, cells, ["cell"]),
             cell=f"concat(cell, char(ascii('a') + IF(crowded, {side}, 0)))",
             reach=f"IF(crowded, {diagonal}, reach)",
-        ).drop("crowded", "box")
+        ).drop("box", "crowded", "cuts")
 
 
 def _cells_in_reach(queries: DataFrame, levels: list[Measured], dimensions: int) -> DataFrame:
@@ -107,7 +111,10 @@ def _length(sides: Iterable[str]) -> str:
 
 
 def _search(queries: DataFrame, candidates: DataFrame, wanted: int) -> DataFrame:
-    """Each query with its nearest `peers` in its cell, and its `reach` cut down to the farthest."""
+    """Each query with its nearest `peers` in its cell, and its `reach` cut down to the farthest.
+
+    A query that finds nothing within its reach gives no row.
+    """
 
     def search(visitors: pa.Table, residents: pa.Table) -> pa.Table:
         origins, points = _matrix(visitors["point"]), _matrix(residents["point"])
@@ -115,7 +122,8 @@ def _search(queries: DataFrame, candidates: DataFrame, wanted: int) -> DataFrame
         ids = residents["id"].combine_chunks().take(nearest.ravel())
         pairs = pa.StructArray.from_arrays([pa.array(distances.ravel()), ids], ["distance", "id"])
         offsets = np.arange(len(nearest) + 1, dtype=np.int32) * nearest.shape[1]
-        return visitors.append_column("peers", pa.ListArray.from_arrays(offsets, pairs))
+        answered = visitors.append_column("peers", pa.ListArray.from_arrays(offsets, pairs))
+        return answered.filter(distances.min(axis=1) <= visitors["reach"].to_numpy())
 
     visiting = spread(queries.select("cell", "point", "reach"), "cell")
     resident = spread(candidates.select(*exprs(cell="cell", point="point", id="id")), "cell")

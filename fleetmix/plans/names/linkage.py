@@ -14,7 +14,7 @@ from fleetmix.functions.series import year_after, year_before
 from fleetmix.functions.sql import derive, exprs, literal
 from fleetmix.functions.text import folded, repair_encoding
 from fleetmix.operators.joins import lookup
-from fleetmix.operators.lineage import materialize
+from fleetmix.operators.lineage import materialize, measure
 from fleetmix.operators.one_edit import one_edit_groups
 from fleetmix.operators.ordered import scan_in_order
 from fleetmix.operators.reshape import pivot_sums, unpivot_present, unstack
@@ -37,7 +37,7 @@ LEAST_SCORE = 0.4
 
 _REMARK = r"(?s)(?<=.)\(.*"
 _REPORT = ("tally", *PLACE_YEAR, "vehicles")
-_BLOCK = ("tally", "ano", "state", "name", "name_distance")
+_BLOCK = ("tally", "ano", "state", "circle", "name_distance")
 _STATE_IS_KNOWN = f"uf IS NOT NULL AND {NO_PLACEHOLDER}"
 
 
@@ -53,8 +53,10 @@ def link_strays(fuel: DataFrame, types: DataFrame) -> DataFrame:
     edges = materialize(_with_comparable_names(_edges_of_runs(_reports(fuel, types))))
     keys = [*PLACE_YEAR, "state", "name"]
     strays = unpivot_present(edges.where("NOT matched"), keys, "tally", "vehicles", TALLY_TOTALS)
-    offers = lookup(_vacancies(edges), _near_names(edges), ["own_name"], "inner")
-    return _best_fits(strays, offers)
+    circles = measure(_name_circles(edges))
+    seekers = lookup(strays, circles, ["name"], "inner")
+    offers = lookup(_vacancies(edges), circles, ["name"], "inner")
+    return _best_fits(seekers, lookup(offers, seekers.select(*_BLOCK).distinct(), _BLOCK, "semi"))
 
 
 def link_unmatched_municipalities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +94,10 @@ def _with_comparable_names(reports: DataFrame) -> DataFrame:
 
 
 def _vacancies(edges: DataFrame) -> DataFrame:
-    """A stray leaves a vacancy in the other tally; a matched report, in skipped adjacent years."""
+    """A stray leaves a vacancy in the other tally; a matched report, in skipped adjacent years.
+
+    Each vacancy is listed under its own state, and under the unknown one.
+    """
 
     def vacancy(tally: str, offset: int, expected: str, evidence: str) -> dict[str, str]:
         ano = year_text(f"int(ano) + {offset}")
@@ -107,28 +112,24 @@ def _vacancies(edges: DataFrame) -> DataFrame:
             vacancy(tally, 1, f"IF(matched AND gap_after, {total}, NULL)", "'adjacent_years'"),
         ]
     named = edges.where("state IS NOT NULL AND name != ''")
-    found = unstack(named, [*PLACE, "state", "name AS own_name"], kinds)
-    details = "struct(uf, municipio, vehicles AS expected, evidence)"
-    return derive(found.where("vehicles IS NOT NULL"), vacancy=details).drop(*PLACE, "evidence")
+    found = unstack(named, [*PLACE, "state", "name"], kinds).where("vehicles IS NOT NULL")
+    packed = derive(found, vacancy="struct(uf, municipio, vehicles AS expected, evidence)")
+    return derive(packed.drop(*PLACE, "evidence"), state="explode(array(state, NULL))")
 
 
-def _near_names(named: DataFrame) -> DataFrame:
-    """Each `own_name` with itself and with every `name` that is one letter off."""
+def _name_circles(named: DataFrame) -> DataFrame:
+    """Each name in a `circle` of its own, and in every circle of names one letter apart."""
     names = named.select("name").distinct()
-    near = (
-        one_edit_groups(names, [], "name", "name")
-        .selectExpr("explode(members) AS own_name", "members")
-        .selectExpr("own_name", "explode(array_remove(members, own_name)) AS name")
+    shared = one_edit_groups(names, [], "name", "name").selectExpr(
+        "explode(members)", "md5(concat_ws('/', sort_array(members)))", "1"
     )
-    return derive(near, name_distance="1").union(names.selectExpr("name", "name", "0"))
+    return names.selectExpr("name", "name AS circle", "0 AS name_distance").union(shared)
 
 
-def _best_fits(strays: DataFrame, offers: DataFrame) -> DataFrame:
+def _best_fits(seekers: DataFrame, offers: DataFrame) -> DataFrame:
     """Match by sorting instead of pairing: of equal doubts, the nearest size scores highest."""
-    seeking = derive(strays, name_distance="explode(array(0, 1))")
-    offered = derive(offers.drop("own_name"), state="explode(array(state, NULL))")
     by_size = scan_in_order(
-        seeking.unionByName(offered, allowMissingColumns=True),
+        seekers.unionByName(offers, allowMissingColumns=True),
         _BLOCK,
         ["vehicles", "vacancy"],
         nearest={
