@@ -18,6 +18,7 @@ from fleetmix.plans.ingest.validation import check_folders
 from fleetmix.plans.revisions.merge import run_merge
 from fleetmix.session import build_session
 from fleetmix.sources.csv import write_csv_parts
+from fleetmix.sources.paths import output_folder
 from fleetmix.sources.tables import FUEL, REVISIONS, TYPES
 from fleetmix.streaming import revisions, tallies
 from fleetmix.streaming.runner import watch_table
@@ -26,7 +27,7 @@ from fleetmix.streaming.runner import watch_table
 def run_query(spark: SparkSession, name: str, data_dir: str, output_dir: str) -> None:
     """Run a named query on a data folder and write its result as Parquet."""
     result = getattr(queries, name)(spark, data_dir)
-    result.write.parquet(f"{output_dir}/{name}.parquet", mode="overwrite")
+    result.write.parquet(output_folder(spark, output_dir, f"{name}.parquet"), mode="overwrite")
 
 
 def run_validation(spark: SparkSession, fuel_dir: str, type_dir: str, output_dir: str) -> None:

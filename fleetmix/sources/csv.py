@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetmix.functions.counts import plain_number
 from fleetmix.functions.sql import derive, literal
-from fleetmix.sources.paths import SharedPath, scratch_folder
+from fleetmix.sources.paths import SharedPath, output_folder, scratch_folder
 
 RECORDS_PER_FILE = 5_000_000
 RECORDS_PER_SMALL_FILE = 200_000
@@ -44,7 +44,7 @@ def write_csv_parts(
     Every file has a header. Taken by name, the files are sorted by `order` with nulls last; its
     later columns should tell rows apart, so that one year can spread over many tasks.
     """
-    folder = f"{output_dir}/{name}_csv"
+    folder = output_folder(rows.sparkSession, output_dir, f"{name}_csv")
     ordered = rows.orderBy(*map(F.asc_nulls_last, order)).select(*columns)
     writer = _as_text(ordered).write.options(**_FORMAT, maxRecordsPerFile=records_per_file)
     writer.mode("overwrite").csv(folder)

@@ -7,10 +7,12 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetmix.operators.partitioning import spread
+from fleetmix.operators.lineage import measure
+from fleetmix.operators.partitioning import shuffle_tasks
 from fleetmix.sources.paths import SharedPath, scratch_folder
 
 FILES_SCHEMA = "file_name string, content binary"
+_FILES_PER_TASK = 16
 
 
 def list_files(spark: SparkSession, folder: str) -> list[fs.FileInfo]:
@@ -52,7 +54,10 @@ def fetch_files(names: DataFrame, folder: str) -> DataFrame:
                 with system.open_input_file(f"{path}/{name}") as file:
                     yield pa.record_batch({"file_name": [name], "content": [file.read()]})
 
-    return spread(names.select("file_name"), "file_name").distinct().mapInArrow(fetch, FILES_SCHEMA)
+    # Names are tiny, so it is their number and not their size that has to decide on the tasks.
+    wanted = measure(names.select("file_name").distinct())
+    tasks = min(wanted.rows // _FILES_PER_TASK + 1, shuffle_tasks(names.sparkSession))
+    return wanted.frame.repartition(tasks, "file_name").mapInArrow(fetch, FILES_SCHEMA)
 
 
 def unpack_files(files: DataFrame, folder: str | None = None) -> str:

@@ -1,5 +1,6 @@
 """Small-file access and scratch space, on whichever file system Spark resolves a path to."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -8,6 +9,8 @@ from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
+_OWN_ENTRY = re.compile(r"\.?(part-\d|_SUCCESS)|_temporary|__magic|year=")
+
 
 class SharedPath:
     """A path as Spark's own readers and writers understand it."""
@@ -26,9 +29,11 @@ class SharedPath:
         return self._fs.makeQualified(self._path).toString()
 
     def exists(self) -> bool:
+        """Whether there is a file or folder at this path."""
         return self._fs.exists(self._path)
 
     def is_file(self) -> bool:
+        """Whether there is a file at this path."""
         return self._fs.isFile(self._path)
 
     def names(self) -> list[str]:
@@ -37,6 +42,7 @@ class SharedPath:
         return sorted(entry.getPath().getName() for entry in entries)
 
     def read_text(self) -> str:
+        """The whole content of this small UTF-8 file."""
         stream = self._fs.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -44,6 +50,7 @@ class SharedPath:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        """Make `text` this file's content, creating the file and its folder if need be."""
         stream = self._fs.create(self._path, True)
         try:
             stream.write(bytearray(text.encode()))
@@ -66,6 +73,18 @@ class SharedPath:
         )
 
 
+def output_folder(spark: SparkSession, output_dir: str, name: str) -> str:
+    """Where Spark may write the output `name` of a job, in place of that of an earlier run.
+
+    A path that holds anything but such an earlier output is refused, so no one's files are lost.
+    """
+    path = f"{output_dir}/{name}"
+    foreign = [entry for entry in SharedPath(spark, path).names() if not _OWN_ENTRY.match(entry)]
+    if foreign:
+        raise FileExistsError(f"{path} holds {foreign[0]!r}, which is no output of this job")
+    return path
+
+
 class _ScratchFolder(SharedPath):
     """A folder that is made here under a fresh name. Nothing else is ever removed."""
 
@@ -75,6 +94,7 @@ class _ScratchFolder(SharedPath):
         self._fs.deleteOnExit(self._path)
 
     def release(self) -> None:
+        """Free the folder now instead of when the application ends."""
         self._fs.cancelDeleteOnExit(self._path)
         self._fs.delete(self._path, True)
 

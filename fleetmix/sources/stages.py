@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetmix.functions.calendar import is_year
 from fleetmix.functions.sql import derive, listed, one_of
+from fleetmix.sources.paths import output_folder
 
 OTHER_YEARS = -1
 
@@ -26,7 +27,8 @@ def in_year_parts(parts: Collection[int]) -> str:
 def save_stage(rows: DataFrame, output_dir: str, name: str) -> None:
     """Write `rows` as the stage `name`, in place of an earlier one. Nothing is shuffled."""
     writer = derive(rows, year=YEAR_PART).write.option("partitionOverwriteMode", "static")
-    writer.parquet(f"{output_dir}/{name}", mode="overwrite", partitionBy="year")
+    folder = output_folder(rows.sparkSession, output_dir, name)
+    writer.parquet(folder, mode="overwrite", partitionBy="year")
 
 
 def load_stage(

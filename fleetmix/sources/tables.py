@@ -14,6 +14,7 @@ class Table:
 
     @property
     def columns(self) -> list[str]:
+        """The column names, in their declared order."""
         return [column.split()[0] for column in self.schema.split(",")]
 
     def path(self, data_dir: str) -> str:

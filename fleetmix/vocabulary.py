@@ -65,14 +65,17 @@ class Pair(NamedTuple):
 
     @property
     def type_column(self) -> str:
+        """The wide column that holds the type's total."""
         return slug(self.tipo)
 
     @property
     def fuel_column(self) -> str:
+        """The wide column that holds the fuel class's total."""
         return slug(self.combustivel)
 
     @property
     def cell(self) -> str:
+        """The wide column that holds the vehicles of this type on this fuel."""
         return f"{self.type_column}_{self.fuel_column}"
 
     @property

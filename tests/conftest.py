@@ -90,7 +90,7 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    """A data folder that is large enough to judge the models' accuracy."""
+    """A data folder that is large enough to measure the models' accuracy."""
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

@@ -95,6 +95,14 @@ def test_one_year_of_a_stage_loads_without_the_others(spark, tmp_path):
     assert_same_rows(load_stage(spark, str(tmp_path), "counts", SCHEMA, [7]), [("0007", 3)])
 
 
+def test_rerun_refuses_to_replace_a_folder_with_other_files(spark, tmp_path):
+    (tmp_path / "counts").mkdir()
+    (tmp_path / "counts" / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        save_stage(frame(spark, SCHEMA, [("2019", 1)]), str(tmp_path), "counts")
+    assert (tmp_path / "counts" / "notes.txt").read_text() == "mine"
+
+
 def test_stored_table_replaces_empties_and_appends_parts(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), SCHEMA)
     assert not table.exists() and table.read().count() == 0
