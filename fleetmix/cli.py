@@ -20,7 +20,7 @@ from fleetmix.session import build_session
 from fleetmix.sources.csv import write_csv_parts
 from fleetmix.sources.paths import output_folder
 from fleetmix.sources.tables import FUEL, REVISIONS, TYPES
-from fleetmix.streaming import revisions, tallies
+from fleetmix.streaming import revised_totals, revisions, tallies
 from fleetmix.streaming.runner import watch_table
 
 
@@ -81,7 +81,7 @@ def watch_revised_totals(
 ) -> None:
     """Keep the state fuel totals correct as revisions arrive."""
     feed, fuel = watch_table(spark, REVISIONS, feed_path), FUEL.load(spark, fuel_path)
-    revisions.start_revised_totals(feed, fuel, output_dir, interval).result()
+    revised_totals.start_revised_totals(feed, fuel, output_dir, interval).result()
 
 
 def watch_alerts(

@@ -38,13 +38,6 @@ def winners(revisions: DataFrame, keys: Sequence[str] = FUEL_KEY) -> DataFrame:
     return latest.select(*keys, "winner.*")
 
 
-def revised_lines(fuel: DataFrame, in_force: DataFrame) -> DataFrame:
-    """Fuel lines with those of each revised key replaced by its winner, or withdrawn."""
-    revised = measure(in_force)
-    untouched = lookup(fuel, revised.select(*FUEL_KEY), FUEL_KEY, "anti")
-    return untouched.unionByName(revised.frame.where("NOT withdrawn").select(*fuel.columns))
-
-
 def stored_tally(spark: SparkSession, output_dir: str) -> StoredTable:
     """The fuel tally by key. Withdrawn keys stay as markers, so no older revision revives them."""
     return StoredTable(spark, f"{output_dir}/fuel_tally", REVISED_SCHEMA)

@@ -79,8 +79,8 @@ from fleetmix.plans.trends.transition import (
     fuel_share_change,
     leading_fuel_spells,
 )
+from fleetmix.streaming.revised_totals import stream_revised_totals
 from fleetmix.streaming.revisions import (
-    stream_revised_totals,
     stream_revision_activity,
     stream_revision_alerts,
     stream_revision_bursts,

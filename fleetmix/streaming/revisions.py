@@ -1,4 +1,4 @@
-"""Jobs on the stream of fuel revisions, which come late, out of order and sometimes twice."""
+"""Monitoring the stream of fuel revisions, which come late, out of order and sometimes twice."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,17 +11,15 @@ from fleetmix.functions.calendar import (
 )
 from fleetmix.functions.counts import finite
 from fleetmix.functions.sql import derive, exprs, over
-from fleetmix.operators.joins import join_on, lookup
+from fleetmix.operators.joins import lookup
 from fleetmix.operators.lineage import measure
-from fleetmix.plans.estimate.steps import fuel_totals
-from fleetmix.plans.revisions.merge import REVISED_SCHEMA, published_counts, revised_lines, winners
+from fleetmix.plans.revisions.merge import published_counts
 from fleetmix.sources.paths import scratch_folder
 from fleetmix.sources.stages import YEARS_PRESENT, in_year_parts
 from fleetmix.sources.stored import SINGLE_PART, StoredTable
 from fleetmix.sources.tables import FUEL, REVISIONS
 from fleetmix.streaming.runner import RunningJob, first_deliveries, maintain, watch_data_folder
-from fleetmix.streaming.tallies import FUEL_TOTALS_SCHEMA
-from fleetmix.vocabulary import FUEL_KEY, PLACE, STATE_YEAR
+from fleetmix.vocabulary import FUEL_KEY, PLACE
 
 LATE_AFTER_MICROS = DAY_MICROS
 LONGEST_PAUSE_MICROS = 30 * MINUTE_MICROS
@@ -41,35 +39,6 @@ _BURSTS_SCHEMA = (
 )
 
 
-def start_revised_totals(
-    revisions: DataFrame, fuel: DataFrame, output_dir: str, interval: str | None = None
-) -> RunningJob:
-    """Keep `revised_fuel_totals` equal to the totals of the static `fuel` lines as revised.
-
-    The revision in force for each key is stored, and the state-years that a batch touches are
-    added up afresh. Nothing is ever subtracted, so a corrected blank or outlier leaves no trace.
-    """
-    spark = fuel.sparkSession
-    table = StoredTable(spark, f"{output_dir}/revised_fuel_totals", FUEL_TOTALS_SCHEMA, SINGLE_PART)
-    in_force = StoredTable(spark, f"{table.folder}/in_force", REVISED_SCHEMA)
-    if not table.exists():
-        table.replace(fuel_totals(fuel))
-
-    def update(rows: DataFrame, batch: int) -> None:
-        incoming = measure(winners(rows), years=YEARS_PRESENT)
-        years = incoming.metrics["years"]
-        in_force.replace(winners(in_force.read(years).unionByName(incoming.frame)), years)
-        touched = measure(incoming.frame.select(*STATE_YEAR).distinct())
-        lines = revised_lines(
-            lookup(fuel.where(in_year_parts(years)), touched, STATE_YEAR, "semi"),
-            lookup(in_force.read(years), touched, STATE_YEAR, "semi"),
-        )
-        untouched = join_on(table.read(), touched.frame, STATE_YEAR, "anti")
-        table.replace(untouched.unionByName(fuel_totals(lines)), batch=batch)
-
-    return maintain(table, revisions, update, interval=interval)
-
-
 def start_activity(
     revisions: DataFrame, output_dir: str, interval: str | None = None
 ) -> RunningJob:
@@ -168,12 +137,6 @@ def start_bursts(revisions: DataFrame, output_dir: str, interval: str | None = N
     return maintain(table, first_deliveries(revisions), update, interval=interval)
 
 
-def stream_revised_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the revisions against the fuel tally, and give the state totals that they leave."""
-    feed, fuel = watch_data_folder(spark, REVISIONS, data_dir), FUEL.read(spark, data_dir)
-    return start_revised_totals(feed, fuel, scratch_folder(spark, "stream")).result()
-
-
 def stream_revision_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the revisions, and give their number, withdrawals and lateness per day and state."""
     feed = watch_data_folder(spark, REVISIONS, data_dir)

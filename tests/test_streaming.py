@@ -10,17 +10,17 @@ from pyspark.errors import StreamingQueryException
 
 from fleetmix.sources.stored import StoredTable
 from fleetmix.sources.tables import FUEL, REVISIONS, TYPES
-from fleetmix.streaming import revisions, tallies
+from fleetmix.streaming import revised_totals, revisions, tallies
 from fleetmix.streaming.runner import watch_table
 from tests.support.compare import assert_same_rows, defined_rows
 from tests.support.faults import stopping_at
-from tests.support.tables import START, read_rows, write_rows
+from tests.support.tables import START, frame, read_rows, write_rows
 from tests.support.workbooks import TYPE_HEADER, workbook
 
 JOBS = {
     "stream_fuel_totals": (tallies.start_fuel_totals, [FUEL], []),
     "stream_fleet_estimate": (tallies.start_estimate, [FUEL, TYPES], []),
-    "stream_revised_totals": (revisions.start_revised_totals, [REVISIONS], [FUEL]),
+    "stream_revised_totals": (revised_totals.start_revised_totals, [REVISIONS], [FUEL]),
     "stream_revision_activity": (revisions.start_activity, [REVISIONS], []),
     "stream_revision_alerts": (revisions.start_alerts, [REVISIONS], [FUEL]),
     "stream_revision_bursts": (revisions.start_bursts, [REVISIONS], []),
@@ -96,6 +96,31 @@ def test_live_estimate_redoes_only_touched_years_and_a_late_blank_voids_one(inbo
     assert all("part=2020" in path for path in set(first.inputFiles()) ^ set(second.inputFiles()))
 
 
+def test_corrected_outliers_and_blanks_leave_no_trace_in_the_totals(spark, inbox, tmp_path):
+    # The huge count is a made-up keying error.
+    lines = [
+        ("A", "DIESEL", 3e21), ("B", "DIESEL", 0.1), ("A", "ALCOOL", None), ("A", "GASOLINA", 4)
+    ]
+    fuel = frame(spark, FUEL.schema, [("SUL", *line, "2020") for line in lines])
+
+    def run():
+        feed = inbox.watch(REVISIONS)
+        totals = revised_totals.start_revised_totals(feed, fuel, str(tmp_path / "out")).result()
+        return {row.combustivel: row.quantidade for row in totals.collect()}
+
+    def revise(*changes):
+        rows = [(n, "SUL", "A", *new, "2020", gone, START, START) for n, *new, gone in changes]
+        inbox.deliver(REVISIONS, rows)
+
+    revise((5, "DIESEL", 3, False), (6, "ALCOOL", 2, False), (7, "GASOLINA", 4, True))
+    with stopping_at(StoredTable, "append", after=True), pytest.raises(StreamingQueryException):
+        run()
+    assert run() == {"Diesel": 3.1, "Álcool": 2}
+
+    revise((1, "GASOLINA", 9, False), (8, "ALCOOL", None, False), (5, "DIESEL", 3, False))
+    assert run() == {"Diesel": 3.1}
+
+
 def test_late_revision_unites_two_bursts_across_a_month_end(inbox, tmp_path):
     def deliver_and_run(*minutes):
         times = {minute: START + timedelta(minutes=minute) for minute in minutes}
