@@ -17,7 +17,7 @@ _FEWEST_SAMPLED_IF_HOT = 10
 _HASH_BYTES_PER_TASK = 64 * 2**20
 
 # Spark holds its broadcast threshold against compressed files. Tables here are measured as rows in
-# memory, which are at least this much larger.
+# memory, which for tally data are more than this much larger.
 _COMPRESSION = 6
 
 

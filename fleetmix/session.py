@@ -23,7 +23,10 @@ SQL_DEFAULTS = {
 def build_session(
     name: str = "fleetmix", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. `SQL_DEFAULTS` apply where neither it nor `settings` has a value."""
+    """Start or join a session. `SQL_DEFAULTS` apply where neither it nor `settings` has a value.
+
+    Spark's web page stays off unless `settings` turn it on.
+    """
     builder = (
         SparkSession.builder.appName(name)
         .config("spark.ui.enabled", "false")

@@ -89,7 +89,7 @@ def _tally(rng: random.Random, labels: list[str | None]) -> list[tuple]:
     # The misspelled and wrongly decoded names are made up for the tests.
     names = ["SÃO BENTO", "São  Bento", "SÃ\x83O BENTO", "SÃO BENTO", "SAO BENTA", "SAO BETA"]
     names += ["VILA ALTA", "VILA ALTA (obs.: \"a\", b\\c\r\nd)", "NA", "#1", "", "🚗", "￿", None]
-    states = ["SUL", "SUL", "SUL", "NORTE", "NORTE", "D'OESTE", "", None, *PLACEHOLDER_STATES[2:4]]
+    states = ["SUL", "SUL", "SUL", "NORTE", "NORTE", "D’OESTE", "", None, *PLACEHOLDER_STATES[2:4]]
     years = ["2016", "2018", "2019", "2020", "2021", "2022", "2020\n", "20x1", "", None]
     lines = []
     for municipio in names:
