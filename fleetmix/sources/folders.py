@@ -30,17 +30,22 @@ def named_files(binary_files: DataFrame) -> DataFrame:
     return binary_files.selectExpr("substring_index(path, '/', -1) AS file_name", "content")
 
 
+def passed_over(spark: SparkSession, folder: str) -> list[str]:
+    """The files that Spark silently ignores: empty ones, and those starting with `.` or `_`."""
+    return [f.base_name for f in list_files(spark, folder) if f.base_name[0] in "._" or not f.size]
+
+
 def scan_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file directly in a folder, whatever its extension."""
-    scanned, passed_over = _split_folder(spark, folder)
-    return scanned if passed_over is None else scanned.union(fetch_files(passed_over, folder))
+    """Every file directly in a folder, whatever its name or size."""
+    scanned, others = _split_folder(spark, folder)
+    return scanned if others is None else scanned.union(fetch_files(others, folder))
 
 
 def scan_file_names(spark: SparkSession, folder: str) -> DataFrame:
     """The `file_name` of every file directly in a folder. No file is opened."""
-    scanned, passed_over = _split_folder(spark, folder)
+    scanned, others = _split_folder(spark, folder)
     names = scanned.select("file_name")
-    return names if passed_over is None else names.union(passed_over)
+    return names if others is None else names.union(others)
 
 
 def fetch_files(names: DataFrame, folder: str) -> DataFrame:
@@ -92,13 +97,9 @@ def each_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
 
 
 def _split_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame | None]:
-    """The files that Spark scans, and the names of those that it passes over, if there are any.
-
-    Spark silently ignores empty files and names that start with a dot or an underscore. A load
-    has to read or report those too.
-    """
+    """The files that Spark scans, and the names of those that it passes over, if there are any."""
     scanned = named_files(spark.read.format("binaryFile").load(str(folder)))
-    names = [f.base_name for f in list_files(spark, folder) if f.base_name[0] in "._" or not f.size]
+    names = passed_over(spark, folder)
     return scanned, spark.createDataFrame(pa.table({"file_name": names})) if names else None
 
 

@@ -1,5 +1,6 @@
 """Stream sources, and starting a stream that maintains a stored table."""
 
+import logging
 import posixpath
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -10,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from fleetmix.functions.sql import derive
-from fleetmix.sources.folders import named_files, unpack_files
+from fleetmix.sources.folders import named_files, passed_over, unpack_files
 from fleetmix.sources.paths import SharedPath, scratch_scope
 from fleetmix.sources.stored import StoredTable
 from fleetmix.sources.tables import Table
 
+log = logging.getLogger(__name__)
+
 # A backlog is worked off in batches of this size, so a stop loses no more work than that.
 BYTES_PER_BATCH = 64 * 2**30
 
@@ -55,8 +58,11 @@ def watch_files(spark: SparkSession, folder: str, files_per_batch: int | None =
     """Stream the `file_name` of each file that arrives in a folder, for `fetch_files` to read.
 
     A batch can repeat its names: Spark does that when one of them has brackets or braces. Empty
-    files, and names that start with a dot or an underscore, are taken for unfinished uploads.
+    files, and names that start with a dot or an underscore, are taken for unfinished uploads;
+    those that are there at the start are logged.
     """
+    for name in passed_over(spark, folder):
+        log.warning("Ignoring %s, which looks like an unfinished upload", name)
     reader = _reader(spark, files_per_batch).format("binaryFile").schema(_BINARY_FILE)
     return named_files(reader.load(str(folder))).select("file_name")
 

@@ -147,10 +147,11 @@ def test_workbooks_count_once_however_late_and_bad_ones_are_reported(spark, tmp_
         run()
 
     (folder / "cut [2020].xlsx").write_bytes(content[:100])
+    (folder / "empty 2020.xlsx").touch()
     (folder / "late copy 2020.xlsx").write_bytes(content)
     os.utime(folder / "late copy 2020.xlsx", (1e9, 1e9))
     assert_same_rows(run(), [("2020", "SUL", "ONIBUS", 10.0, 2)])
-    assert "cut [2020].xlsx" in caplog.text
+    assert "cut [2020].xlsx" in caplog.text and "empty 2020.xlsx" in caplog.text
 
 
 def test_job_with_an_interval_keeps_running(inbox, tmp_path):
