@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 
 from fleetmix.functions.sql import exprs
 from fleetmix.operators.joins import lookup
-from fleetmix.operators.lineage import materialize
+from fleetmix.operators.lineage import discard, keep, materialize
+from fleetmix.sources.paths import scratch_scope
 
 
 def connected_components(edges: DataFrame, one: str, other: str) -> DataFrame:
@@ -15,7 +16,10 @@ def connected_components(edges: DataFrame, one: str, other: str) -> DataFrame:
     """
     links = _distinct_links(edges, f"greatest({one}, {other})", f"least({one}, {other})")
     while not _all_stars(links):
-        links = _shortcut(_unite_targets(links))
+        with scratch_scope():
+            rewired = keep(_shortcut(_unite_targets(links)))
+        discard(links)
+        links = rewired
     return links.withColumnRenamed("target", "root")
 
 

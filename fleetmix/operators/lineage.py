@@ -1,16 +1,22 @@
 """Computing a DataFrame once, into the cluster's shared folder, where it outlives any executor."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Any
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from fleetmix.functions.sql import exprs
-from fleetmix.sources.paths import scratch_folder
+from fleetmix.sources.paths import ScratchFolder
 
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 _SLOT_BYTES = 8
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_folders: WeakKeyDictionary[DataFrame, ScratchFolder] = WeakKeyDictionary()
 
 
 @dataclass(frozen=True)
@@ -29,9 +35,26 @@ class Measured:
 
 def materialize(frame: DataFrame) -> DataFrame:
     """The same rows, read from a scratch Parquet table that is written now."""
-    path = f"{scratch_folder(frame.sparkSession, 'table')}/rows"
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    spark = frame.sparkSession
+    folder = ScratchFolder(spark, "table")
+    path = f"{folder.qualified()}/rows"
+    with _freeing_shuffles(spark):
+        frame.write.parquet(path)
+    written = spark.read.schema(frame.schema).parquet(path)
+    _folders[written] = folder
+    return written
+
+
+def keep(written: DataFrame) -> DataFrame:
+    """Let a result of `materialize` outlive the `scratch_scope` in which it was made."""
+    _folders[written].outlive_scope()
+    return written
+
+
+def discard(*written: DataFrame) -> None:
+    """Free results of `materialize` that nothing will read again."""
+    for frame in written:
+        _folders.pop(frame).release()
 
 
 def measure(frame: DataFrame, /, **metrics: str) -> Measured:
@@ -46,3 +69,14 @@ def measure(frame: DataFrame, /, **metrics: str) -> Measured:
     written = materialize(frame.observe(observation, *exprs(**size, **metrics)))
     seen = dict(observation.get)
     return Measured(written, seen.pop("rows"), seen.pop("bytes"), seen)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files when it ends, and not at some garbage collection."""
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)

@@ -1,7 +1,6 @@
 """Folders of files as DataFrames of `file_name` and `content`, and back."""
 
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -9,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetmix.operators.lineage import measure
 from fleetmix.operators.partitioning import shuffle_tasks
-from fleetmix.sources.paths import SharedPath, scratch_folder
+from fleetmix.sources.paths import SharedPath, arrow_location, scratch_folder
 
 FILES_SCHEMA = "file_name string, content binary"
 _FILES_PER_TASK = 16
@@ -17,7 +16,7 @@ _FILES_PER_TASK = 16
 
 def list_files(spark: SparkSession, folder: str) -> list[fs.FileInfo]:
     """The files directly in a folder, apart from the checksums that Hadoop keeps beside them."""
-    system, path = _resolve(SharedPath(spark, folder).qualified())
+    system, path = arrow_location(SharedPath(spark, folder).qualified())
     return [
         entry
         for entry in system.get_file_info(fs.FileSelector(path))
@@ -53,7 +52,7 @@ def fetch_files(names: DataFrame, folder: str) -> DataFrame:
     location = SharedPath(names.sparkSession, folder).qualified()
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, path = _resolve(location)
+        system, path = arrow_location(location)
         for batch in batches:
             for name in batch["file_name"].to_pylist():
                 with system.open_input_file(f"{path}/{name}") as file:
@@ -74,7 +73,7 @@ def unpack_files(files: DataFrame, folder: str | None = None) -> str:
     location = SharedPath(spark, folder or scratch_folder(spark, "files")).qualified()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, path = _resolve(location)
+        system, path = arrow_location(location)
         for name, content in each_file(batches):
             if "/" in name or name in ("", ".", ".."):
                 raise ValueError(f"{name!r} is not the base name of a file")
@@ -82,7 +81,7 @@ def unpack_files(files: DataFrame, folder: str | None = None) -> str:
                 file.write(content)
             yield pa.record_batch({"file_name": [name]})
 
-    system, path = _resolve(location)
+    system, path = arrow_location(location)
     system.create_dir(path)
     written = files.select("file_name", "content").mapInArrow(write, "file_name string")
     written.write.format("noop").mode("append").save()
@@ -101,11 +100,3 @@ def _split_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFram
     scanned = named_files(spark.read.format("binaryFile").load(str(folder)))
     names = passed_over(spark, folder)
     return scanned, spark.createDataFrame(pa.table({"file_name": names})) if names else None
-
-
-def _resolve(location: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a qualified Hadoop path, since tasks cannot use Hadoop's."""
-    scheme, _, rest = location.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), rest
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")

@@ -4,9 +4,12 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 _OWN_ENTRY = re.compile(r"\.?(part-\d|_SUCCESS)|_temporary|__magic|year=")
@@ -73,6 +76,14 @@ class SharedPath:
         )
 
 
+def arrow_location(qualified: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a qualified Hadoop path, since tasks cannot use Hadoop's."""
+    scheme, _, rest = qualified.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), rest
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")
+
+
 def output_folder(spark: SparkSession, output_dir: str, name: str) -> str:
     """Where Spark may write the output `name` of a job, in place of that of an earlier run.
 
@@ -85,44 +96,66 @@ def output_folder(spark: SparkSession, output_dir: str, name: str) -> str:
     return path
 
 
-class _ScratchFolder(SharedPath):
-    """A folder that is made here under a fresh name. Nothing else is ever removed."""
+_scopes: ContextVar[tuple[set["ScratchFolder"], ...]] = ContextVar("scratch_scopes", default=())
+
 
-    def __init__(self, spark: SparkSession, parent: str, purpose: str):
-        super().__init__(spark, f"{parent}/fleetmix-{purpose}-{uuid.uuid4().hex}")
+class ScratchFolder(SharedPath):
+    """A folder that all executors can reach, made under a fresh name in `spark.checkpoint.dir`.
+
+    It lasts until the enclosing `scratch_scope` ends, or else the application. Nothing but such a
+    folder is ever removed.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        super().__init__(spark, f"{_scratch_root(spark)}/fleetmix-{purpose}-{uuid.uuid4().hex}")
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
+        self._enter(_scopes.get())
+
+    def _enter(self, scopes: tuple[set["ScratchFolder"], ...]) -> None:
+        self._scopes = scopes
+        if scopes:
+            scopes[-1].add(self)
+
+    def outlive_scope(self) -> None:
+        """Hand the folder from its `scratch_scope` to the one around it."""
+        if self._scopes:
+            self._scopes[-1].discard(self)
+            self._enter(self._scopes[:-1])
 
     def release(self) -> None:
-        """Free the folder now instead of when the application ends."""
+        """Free the folder now."""
         self._fs.cancelDeleteOnExit(self._path)
         self._fs.delete(self._path, True)
 
 
-_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
-
-
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder that all executors can reach, inside `spark.checkpoint.dir`.
-
-    It lasts until the enclosing `scratch_scope` ends, or else the application.
-    """
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="fleetmix-"))
-        root = context.getCheckpointDir()
-    folder = _ScratchFolder(spark, root, purpose)
-    if (scope := _scope.get()) is not None:
-        scope.callback(folder.release)
-    return folder.qualified()
+    """The path of a new `ScratchFolder`."""
+    return ScratchFolder(spark, purpose).qualified()
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Free the scratch folders made in this block when it ends. Its DataFrames end with it."""
-    with ExitStack() as scope:
-        scope.callback(_scope.reset, _scope.set(scope))
+    folders: set[ScratchFolder] = set()
+    token = _scopes.set((*_scopes.get(), folders))
+    try:
         yield
+    finally:
+        _scopes.reset(token)
+        for folder in folders:
+            folder.release()
+
+
+def _scratch_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    if shared := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return shared
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+    return _single_machine_root()
+
+
+@cache
+def _single_machine_root() -> str:
+    return tempfile.mkdtemp(prefix="fleetmix-")
