@@ -55,7 +55,7 @@ def train_bag_classifier(
     dimensions: int = 16,
     steps: int = 200,
     rate: float = 0.05,
-    penalty: float = 1.0,
+    penalty: float = 2.0,
 ) -> BagClassifier:
     """Minimise the cross-entropy plus an L2 `penalty`, by full-batch Adam with a falling `rate`.
 

@@ -46,8 +46,8 @@ _NEUTRAL_SUBWORDS = 1000
 
 # For a vector of its own, a subword must be so many times likelier in a toxic text than in a clean
 # one, and reach this value in a G-test.
-_LEAST_LIFT = 3
-_LEAST_EVIDENCE = 15
+_LEAST_LIFT = 8
+_LEAST_EVIDENCE = 10
 
 
 @dataclass(frozen=True)
