@@ -35,15 +35,25 @@ def lookup(
     """`join_on` for many, possibly skewed `rows` and a `table` with a few rows per key.
 
     The table is measured first. Within the session's broadcast threshold it is broadcast, and
-    `rows` are not shuffled. Beyond it both sides are shuffled, except that rows with a hot key stay
-    where they are and get their few matches by broadcast. That reads `rows` up to three times, so
-    they should come from a scan or be materialised.
+    `rows` are not shuffled. Beyond it this is `shuffled_lookup`.
     """
-    spark = rows.sparkSession
     measured = table if isinstance(table, Measured) else measure(table)
-    if measured.bytes <= _COMPRESSION * _broadcast_threshold(spark):
+    if measured.bytes <= _COMPRESSION * _broadcast_threshold(rows.sparkSession):
         return join_on(rows, F.broadcast(measured.frame), keys, how)
+    return shuffled_lookup(rows, measured, keys, how)
+
+
+def shuffled_lookup(
+    rows: DataFrame, table: DataFrame | Measured, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """`lookup` for a table that grows with the data.
 
+    Both sides are shuffled, except that rows with a hot key stay where they are and get their few
+    matches by broadcast. That reads `rows` up to three times, so they should come from a scan or be
+    materialised.
+    """
+    spark = rows.sparkSession
+    measured = table if isinstance(table, Measured) else measure(table)
     fits_in_tasks = measured.bytes <= shuffle_tasks(spark) * _HASH_BYTES_PER_TASK
     shuffled = measured.frame.hint("shuffle_hash" if fits_in_tasks else "merge")
     key_hash = f"xxhash64({listed(keys)})"
