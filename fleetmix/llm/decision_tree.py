@@ -36,8 +36,8 @@ def grow_tree(features: np.ndarray, labels: np.ndarray, depth: int, min_leaf: in
     if impurity == np.inf:
         return Tree(verdict)
     is_low = features[:, feature] <= threshold
-    sides = (grow_tree(features[s], labels[s], depth - 1, min_leaf) for s in (is_low, ~is_low))
-    return Tree(verdict, feature, threshold, *sides)
+    low, high = (grow_tree(features[s], labels[s], depth - 1, min_leaf) for s in (is_low, ~is_low))
+    return low if low == high else Tree(verdict, feature, threshold, low, high)
 
 
 def _best_split(values: np.ndarray, labels: np.ndarray, min_leaf: int) -> tuple[float, float]:

@@ -19,8 +19,7 @@ FEATURES = (
     "next_link_density",
     "heading",
     "after_title",
-    "in_furniture",
-    "in_article",
+    "setting",
 )
 
 # Kinds of HTML elements.
@@ -90,17 +89,14 @@ class _Block(NamedTuple):
 def describe_blocks(html: str | None) -> tuple[list[str], list[tuple]]:
     """The text of each block in page order, and its `FEATURES`.
 
-    `in_article` is 1 inside the element that the page marks as its article, -1 outside of it, and 0
-    if the page marks none. `heading` is the level of a heading, or 0.
+    `heading` is the level of a heading, or 0. `setting` is -1 in furniture and outside of what the
+    page marks as its article, 1 inside of that, and 0 if the page marks none.
     """
     scanner = _Scanner()
     scanner.scan(html or "")
     blocks = scanner.blocks
     _confirm_furniture(scanner.furniture, sum(block.words for block in blocks))
-    in_furniture = [bool(b.context.furniture and b.context.furniture.is_confirmed) for b in blocks]
-    candidates = [(at, b.context) for at, b in enumerate(blocks) if not in_furniture[at]]
-    article = max((context.content for _, context in candidates), default=0)
-    title = next((at for at, context in candidates if context.heading == 1), 0)
+    title, settings = _locate_article([block.context for block in blocks])
 
     shapes = [(0, 0.0), *((block.words, block.link_density) for block in blocks), (0, 0.0)]
     features = [
@@ -110,14 +106,22 @@ def describe_blocks(html: str | None) -> tuple[list[str], list[tuple]]:
             *shapes[at + 2],
             block.context.heading,
             at >= title,
-            in_furniture[at],
-            article and (1 if block.context.content == article else -1),
+            settings.get(at, -1),
         )
         for at, block in enumerate(blocks)
     ]
     return [block.text for block in blocks], features
 
 
+def _locate_article(contexts: list[_Context]) -> tuple[int, dict[int, int]]:
+    """The place of the title, which can stand outside of the article, and the settings above -1."""
+    free = {at: c for at, c in enumerate(contexts) if not (c.furniture and c.furniture.is_confirmed)}
+    rank = max((context.content for context in free.values()), default=0)
+    inside = [at for at, context in free.items() if context.content == rank]
+    titles = [at for at in (*inside, *free) if free[at].heading == 1][:1]
+    return min(titles, default=0), dict.fromkeys(inside + titles, min(rank, 1))
+
+
 def _confirm_furniture(elements: list[_Furniture], page_words: int) -> None:
     """An element with the title and most of the words is a wrapper, whatever it is called."""
     for element in reversed(elements):

@@ -2,6 +2,7 @@
 
 The classifier sees only the shape of a page, so the words are filler. The layouts are the common
 ones: semantic elements, named `div`s, and bare markup in which only text and links tell the parts.
+Any part around the article can be absent, so that a block's place on the page says little.
 """
 
 from random import Random
@@ -17,12 +18,12 @@ _LAYOUTS = (
     "<div class=menu>{menu}</div><div>{article}</div><div class=advert>{note}</div>"
     "<div class=comment>{talk}</div><div class=footer>{note}</div>",
     "<div>{menu}</div>{title}<div class=entry-content>{body}</div><div>{note}{menu}</div>",
-    "<div>{line}{menu}</div><div>{article}</div><div>{menu}{line}{menu}</div><div>{credit}</div>",
+    "<div>{menu}</div><div>{article}</div><div>{menus}</div><div>{credit}</div>",
     "<table><tr><td>{bar}</td><td>{article}</td></tr></table><div>{bar}</div><div>{credit}</div>",
 )
 
 
-def sample_pages(count: int = 210) -> list[tuple[str, str]]:
+def sample_pages(count: int = 350) -> list[tuple[str, str]]:
     """The `html` and `main_text` of `count` pages. They are the same in every call."""
     random = Random(0)
     return [_page(_LAYOUTS[number % len(_LAYOUTS)], random) for number in range(count)]
@@ -36,21 +37,22 @@ def _page(layout: str, random: Random) -> tuple[str, str]:
         return [f"<a href=x>{filler(1, longest)}</a>" for _ in range(random.randint(fewest, most))]
 
     title = [_main_block("h1", random.randint(1, 12), 0)] if random.random() < 0.85 else []
-    body = [block for _ in range(random.randint(1, 7)) for block in _section(random)]
+    body = [block for _ in range(random.randint(1, 5)) for block in _section(random)]
     title_html, body_html = ("".join(html for html, _ in blocks) for blocks in (title, body))
-    html = layout.format(
-        title=title_html,
-        body=body_html,
-        article=title_html + body_html,
-        words=filler(1, 4),
-        line=f"<p>{filler(1, 8)}</p>",
-        note=f"<p>{filler(5, 60)}</p>",
-        talk="".join(f"<h4>{filler(1, 3)}</h4><p>{filler(3, 150)}</p>" for _ in range(2)),
-        menu=f"<ul><li>{'<li>'.join(links(3, 7, 3))}</ul>",
-        links=f"<ul><li>{'<li>'.join(links(3, 5, 9))}</ul>" * (random.random() < 0.5),
-        bar=" | ".join(links(3, 9, 2)),
-        credit=f"{filler(1, 5)} {' '.join(links(1, 3, 3))}",
-    )
+    around = {
+        "words": filler(1, 4),
+        "line": f"<p>{filler(1, 8)}</p>",
+        "note": f"<p>{filler(5, 60)}</p>",
+        "talk": "".join(f"<h4>{filler(1, 3)}</h4><p>{filler(3, 150)}</p>" for _ in range(2)),
+        "menu": f"<ul><li>{'<li>'.join(links(3, 5, 3))}</ul>",
+        "links": f"<ul><li>{'<li>'.join(links(3, 5, 9))}</ul>",
+        "menus": f"<p>{'<p>'.join([*links(2, 3, 3), filler(1, 4), *links(2, 3, 3)])}</p>",
+        "bar": " | ".join(links(3, 9, 2)),
+        "credit": f"{filler(1, 3)} {' '.join(links(3, 4, 3))}",
+    }
+    chance = random.choice([0.2, 0.7, 1])
+    present = {name: html * (random.random() < chance) for name, html in around.items()}
+    html = layout.format(title=title_html, body=body_html, article=title_html + body_html, **present)
     return html, "\n".join(text for _, text in title + body)
 
 
