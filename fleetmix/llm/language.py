@@ -45,12 +45,18 @@ class LanguageModel:
     weights: np.ndarray
 
     def predict(self, texts: pa.Array) -> Columns:
-        """Each text's language, and that language's share of the support for all."""
+        """Each text's language, and that language's share of the support for all.
+
+        The share is scaled down for a text most of whose n-grams are in no landmark.
+        """
         if not self.languages:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
         presence, buckets = presence_vectors(texts)
-        support = (presence @ self.weights[buckets]).astype(np.float64)
+        weights = self.weights[buckets]
+        support = (presence @ weights).astype(np.float64)
+        familiar = np.square(presence) @ (weights[:, 0] != 0)
         shares = support.clip(0).max(axis=1) / (support.clip(0).sum(axis=1) + _DOUBT)
+        shares *= np.minimum(2 * familiar, 1)
         has_letter = np.asarray(pc.match_substring_regex(texts, _LETTER).fill_null(False))
         choices = np.where(has_letter, support.argmax(axis=1), len(self.languages))
         return pa.array([*self.languages, UNDETERMINED]).take(choices), shares * has_letter
