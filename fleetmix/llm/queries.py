@@ -42,7 +42,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     revisits = records.where("record_type = 'revisit'").drop(*facts)
     resolved = lookup(revisits, stored.distinct(), ["refers_to_record"])
     pages = responses.unionByName(resolved, allowMissingColumns=True)
-    return pages.select("page_id", *facts, "record_type", "refers_to", "record_id")
+    return pages.select("page_id", *facts, "record_type", "refers_to")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
