@@ -62,18 +62,34 @@ class SharedPath:
 
     def create_atomically(self, text: str) -> None:
         """Create this file in one step, so that no reader sees a part of it. It must be new."""
-        draft = SharedPath(self._spark, f"{self._path.getParent()}/.{uuid.uuid4().hex}.draft")
+        draft = self._draft()
         draft.write_text(text)
-        if self.exists() or not self._fs.rename(draft._path, self._path):
-            raise FileExistsError(f"{self.qualified()} was created by another writer")
+        self._take_over(draft)
 
     def copy_to(self, target: str) -> None:
-        """Copy this file to the file `target`, whose content it replaces."""
+        """Copy this file to the file `target`, whose content it replaces in one step."""
         other = SharedPath(self._spark, target)
-        delete_source, overwrite = False, True
+        draft = other._draft()
+        delete_source = False
         self._java("org.apache.hadoop.fs.FileUtil").copy(
-            self._fs, self._path, other._fs, other._path, delete_source, overwrite, self._conf
+            self._fs, self._path, draft._fs, draft._path, delete_source, self._conf
         )
+        if other.exists():
+            option = self._java("org.apache.hadoop.fs.Options$Rename")
+            overwrite = self._spark.sparkContext._gateway.new_array(option, 1)
+            overwrite[0] = option.OVERWRITE
+            contexts = self._java("org.apache.hadoop.fs.FileContext")
+            context = contexts.getFileContext(other._fs.getUri(), self._conf)
+            context.rename(draft._path, other._path, overwrite)
+        else:
+            other._take_over(draft)
+
+    def _draft(self) -> "SharedPath":
+        return SharedPath(self._spark, f"{self._path.getParent()}/.{uuid.uuid4().hex}.draft")
+
+    def _take_over(self, draft: "SharedPath") -> None:
+        if self.exists() or not self._fs.rename(draft._path, self._path):
+            raise FileExistsError(f"{self.qualified()} was created by another writer")
 
 
 def arrow_location(qualified: str) -> tuple[fs.FileSystem, str]:

@@ -8,8 +8,10 @@ which make up the table. Folders that no commit lists are never read.
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Collection
+from collections import Counter
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, field
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -18,7 +20,14 @@ from fleetmix.sources.paths import SharedPath
 from fleetmix.sources.stages import YEAR_PART
 
 SINGLE_PART = "0"
-MOST_ADDITIONS = 200
+MOST_ADDITIONS = 16
+ROWS_PER_PART = 2**17
+MOST_PARTS = 2**14
+
+
+def hashed_parts(keys: Collection[str], rows: int) -> str:
+    """A division of about so many `rows` into small parts, with equal `keys` in the same part."""
+    return f"int(pmod(xxhash64({', '.join(keys)}), {min(rows // ROWS_PER_PART + 1, MOST_PARTS)}))"
 
 
 @dataclass
@@ -35,7 +44,7 @@ class StoredTable:
     """A table with one writer at a time.
 
     `part` is the integer SQL expression that divides it. Its values name folders, and their number
-    must not grow with the data: years and months qualify.
+    must be bounded: years, months and `hashed_parts` qualify.
     """
 
     spark: SparkSession
@@ -51,6 +60,10 @@ class StoredTable:
             raise FileNotFoundError(f"Nothing has been committed to {folder}")
         return cls(spark, folder, latest.schema, latest.part)
 
+    def as_committed(self) -> "StoredTable":
+        """This table, divided as it was first written if it exists already."""
+        return self.open(self.spark, self.folder) if self.exists() else self
+
     def exists(self) -> bool:
         """Whether anything has been committed."""
         return self._latest().version > 0
@@ -65,37 +78,57 @@ class StoredTable:
 
     def read(self, parts: Collection[int] | None = None) -> DataFrame:
         """The committed rows, of all parts or the given ones. Later updates don't affect it."""
-        wanted = (path for path in self._latest().folders if _is_among(path, parts))
-        return self.spark.read.schema(self.schema).parquet(*(f"{self.folder}/{p}" for p in wanted))
+        return self._read(_among(self._latest().folders, parts))
 
     def replace(
         self, rows: DataFrame, parts: Collection[int] | None = None, batch: int = -1
     ) -> None:
         """Put `rows` in place of the given parts, or of the whole table."""
-        latest = self._latest()
-        kept = [path for path in latest.folders if not _is_among(path, parts)]
-        version, batch = latest.version + 1, max(batch, latest.batch)
-        commit = _Commit(version, batch, self.schema, self.part, kept + self._write(rows))
-        self._record(version).create_atomically(json.dumps(vars(commit)))
-
-    def append(self, rows: DataFrame, batch: int = -1) -> None:
-        """Add `rows`. Once many small additions have piled up, they are rewritten together."""
-        if len(self._latest().folders) < len(self.parts()) + MOST_ADDITIONS:
-            self.replace(rows, parts=(), batch=batch)
-        else:
-            self.replace(self.read().unionByName(rows), batch=batch)
+        self._commit(self._write(rows), _among(self._latest().folders, parts), batch)
+
+    def append(
+        self,
+        rows: DataFrame,
+        batch: int = -1,
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """Add `rows`. `MOST_ADDITIONS` additions to a part are merged, and so are as many mergers.
+
+        So a row is rewritten only a few times, and a merger costs about as much as what was added
+        since the last of its size. `condense` can replace the merged rows by fewer that say the same.
+        """
+        self.replace(rows, parts=(), batch=batch)
+        for level in count():
+            alike = [path for path in self._latest().folders if _level_of(path) == level]
+            sizes = Counter(map(_part_of, alike))
+            due = [path for path in alike if sizes[_part_of(path)] >= MOST_ADDITIONS]
+            if not due:
+                return
+            self._commit(self._write(condense(self._read(due)), level + 1), due)
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned folders, for the owner to clear while no job uses the table."""
         found = {path for write in self._path("data").names() for path in self._folders_of(write)}
         return [f"{self.folder}/{path}" for path in sorted(found - set(self._latest().folders))]
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        write = uuid.uuid4().hex
+    def _read(self, folders: list[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*(f"{self.folder}/{f}" for f in folders))
+
+    def _write(self, rows: DataFrame, level: int = 0) -> list[str]:
+        write = f"{uuid.uuid4().hex}-{level}"
         divided = rows.selectExpr(*StructType.fromDDL(self.schema).names, f"{self.part} AS part")
+        if self.part not in (SINGLE_PART, YEAR_PART):
+            # There can be many such parts, and every task would write a small file to each.
+            divided = divided.hint("rebalance", "part")
         divided.write.parquet(f"{self.folder}/data/{write}", partitionBy="part")
         return self._folders_of(write)
 
+    def _commit(self, added: list[str], superseded: list[str], batch: int = -1) -> None:
+        latest = self._latest()
+        folders = sorted({*latest.folders, *added} - set(superseded))
+        commit = _Commit(latest.version + 1, max(batch, latest.batch), self.schema, self.part, folders)
+        self._record(commit.version).create_atomically(json.dumps(vars(commit)))
+
     def _folders_of(self, write: str) -> list[str]:
         names = self._path(f"data/{write}").names()
         return [f"data/{write}/{name}" for name in names if name.startswith("part=")]
@@ -121,5 +154,11 @@ def _part_of(folder: str) -> int:
     return int(folder.rpartition("=")[2])
 
 
-def _is_among(folder: str, parts: Collection[int] | None) -> bool:
-    return parts is None or _part_of(folder) in parts
+def _level_of(folder: str) -> int:
+    """How many mergers the folder's rows have been through."""
+    return int(folder.split("/")[1].partition("-")[2] or 0)
+
+
+def _among(folders: list[str], parts: Collection[int] | None) -> list[str]:
+    wanted = None if parts is None else set(parts)
+    return [folder for folder in folders if wanted is None or _part_of(folder) in wanted]
