@@ -1,27 +1,23 @@
 """Loading the two workbook folders, and the whole way from there to the published estimate."""
 
-import hashlib
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetmix.functions.counts import strict_sum
+from fleetmix.functions.sql import exprs
 from fleetmix.operators.lineage import materialize
 from fleetmix.plans.estimate.jobs import publish_estimate
 from fleetmix.plans.estimate.steps import type_totals
+from fleetmix.plans.ingest.rejects import report_rejected
+from fleetmix.plans.lines import IS_KEPT_TYPE
 from fleetmix.sources.csv import write_csv_file, write_csv_parts
-from fleetmix.sources.folders import list_files, scan_folder, unpack_files
-from fleetmix.sources.paths import SharedPath, scratch_folder
+from fleetmix.sources.folders import Folder, fetch_files, scan_folder, unpack_files
+from fleetmix.sources.paths import SharedPath, scratch_folder, scratch_scope
 from fleetmix.sources.stages import load_stage, save_stage
 from fleetmix.sources.tables import FUEL, FUEL_WORKBOOKS, TYPE_WORKBOOKS
-from fleetmix.sources.workbooks import (
-    FUEL_SHEET,
-    TYPE_SHEET,
-    Layout,
-    decode_workbooks,
-    report_rejected,
-    sheet_lines,
-)
+from fleetmix.sources.workbooks import FUEL_SHEET, TYPE_SHEET, decode_workbooks, sheet_lines
 from fleetmix.vocabulary import STATE_YEAR
 
 FUEL_STAGE = "fuel_lines"
@@ -34,11 +30,7 @@ def run_fuel_ingest(spark: SparkSession, input_dir: str, output_dir: str) -> Dat
 
     Replaces `fuel_lines`, `fuel_lines_csv` and `fuel_lines_rejected_csv`, and returns the stage.
     """
-    with _recording_completion(spark, input_dir, output_dir, FUEL_STAGE):
-        lines = _read_lines(spark, input_dir, FUEL_SHEET, output_dir, FUEL_STAGE)
-        save_stage(lines.select(*FUEL.columns), output_dir, FUEL_STAGE)
-        order = ["ano", "file_name", "sheet_row"]
-        write_csv_parts(lines, output_dir, FUEL_STAGE, FUEL.columns, order)
+    _stage_fuel(spark, Folder.listed(spark, input_dir), output_dir)
     return load_stage(spark, output_dir, FUEL_STAGE, FUEL.schema)
 
 
@@ -47,12 +39,8 @@ def run_type_ingest(spark: SparkSession, input_dir: str, output_dir: str) -> Dat
 
     Replaces `type_totals`, `type_totals.csv` and `type_totals_rejected_csv`, and returns the stage.
     """
-    with _recording_completion(spark, input_dir, output_dir, TYPE_STAGE):
-        lines = _read_lines(spark, input_dir, TYPE_SHEET, output_dir, TYPE_STAGE)
-        save_stage(type_totals(lines), output_dir, TYPE_STAGE)
-        totals = load_stage(spark, output_dir, TYPE_STAGE, TYPE_TOTALS_SCHEMA)
-        write_csv_file(totals, output_dir, TYPE_STAGE, order=[*STATE_YEAR, "tipo"])
-    return totals
+    _stage_types(spark, Folder.listed(spark, input_dir), output_dir)
+    return load_stage(spark, output_dir, TYPE_STAGE, TYPE_TOTALS_SCHEMA)
 
 
 def run_from_workbooks(
@@ -62,22 +50,33 @@ def run_from_workbooks(
 
     An ingest is skipped if it ran to its end before and its folder has not changed since.
     """
-    if not _is_complete(spark, fuel_dir, output_dir, FUEL_STAGE):
-        run_fuel_ingest(spark, fuel_dir, output_dir)
-    if not _is_complete(spark, type_dir, output_dir, TYPE_STAGE):
-        run_type_ingest(spark, type_dir, output_dir)
+    ingests = (fuel_dir, FUEL_STAGE, _stage_fuel), (type_dir, TYPE_STAGE, _stage_types)
+    for input_dir, stage, ingest in ingests:
+        folder = Folder.listed(spark, input_dir)
+        if not _is_complete(spark, folder, output_dir, stage):
+            ingest(spark, folder, output_dir)
     fuel = load_stage(spark, output_dir, FUEL_STAGE, FUEL.schema)
     types = load_stage(spark, output_dir, TYPE_STAGE, TYPE_TOTALS_SCHEMA)
     return publish_estimate(fuel, types, output_dir)
 
 
-def harmonized_type_lines(files: DataFrame) -> DataFrame:
-    """Every line of the given type workbooks in one schema. Rejected files are logged."""
+def harmonized_type_lines(files: DataFrame, output_dir: str) -> DataFrame:
+    """Every line of the given type workbooks in one schema. Writes `type_lines_rejected_csv`."""
     decoded = materialize(decode_workbooks(files, TYPE_SHEET))
-    report_rejected(decoded)
+    report_rejected(decoded, output_dir, "type_lines")
     return sheet_lines(decoded).drop("sheet_row")
 
 
+def type_totals_by_file(files: DataFrame) -> DataFrame:
+    """One row per type workbook: its `ano`, any `problem`, and its `totals` per state and type."""
+    rows = decode_workbooks(files, TYPE_SHEET).where(f"sheet_row IS NULL OR {IS_KEPT_TYPE}")
+    sums = rows.groupBy("file_name", "problem", *STATE_YEAR, "tipo").agg(
+        *exprs(qtde=strict_sum("qtde"))
+    )
+    totals = "collect_list(struct(uf, tipo, qtde)) FILTER (WHERE tipo IS NOT NULL)"
+    return sums.groupBy("file_name", "ano").agg(*exprs(problem="max(problem)", totals=totals))
+
+
 def fuel_folder(spark: SparkSession, data_dir: str) -> str:
     """A data folder's packed fuel workbooks, as a scratch folder of files."""
     return unpack_files(FUEL_WORKBOOKS.read(spark, data_dir))
@@ -106,44 +105,53 @@ def fleet_from_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def harmonize_type_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the type sheets, whatever their headers and column order, to one schema."""
-    return harmonized_type_lines(scan_folder(spark, type_folder(spark, data_dir)))
-
-
-def _read_lines(
-    spark: SparkSession, input_dir: str, layout: Layout, output_dir: str, stage: str
-) -> DataFrame:
-    """Decode a folder once, however many outputs follow, and report the files that it rejects."""
-    decoded = materialize(decode_workbooks(scan_folder(spark, input_dir), layout))
-    rejected = report_rejected(decoded)
-    write_csv_parts(rejected, output_dir, f"{stage}_rejected", rejected.columns, ["file_name"])
-    return sheet_lines(decoded)
+    files = scan_folder(spark, type_folder(spark, data_dir))
+    return harmonized_type_lines(files, scratch_folder(spark, "ingest"))
+
+
+def _stage_fuel(spark: SparkSession, folder: Folder, output_dir: str) -> None:
+    """Lines go straight into the stage. Only files that gave none are opened again, to say why."""
+    origin = ["file_name", "sheet_row"]
+    with _recording_completion(spark, folder, output_dir, FUEL_STAGE):
+        decoded = decode_workbooks(folder.files(spark), FUEL_SHEET)
+        save_stage(sheet_lines(decoded).select(*FUEL.columns, *origin), output_dir, FUEL_STAGE)
+        schema = f"{FUEL.schema}, file_name string, sheet_row bigint"
+        lines = load_stage(spark, output_dir, FUEL_STAGE, schema)
+        write_csv_parts(lines, output_dir, FUEL_STAGE, FUEL.columns, ["ano", *origin])
+
+        unused = folder.entries(spark).select("file_name").subtract(lines.select("file_name").distinct())
+        reopened = decode_workbooks(fetch_files(unused, folder.location), FUEL_SHEET)
+        report_rejected(reopened, output_dir, FUEL_STAGE)
+
+
+def _stage_types(spark: SparkSession, folder: Folder, output_dir: str) -> None:
+    with _recording_completion(spark, folder, output_dir, TYPE_STAGE), scratch_scope():
+        by_file = materialize(type_totals_by_file(folder.files(spark)))
+        report_rejected(by_file, output_dir, TYPE_STAGE)
+        save_stage(type_totals(by_file.selectExpr("ano", "inline(totals)")), output_dir, TYPE_STAGE)
+        totals = load_stage(spark, output_dir, TYPE_STAGE, TYPE_TOTALS_SCHEMA)
+        write_csv_file(totals, output_dir, TYPE_STAGE, order=[*STATE_YEAR, "tipo"])
 
 
 @contextmanager
 def _recording_completion(
-    spark: SparkSession, input_dir: str, output_dir: str, stage: str
+    spark: SparkSession, folder: Folder, output_dir: str, stage: str
 ) -> Iterator[None]:
     """Blank the stage's marker while it is rebuilt, then fill it with the input's fingerprint."""
     marker = _marker(spark, output_dir, stage)
-    fingerprint = _fingerprint(spark, input_dir)
     marker.write_text("")
     yield
-    marker.write_text(fingerprint)
+    marker.write_text(folder.fingerprint())
 
 
-def _is_complete(spark: SparkSession, input_dir: str, output_dir: str, stage: str) -> bool:
+def _is_complete(spark: SparkSession, folder: Folder, output_dir: str, stage: str) -> bool:
     marker = _marker(spark, output_dir, stage)
     return (
         marker.exists()
         and SharedPath(spark, f"{output_dir}/{stage}").exists()
-        and marker.read_text() == _fingerprint(spark, input_dir)
+        and marker.read_text() == folder.fingerprint()
     )
 
 
 def _marker(spark: SparkSession, output_dir: str, stage: str) -> SharedPath:
     return SharedPath(spark, f"{output_dir}/{stage}.complete")
-
-
-def _fingerprint(spark: SparkSession, folder: str) -> str:
-    listing = sorted((f.base_name, f.size, f.mtime_ns) for f in list_files(spark, folder))
-    return hashlib.sha256(repr(listing).encode()).hexdigest()

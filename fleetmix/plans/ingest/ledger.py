@@ -1,34 +1,35 @@
-"""Loading fuel workbooks as they arrive, each exactly once.
+"""Loading workbooks as they arrive, each exactly once. A ledger names the files already taken."""
 
-A run stages its lines in a folder of its own, then enters its files in the ledger. That entry is
-the commit: the lines of a run that stopped earlier are not read, and the next run replaces them.
-"""
-
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetmix.functions.counts import known_sum
-from fleetmix.functions.sql import exprs
+from fleetmix.functions.counts import known_sum, strict_sum
+from fleetmix.functions.sql import derive, exprs
 from fleetmix.operators.lineage import materialize
-from fleetmix.sources.folders import fetch_files, scan_file_names, unpack_files
-from fleetmix.sources.paths import scratch_folder
+from fleetmix.plans.ingest.jobs import TYPE_TOTALS_SCHEMA, type_totals_by_file
+from fleetmix.plans.ingest.rejects import report_rejected
+from fleetmix.sources.folders import Folder, fetch_files, unpack_files
+from fleetmix.sources.paths import scratch_folder, scratch_scope
 from fleetmix.sources.stages import load_stage, save_stage
 from fleetmix.sources.stored import SINGLE_PART, StoredTable
-from fleetmix.sources.tables import FUEL, FUEL_WORKBOOKS
-from fleetmix.sources.workbooks import FUEL_SHEET, decode_workbooks, report_rejected, sheet_lines
+from fleetmix.sources.tables import FUEL, FUEL_WORKBOOKS, TYPE_WORKBOOKS
+from fleetmix.sources.workbooks import FUEL_SHEET, decode_workbooks, sheet_lines
+from fleetmix.vocabulary import STATE_YEAR
 
 LINES_BY_RUN = "fuel_lines_by_run"
 
-# The history that `ingest_new_workbooks` replays: a first load, a catch-up, and a run with no news.
+# The history that the queries replay: a first load, a catch-up, and a run with no news.
 RUN_CUTOFFS = (datetime(2022, 2, 1, tzinfo=UTC), None, None)
 
+_ENTRY = "file_name string, run int, ano string, loaded boolean"
+
 
 def stored_ledger(spark: SparkSession, output_dir: str) -> StoredTable:
-    """One row per file ever taken: by which run, whether it was readable, and what it held."""
-    schema = "file_name string, run int, ano string, loaded boolean, lines bigint, vehicles double"
+    """One row per fuel file ever taken: by which run, whether it was readable, and what it held."""
+    schema = f"{_ENTRY}, lines bigint, vehicles double"
     return StoredTable(spark, f"{output_dir}/fuel_ledger", schema, SINGLE_PART)
 
 
@@ -39,27 +40,76 @@ def loaded_lines(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def run_incremental_ingest(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Load the fuel workbooks that the ledger doesn't name yet, without opening any other."""
+    """Load the fuel workbooks that the ledger doesn't name yet, without opening any other.
+
+    A run stages its lines in a folder of its own, then enters its files in the ledger. That entry
+    is the commit: the lines of a run that stopped earlier are not read, and the next replaces them.
+    """
     ledger = stored_ledger(spark, output_dir)
     run = max(ledger.last_batch(), 0) + 1
-    new = scan_file_names(spark, input_dir).join(ledger.read(), "file_name", "anti")
-    decoded = materialize(decode_workbooks(fetch_files(new, input_dir), FUEL_SHEET))
-    report_rejected(decoded)
-    save_stage(sheet_lines(decoded).select(*FUEL.columns), output_dir, f"{LINES_BY_RUN}/run={run}")
+    new = _unlisted(Folder.listed(spark, input_dir).entries(spark), input_dir, ledger)
     entry = exprs(
         run=str(run),
         loaded="count(problem) = 0",
         lines="count(sheet_row)",
         vehicles=known_sum("quantidade"),
     )
-    ledger.append(decoded.groupBy("file_name", "ano").agg(*entry), batch=run)
+    with scratch_scope():
+        decoded = materialize(decode_workbooks(new, FUEL_SHEET))
+        lines = sheet_lines(decoded).select(*FUEL.columns)
+        save_stage(lines, output_dir, f"{LINES_BY_RUN}/run={run}")
+        ledger.append(decoded.groupBy("file_name", "ano").agg(*entry), batch=run)
+    problems = derive(ledger.read(), problem="IF(loaded, NULL, 'unreadable')")
+    report_rejected(problems, output_dir, "fuel_ledger")
     return ledger.read()
 
 
+def growing_type_totals(spark: SparkSession, folder: str) -> StoredTable:
+    """State totals per kept type, with how many `files` and which runs went into each."""
+    schema = f"{TYPE_TOTALS_SCHEMA}, files bigint, first_run int, last_run int"
+    return StoredTable(spark, folder, schema, SINGLE_PART)
+
+
+def type_ledger(totals: StoredTable) -> StoredTable:
+    """One row per file that `totals` has taken, with its `problem` or else its own `totals`."""
+    schema = f"{_ENTRY}, problem string, totals array<struct<uf string, tipo string, qtde double>>"
+    return StoredTable(totals.spark, f"{totals.folder}/ledger", schema, SINGLE_PART)
+
+
+def add_type_workbooks(totals: StoredTable, names: DataFrame, input_dir: str, run: int) -> None:
+    """Add those of the named files to `growing_type_totals` that its ledger doesn't have yet.
+
+    Files enter the ledger with their own totals, and the table then takes in all entries since its
+    last run. So a run that stopped in between is completed without opening its files again.
+    """
+    ledger, key, total = type_ledger(totals), [*STATE_YEAR, "tipo"], strict_sum("qtde")
+    new = type_totals_by_file(_unlisted(names, input_dir, ledger))
+    ledger.append(derive(new, run=str(run), loaded="problem IS NULL"))
+    report_rejected(ledger.read(), totals.folder, "files")
+
+    pending = ledger.read().where(f"run > {totals.last_batch()}")
+    arrived = pending.selectExpr("ano", "inline(totals)", "1L", "run", "run")
+    measures = exprs(
+        qtde=total, files="sum(files)", first_run="min(first_run)", last_run="max(last_run)"
+    )
+    totals.replace(totals.read().union(arrived).groupBy(*key).agg(*measures), batch=run)
+
+
+def run_incremental_type_ingest(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Add the type workbooks that the ledger doesn't name yet to the stored state totals."""
+    totals = growing_type_totals(spark, f"{output_dir}/growing_type_totals")
+    names = Folder.listed(spark, input_dir).entries(spark)
+    add_type_workbooks(totals, names, input_dir, run=max(totals.last_batch(), 0) + 1)
+    return totals.read()
+
+
 def replay_arrivals(
-    packed: DataFrame, cutoffs: Sequence[datetime | None], output_dir: str
+    packed: DataFrame,
+    load: Callable[[SparkSession, str, str], DataFrame],
+    output_dir: str,
+    cutoffs: Sequence[datetime | None] = RUN_CUTOFFS,
 ) -> DataFrame:
-    """Rebuild the ledger from a packed folder, with one run per cutoff, in rising order.
+    """Run an incremental `load` on a packed folder once per cutoff, and give its last result.
 
     A run sees the files that had arrived before its cutoff, or all of them if that is None.
     """
@@ -69,12 +119,22 @@ def replay_arrivals(
     for cutoff in cutoffs:
         arrived = F.lit(True) if cutoff is None else F.col("modified_at") < cutoff
         unpack_files(packed.where(arrived & ~delivered), inbox)
-        run_incremental_ingest(spark, inbox, output_dir)
+        result = load(spark, inbox, output_dir)
         delivered = arrived
-    return stored_ledger(spark, output_dir).read()
+    return result
 
 
 def ingest_new_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the fuel workbooks in the runs that their arrival times imply, and give the ledger."""
     packed = FUEL_WORKBOOKS.read(spark, data_dir)
-    return replay_arrivals(packed, RUN_CUTOFFS, scratch_folder(spark, "ledger"))
+    return replay_arrivals(packed, run_incremental_ingest, scratch_folder(spark, "ledger"))
+
+
+def ingest_new_type_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the type workbooks in the runs that their arrival times imply, and give the totals."""
+    packed = TYPE_WORKBOOKS.read(spark, data_dir)
+    return replay_arrivals(packed, run_incremental_type_ingest, scratch_folder(spark, "ledger"))
+
+
+def _unlisted(names: DataFrame, input_dir: str, ledger: StoredTable) -> DataFrame:
+    return fetch_files(names.join(ledger.read(), "file_name", "anti"), input_dir)

@@ -1,67 +1,95 @@
-"""Folders of files as DataFrames of `file_name` and `content`, and back."""
+"""Folders of files as DataFrames of `file_name` and `content`, and back.
 
-from collections.abc import Iterator
+Spark's file sources skip or misread some names, so a folder is listed here and tasks open each
+listed name as it is. Every file counts, whatever its name or size.
+"""
+
+import hashlib
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetmix.operators.lineage import measure
 from fleetmix.operators.partitioning import shuffle_tasks
 from fleetmix.sources.paths import SharedPath, arrow_location, scratch_folder
 
 FILES_SCHEMA = "file_name string, content binary"
+_LISTING = pa.schema({"file_name": pa.string(), "size": pa.int64(), "modified_ns": pa.int64()})
 _FILES_PER_TASK = 16
 
+FileReader = Callable[[str, pa.NativeFile], Iterator[pa.RecordBatch]]
+
+
+@dataclass(frozen=True)
+class Folder:
+    """The files directly in a folder, as they were when it was listed."""
 
-def list_files(spark: SparkSession, folder: str) -> list[fs.FileInfo]:
-    """The files directly in a folder, apart from the checksums that Hadoop keeps beside them."""
-    system, path = arrow_location(SharedPath(spark, folder).qualified())
-    return [
-        entry
-        for entry in system.get_file_info(fs.FileSelector(path))
-        if entry.is_file and not (entry.base_name.startswith(".") and entry.extension == "crc")
-    ]
+    location: str
+    listing: pa.Table
 
+    @classmethod
+    def listed(cls, spark: SparkSession, path: str) -> "Folder":
+        """List a folder, which Spark's settings resolve."""
+        return cls.listed_at(SharedPath(spark, path).qualified())
+
+    @classmethod
+    def listed_at(cls, location: str) -> "Folder":
+        """List a folder by its qualified path."""
+        system, path = arrow_location(location)
+        files = [entry for entry in system.get_file_info(fs.FileSelector(path)) if entry.is_file]
+        columns = [[getattr(f, fact) for f in files] for fact in ("base_name", "size", "mtime_ns")]
+        return cls(location, pa.table(columns, schema=_LISTING).sort_by("file_name"))
 
-def named_files(binary_files: DataFrame) -> DataFrame:
-    """The rows of Spark's `binaryFile` source as `file_name` and `content`."""
-    return binary_files.selectExpr("substring_index(path, '/', -1) AS file_name", "content")
+    def fingerprint(self) -> str:
+        """A digest that changes when a file is added, rewritten or deleted."""
+        digest = hashlib.sha256()
+        for batch in self.listing.to_batches(10_000):
+            digest.update(repr(batch.to_pydict()).encode())
+        return digest.hexdigest()
 
+    def entries(self, spark: SparkSession) -> DataFrame:
+        """Each file's `file_name`, `size` and `modified_ns`. No file is opened."""
+        return spark.createDataFrame(self.listing)
 
-def passed_over(spark: SparkSession, folder: str) -> list[str]:
-    """The files that Spark silently ignores: empty ones, and those starting with `.` or `_`."""
-    return [f.base_name for f in list_files(spark, folder) if f.base_name[0] in "._" or not f.size]
+    def files(self, spark: SparkSession) -> DataFrame:
+        """Each file's `file_name` and `content`."""
+        return fetch_files(self.entries(spark), self.location, len(self.listing))
 
 
 def scan_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file directly in a folder, whatever its name or size."""
-    scanned, others = _split_folder(spark, folder)
-    return scanned if others is None else scanned.union(fetch_files(others, folder))
+    """The `file_name` and `content` of every file directly in a folder."""
+    return Folder.listed(spark, folder).files(spark)
 
 
-def scan_file_names(spark: SparkSession, folder: str) -> DataFrame:
-    """The `file_name` of every file directly in a folder. No file is opened."""
-    scanned, others = _split_folder(spark, folder)
-    names = scanned.select("file_name")
-    return names if others is None else names.union(others)
+def fetch_files(names: DataFrame, folder: str, count: int | None = None) -> DataFrame:
+    """Read just the files that `names` lists. Knowing their `count` saves tasks if it is small."""
 
+    def read_whole(name: str, file: pa.NativeFile) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"file_name": [name], "content": [file.read()]})
 
-def fetch_files(names: DataFrame, folder: str) -> DataFrame:
-    """Read, once each, just the files of a folder that `names` lists under `file_name`."""
+    tasks = None if count is None else count // _FILES_PER_TASK + 1
+    return read_files(names, folder, read_whole, FILES_SCHEMA, tasks)
+
+
+def read_files(
+    names: DataFrame, folder: str, reader: FileReader, schema: str, most_tasks: int | None = None
+) -> DataFrame:
+    """The rows that `reader` makes of each file of a folder whose `file_name` is in `names`."""
     location = SharedPath(names.sparkSession, folder).qualified()
 
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = arrow_location(location)
         for batch in batches:
             for name in batch["file_name"].to_pylist():
                 with system.open_input_file(f"{path}/{name}") as file:
-                    yield pa.record_batch({"file_name": [name], "content": [file.read()]})
+                    yield from reader(name, file)
 
-    # Names are tiny, so it is their number and not their size that has to decide on the tasks.
-    wanted = measure(names.select("file_name").distinct())
-    tasks = min(wanted.rows // _FILES_PER_TASK + 1, shuffle_tasks(names.sparkSession))
-    return wanted.frame.repartition(tasks, "file_name").mapInArrow(fetch, FILES_SCHEMA)
+    # Names are tiny, so adaptive execution must not choose the number of tasks by their size.
+    tasks = shuffle_tasks(names.sparkSession)
+    dealt = names.select("file_name").repartition(min(tasks, most_tasks or tasks), "file_name")
+    return dealt.mapInArrow(read, schema)
 
 
 def unpack_files(files: DataFrame, folder: str | None = None) -> str:
@@ -93,10 +121,3 @@ def each_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
     for batch in batches:
         for name, content in zip(batch["file_name"], batch["content"]):
             yield name.as_py(), content.as_py()
-
-
-def _split_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame | None]:
-    """The files that Spark scans, and the names of those that it passes over, if there are any."""
-    scanned = named_files(spark.read.format("binaryFile").load(str(folder)))
-    names = passed_over(spark, folder)
-    return scanned, spark.createDataFrame(pa.table({"file_name": names})) if names else None

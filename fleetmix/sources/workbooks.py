@@ -4,13 +4,14 @@ A workbook cannot be split, so files are the unit of parallelism. Tasks only unz
 its columns; years, numbers and totals are Spark's work. A bad file never fails a job.
 """
 
-import logging
+import hashlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from fleetmix.functions.calendar import year_in
 from fleetmix.functions.counts import to_number
@@ -19,11 +20,9 @@ from fleetmix.functions.text import normalise_headers
 from fleetmix.sources.folders import each_file
 from fleetmix.sources.xlsx import Sheet, first_sheet
 
-log = logging.getLogger(__name__)
-
 HEADER_ROW = 1
 _DESCRIPTION = (
-    "problem string, lines bigint, "
+    "file_name string, digest string, problem string, lines bigint, "
     "headers array<struct<header string, normalised string, role string>>"
 )
 
@@ -56,8 +55,7 @@ TYPE_SHEET = Layout(("uf", "qtde", "tipo"), count="qtde", role_of=_type_header_r
 def decode_workbooks(files: DataFrame, layout: Layout) -> DataFrame:
     """One row per sheet line, and one more per file, tagged with the year in the file's name.
 
-    A file's own row has a null `sheet_row`, and a `problem` if the file was rejected. Use
-    `sheet_lines` and `report_rejected` to tell the two kinds apart.
+    A file's own row has a null `sheet_row`, and a `problem` if the file was rejected.
     """
     fields = {"file_name": pa.string(), "problem": pa.string(), "sheet_row": pa.int64()}
     schema = pa.schema(fields | dict.fromkeys(layout.columns, pa.string()))
@@ -85,33 +83,24 @@ def sheet_lines(decoded: DataFrame) -> DataFrame:
     return decoded.where("sheet_row IS NOT NULL").drop("problem")
 
 
-def report_rejected(decoded: DataFrame) -> DataFrame:
-    """The name and problem of each rejected file, which are also logged as warnings."""
-    rejected = decoded.where("problem IS NOT NULL").select("file_name", "problem")
-    for name, problem in rejected.hint("rebalance").toLocalIterator():
-        log.warning("Rejected workbook %s: %s", name, problem)
-    return rejected
-
-
 def describe_workbooks(files: DataFrame, layout: Layout) -> DataFrame:
     """One row per file: its `ano`, content `digest`, `problem`, number of `lines` and `headers`."""
+    schema = to_arrow_schema(StructType.fromDDL(_DESCRIPTION))
 
-    @F.udf(returnType=_DESCRIPTION, useArrow=True)
-    def describe(content):
-        sheet = first_sheet(content)
-        _, problem = _locate_columns(sheet, layout)
-        if sheet is None:
-            return problem, None, []
-        headers = list(sheet.pop(HEADER_ROW, {}).values())
-        names = normalise_headers(headers)
-        roles = [layout.role_of and layout.role_of(name) for name in names]
-        return problem, len(sheet), list(zip(headers, names, roles))
-
-    # Otherwise a filter on the result would be given its own copy of the call.
-    described = files.withColumn("sheet", describe.asNondeterministic()("content"))
-    return described.selectExpr(
-        "file_name", f"{year_in('file_name')} AS ano", "sha2(content, 256) AS digest", "sheet.*"
-    )
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, content in each_file(batches):
+            sheet = first_sheet(content)
+            _, problem = _locate_columns(sheet, layout)
+            headers = list((sheet or {}).pop(HEADER_ROW, {}).values())
+            names = normalise_headers(headers)
+            roles = [layout.role_of and layout.role_of(name) for name in names]
+            lines = None if sheet is None else len(sheet)
+            digest = hashlib.sha256(content).hexdigest()
+            facts = name, digest, problem, lines, list(zip(headers, names, roles))
+            yield pa.record_batch([[fact] for fact in facts], schema=schema)
+
+    described = files.select("file_name", "content").mapInArrow(describe, _DESCRIPTION)
+    return derive(described, ano=year_in("file_name"))
 
 
 def _locate_columns(sheet: Sheet | None, layout: Layout) -> tuple[list[int], str | None]:

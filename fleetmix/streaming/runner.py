@@ -1,6 +1,5 @@
 """Stream sources, and starting a stream that maintains a stored table."""
 
-import logging
 import posixpath
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -10,31 +9,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from fleetmix.functions.sql import derive
-from fleetmix.sources.folders import named_files, passed_over, unpack_files
 from fleetmix.sources.paths import SharedPath, scratch_scope
 from fleetmix.sources.stored import StoredTable
 from fleetmix.sources.tables import Table
 
-log = logging.getLogger(__name__)
-
 # A backlog is worked off in batches of this size, so a stop loses no more work than that.
 BYTES_PER_BATCH = 64 * 2**30
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 @dataclass(frozen=True)
 class RunningJob:
-    """A started stream and the table that it maintains."""
+    """A started stream, the table that it maintains, and the `view` that makes that the result."""
 
     query: StreamingQuery
     table: StoredTable
+    view: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     def result(self) -> DataFrame:
         """Wait until the stream ends, then read the table."""
         self.query.awaitTermination()
-        return self.table.read()
+        return self.view(self.table.read())
 
 
 def watch_table(
@@ -54,24 +48,6 @@ def watch_data_folder(spark: SparkSession, table: Table, data_dir: str) -> DataF
     return watch_table(spark, table, table.path(data_dir))
 
 
-def watch_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the `file_name` of each file that arrives in a folder, for `fetch_files` to read.
-
-    A batch can repeat its names: Spark does that when one of them has brackets or braces. Empty
-    files, and names that start with a dot or an underscore, are taken for unfinished uploads;
-    those that are there at the start are logged.
-    """
-    for name in passed_over(spark, folder):
-        log.warning("Ignoring %s, which looks like an unfinished upload", name)
-    reader = _reader(spark, files_per_batch).format("binaryFile").schema(_BINARY_FILE)
-    return named_files(reader.load(str(folder))).select("file_name")
-
-
-def deliver_files(packed: DataFrame) -> str:
-    """Unpack files into a new folder, under names that `watch_files` takes for finished ones."""
-    return unpack_files(derive(packed, file_name="regexp_replace(file_name, '^[._]', 'file $0')"))
-
-
 def first_deliveries(revisions: DataFrame) -> DataFrame:
     """A stream of revisions with each `revision_id` once, however far apart its copies arrive.
 

@@ -3,29 +3,25 @@
 What these jobs remember is a few numbers per state and year, however many lines have passed.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetmix.functions.counts import is_blank, strict_sum
 from fleetmix.functions.sql import exprs, listed
 from fleetmix.operators.joins import join_on
-from fleetmix.operators.lineage import materialize, measure
+from fleetmix.operators.lineage import measure
 from fleetmix.plans.estimate import model
 from fleetmix.plans.estimate.jobs import ESTIMATE_SCHEMA
-from fleetmix.plans.ingest.jobs import TYPE_TOTALS_SCHEMA
-from fleetmix.plans.lines import IS_KEPT_TYPE, counted_fuel
-from fleetmix.sources.folders import fetch_files
+from fleetmix.plans.ingest.ledger import add_type_workbooks, growing_type_totals
+from fleetmix.plans.lines import counted_fuel
+from fleetmix.sources.folders import unpack_files
 from fleetmix.sources.paths import scratch_folder
 from fleetmix.sources.stages import YEARS_PRESENT, in_year_parts
 from fleetmix.sources.stored import SINGLE_PART, StoredTable
 from fleetmix.sources.tables import FUEL, TYPE_WORKBOOKS, TYPES
-from fleetmix.sources.workbooks import TYPE_SHEET, decode_workbooks, report_rejected, sheet_lines
-from fleetmix.streaming.runner import (
-    RunningJob,
-    deliver_files,
-    maintain,
-    watch_data_folder,
-    watch_files,
-)
+from fleetmix.streaming.folder_source import watch_files
+from fleetmix.streaming.runner import RunningJob, maintain, watch_data_folder
 from fleetmix.vocabulary import FUEL_COLUMNS, STATE_YEAR, TYPE_COLUMNS
 
 FUEL_TOTALS_SCHEMA = "ano string, uf string, combustivel string, quantidade double"
@@ -53,20 +49,17 @@ def start_fuel_totals(fuel: DataFrame, output_dir: str, interval: str | None = N
 def start_type_totals(
     spark: SparkSession, input_dir: str, output_dir: str, interval: str | None = None
 ) -> RunningJob:
-    """Add each type workbook that reaches a folder to `live_type_totals`, or log its rejection."""
-    schema = f"{TYPE_TOTALS_SCHEMA}, files bigint"
-    table = StoredTable(spark, f"{output_dir}/live_type_totals", schema, SINGLE_PART)
-    key, total = [*STATE_YEAR, "tipo"], strict_sum("qtde")
+    """Add each type workbook that reaches a folder to `live_type_totals`, or list it as rejected.
+
+    A file is read when its name first appears, so files should be moved in once they are complete.
+    """
+    table = growing_type_totals(spark, f"{output_dir}/live_type_totals")
 
     def update(names: DataFrame, batch: int) -> None:
-        decoded = materialize(decode_workbooks(fetch_files(names, input_dir), TYPE_SHEET))
-        report_rejected(decoded)
-        kept = sheet_lines(decoded).where(IS_KEPT_TYPE)
-        arrived = kept.groupBy(*key).agg(*exprs(qtde=total, files="count(DISTINCT file_name)"))
-        together = table.read().unionByName(arrived).groupBy(*key)
-        table.replace(together.agg(*exprs(qtde=total, files="sum(files)")), batch=batch)
+        add_type_workbooks(table, names, input_dir, batch)
 
-    return maintain(table, watch_files(spark, input_dir), update, interval=interval)
+    job = maintain(table, watch_files(spark, input_dir), update, interval=interval)
+    return replace(job, view=lambda totals: totals.drop("first_run", "last_run"))
 
 
 def start_estimate(
@@ -100,7 +93,7 @@ def stream_fuel_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_type_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the type workbooks, and give the state totals once all of them have arrived."""
-    inbox = deliver_files(TYPE_WORKBOOKS.read(spark, data_dir))
+    inbox = unpack_files(TYPE_WORKBOOKS.read(spark, data_dir))
     return start_type_totals(spark, inbox, scratch_folder(spark, "stream")).result()
 
 

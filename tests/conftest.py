@@ -88,14 +88,20 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_data_folder(tmp_path_factory.mktemp("awkward"), awkward_tables())
 
 
+def given_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A data folder that is large enough to measure the models' accuracy."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return given_folder("sf0.01")
 
 
 @pytest.fixture(scope="module")
 def data_dir(data_set: str, awkward_dir: str) -> str:
     if data_set == "awkward":
         return awkward_dir
-    return str(Path(os.environ["TEST_DATA_DIR"], data_set))
+    return given_folder(data_set)

@@ -145,5 +145,7 @@ def _workbooks(rng: random.Random, header: tuple[str, ...], lines: list[tuple])
         "empty 2023.xlsx": b"",
         ".~lock.frota 2019.xlsx#": b"locked",
     }
+    odd_names = ["2020 10:30.xlsx", "2020.xlsx._COPYING_", "_ano=2020.xlsx", ".2020.crc", "{2020}*"]
+    files |= dict.fromkeys(odd_names, workbook([header, *some(20)]))
     arrivals = [datetime(year, 2, 1, tzinfo=UTC) for year in (2021, 2022, 2023)]
     return [(name, arrivals[i % 3], content) for i, (name, content) in enumerate(files.items())]
