@@ -6,12 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetmix.functions.counts import finite
 from fleetmix.functions.sql import derive
-from fleetmix.sources.csv import (
-    RECORDS_PER_FILE,
-    RECORDS_PER_SMALL_FILE,
-    read_csv_records,
-    write_csv_parts,
-)
+from fleetmix.sources.csv import read_csv_records, write_csv_parts
 from fleetmix.sources.paths import scratch_folder
 from fleetmix.sources.stages import load_stage, save_stage
 from fleetmix.sources.tables import FUEL, read_tallies
@@ -38,14 +33,14 @@ def load_both_tallies(
     return load_stage(spark, output_dir, BOTH_TALLIES, BOTH_TALLIES_SCHEMA, years)
 
 
-def publish_fuel_lines(fuel: DataFrame, output_dir: str, per_file: int = RECORDS_PER_FILE) -> str:
+def publish_fuel_lines(fuel: DataFrame, output_dir: str) -> str:
     """Write fuel lines to `fuel_tally_csv`, by year and within it in their stored order.
 
     `fuel` must come straight from files, so that a retried task numbers its lines alike.
     """
     numbered = derive(fuel, line="monotonically_increasing_id()")
     order = ["ano", "line"]
-    return write_csv_parts(numbered, output_dir, "fuel_tally", FUEL.columns, order, per_file)
+    return write_csv_parts(numbered, output_dir, "fuel_tally", FUEL.columns, order)
 
 
 def stage_both_tallies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,4 +53,4 @@ def stage_both_tallies(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_fuel_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the whole fuel tally as CSV, and give the records as they stand in the files."""
     fuel, output_dir = FUEL.read(spark, data_dir), scratch_folder(spark, "export")
-    return read_csv_records(spark, publish_fuel_lines(fuel, output_dir, RECORDS_PER_SMALL_FILE))
+    return read_csv_records(spark, publish_fuel_lines(fuel, output_dir))

@@ -4,17 +4,20 @@ It is comma-separated UTF-8 with a header. Missing values are `NA`, numbers have
 whole ones no point. Text is quoted only if it holds a comma, a double quote or a line break.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from typing import BinaryIO
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmix.functions.counts import plain_number
-from fleetmix.functions.sql import derive, literal
-from fleetmix.sources.paths import SharedPath, output_folder, scratch_folder
+from fleetmix.functions.sql import derive
+from fleetmix.sources.folders import Folder, read_files
+from fleetmix.sources.paths import SharedPath, output_folder, scratch_folder, scratch_scope
 
 RECORDS_PER_FILE = 5_000_000
-RECORDS_PER_SMALL_FILE = 200_000
 
 _FORMAT = {
     "header": True,
@@ -28,16 +31,11 @@ _FORMAT = {
     # The writer quotes a first field that starts with the comment mark. This mark needs it anyway.
     "comment": '"',
 }
-_RECORD = r'((?:[^"\n]++|"[^"]*+")*+)\n'
+_BUFFER_BYTES = 2**22
 
 
 def write_csv_parts(
-    rows: DataFrame,
-    output_dir: str,
-    name: str,
-    columns: Sequence[str],
-    order: Sequence[str],
-    records_per_file: int = RECORDS_PER_FILE,
+    rows: DataFrame, output_dir: str, name: str, columns: Sequence[str], order: Sequence[str]
 ) -> str:
     """Write a table of any size to the folder `<name>_csv`, in place of an earlier one.
 
@@ -46,7 +44,7 @@ def write_csv_parts(
     """
     folder = output_folder(rows.sparkSession, output_dir, f"{name}_csv")
     ordered = rows.orderBy(*map(F.asc_nulls_last, order)).select(*columns)
-    writer = _as_text(ordered).write.options(**_FORMAT, maxRecordsPerFile=records_per_file)
+    writer = _as_text(ordered).write.options(**_FORMAT, maxRecordsPerFile=RECORDS_PER_FILE)
     writer.mode("overwrite").csv(folder)
     return folder
 
@@ -57,23 +55,73 @@ def write_csv_file(rows: DataFrame, output_dir: str, name: str, order: Sequence[
     One task writes it, so this is for state-level tables, whose size does not follow the input's.
     """
     spark = rows.sparkSession
-    draft = f"{scratch_folder(spark, 'csv')}/parts"
-    ordered = rows.repartition(1).sortWithinPartitions(*map(F.asc_nulls_last, order))
-    _as_text(ordered).write.options(**_FORMAT, maxRecordsPerFile=0, compression="none").csv(draft)
-    (part,) = (entry for entry in SharedPath(spark, draft).names() if entry.endswith(".csv"))
-    target = f"{output_dir}/{name}.csv"
-    SharedPath(spark, f"{draft}/{part}").copy_to(target)
-    return target
+    with scratch_scope():
+        draft = f"{scratch_folder(spark, 'csv')}/parts"
+        _whole_files(rows.repartition(1), order).csv(draft)
+        return _publish_part(spark, draft, f"{output_dir}/{name}.csv")
+
+
+def write_csv_files(rows: DataFrame, output_dir: str, name: str, order: Sequence[str]) -> None:
+    """`write_csv_file` for each value of the expression `name`, in one job."""
+    spark = rows.sparkSession
+    with scratch_scope():
+        draft = f"{scratch_folder(spark, 'csv')}/parts"
+        by_file = derive(rows, csv_file=name).repartition("csv_file")
+        _whole_files(by_file, order, "csv_file").partitionBy("csv_file").csv(draft)
+        for entry in SharedPath(spark, draft).names():
+            if value := entry.partition("csv_file=")[2]:
+                _publish_part(spark, f"{draft}/{entry}", f"{output_dir}/{value}.csv")
 
 
 def read_csv_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The data records that `write_csv_parts` wrote, verbatim, in the column `record`.
+    """The data records that `write_csv_parts` wrote, verbatim, in the column `record`."""
 
-    A record can span lines, so each file is held whole. Write with `RECORDS_PER_SMALL_FILE`.
-    """
-    files = spark.read.text(folder, wholetext=True)
-    records = f"posexplode(regexp_extract_all(value, {literal(_RECORD)})) AS (position, record)"
-    return files.selectExpr(records).where("position > 0").select("record")
+    def read(name: str, file: pa.NativeFile) -> Iterator[pa.RecordBatch]:
+        for number, records in enumerate(split_records(file)):
+            yield pa.record_batch({"record": records if number else records[1:]})
+
+    parts = Folder.listed(spark, folder).entries(spark).where("file_name LIKE 'part-%.csv'")
+    return read_files(parts, folder, read, "record string")
+
+
+def split_records(file: BinaryIO, buffer_bytes: int = _BUFFER_BYTES) -> Iterator[pa.Array]:
+    """A file's records, a buffer at a time. A line feed ends one if no quote is open before it."""
+    unfinished = b""
+    while buffer := file.read(buffer_bytes):
+        data = np.frombuffer(unfinished + buffer, np.uint8)
+        quotes, feeds = (np.flatnonzero(data == ord(mark)) for mark in '"\n')
+        ends = feeds[np.searchsorted(quotes, feeds) % 2 == 0]
+        unfinished = data[ends.max(initial=-1) + 1 :].tobytes()
+        if len(ends):
+            offsets = np.append(0, ends - np.arange(len(ends))).astype(np.int32)
+            buffers = pa.py_buffer(offsets), pa.py_buffer(np.delete(data, ends))
+            yield pa.StringArray.from_buffers(len(ends), *buffers)
+
+
+def read_csv_table(spark: SparkSession, path: str) -> DataFrame:
+    """Any UTF-8 CSV with a header, as text. The headers stay as written, even if they repeat."""
+    dialect = {"multiLine": True, "escape": '"', "encoding": "UTF-8"}
+    headers = spark.read.csv(str(path), **dialect).first() or []
+    schema = ", ".join(f"column_{place} string" for place in range(len(headers)))
+    rows = spark.read.csv(str(path), schema or None, header=True, **dialect)
+    return rows.toDF(*(header or "" for header in headers))
+
+
+def read_any_table(spark: SparkSession, path: str) -> DataFrame:
+    """A file or folder of CSV if its name ends in `csv`, or else of Parquet."""
+    is_csv = str(path).rstrip("/").lower().endswith("csv")
+    return read_csv_table(spark, path) if is_csv else spark.read.parquet(str(path))
+
+
+def _whole_files(rows: DataFrame, order: Sequence[str], *files: str) -> DataFrameWriter:
+    ordered = rows.sortWithinPartitions(*files, *map(F.asc_nulls_last, order))
+    return _as_text(ordered).write.options(**_FORMAT, maxRecordsPerFile=0, compression="none")
+
+
+def _publish_part(spark: SparkSession, folder: str, target: str) -> str:
+    (part,) = (entry for entry in SharedPath(spark, folder).names() if entry.endswith(".csv"))
+    SharedPath(spark, f"{folder}/{part}").copy_to(target)
+    return target
 
 
 def _as_text(rows: DataFrame) -> DataFrame:

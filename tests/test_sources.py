@@ -1,5 +1,6 @@
 """Workbook decoding, CSV, stages, stored tables and scratch space."""
 
+import io
 import math
 from decimal import Decimal
 from pathlib import Path
@@ -8,7 +9,9 @@ import pytest
 from pyspark.errors import PythonException
 
 from fleetmix import queries
+from fleetmix.operators.lineage import discard, keep, materialize
 from fleetmix.plans.ingest.exports import publish_fuel_lines
+from fleetmix.sources.csv import split_records
 from fleetmix.sources.folders import scan_folder, unpack_files
 from fleetmix.sources.paths import SharedPath, scratch_folder, scratch_scope
 from fleetmix.sources.stages import OTHER_YEARS, load_stage, save_stage
@@ -70,6 +73,13 @@ def test_exported_records(spark, data_dir):
     assert_same_rows(queries.export_fuel_csv(spark, data_dir), expected)
 
 
+def test_records_survive_every_buffer_boundary():
+    records = ["uf,municipio", 'SUL,"SÃO\n""X""\r\n,"', "", '"\n\n",🚗']
+    data = "".join(f"{record}\n" for record in records).encode()
+    for size in range(1, len(data) + 1):
+        assert sum((part.to_pylist() for part in split_records(io.BytesIO(data), size)), []) == records
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_export_is_sorted_across_files_that_each_have_a_header(spark, awkward_dir, tmp_path):
     publish_fuel_lines(FUEL.read(spark, awkward_dir).limit(3), str(tmp_path))
@@ -139,6 +149,15 @@ def test_stored_table_tracks_and_compacts_many_additions(spark, tmp_path, monkey
     assert len({Path(file).parent for file in table.read().inputFiles()}) <= 4
 
 
+def test_merging_additions_leaves_earlier_mergers_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("fleetmix.sources.stored.MOST_ADDITIONS", 3)
+    table, files = StoredTable(spark, str(tmp_path), SCHEMA), []
+    for batch in range(6):
+        table.append(frame(spark, SCHEMA, [("2020", batch)]))
+        files.append(set(table.read().inputFiles()))
+    assert files[2].isdisjoint(files[1]) and files[5] & files[4] == files[2]
+
+
 def test_second_writer_of_a_commit_is_refused(spark, tmp_path):
     record = SharedPath(spark, str(tmp_path / "commit.json"))
     record.create_atomically("first")
@@ -147,11 +166,30 @@ def test_second_writer_of_a_commit_is_refused(spark, tmp_path):
     assert record.read_text() == "first"
 
 
-def test_scratch_folders_are_new_and_inside_the_checkpoint_folder(spark):
-    first, second = scratch_folder(spark, "test"), scratch_folder(spark, "test")
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert first != second
-    assert first.startswith(SharedPath(spark, root).qualified())
+def test_scratch_folders_without_a_setting_leave_the_session_unchanged(spark, monkeypatch):
+    monkeypatch.setattr(spark.conf, "get", {}.get)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", pytest.fail)
+    assert scratch_folder(spark, "test") != scratch_folder(spark, "test")
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(spark, "test")
+
+
+def test_scratch_folders_lie_in_the_checkpoint_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spark.conf, "get", {"spark.checkpoint.dir": str(tmp_path)}.get)
+    assert scratch_folder(spark, "test").startswith(SharedPath(spark, tmp_path).qualified())
+
+
+def test_a_kept_table_outlives_one_scope_and_a_discarded_one_goes_at_once(spark):
+    with scratch_scope():
+        with scratch_scope():
+            kept, dropped = keep(materialize(spark.range(1))), materialize(spark.range(1))
+            files = [SharedPath(spark, table.inputFiles()[0]) for table in (kept, dropped)]
+            discard(dropped)
+            assert not files[1].exists()
+        assert files[0].exists()
+    assert not files[0].exists()
 
 
 def test_scope_frees_only_the_scratch_folders_made_within_it(spark):
