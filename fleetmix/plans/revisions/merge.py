@@ -1,25 +1,23 @@
 """Applying revisions to the fuel tally."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetmix.functions.counts import finite, strict_sum
 from fleetmix.functions.sql import derive, exprs
 from fleetmix.operators.joins import lookup
-from fleetmix.operators.lineage import measure
+from fleetmix.operators.lineage import discard, measure
 from fleetmix.sources.paths import scratch_folder
-from fleetmix.sources.stages import YEARS_PRESENT
-from fleetmix.sources.stored import StoredTable
+from fleetmix.sources.stored import StoredTable, hashed_parts
 from fleetmix.sources.tables import FUEL, REVISIONS
-from fleetmix.vocabulary import FUEL_KEY
+from fleetmix.vocabulary import FUEL_KEY, PLACE
 
 # Compared field by field, the greatest of these is the revision that wins.
 PRECEDENCE = f"struct(revised_at, revision_id, withdrawn, {finite('quantidade')} AS quantidade)"
-REVISED_SCHEMA = (
-    "ano string, uf string, municipio string, combustivel string, "
-    "quantidade double, revision_id bigint, revised_at timestamp, withdrawn boolean"
-)
+_COUNTS_SCHEMA = "ano string, uf string, municipio string, combustivel string, quantidade double"
+_REVISED_SCHEMA = f"{_COUNTS_SCHEMA}, revision_id bigint, revised_at timestamp, withdrawn boolean"
 
 
 def key_totals(fuel: DataFrame) -> DataFrame:
@@ -38,42 +36,60 @@ def winners(revisions: DataFrame, keys: Sequence[str] = FUEL_KEY) -> DataFrame:
     return latest.select(*keys, "winner.*")
 
 
-def stored_tally(spark: SparkSession, output_dir: str) -> StoredTable:
-    """The fuel tally by key. Withdrawn keys stay as markers, so no older revision revives them."""
-    return StoredTable(spark, f"{output_dir}/fuel_tally", REVISED_SCHEMA)
+def stored_key_totals(folder: str, fuel: DataFrame) -> StoredTable:
+    """`key_totals` in small parts by municipality. `fuel` is read only if the table is missing."""
+    spark = fuel.sparkSession
+    if not StoredTable(spark, folder, _COUNTS_SCHEMA).exists():
+        parts = hashed_parts(PLACE, fuel.count())
+        StoredTable(spark, folder, _COUNTS_SCHEMA, parts).replace(key_totals(fuel))
+    return StoredTable.open(spark, folder)
 
 
-def store_tally(table: StoredTable, fuel: DataFrame) -> None:
-    """Fill the stored tally with the counts as first published."""
-    unrevised = derive(key_totals(fuel), revision_id="bigint(NULL)", revised_at="timestamp(NULL)")
-    table.replace(derive(unrevised, withdrawn="false"))
+@dataclass(frozen=True)
+class StoredTally:
+    """The fuel tally by key: the `published` counts, which never change, under the `revised` ones.
 
+    Both are divided alike. Withdrawals stay as markers, so that no older revision revives a key.
+    """
 
-def merge_revisions(table: StoredTable, revisions: DataFrame) -> None:
-    """Rewrite the years that `revisions` touch. Instalments can come in any order, or twice."""
-    incoming = measure(winners(revisions), years=YEARS_PRESENT)
-    years = incoming.metrics["years"]
-    stored = table.read(years)
-    in_force = winners(stored.where("revision_id IS NOT NULL").unionByName(incoming.frame))
-    revised_keys = incoming.select(*FUEL_KEY)
-    untouched = lookup(stored.where("revision_id IS NULL"), revised_keys, FUEL_KEY, "anti")
-    table.replace(untouched.unionByName(in_force), years)
+    published: StoredTable
+    revised: StoredTable
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> "StoredTally":
+        """A tally that a job has stored."""
+        published = StoredTable.open(spark, folder)
+        revised = StoredTable(spark, f"{folder}/revised", _REVISED_SCHEMA, published.part)
+        return cls(published, revised)
 
-def current_tally(table: StoredTable) -> DataFrame:
-    """The stored tally's live keys, each with the revision that last set it, if any."""
-    return table.read().where("NOT withdrawn").select(*FUEL_KEY, "quantidade", "revision_id")
+    @classmethod
+    def open_or_build(cls, folder: str, fuel: DataFrame) -> "StoredTally":
+        """The tally in `folder`, which is first built from the `fuel` lines if it is missing."""
+        stored_key_totals(folder, fuel)
+        return cls.open(fuel.sparkSession, folder)
+
+    def merge(self, revisions: DataFrame) -> list[int]:
+        """Add revisions, in any order or twice, and tell the parts that they fall in."""
+        incoming = measure(winners(revisions), parts=f"collect_set({self.revised.part})")
+        self.revised.append(incoming.frame, condense=winners)
+        discard(incoming.frame)
+        return incoming.metrics["parts"]
+
+    def read(self, parts: Collection[int] | None = None) -> DataFrame:
+        """The live keys of all or some parts, each with the revision that last set it, if any."""
+        in_force = measure(winners(self.revised.read(parts)))
+        untouched = lookup(self.published.read(parts), in_force.select(*FUEL_KEY), FUEL_KEY, "anti")
+        restated = in_force.frame.where("NOT withdrawn").select(*untouched.columns, "revision_id")
+        return derive(untouched, revision_id="bigint(NULL)").union(restated)
 
 
 def run_merge(
     spark: SparkSession, fuel_path: str, revisions_path: str, output_dir: str
 ) -> DataFrame:
     """Merge revisions into the stored fuel tally, which is first built if it is missing."""
-    table = stored_tally(spark, output_dir)
-    if not table.exists():
-        store_tally(table, FUEL.load(spark, fuel_path))
-    merge_revisions(table, REVISIONS.load(spark, revisions_path))
-    return current_tally(table)
+    tally = StoredTally.open_or_build(f"{output_dir}/fuel_tally", FUEL.load(spark, fuel_path))
+    tally.merge(REVISIONS.load(spark, revisions_path))
+    return tally.read()
 
 
 def merge_fuel_revisions(spark: SparkSession, data_dir: str) -> DataFrame:

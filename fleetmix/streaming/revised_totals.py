@@ -1,32 +1,24 @@
 """State fuel totals under a stream of corrections and withdrawals.
 
-The tally is totalled once. From then on a batch takes back what its keys counted for, and adds what
-they count for now, so only as many rows are shuffled or written as the batch has keys. Balances are
-decimals, in which taking back even an absurdly large count leaves no rounding error behind.
+The tally is read once, into a `StoredTally`, and each of its parts gets subtotals. A batch adds its
+revisions, recomputes the subtotals of just the parts that they fall in, and adds all subtotals up.
+Nothing is ever subtracted, so a corrected count of any size leaves no rounding error behind.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetmix.functions.counts import contagious, strict_sum
 from fleetmix.functions.sql import derive, exprs
-from fleetmix.operators.joins import lookup
-from fleetmix.operators.lineage import Measured, measure
-from fleetmix.operators.reshape import unstack
 from fleetmix.plans.lines import counted_fuel
-from fleetmix.plans.revisions.merge import PRECEDENCE, REVISED_SCHEMA, winners
+from fleetmix.plans.revisions.merge import StoredTally
 from fleetmix.sources.paths import scratch_folder
-from fleetmix.sources.stages import YEARS_PRESENT, in_year_parts
 from fleetmix.sources.stored import SINGLE_PART, StoredTable
 from fleetmix.sources.tables import FUEL, REVISIONS
 from fleetmix.streaming.runner import RunningJob, maintain, watch_data_folder
 from fleetmix.streaming.tallies import FUEL_TOTALS_SCHEMA
-from fleetmix.vocabulary import FUEL_KEY, STATE_YEAR
+from fleetmix.vocabulary import STATE_YEAR
 
-# A count of 10^26 or more doesn't fit, and voids its total as a blank does.
-_EXACT = "decimal(38, 12)"
 _TOTAL = (*STATE_YEAR, "combustivel")
-_BALANCES_SCHEMA = (
-    f"ano string, uf string, combustivel string, vehicles {_EXACT}, lines bigint, blanks bigint"
-)
 
 
 def start_revised_totals(
@@ -34,29 +26,28 @@ def start_revised_totals(
 ) -> RunningJob:
     """Keep `revised_fuel_totals` equal to the totals of the static `fuel` lines as revised.
 
-    A total has no row while it holds a blank count, or once all of its keys are withdrawn.
+    A total has no row while it holds a blank count, or once all of its keys are withdrawn. `fuel`
+    is read only when the job first starts.
     """
     spark, folder = fuel.sparkSession, f"{output_dir}/revised_fuel_totals"
     table = StoredTable(spark, folder, FUEL_TOTALS_SCHEMA, SINGLE_PART)
-    balances = StoredTable(spark, f"{folder}/balances", _BALANCES_SCHEMA, SINGLE_PART)
-    log = StoredTable(spark, f"{folder}/log", f"{REVISED_SCHEMA}, batch bigint", SINGLE_PART)
+    tally = StoredTally.open_or_build(f"{folder}/tally", fuel)
+    schema = f"{FUEL_TOTALS_SCHEMA}, tally_part int"
+    subtotals = StoredTable(spark, f"{folder}/subtotals", schema, "tally_part")
 
-    def publish(batch: int = -1) -> None:
-        sound = balances.read().where("lines > 0 AND blanks = 0")
-        table.replace(derive(sound, quantidade="double(vehicles)"), batch=batch)
+    def recount(counts: DataFrame, parts: list[int] | None = None, batch: int = -1) -> None:
+        by_part = derive(counted_fuel(counts), tally_part=tally.published.part)
+        subtotal = exprs(quantidade=f"sum({contagious('quantidade')})")
+        subtotals.replace(by_part.groupBy("tally_part", *_TOTAL).agg(*subtotal), parts)
+        totals = subtotals.read().groupBy(*_TOTAL).agg(*exprs(quantidade=strict_sum("quantidade")))
+        table.replace(totals.where("quantidade IS NOT NULL"), batch=batch)
 
     def update(rows: DataFrame, batch: int) -> None:
-        incoming = measure(derive(winners(rows), batch=f"{batch}L"), years=YEARS_PRESENT)
-        if balances.last_batch() < batch:
-            entries = _entries(incoming, log.read(), fuel)
-            balances.replace(_totalled(entries.unionByName(balances.read())), batch=batch)
-        if log.last_batch() < batch:
-            log.append(incoming.frame, batch)
-        publish(batch)
+        parts = tally.merge(rows)
+        recount(tally.read(parts), parts, batch)
 
     if not table.exists():
-        balances.replace(_totalled(_signed(derive(fuel, sign="1L"))))
-        publish()
+        recount(tally.published.read())
     return maintain(table, revisions, update, interval=interval)
 
 
@@ -64,34 +55,3 @@ def stream_revised_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the revisions against the fuel tally, and give the state totals that they leave."""
     feed, fuel = watch_data_folder(spark, REVISIONS, data_dir), FUEL.read(spark, data_dir)
     return start_revised_totals(feed, fuel, scratch_folder(spark, "stream")).result()
-
-
-def _entries(incoming: Measured, logged: DataFrame, fuel: DataFrame) -> DataFrame:
-    """For each incoming key: minus its old revision or else its lines, plus its new revision."""
-    earlier = lookup(logged, incoming.select(*FUEL_KEY), FUEL_KEY, "semi")
-    stated = derive(earlier, is_old="true").unionByName(derive(incoming.frame, is_old="false"))
-    in_force = exprs(old=f"max({PRECEDENCE}) FILTER (WHERE is_old)", new=f"max({PRECEDENCE})")
-    keys = measure(stated.groupBy(*FUEL_KEY).agg(*in_force))
-
-    lines = fuel.where(in_year_parts(incoming.metrics["years"]))
-    superseded = lookup(lines, keys.select(*FUEL_KEY, "old"), FUEL_KEY, "inner")
-    sides = [{"sign": "-1L", "revision": "old"}, {"sign": "1L", "revision": "new"}]
-    restated = unstack(keys.frame, FUEL_KEY, sides).where("NOT revision.withdrawn")
-    return _signed(derive(superseded.where("old IS NULL"), sign="-1L")).union(
-        _signed(derive(restated, quantidade="revision.quantidade"))
-    )
-
-
-def _signed(lines: DataFrame) -> DataFrame:
-    """What each line adds to its balance, or takes from it, according to its `sign`."""
-    # Whole counts convert much faster by way of an integer.
-    exact = f"""IF(signed = rint(signed) AND abs(signed) < 1e15,
-        CAST(bigint(signed) AS {_EXACT}), try_cast(signed AS {_EXACT}))"""
-    entries = derive(counted_fuel(lines), signed="sign * quantidade", vehicles=exact)
-    counts = exprs(lines="sign", blanks="IF(vehicles IS NULL, sign, 0L)")
-    return entries.select(*_TOTAL, "vehicles", *counts)
-
-
-def _totalled(entries: DataFrame) -> DataFrame:
-    sums = exprs(vehicles="sum(vehicles)", lines="sum(lines)", blanks="sum(blanks)")
-    return entries.groupBy(*_TOTAL).agg(*sums)

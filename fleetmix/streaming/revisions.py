@@ -1,21 +1,16 @@
 """Monitoring the stream of fuel revisions, which come late, out of order and sometimes twice."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetmix.functions.calendar import (
-    DAY_MICROS,
-    MINUTE_MICROS,
-    period_number,
-    utc_day,
-    utc_month,
-)
+from fleetmix.functions.calendar import DAY_MICROS, MINUTE_MICROS, period_number, utc_day
 from fleetmix.functions.counts import finite
 from fleetmix.functions.sql import derive, exprs, over
 from fleetmix.operators.joins import lookup
 from fleetmix.operators.lineage import measure
-from fleetmix.plans.revisions.merge import published_counts
+from fleetmix.plans.revisions.merge import stored_key_totals
 from fleetmix.sources.paths import scratch_folder
-from fleetmix.sources.stages import YEARS_PRESENT, in_year_parts
 from fleetmix.sources.stored import SINGLE_PART, StoredTable
 from fleetmix.sources.tables import FUEL, REVISIONS
 from fleetmix.streaming.runner import RunningJob, first_deliveries, maintain, watch_data_folder
@@ -59,9 +54,10 @@ def start_activity(
     return maintain(table, dated.groupBy("day", "uf").agg(*measures), update, "complete", interval)
 
 
-def alerts_for(revisions: DataFrame, fuel: DataFrame) -> DataFrame:
-    """The revisions that withdraw, blank or drastically change a positive published count."""
-    published = published_counts(fuel, revisions).withColumnRenamed("quantidade", "published")
+def alerts_for(revisions: DataFrame, counts: DataFrame) -> DataFrame:
+    """The revisions that withdraw, blank or drastically change a positive one of the key `counts`."""
+    revised = lookup(counts, revisions.select(*FUEL_KEY).distinct(), FUEL_KEY, "semi")
+    published = revised.withColumnRenamed("quantidade", "published")
     stated = derive(revisions, quantidade=f"IF(withdrawn, NULL, {finite('quantidade')})")
     reason = f"""CASE WHEN withdrawn THEN 'withdrawn'
         WHEN quantidade IS NULL THEN 'blank'
@@ -77,13 +73,17 @@ def alerts_for(revisions: DataFrame, fuel: DataFrame) -> DataFrame:
 def start_alerts(
     revisions: DataFrame, fuel: DataFrame, output_dir: str, interval: str | None = None
 ) -> RunningJob:
-    """Append to `revision_alerts`, once each, the `alerts_for` the static `fuel` lines."""
+    """Append to `revision_alerts`, once each, the `alerts_for` the static `fuel` lines.
+
+    They are totalled per key when the job first starts. A batch reads only its keys' parts of that.
+    """
     folder = f"{output_dir}/revision_alerts"
     table = StoredTable(fuel.sparkSession, folder, _ALERTS_SCHEMA, SINGLE_PART)
+    counts = stored_key_totals(f"{folder}/published", fuel)
 
     def update(rows: DataFrame, batch: int) -> None:
-        new = measure(rows, years=YEARS_PRESENT)
-        table.append(alerts_for(new.frame, fuel.where(in_year_parts(new.metrics["years"]))), batch)
+        new = measure(rows, parts=f"collect_set({counts.part})")
+        table.append(alerts_for(new.frame, counts.read(new.metrics["parts"])), batch)
 
     return maintain(table, first_deliveries(revisions), update, interval=interval)
 
@@ -121,20 +121,17 @@ def unite_bursts(pieces: DataFrame) -> DataFrame:
 def start_bursts(revisions: DataFrame, output_dir: str, interval: str | None = None) -> RunningJob:
     """Keep `revision_bursts`: each municipality's revisions, split at pauses over 30 minutes.
 
-    Bursts are stored by the month in which they end. A revision cannot change a burst that ended
-    well before it, so a batch rewrites only the months from its oldest revision on.
+    A batch only adds its own bursts, and reads nothing stored. Those that continue each other are
+    united when additions are merged, and by `unite_bursts` when the table is read.
     """
     folder = f"{output_dir}/revision_bursts"
-    table = StoredTable(revisions.sparkSession, folder, _BURSTS_SCHEMA, utc_month("last_at"))
-    reach = f"timestamp_micros(unix_micros(min(first_at)) - {LONGEST_PAUSE_MICROS})"
+    table = StoredTable(revisions.sparkSession, folder, _BURSTS_SCHEMA, SINGLE_PART)
 
     def update(rows: DataFrame, batch: int) -> None:
-        pieces = measure(burst_pieces(rows), since=utc_month(reach))
-        if pieces.rows:
-            months = [month for month in table.parts() if month >= pieces.metrics["since"]]
-            table.replace(unite_bursts(table.read(months).unionByName(pieces.frame)), months, batch)
+        table.append(unite_bursts(burst_pieces(rows)), batch, condense=unite_bursts)
 
-    return maintain(table, first_deliveries(revisions), update, interval=interval)
+    job = maintain(table, first_deliveries(revisions), update, interval=interval)
+    return replace(job, view=unite_bursts)
 
 
 def stream_revision_activity(spark: SparkSession, data_dir: str) -> DataFrame:

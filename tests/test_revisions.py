@@ -2,7 +2,7 @@
 
 import pytest
 
-from fleetmix.plans.revisions.merge import current_tally, merge_revisions, store_tally, stored_tally
+from fleetmix.plans.revisions.merge import StoredTally
 from fleetmix.sources.paths import SharedPath
 from fleetmix.sources.tables import FUEL, REVISIONS
 from tests.support.compare import as_tuples, assert_same_rows, defined_rows
@@ -11,31 +11,32 @@ from tests.support.tables import START, frame, read_rows
 
 
 @pytest.fixture
-def table(spark, awkward_dir, tmp_path):
-    table = stored_tally(spark, str(tmp_path))
-    store_tally(table, FUEL.read(spark, awkward_dir))
-    return table
+def table(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("fleetmix.sources.stored.ROWS_PER_PART", 1000)
+    monkeypatch.setattr("fleetmix.sources.stored.MOST_ADDITIONS", 2)
+    return StoredTally.open_or_build(str(tmp_path), FUEL.read(spark, awkward_dir))
 
 
 def test_instalments_give_the_same_tally_newest_first_and_repeated(spark, awkward_dir, table):
     feed = sorted(read_rows(REVISIONS, awkward_dir), key=lambda row: row[7], reverse=True)
     for instalment in (feed[:200], feed[200:], [], feed[100:]):
-        merge_revisions(table, frame(spark, REVISIONS.schema, instalment))
-    assert_same_rows(current_tally(table), defined_rows("merge_fuel_revisions", awkward_dir))
+        table.merge(frame(spark, REVISIONS.schema, instalment))
+    assert_same_rows(table.read(), defined_rows("merge_fuel_revisions", awkward_dir))
 
 
 def test_stopped_merge_changes_nothing_and_can_be_repeated(spark, awkward_dir, table):
-    feed, before = REVISIONS.read(spark, awkward_dir), as_tuples(current_tally(table))
+    feed, before = REVISIONS.read(spark, awkward_dir), as_tuples(table.read())
     with stopping_at(SharedPath, "create_atomically"), pytest.raises(Stopped):
-        merge_revisions(table, feed)
-    assert_same_rows(current_tally(table), before)
-    merge_revisions(table, feed)
-    assert_same_rows(current_tally(table), defined_rows("merge_fuel_revisions", awkward_dir))
-
-
-def test_merge_rewrites_only_the_years_that_it_touches(spark, table):
-    before = set(table.read().inputFiles())
-    revision = (1, "SUL", "NOVA", "DIESEL", 5, "2019", False, START, START)
-    merge_revisions(table, frame(spark, REVISIONS.schema, [revision]))
-    changed = before ^ set(table.read().inputFiles())
-    assert changed and all("part=2019" in path for path in changed)
+        table.merge(feed)
+    assert_same_rows(table.read(), before)
+    table.merge(feed)
+    assert_same_rows(table.read(), defined_rows("merge_fuel_revisions", awkward_dir))
+
+
+def test_a_revision_in_every_year_leaves_the_published_files_untouched(spark, table):
+    before = set(table.published.read().inputFiles())
+    feed = [(n, "SUL", "NOVA", "DIESEL", 5, str(n), False, START, START) for n in range(2013, 2025)]
+    assert len(table.merge(frame(spark, REVISIONS.schema, feed))) == 1 < len(table.published.parts())
+    assert set(table.published.read().inputFiles()) == before
+    assert not table.published.unused_folders()
+    assert table.revised.read().count() == len(feed)

@@ -4,18 +4,21 @@ import os
 import random
 from collections import Counter
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from fleetmix.sources.stored import StoredTable
+from fleetmix.sources.stored import StoredTable, hashed_parts
 from fleetmix.sources.tables import FUEL, REVISIONS, TYPES
 from fleetmix.streaming import revised_totals, revisions, tallies
 from fleetmix.streaming.runner import watch_table
+from fleetmix.vocabulary import PLACE
 from tests.support.compare import assert_same_rows, defined_rows
 from tests.support.faults import stopping_at
-from tests.support.tables import START, frame, read_rows, write_rows
+from tests.support.tables import START, frame, read_rows, write_data_folder, write_rows
 from tests.support.workbooks import TYPE_HEADER, workbook
+from tests.test_ingest import csv_rows
 
 JOBS = {
     "stream_fuel_totals": (tallies.start_fuel_totals, [FUEL], []),
@@ -71,7 +74,9 @@ def test_stream_resumes_without_losing_or_doubling(
         for part in range(files):
             inbox.deliver(table, rows[part::files])
 
-    with stopping_at(StoredTable, "replace", call=3, after=after_commit):
+    # The revised totals commit three tables before their stream starts.
+    call = 5 if name == "stream_revised_totals" else 3
+    with stopping_at(StoredTable, "replace", call=call, after=after_commit):
         with pytest.raises(StreamingQueryException, match="Stopped"):
             run()
     assert_same_rows(run(), defined_rows(name, awkward_dir))
@@ -121,6 +126,46 @@ def test_corrected_outliers_and_blanks_leave_no_trace_in_the_totals(spark, inbox
     assert run() == {"Diesel": 3.1}
 
 
+def test_totals_have_the_range_of_doubles(spark, inbox, tmp_path):
+    counts = {"A": [1e26], "B": [1e-13], "C": [9e25, 9e25]}
+    lines = [(uf, "X", "DIESEL", count, "2020") for uf, own in counts.items() for count in own]
+    inbox.deliver(REVISIONS, [(1, "D", "X", "DIESEL", 1e300, "2020", False, START, START)])
+    fuel = frame(spark, FUEL.schema, lines)
+    job = revised_totals.start_revised_totals(inbox.watch(REVISIONS), fuel, str(tmp_path / "out"))
+    totals = {row.uf: row.quantidade for row in job.result().collect()}
+    assert totals == {"A": 1e26, "B": 1e-13, "C": 1.8e26, "D": 1e300}
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_revised_totals", "stream_revision_alerts", "stream_revision_bursts"]
+)
+def test_later_batches_use_only_the_parts_that_they_touch(spark, inbox, tmp_path, monkeypatch, name):
+    monkeypatch.setattr("fleetmix.sources.stored.ROWS_PER_PART", 10)
+    monkeypatch.setattr("fleetmix.sources.stored.MOST_ADDITIONS", 3)
+    times = [START + timedelta(minutes=minute) for minute in (0, 60, 200, 30)]
+    feed = [(n, "SUL", "7", "DIESEL", 9 * n, "2020", False, at, at) for n, at in enumerate(times)]
+    lines = [("SUL", str(place), "DIESEL", place, "2020") for place in range(80)]
+    folder = write_data_folder(tmp_path / "data", {FUEL: lines, REVISIONS: feed})
+    expected, (start, _, static) = defined_rows(name, folder), JOBS[name]
+
+    def deliver_and_run(revisions):
+        for revision in revisions:
+            inbox.deliver(REVISIONS, [revision])
+        tables = [table.read(spark, folder) for table in static]
+        return start(inbox.watch(REVISIONS), *tables, str(tmp_path / "out")).result()
+
+    deliver_and_run(feed[:1])
+    place = frame(spark, FUEL.schema, lines[7:8]).selectExpr(hashed_parts(PLACE, len(lines)))
+    in_use = {"part=0", f"part={place.first()[0]}"}
+    others = {p for p in (tmp_path / "out").rglob("*.parquet") if p.parent.name not in in_use}
+    assert len(others) >= 7 * len(static)
+    # Made-up damage shows that neither the lines nor the counts of other parts are read.
+    for path in [Path(FUEL.path(folder)), *(p for p in others if "subtotals" not in p.parts)]:
+        path.write_bytes(b"corrupted on purpose")
+    assert_same_rows(deliver_and_run(feed[1:]), expected)
+    assert others == {p for p in (tmp_path / "out").rglob("*.parquet") if p.parent.name not in in_use}
+
+
 def test_late_revision_unites_two_bursts_across_a_month_end(inbox, tmp_path):
     def deliver_and_run(*minutes):
         times = {minute: START + timedelta(minutes=minute) for minute in minutes}
@@ -134,7 +179,7 @@ def test_late_revision_unites_two_bursts_across_a_month_end(inbox, tmp_path):
     assert deliver_and_run(130, 160) == [1, 3]
 
 
-def test_workbooks_count_once_however_late_and_bad_ones_are_reported(spark, tmp_path, caplog):
+def test_workbooks_count_once_however_late_and_bad_ones_are_reported(spark, tmp_path):
     folder = tmp_path / "types"
     folder.mkdir()
     content = workbook([TYPE_HEADER, ("SUL", "A", "ONIBUS", 2), ("SUL", "B", "ONIBUS", 3)])
@@ -150,8 +195,23 @@ def test_workbooks_count_once_however_late_and_bad_ones_are_reported(spark, tmp_
     (folder / "empty 2020.xlsx").touch()
     (folder / "late copy 2020.xlsx").write_bytes(content)
     os.utime(folder / "late copy 2020.xlsx", (1e9, 1e9))
-    assert_same_rows(run(), [("2020", "SUL", "ONIBUS", 10.0, 2)])
-    assert "cut [2020].xlsx" in caplog.text and "empty 2020.xlsx" in caplog.text
+    for name in ("_a 2020.xlsx", "file _a 2020.xlsx", ".2020", "2020 10:30", "_x=2020._COPYING_"):
+        (folder / name).write_bytes(content)
+    assert_same_rows(run(), [("2020", "SUL", "ONIBUS", 35.0, 7)])
+    rejected = csv_rows(tmp_path / "out" / "live_type_totals" / "files_rejected_csv")
+    assert [name for name, _ in rejected] == ["cut [2020].xlsx", "empty 2020.xlsx"]
+
+
+def test_a_running_watch_reports_an_empty_file_when_it_arrives(spark, tmp_path):
+    (tmp_path / "types").mkdir()
+    job = tallies.start_type_totals(spark, f"{tmp_path}/types", f"{tmp_path}/out", "100 milliseconds")
+    try:
+        job.query.processAllAvailable()
+        (tmp_path / "types" / "_empty").touch()
+        job.query.processAllAvailable()
+        assert csv_rows(f"{job.table.folder}/files_rejected_csv") == [["_empty", "unreadable"]]
+    finally:
+        job.query.stop()
 
 
 def test_job_with_an_interval_keeps_running(inbox, tmp_path):
