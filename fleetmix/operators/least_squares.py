@@ -77,6 +77,6 @@ def minimise_over_shares(
         shares = optimum[:size]
         slopes = np.where(free, 0, system @ optimum - targets)
         if slopes.min() >= -_TOLERANCE:
-            break
+            return shares / (membership @ shares @ membership)
         free[slopes.argmin()] = True
-    return shares / (membership @ shares @ membership)
+    raise ArithmeticError("The shares did not settle on an optimum")

@@ -1,13 +1,11 @@
 """Municipalities that resemble each other in their profile: the share of each vehicle type."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetmix.functions.counts import row_total
-from fleetmix.functions.sql import derive, exprs, listed
-from fleetmix.operators.lineage import measure
+from fleetmix.functions.sql import derive, exprs
+from fleetmix.operators.clustering import cluster_centres, nearest_centre
+from fleetmix.operators.lineage import materialize
 from fleetmix.operators.neighbours import nearest_neighbours
 from fleetmix.operators.reshape import pivot_sums
 from fleetmix.plans.lines import municipal_types, shares, usable_types
@@ -18,7 +16,7 @@ PROFILE = tuple(shares(TYPE_COLUMNS, "type_total").values())
 
 
 def nearest_peers(types: DataFrame, peers: int = 5) -> DataFrame:
-    """Each municipality's exact nearest others, from any state, by its profile over all years."""
+    """Each municipality's nearest others, from any state, by its profile over all years."""
     counts = pivot_sums(usable_types(types), PLACE, "tipo", "qtde", TYPE_COLUMNS)
     places = derive(counts, type_total=row_total(TYPE_COLUMNS)).where("type_total > 0")
     return nearest_neighbours(places, "struct(uf, municipio)", PROFILE, peers).select(
@@ -26,20 +24,11 @@ def nearest_peers(types: DataFrame, peers: int = 5) -> DataFrame:
     )
 
 
-def profile_clusters(types: DataFrame, kinds: int = 4, starts: int = 2) -> DataFrame:
-    """The k-means `cluster` of each municipality and year, from the best of several starts."""
-    counts = measure(municipal_types(types).where("type_total > 0"))
-    profiles = counts.frame.select(
-        *PLACE_YEAR,
-        F.col("type_total").alias("vehicles"),
-        array_to_vector(F.expr(f"array({listed(PROFILE)})")).alias("features"),
-    )
-    if counts.rows == 0:
-        return derive(profiles, cluster="0").drop("features")
-    kmeans = KMeans(k=kinds, predictionCol="cluster", initSteps=kinds - 1, maxIter=100)
-    models = (kmeans.setSeed(seed).fit(profiles) for seed in range(starts))
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(profiles).drop("features")
+def profile_clusters(types: DataFrame, kinds: int = 4) -> DataFrame:
+    """The k-means `cluster` of each municipality and year. Reruns give the same numbers."""
+    counts = materialize(municipal_types(types).where("type_total > 0"))
+    cluster = nearest_centre(PROFILE, cluster_centres(counts, PROFILE, kinds))
+    return counts.select(*PLACE_YEAR, *exprs(vehicles="type_total", cluster=cluster))
 
 
 def similar_municipalities(spark: SparkSession, data_dir: str) -> DataFrame:

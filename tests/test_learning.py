@@ -64,7 +64,15 @@ def test_clusters_are_converged_and_tight(spark, data_dir):
     assert len(clusters) == len(profiles) and set(labels) == {0, 1, 2, 3}
     assert (distances.argmin(axis=1) == labels).mean() >= 0.99
     least_known = min(map(cost_from_random_start, range(20)))
-    assert distances[range(len(points)), labels].sum() <= 1.6 * least_known
+    assert distances[range(len(points)), labels].sum() <= 1.05 * least_known
+
+
+def test_clusters_do_not_depend_on_partitioning(spark, sample_dir, configure):
+    types = TYPES.read(spark, sample_dir)
+    first = as_tuples(profile_clusters(types))
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.shuffle.partitions", "5")
+    assert_same_rows(profile_clusters(types.repartition(3)), first)
 
 
 @pytest.mark.parametrize("different", [1, 2, 4])

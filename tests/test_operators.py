@@ -4,6 +4,7 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,7 +14,7 @@ from fleetmix.operators.distribution import apportion, draw_by_size, spread_exce
 from fleetmix.operators.joins import join_on, lookup
 from fleetmix.operators.least_squares import fit_per_group, minimise_over_shares
 from fleetmix.operators.lineage import materialize, measure
-from fleetmix.operators.neighbours import nearest_neighbours
+from fleetmix.operators.neighbours import leaves, nearest_neighbours
 from fleetmix.operators.one_edit import one_edit_groups
 from fleetmix.operators.ordered import scan_in_order
 from fleetmix.operators.raking import rake_across_rows
@@ -162,8 +163,33 @@ def test_one_edit_groups_hold_exactly_the_pairs_one_edit_apart(spark):
     assert found == {pair for pair in every_pair if within_one_edit(*pair)}
 
 
-@pytest.mark.parametrize("cell_size", [40, 5000])
-def test_neighbours_are_exact_despite_copies_and_outliers(spark, cell_size):
+def recall_of_neighbours(spark, points, k, cell_size, checked=slice(None)):
+    """The share of listed peers that are among the true nearest, for the `checked` points."""
+    names = [f"x{axis}" for axis in range(points.shape[1])]
+    rows = spark.createDataFrame(pa.table({"n": range(len(points)), **dict(zip(names, points.T))}))
+    found = nearest_neighbours(rows, "n", names, k, cell_size).toPandas()
+    found = found.sort_values(["id", "position"])
+    assert list(found.id) == list(np.repeat(range(len(points)), k))
+    assert not found.duplicated(["id", "peer"]).any() and (found.id != found.peer).all()
+    true = np.linalg.norm(points[found.id] - points[found.peer], axis=1)
+    np.testing.assert_allclose(found.distance, true, atol=1e-12)
+    limits = [np.sort(np.linalg.norm(points - point, axis=1))[[k]] for point in points[checked]]
+    return (true.reshape(-1, k)[checked] <= np.add(limits, 1e-12)).mean()
+
+
+def test_neighbours_of_evenly_spread_points(spark):
+    points = np.random.default_rng(5).normal(size=(20_000, 9))
+    assert recall_of_neighbours(spark, points, 5, 4000, checked=slice(500)) >= 0.95
+
+
+def test_comparisons_grow_in_proportion_to_the_points():
+    points = np.random.default_rng(5).normal(size=(100_000, 9))
+    few, many = (sum(len(leaf) ** 2 for leaf in leaves(points[:n], 0)) for n in (10_000, 100_000))
+    assert many <= 11 * few
+
+
+@pytest.mark.parametrize("cell_size", [300, 5000])
+def test_neighbours_despite_copies_and_outliers(spark, cell_size):
     rng = np.random.default_rng(6)
     points = np.vstack(
         [
@@ -171,17 +197,10 @@ def test_neighbours_are_exact_despite_copies_and_outliers(spark, cell_size):
             np.ones((500, 5)),
             np.nextafter(np.ones((1, 5)), 2),
             rng.normal(size=(10, 5)) * 100,
+            np.full((1, 5), 1e7),
         ]
     )
-    schema = "n bigint, a double, b double, c double, d double, e double"
-    rows = frame(spark, schema, [(n, *point) for n, point in enumerate(points)])
-    found = nearest_neighbours(rows, "n", list("abcde"), 3, cell_size).toPandas()
-    found = found.sort_values(["id", "position"])
-
-    distances = np.linalg.norm(points[:, None] - points, axis=2) + np.diag([np.inf] * len(points))
-    assert not found.duplicated(["id", "peer"]).any()
-    np.testing.assert_allclose(found.distance, distances[found.id, found.peer], atol=1e-12)
-    np.testing.assert_allclose(found.distance, np.sort(distances)[:, :3].ravel(), atol=1e-12)
+    assert recall_of_neighbours(spark, points, 3, cell_size) >= 0.99
 
 
 def test_fit_per_group_recovers_each_groups_coefficients(spark):
