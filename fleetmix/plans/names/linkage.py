@@ -26,6 +26,7 @@ from fleetmix.plans.lines import (
     is_usable_count,
     stack_tallies,
 )
+from fleetmix.sources.stages import in_year_parts
 from fleetmix.sources.tables import read_tallies
 from fleetmix.vocabulary import PLACE, PLACE_YEAR
 
@@ -49,14 +50,27 @@ def link_strays(fuel: DataFrame, types: DataFrame) -> DataFrame:
     aside. The best has the highest `score`, from `LEAST_SCORE` up to 1 for a perfect fit.
     `evidence` says what `expected_vehicles` rests on. Several strays can name one vacancy, so the
     links are suggestions for a person to confirm.
+
+    The `reason` is `no_state`, `not_in_other_tally`, or `year_not_covered` if the other tally has
+    no report at all for that year. A report of the last kind is usually where it belongs.
     """
-    edges = materialize(_with_comparable_names(_edges_of_runs(_reports(fuel, types))))
+    years = {
+        tally: f"collect_set(IF({total} IS NULL, NULL, int(ano)))"
+        for total, tally in TALLY_TOTALS.items()
+    }
+    reports = measure(_reports(fuel, types), **years)
+    covered = set(reports.metrics["fuel"]) & set(reports.metrics["type"])
+    reason = f"""CASE WHEN NOT ({_STATE_IS_KNOWN}) THEN 'no_state'
+        WHEN {in_year_parts(covered)} THEN 'not_in_other_tally' ELSE 'year_not_covered' END"""
+
+    edges = materialize(_with_comparable_names(_edges_of_runs(reports.frame)))
     keys = [*PLACE_YEAR, "state", "name"]
     strays = unpivot_present(edges.where("NOT matched"), keys, "tally", "vehicles", TALLY_TOTALS)
     circles = measure(_name_circles(edges))
     seekers = lookup(strays, circles, ["name"], "inner")
     offers = lookup(_vacancies(edges), circles, ["name"], "inner")
-    return _best_fits(seekers, lookup(offers, seekers.select(*_BLOCK).distinct(), _BLOCK, "semi"))
+    sought = lookup(offers, seekers.select(*_BLOCK).distinct(), _BLOCK, "semi")
+    return derive(_best_fits(seekers, sought), reason=reason)
 
 
 def link_unmatched_municipalities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,44 +1,53 @@
 """The estimate after mending what the quality reports find, beside the one as published."""
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetmix.functions.counts import contagious, is_blank
-from fleetmix.functions.sql import derive, exprs, one_of
-from fleetmix.functions.text import nearest_label, repair_encoding
+from fleetmix.functions.counts import contagious, is_blank, known_sum
+from fleetmix.functions.sql import derive, exprs
 from fleetmix.operators.joins import lookup
-from fleetmix.operators.lineage import measure
+from fleetmix.operators.lineage import materialize, measure
 from fleetmix.operators.reshape import unstack
 from fleetmix.plans.estimate.scenarios import before_and_after
 from fleetmix.plans.learning.imputation import imputed_totals
-from fleetmix.plans.quality.losses import MAX_TYPOS
+from fleetmix.plans.lines import stack_tallies
+from fleetmix.plans.names.respelling import repaired_label, state_spellings
 from fleetmix.sources.tables import read_tallies
-from fleetmix.vocabulary import CLASS_OF_LABEL, KEPT_TYPES, PLACE_YEAR, STATE_YEAR
+from fleetmix.vocabulary import PLACE_YEAR, STATE_YEAR
 
 
 def estimate_with_respelling(fuel: DataFrame, types: DataFrame) -> DataFrame:
     """The estimate before and after repairing garbled states and misspelled labels.
 
-    A state that one tally garbles for a year otherwise loses all of its fuel-dependent cells.
+    A state that one tally spells differently for a year otherwise loses all of its fuel-dependent
+    cells. Lines are totalled first, since repairs are slow.
     """
+    key = ["tally", *STATE_YEAR, "label"]
+    sums = exprs(vehicles=f"sum({contagious('vehicles')})", lines="count(*)")
+    totals = materialize(stack_tallies(fuel, types, STATE_YEAR).groupBy(*key).agg(*sums))
+    written = {"edit": "'removed'", "uf": "uf", "label": "label"}
+    repaired = {"edit": "'added'", "uf": "repaired_uf", "label": repaired_label("tally", "label")}
+    respelled = lookup(totals, state_spellings(totals), ["uf"])
+    both = unstack(respelled, ["tally", "ano", "vehicles"], [written, repaired])
     return before_and_after(
-        _respelled(fuel, "combustivel", "quantidade", CLASS_OF_LABEL),
-        _respelled(types, "tipo", "qtde", KEPT_TYPES),
+        derive(both.where("tally = 'fuel'"), combustivel="label", quantidade="vehicles"),
+        derive(both.where("tally = 'type'"), tipo="label", qtde="vehicles"),
     )
 
 
 def estimate_with_imputation(fuel: DataFrame, types: DataFrame) -> DataFrame:
     """The estimate before and after imputing the municipal type totals that hold a blank.
 
-    Unlike skipping blanks, this keeps the missing vehicles in their state and type. Blank lines
-    that name no municipality or year have no series to learn from, and are skipped.
+    Unlike skipping blanks, this keeps the missing vehicles in their state and type. A stand-in is
+    never less than its total's known lines. Blank lines that name no municipality or year have no
+    series to learn from, and are skipped.
     """
     key = [*PLACE_YEAR, "tipo"]
     imputed = measure(imputed_totals(types, hold_out_one_in=None).select(*key, "imputed"))
     edit = f"IF(imputed IS NOT NULL OR {is_blank('qtde')}, 'removed', 'kept')"
-    published = lookup(types, imputed, key).select(*key, "qtde", *exprs(edit=edit))
-    lines = published.union(imputed.frame.selectExpr(*key, "rint(imputed)", "'added'"))
+    marked = lookup(types, imputed, key)
+    stand_in = exprs(qtde=f"greatest(rint(max(imputed)), {known_sum('qtde')})", edit="'added'")
+    stand_ins = marked.where("imputed IS NOT NULL").groupBy(*key).agg(*stand_in)
+    lines = marked.select(*key, "qtde", *exprs(edit=edit)).union(stand_ins)
     return before_and_after(derive(fuel, edit="'kept'"), lines)
 
 
@@ -50,16 +59,3 @@ def fleet_with_repaired_spellings(spark: SparkSession, data_dir: str) -> DataFra
 def fleet_with_imputed_blanks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the fleet with blank type counts imputed, so that they no longer void a year."""
     return estimate_with_imputation(*read_tallies(spark, data_dir))
-
-
-def _respelled(lines: DataFrame, label: str, count: str, known: Collection[str]) -> DataFrame:
-    """Each state total as written and as repaired. Lines are totalled first: repairs are slow."""
-    totals = lines.groupBy(*STATE_YEAR, label).agg(*exprs(**{count: f"sum({contagious(count)})"}))
-    nearest = f"IF({one_of(label, known)}, NULL, {nearest_label(label, known)})"
-    written = {"edit": "'removed'", "uf": "uf", label: label}
-    repaired = {
-        "edit": "'added'",
-        "uf": repair_encoding("uf"),
-        label: f"IF(nearest.distance <= {MAX_TYPOS}, nearest.label, {label})",
-    }
-    return unstack(derive(totals, nearest=nearest), ["ano", count], [written, repaired])

@@ -86,6 +86,7 @@ def test_strays_are_linked_to_their_true_place(spark):
 
     fuel = [*tally("fuel", "DIESEL"), ("SUL", "VILA ALTA", "DIESEL", 50, "2021")]
     fuel.append(("Não se Aplica", "SÃO BENTO", "DIESEL", 90_000, "2020"))
+    fuel.append(("SUL", "SÃO BENTO", "DIESEL", 100, "2024"))
     links = link_strays(
         frame(spark, FUEL.schema, fuel), frame(spark, TYPES.schema, tally("type", "ONIBUS"))
     )
@@ -95,3 +96,7 @@ def test_strays_are_linked_to_their_true_place(spark):
     assert found["type", "2018", "SUL", "SÃO BENTO"] == ("SUL", "São Bentto")
     assert found["fuel", "2021", "SUL", "VILA ALTA"] == (None, None)
     assert found["fuel", "2020", "Não se Aplica", "SÃO BENTO"] == (None, None)
+    reasons = {row[:4]: row[-1] for row in as_tuples(links)}
+    assert reasons["fuel", "2024", "SUL", "SÃO BENTO"] == "year_not_covered"
+    assert reasons["fuel", "2021", "SUL", "VILA ALTA"] == "not_in_other_tally"
+    assert reasons["fuel", "2020", None, "SAO BENTO"] == "no_state"

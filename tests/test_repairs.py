@@ -39,6 +39,26 @@ def test_respelling_restores_a_garbled_state_and_misspelled_labels(spark):
     assert_restores_the_clean_estimate(spark, estimate_with_respelling, fuel, types)
 
 
+def test_respelling_restores_a_state_that_lost_its_accent_for_a_year(spark):
+    types = [
+        ("PARA" if (uf, line[-1]) == ("PARÁ", "2020") else uf, *line)
+        for uf, *line in steady_tally(KEPT_TYPES)
+    ]
+    fuel = frame(spark, FUEL.schema, steady_tally(CLASS_OF_LABEL))
+    repaired = estimate_with_respelling(fuel, frame(spark, TYPES.schema, types))
+    clean = estimate_fleet(fuel, frame(spark, TYPES.schema, steady_tally(KEPT_TYPES)))
+    assert_same_rows(repaired.select(*ESTIMATE_KEY, "qtde_after").dropna(), clean)
+
+
+def test_a_stand_in_is_at_least_its_known_lines(spark):
+    lines = [("ONIBUS", 1, "2019"), ("ONIBUS", 30, "2020"), ("ONIBUS", None, "2020")]
+    lines += [("ONIBUS", 1, "2021"), *(("AUTOMOVEL", 10, ano) for ano in ("2019", "2020", "2021"))]
+    types = frame(spark, TYPES.schema, [("SUL", "A", *line) for line in lines])
+    fuel = frame(spark, FUEL.schema, [("SUL", "A", "DIESEL", 40, "2020")])
+    buses = estimate_with_imputation(fuel, types).where("ano = '2020' AND tipo = 'onibus'")
+    assert_same_rows(buses.select("qtde_before", "qtde_after"), [(None, 30.0)])
+
+
 def test_imputation_restores_a_year_that_blanks_had_voided(spark):
     types = [
         (uf, place, label, None if (place, label, ano) == ("M2", "ONIBUS", "2020") else count, ano)
