@@ -7,6 +7,7 @@ from collections import Counter
 from collections.abc import Iterable
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,15 +44,19 @@ def strip_accents(text: str) -> str:
 def folded(text: str) -> Column:
     """Non-null text reduced to words of A-Z and 0-9, with single spaces between them.
 
-    Spark has no Unicode normalisation, so accents come off in Python. Apply this after lines
-    have been totalled, not to each of them.
+    Spark has no Unicode normalisation, so text beyond ASCII loses its accents in Python. Apply this
+    after lines have been totalled, not to each of them.
     """
 
     @F.arrow_udf("string")
     def unaccented(texts: pa.Array) -> pa.Array:
-        return pa.array([strip_accents(value or "") for value in texts.to_pylist()], pa.string())
+        stripped = pa.array(map(strip_accents, texts.drop_null().to_pylist()), texts.type)
+        return pc.replace_with_mask(texts, texts.is_valid(), stripped)
 
-    words = F.trim(F.regexp_replace(unaccented(F.expr(text)), "[^A-Za-z0-9]+", " "))
+    written = F.expr(text)
+    beyond_ascii = F.when(F.octet_length(written) > F.length(written), written)
+    plain = F.coalesce(unaccented(beyond_ascii), written, F.lit(""))
+    words = F.trim(F.regexp_replace(plain, "[^A-Za-z0-9]+", " "))
     return F.translate(words, string.ascii_lowercase, string.ascii_uppercase)
 
 

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from fleetmix.functions.sql import derive, exprs, listed
 from fleetmix.operators.partitioning import spread
 
+_BLOCK = 64
+
 
 def one_edit_groups(texts: DataFrame, keys: Sequence[str], text: str, member: str) -> DataFrame:
     """Arrays of `members` with equal `keys`, any two of which have texts one edit apart.
@@ -16,14 +18,30 @@ def one_edit_groups(texts: DataFrame, keys: Sequence[str], text: str, member: st
     Each text is written in every way with `*` inserted or in place of a character. Two texts are
     one edit apart exactly if they share such a pattern. A pattern fits at most one text per
     character of the alphabet, so no group can be large, and only its 128-bit digest is shuffled.
+    Whole blocks at either end of a pattern enter that by their hash, so long texts are not copied.
     """
     texts = spread(derive(texts, _lot=f"hash({text})"), "_lot")
-    variants = derive(texts, _variant=f"explode(sequence(0, 2 * length({text})))")
-    pattern = f"overlay(binary({text}), binary('*'), int(_variant DIV 2) + 1, _variant % 2)"
-    hashed = listed([*keys, "_pattern"])
+    blocks = f"sequence(0, length(_bytes), {_BLOCK})"
+    hashed_ends = derive(
+        texts,
+        _bytes=f"binary({text})",
+        _heads=f"transform({blocks}, size -> xxhash64(substr(_bytes, 1, size)))",
+        _tails=f"transform({blocks}, size -> xxhash64(substr(_bytes, -size, size)))",
+    )
+    variants = derive(hashed_ends, _variant="explode(sequence(0, 2 * length(_bytes)))")
+    sides = derive(
+        variants, _before="int(_variant DIV 2)", _after="length(_bytes) - _before - _variant % 2"
+    )
+    pattern = [
+        "_before",
+        f"_heads[_before DIV {_BLOCK}]",
+        f"substr(_bytes, _before - _before % {_BLOCK} + 1, _before % {_BLOCK})",
+        f"substr(_bytes, -_after, _after % {_BLOCK})",
+        f"_tails[_after DIV {_BLOCK}]",
+    ]
+    hashed = listed([*keys, *pattern])
     return (
-        derive(variants, _pattern=pattern)
-        .groupBy(*exprs(high=f"xxhash64(0, {hashed})", low=f"xxhash64(1, {hashed})"))
+        sides.groupBy(*exprs(high=f"xxhash64(0, {hashed})", low=f"xxhash64(1, {hashed})"))
         .agg(*exprs(members=f"collect_list({member})"))
         .where("size(members) > 1")
         .select("members")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetmix.functions.counts import added, or_zero, whole
+from fleetmix.functions.counts import added, contagious, or_zero, whole
 from fleetmix.functions.sql import derive, exprs
 from fleetmix.operators.allocation import fill_in_order, residual
 from fleetmix.operators.distribution import apportion
@@ -11,7 +11,14 @@ from fleetmix.operators.lineage import materialize
 from fleetmix.operators.raking import rake_each_row
 from fleetmix.operators.reshape import unpivot_present, unstack
 from fleetmix.plans.estimate import model
-from fleetmix.plans.lines import municipal_tallies, municipal_types, pair_labels
+from fleetmix.plans.lines import (
+    HAS_PLACE_AND_YEAR,
+    counted_types,
+    is_usable_count,
+    municipal_tallies,
+    municipal_types,
+    pair_labels,
+)
 from fleetmix.sources.tables import read_tallies
 from fleetmix.vocabulary import (
     ESTIMATE_KEY,
@@ -43,9 +50,21 @@ def downscale(estimate: DataFrame, types: DataFrame) -> DataFrame:
 
     The parts are whole vehicles that add up to the rounded cell.
     """
+    return _split_by_totals(estimate, materialize(municipal_types(types)))
+
+
+def estimate_and_downscale(fuel: DataFrame, types: DataFrame) -> DataFrame:
+    """`downscale` of the standard estimate. One pass over the type lines serves both steps."""
+    lines = derive(counted_types(types), usable=f"{is_usable_count('qtde')} AND {HAS_PLACE_AND_YEAR}")
+    sums = pivot_sums(lines, [*PLACE_YEAR, "usable"], "tipo", contagious("qtde"), TYPE_COLUMNS)
+    totals = materialize(sums)
+    all_lines = unpivot_present(totals, STATE_YEAR, "tipo", "qtde", TYPE_COLUMNS)
+    return _split_by_totals(model.estimate_fleet(fuel, all_lines), totals.where("usable"))
+
+
+def _split_by_totals(estimate: DataFrame, totals: DataFrame) -> DataFrame:
     by_type = [*STATE_YEAR, "tipo"]
     slugs = {name: name for name in TYPE_COLUMNS}
-    totals = materialize(municipal_types(types))
     counts = unpivot_present(totals, PLACE_YEAR, "tipo", "weight", slugs)
     weights = derive(counts, weight="bigint(rint(weight))").where("weight > 0")
     state_weights = weights.groupBy(*by_type).agg(*exprs(total_weight="sum(weight)"))
@@ -113,8 +132,7 @@ def municipal_fleet_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def downscale_state_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the states' estimate among their municipalities in whole vehicles."""
-    fuel, types = read_tallies(spark, data_dir)
-    return downscale(model.estimate_fleet(fuel, types), types)
+    return estimate_and_downscale(*read_tallies(spark, data_dir))
 
 
 def municipal_pair_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
