@@ -10,12 +10,16 @@ from pyspark.sql import SparkSession
 from fleetmix import queries
 from fleetmix.operators.lineage import materialize
 from fleetmix.plans.estimate.editions import run_refresh
-from fleetmix.plans.estimate.jobs import run_estimate
+from fleetmix.plans.estimate.jobs import run_estimate, run_estimate_with_factors
 from fleetmix.plans.ingest.exports import publish_fuel_lines, save_both_tallies
+from fleetmix.plans.ingest.harmonize import run_export_ingest
 from fleetmix.plans.ingest.jobs import run_from_workbooks, run_fuel_ingest, run_type_ingest
-from fleetmix.plans.ingest.ledger import run_incremental_ingest
+from fleetmix.plans.ingest.ledger import run_incremental_ingest, run_incremental_type_ingest
+from fleetmix.plans.ingest.sync import run_sync
 from fleetmix.plans.ingest.validation import check_folders
+from fleetmix.plans.quality.cleaning import run_cleaning
 from fleetmix.plans.revisions.merge import run_merge
+from fleetmix.plans.revisions.releases import run_releases
 from fleetmix.session import build_session
 from fleetmix.sources.csv import write_csv_parts
 from fleetmix.sources.paths import output_folder
@@ -117,8 +121,14 @@ COMMANDS = {
     "ingest-fuel": run_fuel_ingest,
     "ingest-types": run_type_ingest,
     "ingest-new-fuel": run_incremental_ingest,
+    "ingest-new-types": run_incremental_type_ingest,
+    "ingest-type-export": run_export_ingest,
+    "clean": run_cleaning,
     "estimate": run_estimate,
+    "estimate-with-factors": run_estimate_with_factors,
     "from-workbooks": run_from_workbooks,
+    "sync": run_sync,
+    "release": run_releases,
     "refresh": run_refresh,
     "merge-revisions": run_merge,
     "stage": run_staging,

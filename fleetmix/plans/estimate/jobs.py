@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetmix.functions.counts import to_number
+from fleetmix.functions.sql import derive
 from fleetmix.operators.lineage import materialize
-from fleetmix.plans.estimate.model import estimate_fleet
-from fleetmix.sources.csv import write_csv_file
+from fleetmix.plans.estimate.model import estimate_fleet, estimate_with_factors
+from fleetmix.sources.csv import read_any_table, write_csv_file
 from fleetmix.sources.paths import scratch_folder
 from fleetmix.sources.tables import FUEL, TYPES
 from fleetmix.vocabulary import ESTIMATE_KEY
@@ -25,6 +27,18 @@ def run_estimate(spark: SparkSession, fuel_path: str, type_path: str, output_dir
     return publish_estimate(FUEL.load(spark, fuel_path), TYPES.load(spark, type_path), output_dir)
 
 
+def run_estimate_with_factors(
+    spark: SparkSession, fuel_path: str, type_path: str, factors_path: str, output_dir: str
+) -> DataFrame:
+    """Estimate and publish with yearly factors from a CSV or Parquet table, instead of its own."""
+    factor = to_number("string(fator_correcao_frota)")
+    factors = derive(read_any_table(spark, factors_path), fator_correcao_frota=factor)
+    tallies = FUEL.load(spark, fuel_path), TYPES.load(spark, type_path)
+    estimate = materialize(estimate_with_factors(*tallies, factors))
+    write_csv_file(estimate, output_dir, ESTIMATE, order=ESTIMATE_KEY)
+    return estimate
+
+
 def fleet_by_type_and_fuel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the vehicles per year, state, type and fuel, and publish them as CSV."""
     output_dir = scratch_folder(spark, "estimate")

@@ -11,8 +11,10 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 
 from fleetmix.functions.counts import added, contagious, finite, row_total, whole
-from fleetmix.functions.sql import choose, derive, literal, over
+from fleetmix.functions.sql import choose, derive, exprs, literal, over
 from fleetmix.operators.allocation import capped, pro_rata, residual
+from fleetmix.operators.joins import lookup
+from fleetmix.operators.lineage import measure
 from fleetmix.operators.reshape import pivot_sums, unstack
 from fleetmix.plans.lines import counted_fuel, counted_types, stack_tallies
 from fleetmix.vocabulary import (
@@ -163,6 +165,23 @@ def estimate_fleet(fuel: DataFrame, types: DataFrame) -> DataFrame:
     return assemble(corrected_sheet(fuel, types))
 
 
+def estimate_with_factors(fuel: DataFrame, types: DataFrame, factors: DataFrame) -> DataFrame:
+    """The estimate and its `factor`, taken from a table of `ano` and `fator_correcao_frota`.
+
+    Years match as exact text, and null matches null. A year that is unlisted or has a blank factor
+    gets null cells, apart from ethanol and natural gas. A year that is listed twice is an error.
+    """
+    by_year = factors.groupBy(*exprs(ano="string(ano)")).agg(
+        *exprs(factor=f"max({finite('double(fator_correcao_frota)')})", rows="count(*)")
+    )
+    supplied = measure(by_year, repeated="min(IF(rows > 1, coalesce(ano, 'null'), NULL))")
+    if supplied.metrics["repeated"] is not None:
+        raise ValueError(f"The factors list the year {supplied.metrics['repeated']} more than once")
+    sheet = lookup(state_sheet(fuel, types), supplied.select("ano", "factor"), ["ano"])
+    cells = assemble(scale_types(sheet), [*STATE_YEAR, "factor"])
+    return cells.select(*STATE_YEAR, "tipo", "combustivel", "factor", "qtde")
+
+
 def _fleet_of(columns: Iterable[str], suffix: str = "") -> str:
     """The sum over those types that the area reports; null if one of their counts is."""
     return added(f"IF(has_{column}, {column}{suffix}, 0D)" for column in columns)

@@ -1,5 +1,7 @@
 """What the revisions changed, and when."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetmix.functions.calendar import month_text, utc_month
@@ -46,8 +48,17 @@ def versions(fuel: DataFrame, revisions: DataFrame) -> DataFrame:
     )
 
 
-def monthly_totals(fuel: DataFrame, revisions: DataFrame) -> DataFrame:
-    """The state fuel totals as known at the end of each month in which revisions arrived.
+def in_each_month(periods: DataFrame, months: Collection[int]) -> DataFrame:
+    """Each row once for each of the months, `as_of`, from its `since` and before its `until`."""
+    each = f"explode(CAST(array({listed(map(str, months))}) AS ARRAY<INT>))"
+    holds = "(since IS NULL OR since <= as_of) AND (until IS NULL OR as_of < until)"
+    return derive(periods, as_of=each).where(holds)
+
+
+def monthly_totals(
+    fuel: DataFrame, revisions: DataFrame, months: Collection[int] | None = None
+) -> DataFrame:
+    """The state fuel totals as known at the end of the months; by default, those with arrivals.
 
     Every count holds from one month `until` another. Counts with the same period are totalled
     first, so only those few totals are repeated per month, and never the tally itself.
@@ -68,10 +79,8 @@ def monthly_totals(fuel: DataFrame, revisions: DataFrame) -> DataFrame:
         .groupBy(*total, "since", "until")
         .agg(*exprs(quantidade=f"sum({contagious('quantidade')})"))
     )
-    months = f"CAST(array({listed(map(str, periods.metrics['months']))}) AS ARRAY<INT>)"
     totals = (
-        derive(by_period, as_of=f"explode({months})")
-        .where("(since IS NULL OR since <= as_of) AND (until IS NULL OR as_of < until)")
+        in_each_month(by_period, periods.metrics["months"] if months is None else months)
         .groupBy("as_of", *total)
         .agg(*exprs(quantidade=strict_sum("quantidade")))
     )

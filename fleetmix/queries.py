@@ -32,7 +32,7 @@ from fleetmix.plans.ingest.jobs import (
     ingest_fuel_counts,
     ingest_type_counts,
 )
-from fleetmix.plans.ingest.ledger import ingest_new_workbooks
+from fleetmix.plans.ingest.ledger import ingest_new_type_workbooks, ingest_new_workbooks
 from fleetmix.plans.ingest.validation import type_header_drift, validate_workbooks
 from fleetmix.plans.learning.forecast import forecast_municipal_fleet
 from fleetmix.plans.learning.fuel_mix import learn_fuel_rates, predict_fuel_mix
@@ -62,6 +62,7 @@ from fleetmix.plans.municipal.summaries import (
 from fleetmix.plans.names.linkage import link_unmatched_municipalities
 from fleetmix.plans.names.spellings import canonical_place_names, place_name_clusters
 from fleetmix.plans.quality.agreement import municipal_tally_gap, state_coverage
+from fleetmix.plans.quality.cleaning import clean_municipal_tallies
 from fleetmix.plans.quality.losses import (
     match_unknown_fuel_labels,
     match_unknown_type_labels,
@@ -73,6 +74,7 @@ from fleetmix.plans.quality.repairs import fleet_with_imputed_blanks, fleet_with
 from fleetmix.plans.quality.suspects import score_suspect_reports
 from fleetmix.plans.revisions.history import fuel_totals_as_of, revision_history, revision_impact
 from fleetmix.plans.revisions.merge import merge_fuel_revisions
+from fleetmix.plans.revisions.releases import publish_fleet_releases
 from fleetmix.plans.trends.series import count_spikes, fill_missing_years, municipal_fuel_growth
 from fleetmix.plans.trends.transition import (
     electric_adoption_curves,
@@ -91,90 +93,4 @@ from fleetmix.streaming.tallies import (
     stream_type_workbooks,
 )
 
-__all__ = [
-    "allocate_cars",
-    "allocate_light_trucks",
-    "allocate_utility",
-    "apply_correction",
-    "approx_dominant_municipalities",
-    "approx_fleet_quantiles",
-    "approx_reporting_municipalities",
-    "assemble_fleet",
-    "assign_single_fuel",
-    "audit_sample",
-    "canonical_place_names",
-    "cluster_fleet_profiles",
-    "correction_factor",
-    "count_spikes",
-    "downscale_state_fleet",
-    "drop_unknown_states",
-    "edition_changes",
-    "edition_impact",
-    "electric_adoption_curves",
-    "electric_shares",
-    "estimate_diagnostics",
-    "export_fuel_csv",
-    "fill_missing_years",
-    "fleet_by_type_and_fuel",
-    "fleet_concentration",
-    "fleet_from_workbooks",
-    "fleet_skipping_blanks",
-    "fleet_subtotals",
-    "fleet_with_imputed_blanks",
-    "fleet_with_repaired_spellings",
-    "fleet_with_state_factors",
-    "forecast_municipal_fleet",
-    "fuel_conservation_gap",
-    "fuel_line_shares",
-    "fuel_share_change",
-    "fuel_totals_as_of",
-    "harmonize_type_table",
-    "impute_blank_type_counts",
-    "ingest_fuel_counts",
-    "ingest_new_workbooks",
-    "ingest_type_counts",
-    "leading_fuel_spells",
-    "learn_fuel_rates",
-    "link_unmatched_municipalities",
-    "match_unknown_fuel_labels",
-    "match_unknown_type_labels",
-    "merge_fuel_revisions",
-    "municipal_fleet_estimate",
-    "municipal_fuel_growth",
-    "municipal_fuel_matrix",
-    "municipal_pair_bounds",
-    "municipal_tally_gap",
-    "nonnegative_fleet",
-    "place_name_clusters",
-    "predict_fuel_mix",
-    "rake_municipal_fleet",
-    "rake_to_state_totals",
-    "recover_electric",
-    "refresh_fleet_years",
-    "remove_electric",
-    "repeated_fuel_keys",
-    "revision_history",
-    "revision_impact",
-    "scale_to_local_totals",
-    "score_suspect_reports",
-    "similar_municipalities",
-    "spread_capped_flex",
-    "stage_both_tallies",
-    "state_coverage",
-    "state_factor_influence",
-    "stream_fleet_estimate",
-    "stream_fuel_totals",
-    "stream_revised_totals",
-    "stream_revision_activity",
-    "stream_revision_alerts",
-    "stream_revision_bursts",
-    "stream_type_workbooks",
-    "summarize_fuel",
-    "summarize_types",
-    "tally_loss_ledger",
-    "top_electric_municipalities",
-    "trace_blank_counts",
-    "type_fuel_dictionary",
-    "type_header_drift",
-    "validate_workbooks",
-]
+__all__ = [name for name in dir() if not name.startswith("_")]

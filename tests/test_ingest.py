@@ -9,6 +9,7 @@ import pytest
 
 from fleetmix import queries
 from fleetmix.plans.ingest import jobs, ledger
+from fleetmix.plans.ingest.sync import run_sync
 from fleetmix.sources.stored import StoredTable
 from fleetmix.sources.tables import FUEL, FUEL_WORKBOOKS, TYPE_WORKBOOKS, TYPES
 from fleetmix.vocabulary import KEPT_TYPES
@@ -112,6 +113,15 @@ def test_ledger(spark, data_dir):
     assert_same_rows(queries.ingest_new_workbooks(spark, data_dir), expected)
 
 
+def test_type_totals_over_three_runs(spark, data_dir):
+    cutoff, runs = datetime(2022, 2, 1, tzinfo=UTC), defaultdict(set)
+    run_of = {name: 1 + (at >= cutoff) for name, at, _ in read_rows(TYPE_WORKBOOKS, data_dir)}
+    for name, uf, _, tipo, ano in all_type_lines(data_dir):
+        runs[ano, uf, tipo].add(run_of[name])
+    expected = [(*row, min(runs[row[:3]]), max(runs[row[:3]])) for row in all_type_totals(data_dir)]
+    assert_same_rows(queries.ingest_new_type_workbooks(spark, data_dir), expected)
+
+
 def test_validation(spark, data_dir):
     expected = []
     for tally, table in (("fuel", FUEL_WORKBOOKS), ("type", TYPE_WORKBOOKS)):
@@ -184,7 +194,7 @@ def test_fuel_ingest_writes_sorted_csv_and_reports_bad_files(spark, folders, cap
     assert [row[3] for row in rows[1:-1]] == [str(number) for number in range(30, 0, -1)]
     assert rows[-1] == ["SUL", "NA", "DIESEL", "NA", "NA"]
     assert csv_rows(f"{output}/fuel_lines_rejected_csv") == [["notes 2020.txt", "unreadable"]]
-    assert "notes 2020.txt" in caplog.text
+    assert f"1, listed in {output}/fuel_lines_rejected_csv" in caplog.text
 
 
 def test_type_ingest_writes_sorted_csv_and_reports_bad_headers(spark, folders):
@@ -230,3 +240,49 @@ def test_stopped_incremental_load_neither_loses_nor_doubles_lines(spark, folders
         entries.where("run = 2").select("file_name"), [["d 2020.xlsx"], ["e 2020.xlsx"]]
     )
     assert_same_rows(ledger.loaded_lines(spark, output), jobs.run_fuel_ingest(spark, fuel, output))
+
+
+@pytest.mark.parametrize("after_entry", [False, True])
+def test_stopped_type_load_neither_loses_nor_doubles_counts(spark, folders, after_entry):
+    _, types, output = folders
+    with stopping_at(StoredTable, "append", after=after_entry), pytest.raises(Stopped):
+        ledger.run_incremental_type_ingest(spark, types, output)
+    Path(types, "w 2020.xlsx").write_bytes(workbook([TYPE_HEADER, ("SUL", "W", "AUTOMOVEL", 4)]))
+    totals = ledger.run_incremental_type_ingest(spark, types, output)
+    expected = [("2020", "SUL", "AUTOMOVEL", 13.0, 2, 1, 1), (None, None, "ONIBUS", None, 1, 1, 1)]
+    assert_same_rows(totals, expected)
+    rejected = csv_rows(f"{output}/growing_type_totals/files_rejected_csv")
+    assert rejected == [["v 2020.xlsx", "missing_header"]]
+
+
+def test_sync_follows_changes_across_a_stop_and_leaves_other_years_alone(spark, folders):
+    fuel, types, output = folders
+
+    def ethanol_cars():
+        cells = run_sync(spark, *folders).where("combustivel = 'alcool'")
+        return dict(as_tuples(cells.select("ano", "qtde")))
+
+    def files_of_2019():
+        tables = (StoredTable.open(spark, f"{output}/synced_{t}") for t in ("fuel", "estimate"))
+        return {path for table in tables for path in table.read().inputFiles() if "=2019" in path}
+
+    def write_ethanol(name, count):
+        Path(fuel, name).write_bytes(workbook([FUEL_HEADER, ("SUL", "X", "ALCOOL", count)]))
+
+    Path(types, "t 2019.xlsx").write_bytes(Path(types, "t 2020.xlsx").read_bytes())
+    write_ethanol("d 2020.xlsx", "n/d")
+    assert ethanol_cars() == {"2019": 12345678, "2020": None}
+    assert csv_rows(f"{output}/synced_fuel_rejected_csv") == [["notes 2020.txt", "unreadable"]]
+    untouched = files_of_2019()
+
+    write_ethanol("d 2020.xlsx", 4)
+    write_ethanol("short-lived 2020.xlsx", 100)
+    with stopping_at(StoredTable, "replace", call=2, after=True), pytest.raises(Stopped):
+        run_sync(spark, *folders)
+    Path(fuel, "short-lived 2020.xlsx").unlink()
+    assert ethanol_cars() == ethanol_cars() == {"2019": 12345678, "2020": 4}
+    assert "2020,SUL,automovel,alcool,4\n" in Path(output, "fleet_estimate.csv").read_text()
+
+    Path(types, "t 2020.xlsx").unlink()
+    assert ethanol_cars() == {"2019": 12345678}
+    assert untouched and files_of_2019() == untouched
