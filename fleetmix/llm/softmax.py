@@ -1,6 +1,6 @@
 """A linear softmax over the mean embedding of a bag of items, with both trained together."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -56,11 +56,13 @@ def train_bag_classifier(
     steps: int = 200,
     rate: float = 0.05,
     penalty: float = 2.0,
+    dropout: float = 0.25,
 ) -> BagClassifier:
     """Minimise the cross-entropy plus an L2 `penalty`, by full-batch Adam with a falling `rate`.
 
     Embeddings are learned in units of their item's usual share, since a rare item needs a long
-    vector to move a mean. Without any bags, all classes are equally likely.
+    vector to move a mean. Each step hides a `dropout` share of the entries, as misspellings do, except
+    those of items that are in every bag. Without any bags, all classes are equally likely.
     """
     if not len(labels):
         return BagClassifier(np.zeros((items, dimensions)), np.zeros((dimensions, classes)))
@@ -70,12 +72,14 @@ def train_bag_classifier(
     rows, targets = row_numbers(bags.bounds), np.eye(classes)[labels]
     mean_shares = np.bincount(bags.items, bags.shares, items) / len(labels)
     units = 1 / np.maximum(mean_shares, np.quantile(bags.shares, 0.25))[:, None]
+    risks = dropout * (np.bincount(bags.items) < len(labels))[bags.items]
 
     optimisers = _Adam(embeddings), _Adam(head)
     for step in range(steps):
+        seen = replace(bags, shares=bags.shares * (random.random(len(risks)) >= risks))
         # Applying the head before averaging gives the same logits from much narrower rows.
-        errors = _softmax(bags.means(units * embeddings @ head)) - targets
-        by_item = [np.bincount(bags.items, error[rows] * bags.shares, items) for error in errors.T]
+        errors = _softmax(seen.means(units * embeddings @ head)) - targets
+        by_item = [np.bincount(bags.items, error[rows] * seen.shares, items) for error in errors.T]
         item_errors = units * np.stack(by_item, axis=1)
         gradients = item_errors @ head.T, embeddings.T @ item_errors
         for optimiser, gradient in zip(optimisers, gradients):
