@@ -38,10 +38,10 @@ def add_fingerprints(
 ) -> DataFrame:
     """Add fingerprints of whole texts to the columns `keep`, without a shuffle.
 
-    `texts` maps each new column to its text column; by default `fingerprint` to `text`. Shingles are
-    runs of `SHINGLE_BYTES` bytes, with A-Z in lower case and white space reduced to single spaces.
-    A null text counts as empty. Short texts can have an empty sketch. Only fingerprints of the same
-    `scale` can be compared or merged.
+    `texts` maps each new column to its text column; by default `fingerprint` to `text`. Shingles
+    are runs of `SHINGLE_BYTES` bytes, with A-Z in lower case and white space reduced to single
+    spaces. A null text counts as empty. Short texts can have an empty sketch. Only fingerprints of
+    the same `scale` can be compared or merged.
     """
     texts = texts or {"fingerprint": "text"}
     kept = other_columns(docs.columns if keep is None else keep, texts)

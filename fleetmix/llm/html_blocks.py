@@ -115,7 +115,9 @@ def describe_blocks(html: str | None) -> tuple[list[str], list[tuple]]:
 
 def _locate_article(contexts: list[_Context]) -> tuple[int, dict[int, int]]:
     """The place of the title, which can stand outside of the article, and the settings above -1."""
-    free = {at: c for at, c in enumerate(contexts) if not (c.furniture and c.furniture.is_confirmed)}
+    free = {
+        at: c for at, c in enumerate(contexts) if not (c.furniture and c.furniture.is_confirmed)
+    }
     rank = max((context.content for context in free.values()), default=0)
     inside = [at for at, context in free.items() if context.content == rank]
     titles = [at for at in (*inside, *free) if free[at].heading == 1][:1]

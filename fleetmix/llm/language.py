@@ -110,7 +110,9 @@ def presence_vectors(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return _unit_vectors(letters.rows, buckets, len(texts))
 
 
-def _unit_vectors(rows: np.ndarray, buckets: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
+def _unit_vectors(
+    rows: np.ndarray, buckets: np.ndarray, texts: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Only buckets that occur get a column. The bucket `_BUCKETS` stands for no n-gram."""
     occurs = np.zeros(_BUCKETS + 1, bool)
     occurs[buckets] = True
@@ -146,7 +148,7 @@ def _kernel_moments(
         holds[_entries(bucket_sets)[::-1]] = True
         norms = np.sqrt([len(buckets) for buckets in bucket_sets])
         sums = np.zeros(shape)
-        for batch in resized(batches, "text", _BATCH_BYTES):
+        for batch in resized(batches, "text", 4 * _BATCH_BYTES):
             presence, buckets = presence_vectors(batch["text"])
             kernels = presence @ holds[buckets].astype(np.float32) / norms
             indicators = np.asarray(batch["lang"])[:, None] == np.array(languages, object)

@@ -45,10 +45,9 @@ def mix_sources(
     counted = derive(rated, draw=uniform(f"{seed}L", "identity"), copies=_poisson_quantile("draw"))
 
     # Two steps, so that no array grows with the number of copies.
-    runs = derive(
-        counted.where("copies > 0"), run=f"explode(sequence(0L, copies - 1, {_COPIES_PER_RUN}L))"
-    )
-    copies = derive(runs, copy=f"explode(sequence(run, least(run + {_COPIES_PER_RUN}, copies) - 1))")
+    each_run = f"explode(sequence(0L, copies - 1, {_COPIES_PER_RUN}L))"
+    each_copy = f"explode(sequence(run, least(run + {_COPIES_PER_RUN}, copies) - 1))"
+    copies = derive(derive(counted.where("copies > 0"), run=each_run), copy=each_copy)
     keyed = derive(copies, shuffle_key=f"xxhash64({seed}L, identity, copy)")
     return keyed.select(*unpacked("others", others), "copy", "shuffle_key").orderBy("shuffle_key")
 

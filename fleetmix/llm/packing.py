@@ -41,7 +41,8 @@ def pack_documents(
     32-bit), and its `sequence_id` and `offset` there. Sequences have no gaps; their numbers do.
 
     A null or empty text is one piece of just `end_id`. Every row is a document of its own, even if
-    its id is null or repeated. A pool takes about `pool_bytes` of text, which bounds a task's memory.
+    its id is null or repeated. A pool takes about `pool_bytes` of text, which bounds a task's
+    memory.
     """
     docs = docs.select(docs["doc_id"].cast("bigint"), "text")
     definition = read_tokenizer(tokenizer_path)
@@ -78,7 +79,7 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
 
 
 def _cut_pieces(ids: np.ndarray, bounds: np.ndarray, capacity: int, end_id: int) -> Columns:
-    """Each piece's row, number, start, length and ids. These stay narrow until they are shuffled."""
+    """Each piece's row, number, start, length and ids. These stay narrow for the shuffle."""
     narrow = np.promote_types(ids.dtype, np.min_scalar_type(end_id))
     ended, sizes = np.insert(ids.astype(narrow), bounds[1:], end_id), np.diff(bounds) + 1
     counts = -(-sizes // capacity)

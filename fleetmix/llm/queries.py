@@ -27,11 +27,12 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its words, how many repeat an earlier document, and a digest of the rest."""
     cleaned = remove_repeated_passages(DOCUMENTS.read(spark, data_dir).select("doc_id", "text"))
     words = f"trim(regexp_replace(coalesce(text, ''), {literal(_OTHER_THAN_ONE_SPACE)}, ' '))"
-    return cleaned.select("doc_id", "n_words", "n_removed", *exprs(kept_sha256=f"sha2({words}, 256)"))
+    digest = exprs(kept_sha256=f"sha2({words}, 256)")
+    return cleaned.select("doc_id", "n_words", "n_removed", *digest)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive all pages and read them back: each page's record, and the payload that it leads to."""
+    """Archive all pages and read them back: each page's record, and the payload behind it."""
     archive = Archive(spark, scratch_folder(spark, "archive"))
     archive.write(PAGES.read(spark, data_dir))
     facts = {"payload_bytes": "bigint(length(payload))", "payload_digest": "sha1(payload)"}
@@ -75,7 +76,8 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth embedding, the 20 others with the highest quantised inner product."""
     vectors = quantise(EMBEDDINGS.read(spark, data_dir))
-    return top_matches(vectors.where("id % 20 = 0"), vectors, k=20).withColumnRenamed("id", "vec_id")
+    matches = top_matches(vectors.where("id % 20 = 0"), vectors, k=20)
+    return matches.withColumnRenamed("id", "vec_id")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

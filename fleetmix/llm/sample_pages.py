@@ -52,7 +52,9 @@ def _page(layout: str, random: Random) -> tuple[str, str]:
     }
     chance = random.choice([0.2, 0.7, 1])
     present = {name: html * (random.random() < chance) for name, html in around.items()}
-    html = layout.format(title=title_html, body=body_html, article=title_html + body_html, **present)
+    html = layout.format(
+        title=title_html, body=body_html, article=title_html + body_html, **present
+    )
     return html, "\n".join(text for _, text in title + body)
 
 

@@ -48,9 +48,9 @@ def top_matches(
 ) -> DataFrame:
     """Each query's `k` highest inner products: `query_id`, `rank` from 1, `id` and `score`.
 
-    Every corpus row is a candidate, even at a score of zero or less, except that with the query's id
-    if `exclude_own`. Ties go to the smaller id. Rows with the same id count once, and rows with a
-    null column not at all. A score beyond 64 bits is held at that limit.
+    Every corpus row is a candidate, even at a score of zero or less, except that with the query's
+    id if `exclude_own`. Ties go to the smaller id. Rows with the same id count once, and rows with
+    a null column not at all. A score beyond 64 bits is held at that limit.
     """
     queries, corpus = (rows.select("id", "terms", "weights").dropna() for rows in (queries, corpus))
     query_blocks = queries.count() // query_block + 1
@@ -87,7 +87,9 @@ class _SparseRows:
     @classmethod
     def of(cls, table: pa.Table) -> "_SparseRows":
         ids, firsts = np.unique(table["id"].to_numpy(), return_index=True)
-        terms, weights = (table[name].combine_chunks().take(firsts) for name in ("terms", "weights"))
+        terms, weights = (
+            table[name].combine_chunks().take(firsts) for name in ("terms", "weights")
+        )
         bounds = bounds_of(terms.value_lengths().to_numpy())
         return cls(ids, terms.flatten().to_numpy(), weights.flatten().to_numpy(), bounds)
 
@@ -142,7 +144,9 @@ def _score_type(bound: float) -> type:
     return next(fitting, object)
 
 
-def _posting(rows: np.ndarray, weights: np.ndarray, size: int) -> tuple[np.ndarray | None, np.ndarray]:
+def _posting(
+    rows: np.ndarray, weights: np.ndarray, size: int
+) -> tuple[np.ndarray | None, np.ndarray]:
     if len(rows) <= _DENSE_SHARE * size:
         return rows, weights
     for_all_rows = np.zeros(size, weights.dtype)

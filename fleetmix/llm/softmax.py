@@ -61,8 +61,8 @@ def train_bag_classifier(
     """Minimise the cross-entropy plus an L2 `penalty`, by full-batch Adam with a falling `rate`.
 
     Embeddings are learned in units of their item's usual share, since a rare item needs a long
-    vector to move a mean. Each step hides a `dropout` share of the entries, as misspellings do, except
-    those of items that are in every bag. Without any bags, all classes are equally likely.
+    vector to move a mean. Each step hides a `dropout` share of the entries, as misspellings do,
+    except those of items that are in every bag. Without any bags, all classes are equally likely.
     """
     if not len(labels):
         return BagClassifier(np.zeros((items, dimensions)), np.zeros((dimensions, classes)))

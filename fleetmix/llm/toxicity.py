@@ -96,8 +96,8 @@ def score_toxicity(
 ) -> DataFrame:
     """Add to the columns `keep` a `score` from 0 to 1: how likely the whole `text` is toxic.
 
-    Null and empty texts score as texts of only neutral words. A model that had nothing to learn from
-    gives 0.5.
+    Null and empty texts score as texts of only neutral words. A model that had nothing to learn
+    from gives 0.5.
     """
     return annotate(docs, model.score, "score double", keep=keep, batch_bytes=_BATCH_BYTES)
 
@@ -108,7 +108,9 @@ def subwords(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     is_letter = letters.data != GAP
     edges = np.flatnonzero(np.diff(is_letter)) + 1
     starts, ends = edges[::2], edges[1::2]
-    words = Words(letters.data, letters.bounds, starts, ends, np.searchsorted(starts, letters.bounds))
+    words = Words(
+        letters.data, letters.bounds, starts, ends, np.searchsorted(starts, letters.bounds)
+    )
     yield letters.rows[starts], (words.hashes() >> np.uint64(64 - _BUCKET_BITS)).view(np.int64)
 
     within_word = np.ones(len(is_letter), bool)
@@ -145,7 +147,8 @@ def _telling_subwords(examples: DataFrame, clean: int, toxic: int, max_entries:
         for batch in resized(batches, "text", _BATCH_BYTES):
             cells = np.sort(np.concatenate([r * _BUCKETS + b for r, b in subwords(batch["text"])]))
             rows, buckets = np.divmod(cells[changes(cells)], _BUCKETS)
-            np.add.at(counts.ravel(), batch["toxic"].to_numpy()[rows] * _BUCKETS + buckets, np.int32(1))
+            classes = batch["toxic"].to_numpy()[rows]
+            np.add.at(counts.ravel(), classes * _BUCKETS + buckets, np.int32(1))
         seen = np.flatnonzero(counts.any(axis=0))
         yield record_batch([seen, *counts[:, seen]], schema)
 

@@ -46,22 +46,24 @@ class Archive:
     ) -> None:
         """Write one record per row of `page_id`, `url` and `html`. The archive must be new.
 
-        Of pages with equal payloads of at least `min_revisit_bytes`, the largest `page_id` is stored
-        and the others revisit it. A null `html` is an empty payload. A null `url` or `page_id` is
-        left out of the header, and a page without an id is always stored. White space and control
-        characters in a `url` are percent-encoded. A repeated row is written again, under the same
-        identifier. A task starts a new bundle after `bundle_bytes`.
+        Of pages with equal payloads of at least `min_revisit_bytes`, the largest `page_id` is
+        stored and the others revisit it. A null `html` is an empty payload. A null `url` or
+        `page_id` is left out of the header, and a page without an id is always stored. White space
+        and control characters in a `url` are percent-encoded. A repeated row is written again,
+        under the same identifier. A task starts a new bundle after `bundle_bytes`.
         """
         date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
         location, schema = self._bundles(), arrow_schema(INDEX_SCHEMA)
 
         def write_bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = _rows(resized(batches, "payload", BATCH_BYTES))
             records = (
                 (page_id, *format_record(page_id, url, payload, revisits, date))
-                for page_id, url, payload, revisits in _rows(resized(batches, "payload", BATCH_BYTES))
+                for page_id, url, payload, revisits in rows
             )
             for first in records:
-                entries = _write_bundle(chain([first], records), location, frame_bytes, bundle_bytes)
+                remaining = chain([first], records)
+                entries = _write_bundle(remaining, location, frame_bytes, bundle_bytes)
                 for _, of_frame in groupby(entries, itemgetter(schema.names.index("frame"))):
                     yield record_batch(list(zip(*of_frame)), schema)
 

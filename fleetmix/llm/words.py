@@ -56,7 +56,9 @@ class Words:
         tails = loads[np.maximum(self.ends - _LOAD, self.starts)] << excess_bits
         long = np.flatnonzero(lengths > 2 * _LOAD)
         view, spans = self.data.data, zip(self.starts[long].tolist(), self.ends[long].tolist())
-        tails[long] = np.fromiter((xxhash.xxh3_64_intdigest(view[a:b]) for a, b in spans), np.uint64)
+        tails[long] = np.fromiter(
+            (xxhash.xxh3_64_intdigest(view[a:b]) for a, b in spans), np.uint64
+        )
         return scramble((scramble(heads) ^ lengths.astype(np.uint64)) + tails)
 
     def text_between(self, first: int, end: int) -> bytes:

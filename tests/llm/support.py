@@ -24,7 +24,7 @@ SYLLABLES = {
 }
 
 # Names that the operators use for columns of their own.
-CLASHING = "id source_id kept row others phrases node root count rate draw score copy Payload a.b".split()
+CLASHING = "id kept row others phrases node root count rate draw score copy Payload a.b".split()
 
 
 def words(rng: random.Random, count: int, lang: str = "aa") -> list[str]:
@@ -57,7 +57,9 @@ def docs_frame(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.lit(f"my {name}") for name in CLASHING if name not in rows.columns})
+    return rows.withColumns(
+        {name: F.lit(f"my {name}") for name in CLASHING if name not in rows.columns}
+    )
 
 
 def write_corpus(folder: Path, rows: dict[Table, list[tuple]]) -> str:
@@ -75,9 +77,11 @@ def defined_rows(name: str, data_dir: str) -> pa.Table:
 
 
 def odd_texts(rng: random.Random) -> list[str | None]:
-    """Null, blank, tiny, periodic and very long texts, with copies, near copies and shared passages."""
+    """Null, blank, tiny, periodic and very long texts, with copies and shared passages."""
     base, passage, long = prose(rng, 120), prose(rng, 70), prose(rng, 6000)
-    texts = [None, None, "", " \t\n\v\f\r", "one", "One", "two words", "\xa0", "1 2 3", "🚗 \x00 É é"]
+    texts = [
+        None, None, "", " \t\n\v\f\r", "one", "One", "two words", "\xa0", "1 2 3", "🚗 \x00 É é"
+    ]
     texts += [base, base, base.upper(), base.replace(" ", " \n\t"), f"  {base}\r\n"]
     texts += [edited(rng, base, edits) for edits in (1, 1, 2, 3, 5, 6, 7, 8, 12, 30)]
     texts += [f"{prose(rng, n)} {passage} {prose(rng, 40 - n)}" for n in (0, 1, 9, 25, 40)]
@@ -95,7 +99,9 @@ def odd_corpus() -> dict[Table, list[tuple]]:
     ids = rng.sample(range(-50, 300), len(texts) - 1) + [2**62]
     pages = [None, "", "", *(["é" * 500, "é" * 499 + "e", f"<p>{prose(rng, 900)}\r\n\r\n"] * 3)]
     vectors = [[rng.gauss(0, 0.1) for _ in range(8)] for _ in range(90)] + [[0.25] * 8] * 40
-    vectors += [None, [nan] * 8, [inf, *[0] * 7], [None, *[1] * 7], [0] * 8, [-0.001] * 8, [3, 1]] * 4
+    vectors += [
+        None, [nan] * 8, [inf, *[0] * 7], [None, *[1] * 7], [0] * 8, [-0.001] * 8, [3, 1]
+    ] * 4
     rng.shuffle(vectors)
     return {
         DOCUMENTS: [
@@ -103,6 +109,8 @@ def odd_corpus() -> dict[Table, list[tuple]]:
             for doc_id, text in zip(ids, texts)
         ],
         LABELS: [(doc_id, None, rng.choice([0, 0, 1, None])) for doc_id in ids[::2]],
-        PAGES: [(7 * n % 12, rng.choice([None, "http://a/b c\r\n"]), h) for n, h in enumerate(pages)],
+        PAGES: [
+            (7 * n % 12, rng.choice([None, "http://a/b c\r\n"]), h) for n, h in enumerate(pages)
+        ],
         EMBEDDINGS: [(4 * number - 100, vector) for number, vector in enumerate(vectors)],
     }

@@ -32,7 +32,9 @@ def by_id(result, *columns):
 def test_kernel_counts_shared_ngrams_of_all_lengths():
     texts = ["The cat, the HAT!", "that hat", "über", None, "--"]
     folded = [re.sub(r"[ ,!-]+", " ", f" {text or ''} ".lower()).encode() for text in texts]
-    grams = [{t[a : a + n] for n in (1, 2, 3, 4) for a in range(len(t) - n + 1)} - {b" "} for t in folded]
+    grams = [
+        {t[a : a + n] for n in (1, 2, 3, 4) for a in range(len(t) - n + 1)} - {b" "} for t in folded
+    ]
     expected = [[len(a & b) / max(len(a) * len(b), 1) ** 0.5 for b in grams] for a in grams]
     vectors, _ = presence_vectors(pa.array(texts))
     np.testing.assert_allclose(vectors @ vectors.T, expected, atol=1e-6)
@@ -73,7 +75,9 @@ def test_models_without_examples_still_give_every_row_a_result(spark):
     docs = docs_frame(spark, [(1, "some text"), (1, "some text")])
     nothing = rows_frame(spark, "doc_id bigint, text string, lang string, toxic int", [])
     assert by_id(score_toxicity(docs, fit_toxicity_model(docs, nothing)), "score") == [(0.5,)] * 2
-    assert by_id(identify_language(docs, fit_language_model(nothing)), "lang_pred") == [("und",)] * 2
+    assert by_id(
+        identify_language(docs, fit_language_model(nothing)), "lang_pred"
+    ) == [("und",)] * 2
 
 
 def test_held_out_languages(spark, sample_dir):
@@ -97,7 +101,9 @@ def test_held_out_toxicity_does_not_depend_on_held_out_labels(spark, sample_dir,
 
 @pytest.mark.usefixtures("as_if_large")
 def test_samples_are_bounded_per_label_and_independent_of_partitioning(spark):
-    rows = spark.range(5000).selectExpr("id", "CASE WHEN id < 7 THEN 'rare' WHEN id > 9 THEN 'hot' END k")
+    rows = spark.range(5000).selectExpr(
+        "id", "CASE WHEN id < 7 THEN 'rare' WHEN id > 9 THEN 'hot' END k"
+    )
     one, other = (as_tuples(sample_per_label(rows.repartition(n), "k", "id", 100)) for n in (2, 5))
     assert sorted(one) == sorted(other)
     assert [sum(row[0] == label for row in one) for label in ("rare", "hot", None)] == [7, 100, 0]

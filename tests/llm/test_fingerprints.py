@@ -25,7 +25,9 @@ def shingles(text):
 
 
 def sketches(texts, scale):
-    return [row["sketch"] for row in fingerprints_of(pa.array(texts, pa.string()), scale).to_pylist()]
+    return [
+        row["sketch"] for row in fingerprints_of(pa.array(texts, pa.string()), scale).to_pylist()
+    ]
 
 
 def test_a_sketch_is_every_shingle_hash_below_the_threshold():
@@ -41,7 +43,9 @@ def test_estimates_between_very_unequal_and_merged_texts(spark):
     small, other, large = prose(rng, 1500, "aa"), prose(rng, 1500, "bb"), prose(rng, 200_000, "cc")
     pairs = [(small, f"{large} {small}"), (f"{small} {other}", f"{small} {large}"), (small, large)]
     tiny = [(None, ""), ("Ab  c", "ab\nc "), ("ab", "cd"), (None, small)]
-    rows = rows_frame(spark, "n int, a string, b string", [(n, *p) for n, p in enumerate(pairs + tiny)])
+    rows = rows_frame(
+        spark, "n int, a string, b string", [(n, *p) for n, p in enumerate(pairs + tiny)]
+    )
     prints = add_fingerprints(rows, {"one": "a", "two": "b"}, keep=["n"]).sort("n")
     found = prints.selectExpr(
         containment("one", "two"),

@@ -22,10 +22,14 @@ from fleetmix.llm.tables import PAGES
 from tests.llm.support import rows_frame, with_clashing_columns
 from tests.support.compare import assert_same_rows
 
-LONG = "The harbour was rebuilt after the storm, and the ferries now leave on the hour " * 3 + "again."
+LONG = (
+    "The harbour was rebuilt after the storm, and the ferries now leave on the hour " * 3 + "again."
+)
 NOISE = "We and our partners store a few things on your device to make this site work for you " * 4
 MENU = "<ul><li><a href=/>Home</a><li><a href=/n>World news</a><li><a href=/s>Sport</a></ul>"
-STORY = f"<h1>Harbour opens</h1><p>{LONG}<h2>Fares</h2><p>Free.<p>See <a href=t>times</a>. {LONG}</p>"
+STORY = (
+    f"<h1>Harbour opens</h1><p>{LONG}<h2>Fares</h2><p>Free.<p>See <a href=t>times</a>. {LONG}</p>"
+)
 STORY_TEXT = f"Harbour opens\n{LONG}\nFares\nFree.\nSee times. {LONG}"
 
 LAYOUTS = [
@@ -42,7 +46,8 @@ MARKUP = {
     "<p>a<b>b</b> \n c&nbsp;&amp;&#x41;&lt;p&gt;": "ab c &A<p>",
     "<P CLASS='x > y'>one<br>line<br> <br>two</P>": "one line\ntwo",
     "<p><b>open<br><p>next</i></span>": "open\nnext",
-    "<script>'</p>x'</script><style>p{}</style><!-- <p>x -->1 < 2<svg><text>x</text></svg>!": "1 < 2!",
+    "<script>'</p>x'</script><style>p{}</style><!-- <p>x -->1 < 2": "1 < 2",
+    "one<svg><text>x</text></svg>!": "one!",
     "<header><h1>Title</h1></header><ul><li>one<li>two</ul><button>Like</button>": "Title\none\ntwo",
     f"<p>&#{'9' * 5000};&#{'0' * 5000}65;": "�A",
 }
@@ -73,7 +78,9 @@ def test_any_soup_of_markup_gives_tidy_lines(extract, parts):
 def test_odd_rows_and_very_long_pages(spark):
     deep = f"<article>{'<div>' * 20_000}{f'<p>{LONG}' * 5000}"
     pages = {None: "", "": "", "<nav>x": "", deep: "\n".join([LONG] * 5000)}
-    rows = with_clashing_columns(rows_frame(spark, "html string, text string", [*pages.items()] * 2))
+    rows = with_clashing_columns(
+        rows_frame(spark, "html string, text string", [*pages.items()] * 2)
+    )
     result = extract_main_text(rows)
     assert sorted(result.columns) == sorted(rows.columns)
     assert_same_rows(result.select("html", "text"), [*pages.items()] * 2)

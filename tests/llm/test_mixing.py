@@ -12,7 +12,8 @@ from tests.llm.support import rows_frame, with_clashing_columns
 from tests.support.compare import as_tuples, assert_same_rows
 from tests.support.plans import plan_of
 
-SOURCE = "CASE WHEN id < 4 THEN 'tiny' WHEN id < 1000 THEN NULL WHEN id < 2000 THEN 'off' ELSE 'hot' END"
+SOURCE = """CASE WHEN id < 4 THEN 'tiny' WHEN id < 1000 THEN NULL
+    WHEN id < 2000 THEN 'off' ELSE 'hot' END"""
 WEIGHTS = {"tiny": 2, None: 1, "hot": 1, "absent": 5}
 
 
@@ -62,7 +63,9 @@ def test_repeated_rows_and_rows_without_an_id_are_drawn(spark):
 
 
 def test_no_python_runs_on_executors(docs):
-    assert not any(word in plan_of(mix_sources(docs, WEIGHTS)) for word in ("Python", "Arrow", "RDD"))
+    assert not any(
+        word in plan_of(mix_sources(docs, WEIGHTS)) for word in ("Python", "Arrow", "RDD")
+    )
 
 
 def test_negative_weights_are_refused(docs):

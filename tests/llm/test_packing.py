@@ -85,7 +85,9 @@ def test_odd_and_repeated_rows_survive_many_pools(spark, naive_pieces):
     assert (pieces.sequence_id[pieces.doc_id == 5] // 2**32).value_counts().max() < 200
 
     joined = pieces.sort_values("offset").groupby("sequence_id").token_ids.agg(b"".join)
-    assert dict(assemble_sequences(packed).select("sequence_id", "token_ids").collect()) == dict(joined)
+    assert dict(
+        assemble_sequences(packed).select("sequence_id", "token_ids").collect()
+    ) == dict(joined)
 
 
 def test_sample_documents_fill_their_sequences(spark, sample_dir, naive_pieces):

@@ -27,7 +27,7 @@ def naive_kept_words(rows, length):
 @pytest.mark.usefixtures("as_if_large")
 def test_short_windows_over_few_words_match_brute_force(spark):
     rng = random.Random(2)
-    texts = [" ".join(rng.choices("ab c".split() + ["d"], k=rng.randint(0, 60))) for _ in range(300)]
+    texts = [" ".join(rng.choices(["ab", "c", "d"], k=rng.randint(0, 60))) for _ in range(300)]
     rows = list(enumerate(texts + odd_texts(rng) + [texts[5]] * 200))
     rows += [rows[100], rows[100], (None, texts[0])]
     result = remove_repeated_passages(docs_frame(spark, rows), window_words=8).toArrow().to_pylist()
@@ -37,7 +37,9 @@ def test_short_windows_over_few_words_match_brute_force(spark):
     for row in result:
         original, kept = inputs[row["doc_id"]], expected[row["doc_id"]]
         assert split(row["text"]) == kept
-        assert (row["n_words"], row["n_removed"]) == (len(split(original)), row["n_words"] - len(kept))
+        assert (row["n_words"], row["n_removed"]) == (
+            len(split(original)), row["n_words"] - len(kept)
+        )
         assert sum(span["end"] - span["start"] for span in row["removed_spans"]) == row["n_removed"]
         assert row["n_removed"] or row["text"] == original
         assert all(row[name] == f"my {name}" for name in CLASHING)

@@ -27,5 +27,7 @@ def test_empty_tables_give_no_rows(spark, empty_corpus_dir, name):
 @pytest.mark.parametrize("name", ["document_languages", "toxicity_scores"])
 def test_classifiers_score_every_odd_document(spark, odd_corpus_dir, name):
     result = getattr(queries, name)(spark, odd_corpus_dir).toPandas()
-    assert len(result) == result.doc_id.nunique() == len(defined_rows("repeated_passages", odd_corpus_dir))
+    assert len(result) == result.doc_id.nunique() == len(
+        defined_rows("repeated_passages", odd_corpus_dir)
+    )
     assert result.score.between(0, 1).all()

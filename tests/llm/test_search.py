@@ -24,7 +24,8 @@ def naive_matches(queries, corpus, k, exclude_own):
 
 
 @pytest.mark.parametrize(
-    ("largest", "k", "exclude_own"), [(2, 7, True), (1000, 999, True), (10**8, 3, False), (10**12, 5, True)]
+    ("largest", "k", "exclude_own"),
+    [(2, 7, True), (1000, 999, True), (10**8, 3, False), (10**12, 5, True)],
 )
 def test_blocks_merge_to_the_exact_ranking(spark, largest, k, exclude_own):
     rng = random.Random(largest)
@@ -40,10 +41,14 @@ def test_blocks_merge_to_the_exact_ranking(spark, largest, k, exclude_own):
 
     corpus = dict(enumerate([vector() for _ in range(300)] + [vector()] * 150))
     queries = {n: corpus[n] for n in range(0, 450, 15)}
-    found = top_matches(frame(queries), frame(corpus), k, exclude_own, query_block=12, corpus_block=128)
+    found = top_matches(
+        frame(queries), frame(corpus), k, exclude_own, query_block=12, corpus_block=128
+    )
     assert_same_rows(found, naive_matches(queries, corpus, k, exclude_own))
 
 
 def test_nothing_is_found_without_queries_or_other_rows(spark):
     one, none = rows_frame(spark, SPARSE, [(1, [1], [1])]), rows_frame(spark, SPARSE, [])
-    assert [top_matches(*sides, 3).count() for sides in [(one, one), (one, none), (none, one)]] == [0] * 3
+    assert [
+        top_matches(*sides, 3).count() for sides in [(one, one), (one, none), (none, one)]
+    ] == [0] * 3

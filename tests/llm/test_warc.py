@@ -76,7 +76,9 @@ def test_a_frame_reads_although_another_is_damaged():
 
 
 def test_an_address_cannot_add_headers_and_a_changed_payload_is_noticed():
-    _, record = format_record(1, "http://a/ b\r\nPage-ID: 2", b"hello", None, "2020-01-01T00:00:00Z")
+    _, record = format_record(
+        1, "http://a/ b\r\nPage-ID: 2", b"hello", None, "2020-01-01T00:00:00Z"
+    )
     assert parse_record(record)[1:4] == ("response", 1, "http://a/%20b%0D%0APage-ID:%202")
     with pytest.raises(ValueError, match="damaged"):
         parse_record(record.replace(b"hello", b"jello"))
