@@ -24,8 +24,9 @@ LEAST_LANGUAGE_SCORE = 0.4
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are in none of the labelled languages.
 
-    The model learns from the documents' own `lang`. A kept document without one gets the prediction.
-    If no document has a `lang`, there is nothing to judge by, and all texts with a letter stay.
+    The model learns from the documents' own `lang`. A kept document without one gets the
+    prediction. If no document has a `lang`, there is nothing to judge by, and all texts with a
+    letter stay.
     """
     docs = docs.select(*DOCUMENTS.columns)
     model = fit_language_model(docs)
@@ -68,7 +69,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each is written as Parquet for the next to read."""
+    """Apply all stages to the folder's documents. Each writes Parquet for the next to read."""
     docs = DOCUMENTS.read(spark, sf_dir)
     for number, (_, stage) in enumerate(STAGES):
         with scratch_scope():
