@@ -33,15 +33,16 @@ def cluster_centres(rows: DataFrame, coordinates: Sequence[str], k: int) -> np.n
     Refining ends once moving the centres to their clusters' means would reassign almost no rows.
     """
     axes = range(len(coordinates))
-    moments = {
-        name: f"array({listed(f'try_divide(sum(count * {term.format(a)}), sum(count))' for a in axes)})"
-        for name, term in {"mean": "point[{}]", "mean_square": "pow(point[{}], 2)"}.items()
-    }
+
+    def moment(power: int) -> str:
+        means = (f"try_divide(sum(count * pow(point[{a}], {power})), sum(count))" for a in axes)
+        return f"array({listed(means)})"
+
     with scratch_scope():
         distinct = rows.groupBy(*exprs(point=f"array({listed(coordinates)})")).count()
-        points = measure(distinct, **moments)
+        points = measure(distinct, mean=moment(1), mean_square=moment(2))
         if points.rows <= k:
-            return np.array(sorted(row.point for row in points.frame.take(k))).reshape(-1, len(axes))
+            return np.reshape(sorted(row.point for row in points.frame.take(k)), (-1, len(axes)))
         sample, weights = _coreset(points)
         tried = [_fit(sample, weights, k, np.random.default_rng(seed)) for seed in range(_STARTS)]
         best = sorted(tried, key=lambda fit: fit[0])[:_REFINED_STARTS]
@@ -117,8 +118,9 @@ def _one_pass(
                 total[2:] += _cluster_sums(own, weights, labels, k).ravel()
         yield pa.record_batch({"place": np.arange(totals.size), "value": totals.ravel()})
 
-    sums = points.mapInArrow(partial_sums, "place bigint, value double").groupBy("place").sum("value")
-    totals = sums.toArrow().sort_by("place")[1].to_numpy().reshape(starts, -1)
+    parts = points.mapInArrow(partial_sums, "place bigint, value double")
+    sums = parts.groupBy("place").agg(*exprs(value="sum(value)")).toArrow().sort_by("place")
+    totals = sums["value"].to_numpy().reshape(starts, -1)
     return totals[:, 0], totals[:, 1], totals[:, 2:].reshape(starts, k, -1)
 
 
@@ -128,7 +130,9 @@ def _assign(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.nda
     return distances.argmin(axis=1), distances.min(axis=1)
 
 
-def _cluster_sums(points: np.ndarray, weights: np.ndarray, labels: np.ndarray, k: int) -> np.ndarray:
+def _cluster_sums(
+    points: np.ndarray, weights: np.ndarray, labels: np.ndarray, k: int
+) -> np.ndarray:
     """Per cluster, the weighted sum of its points, followed by their weight."""
     return (np.eye(k)[labels].T * weights) @ np.column_stack([points, np.ones(len(points))])
 

@@ -92,7 +92,9 @@ def _divide(placed: DataFrame, largest: int, dimensions: int, cell_size: int) ->
         cases = (f"WHEN {tree} THEN {_projections(own[chosen])}" for tree, own in enumerate(axes))
         projected = materialize(derive(placed, along=f"CASE tree {' '.join(cases)} END"))
         discard(*superseded)
-        extents = projected.groupBy("tree", "cell").agg(*exprs(size="count(*)", spans=f"array({spans})"))
+        extents = projected.groupBy("tree", "cell").agg(
+            *exprs(size="count(*)", spans=f"array({spans})")
+        )
         cells = measure(extents, largest="max(size)")
         divided = derive(lookup(projected, cells, ["tree", "cell"]), cell=child)
         placed, largest = divided.select(*placed.columns), cells.metrics["largest"]

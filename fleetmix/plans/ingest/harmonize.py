@@ -18,8 +18,8 @@ def harmonize_types(table: DataFrame, year: str | None = None) -> DataFrame:
     """Every row of a table as `uf`, `qtde`, `tipo` and `ano`.
 
     Headers are compared without case, accents and punctuation. They must include `uf`, one that
-    starts with `qtd`, one that starts with `tipo`, and `ano` unless `year` is given. A count that is
-    blank, or text other than decimal notation, becomes null. Other text is unchanged, or null if
+    starts with `qtd`, one that starts with `tipo`, and `ano` unless `year` is given. A count that
+    is blank, or text other than decimal notation, becomes null. Other text is unchanged, or null if
     it is empty.
     """
     roles = [

@@ -119,7 +119,8 @@ def _stage_fuel(spark: SparkSession, folder: Folder, output_dir: str) -> None:
         lines = load_stage(spark, output_dir, FUEL_STAGE, schema)
         write_csv_parts(lines, output_dir, FUEL_STAGE, FUEL.columns, ["ano", *origin])
 
-        unused = folder.entries(spark).select("file_name").subtract(lines.select("file_name").distinct())
+        used = lines.select("file_name").distinct()
+        unused = folder.entries(spark).join(used, "file_name", "anti")
         reopened = decode_workbooks(fetch_files(unused, folder.location), FUEL_SHEET)
         report_rejected(reopened, output_dir, FUEL_STAGE)
 

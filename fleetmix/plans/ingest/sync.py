@@ -44,7 +44,7 @@ class _Stage:
     decode: Callable[[DataFrame], DataFrame]
 
     def summary(self) -> str:
-        """Aggregate over changed files: how many of this tally are to be read, and `stale` parts."""
+        """Aggregate over changed files: the number of `fresh` ones, and the `stale` parts."""
         own = f"tally = {literal(self.tally)}"
         stale = f"collect_set(IF({own} AND known, {self.table.part}, NULL))"
         return f"named_struct('fresh', count_if({own} AND version IS NOT NULL), 'stale', {stale})"
@@ -78,7 +78,9 @@ def run_sync(spark: SparkSession, fuel_dir: str, type_dir: str, output_dir: str)
     with scratch_scope():
         present = _versions(spark, fuel).union(_versions(spark, types))
         before = ledger.read().select(*_FILE, *exprs(loaded="version", known="true"))
-        files = derive(present.join(before, _FILE, "full"), same="coalesce(version = loaded, false)")
+        files = derive(
+            present.join(before, _FILE, "full"), same="coalesce(version = loaded, false)"
+        )
         changed = derive(files.where("NOT same"), ano=year_in("file_name"))
         changes = measure(changed, years=YEARS_PRESENT, **{s.tally: s.summary() for s in stages})
         if changes.rows or not estimate.exists():

@@ -55,7 +55,9 @@ def downscale(estimate: DataFrame, types: DataFrame) -> DataFrame:
 
 def estimate_and_downscale(fuel: DataFrame, types: DataFrame) -> DataFrame:
     """`downscale` of the standard estimate. One pass over the type lines serves both steps."""
-    lines = derive(counted_types(types), usable=f"{is_usable_count('qtde')} AND {HAS_PLACE_AND_YEAR}")
+    lines = derive(
+        counted_types(types), usable=f"{is_usable_count('qtde')} AND {HAS_PLACE_AND_YEAR}"
+    )
     sums = pivot_sums(lines, [*PLACE_YEAR, "usable"], "tipo", contagious("qtde"), TYPE_COLUMNS)
     totals = materialize(sums)
     all_lines = unpivot_present(totals, STATE_YEAR, "tipo", "qtde", TYPE_COLUMNS)

@@ -67,7 +67,7 @@ def run_cleaning(spark: SparkSession, fuel_path: str, type_path: str, output_dir
 
 
 def clean_municipal_tallies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total both tallies per municipality under unified spellings, and account for all other lines."""
+    """Total both tallies per municipality under unified spellings, and account for the rest."""
     paths = FUEL.path(data_dir), TYPES.path(data_dir)
     return run_cleaning(spark, *paths, scratch_folder(spark, "cleaning"))
 

@@ -1,4 +1,4 @@
-"""Monthly releases of the estimate, each with the revisions and editions known by the month's end."""
+"""Monthly releases of the estimate, each with the revisions and editions known by then."""
 
 from collections.abc import Collection
 
@@ -62,7 +62,9 @@ def publish_releases(
 
     with scratch_scope():
         new = monthly_estimates(fuel, types, revisions, editions, due)
-        preceding = table.read({one for one, later in zip(months, months[1:]) if later in due} - due)
+        preceding = table.read(
+            {one for one, later in zip(months, months[1:]) if later in due} - due
+        )
         compared = _with_previous(new.unionByName(preceding.select(*new.columns)), months)
         releases = materialize(compared.where(_is_in(due)))
         if reopened := due & set(released):
@@ -95,7 +97,9 @@ def publish_fleet_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_releases(spark, *paths, scratch_folder(spark, "releases"))
 
 
-def _monthly_type_totals(types: DataFrame, editions: DataFrame, months: Collection[int]) -> DataFrame:
+def _monthly_type_totals(
+    types: DataFrame, editions: DataFrame, months: Collection[int]
+) -> DataFrame:
     """Each issue of a state-year is totalled once, and holds until the month of the next issue."""
     lines = types.unionByName(editions, allowMissingColumns=True)
     # An edition without any kept type still replaces its predecessor, so other types stay as null.

@@ -95,7 +95,8 @@ class StoredTable:
         """Add `rows`. `MOST_ADDITIONS` additions to a part are merged, and so are as many mergers.
 
         So a row is rewritten only a few times, and a merger costs about as much as what was added
-        since the last of its size. `condense` can replace the merged rows by fewer that say the same.
+        since the last of its size. `condense` can replace the merged rows by fewer that say the
+        same.
         """
         self.replace(rows, parts=(), batch=batch)
         for level in count():
@@ -126,7 +127,9 @@ class StoredTable:
     def _commit(self, added: list[str], superseded: list[str], batch: int = -1) -> None:
         latest = self._latest()
         folders = sorted({*latest.folders, *added} - set(superseded))
-        commit = _Commit(latest.version + 1, max(batch, latest.batch), self.schema, self.part, folders)
+        commit = _Commit(
+            latest.version + 1, max(batch, latest.batch), self.schema, self.part, folders
+        )
         self._record(commit.version).create_atomically(json.dumps(vars(commit)))
 
     def _folders_of(self, write: str) -> list[str]:

@@ -44,7 +44,9 @@ def test_edition_changes_follow_only_the_latest_edition(run):
 
 
 def test_an_edition_reaches_other_states_through_the_factor(run):
-    types = [line(t, n, uf=uf) for uf in ("SUL", "NORTE") for t, n in [("AUTOMOVEL", 0), ("ONIBUS", 10)]]
+    types = [
+        line(t, n, uf=uf) for uf in ("SUL", "NORTE") for t, n in [("AUTOMOVEL", 0), ("ONIBUS", 10)]
+    ]
     editions = [(*line("AUTOMOVEL", 0), JANUARY), (*line("ONIBUS", 30), JANUARY)]
     result = run("edition_impact", [line("DIESEL", 40)], types, editions=editions)
     expected = [("SUL", "onibus", 20.0, 30.0, 10.0), ("NORTE", "onibus", 20.0, 10.0, -10.0)]
@@ -52,7 +54,9 @@ def test_an_edition_reaches_other_states_through_the_factor(run):
 
 
 def test_factor_without_each_state(run):
-    fuel = [line("DIESEL", n, ano, uf=uf) for ano in (2020, 2021) for uf, n in [("S", 30), ("N", 10)]]
+    fuel = [
+        line("DIESEL", n, ano, uf=uf) for ano in (2020, 2021) for uf, n in [("S", 30), ("N", 10)]
+    ]
     types = [line("ONIBUS", 10, 2020, uf="S"), line("ONIBUS", 10, 2020, uf="N")]
     types += [line("ONIBUS", None, 2021, uf="S"), line("ONIBUS", 5, 2021, uf="N")]
     expected = [
@@ -66,8 +70,12 @@ def test_factor_without_each_state(run):
 
 def test_two_edits_suggest_a_type_and_three_do_not(run):
     # The typos are made up for the test.
-    types = [line("Onibus", 2), line("Onibus", None), line("ONIB", 3), line("ONI", 4), line(None, 5)]
-    expected = [("Onibus", 2, 2.0, 0, "ONIBUS"), ("ONIB", 1, 3.0, 2, "ONIBUS"), ("ONI", 1, 4.0, 3, None)]
+    types = [
+        line("Onibus", 2), line("Onibus", None), line("ONIB", 3), line("ONI", 4), line(None, 5)
+    ]
+    expected = [
+        ("Onibus", 2, 2.0, 0, "ONIBUS"), ("ONIB", 1, 3.0, 2, "ONIBUS"), ("ONI", 1, 4.0, 3, None)
+    ]
     assert_same_rows(run("match_unknown_type_labels", types=[*types, line("ONIBUS", 1)]), expected)
 
 
@@ -88,14 +96,18 @@ def test_a_revision_changes_only_its_years_cells(run):
 
 def test_a_late_revision_counts_from_its_arrival_and_only_if_it_wins(run):
     fuel = [line("DIESEL", 1), line("DIESEL", 100, municipio="B")]
-    feed = [revision(5, 2), revision(4, 3, received=FEBRUARY), revision(6, 200, "B", received=FEBRUARY)]
+    feed = [
+        revision(5, 2), revision(4, 3, received=FEBRUARY), revision(6, 200, "B", received=FEBRUARY)
+    ]
     result = run("fuel_totals_as_of", fuel, revisions=feed).select("as_of", "quantidade")
     assert_same_rows(result, [("2025-01", 102.0), ("2025-02", 202.0)])
 
 
 def test_exactly_half_is_enough_to_hold_half(run):
     fuel = [line("DIESEL", count, municipio=str(n)) for n, count in enumerate([1, 1, 2, 4, 0, -5])]
-    assert_same_rows(run("fleet_concentration", fuel), [("2020", "Diesel", 4, 8.0, 1.5, 20 / 64, 1)])
+    assert_same_rows(
+        run("fleet_concentration", fuel), [("2020", "Diesel", 4, 8.0, 1.5, 20 / 64, 1)]
+    )
 
 
 def test_growth_of_one_municipality_is_a_shift_in_weight(run):
@@ -118,7 +130,9 @@ def test_a_skipped_year_ends_a_spell_and_a_tie_goes_by_name(run):
 def test_skipped_and_blank_years_lie_on_the_straight_line(run):
     counts = {2017: 0, 2018: None, 2020: 10, 2021: None}
     result = run("fill_missing_years", types=[line("ONIBUS", n, ano) for ano, n in counts.items()])
-    expected = [("2017", 0.0, False), ("2018", 10 / 3, True), ("2019", 20 / 3, True), ("2020", 10.0, False)]
+    expected = [
+        ("2017", 0.0, False), ("2018", 10 / 3, True), ("2019", 20 / 3, True), ("2020", 10.0, False)
+    ]
     assert_same_rows(result.select("ano", "qtde", "filled"), expected)
 
 
@@ -159,7 +173,9 @@ def test_each_line_gets_its_first_fate(run):
 
 def test_exactly_double_or_half_raises_no_alert(run):
     feed = [revision(n, count) for n, count in enumerate([20, 20.5, 5, 4.5, None])]
-    feed += [revision(5, 10, withdrawn=True), revision(6, 9, "ZERO"), revision(7, 9, "NEW"), feed[1]]
+    feed += [
+        revision(5, 10, withdrawn=True), revision(6, 9, "ZERO"), revision(7, 9, "NEW"), feed[1]
+    ]
     fuel = [line("DIESEL", 4), line("DIESEL", 6), line("DIESEL", 0, municipio="ZERO")]
     result = run("stream_revision_alerts", fuel, revisions=feed).select("revision_id", "reason")
     assert_same_rows(result, [(1, "rise"), (3, "fall"), (4, "blank"), (5, "withdrawn")])
@@ -167,6 +183,8 @@ def test_exactly_double_or_half_raises_no_alert(run):
 
 def test_exactly_a_day_is_not_late(run):
     later = FEBRUARY + timedelta(microseconds=1)
-    feed = [revision(1, 1, received=FEBRUARY), *[revision(2, 1, withdrawn=True, received=later)] * 2]
+    feed = [
+        revision(1, 1, received=FEBRUARY), *[revision(2, 1, withdrawn=True, received=later)] * 2
+    ]
     result = run("stream_revision_activity", revisions=feed)
     assert_same_rows(result, [(date(2025, 1, 31), "SUL", 2, 1, 1, later)])

@@ -88,8 +88,12 @@ def test_a_supplied_factor_overrides_a_voided_year_and_may_not_repeat(spark):
     years = "2019", "2020", "2021", None
     lines = [("SUL", "A", t, 5, ano) for ano in years for t in ("AUTOMOVEL", "ONIBUS")]
     types = frame(spark, TYPES.schema, [*lines, ("NORTE", "B", "ONIBUS", None, "2020")])
-    fuel, factors = frame(spark, FUEL.schema, []), [("2020", 0.5), ("2021", nan), (None, 3), ("1999", 1)]
-    buses = estimate_with_factors(fuel, types, frame(spark, FACTORS, factors)).where("tipo = 'onibus'")
+    fuel, factors = frame(spark, FUEL.schema, []), [
+        ("2020", 0.5), ("2021", nan), (None, 3), ("1999", 1)
+    ]
+    buses = estimate_with_factors(
+        fuel, types, frame(spark, FACTORS, factors)
+    ).where("tipo = 'onibus'")
     expected = [("2019", None, None), ("2020", 0.5, 2.0), ("2021", None, None), (None, 3.0, 15.0)]
     assert_same_rows(buses.select("ano", "factor", "qtde"), expected)
     with pytest.raises(ValueError, match="2020 more than once"):

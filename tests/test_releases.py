@@ -18,7 +18,9 @@ def test_releases_match_the_estimate_of_each_months_knowledge(spark, data_dir, t
     tables = {table: read_rows(table, data_dir) for table in (FUEL, TYPES, REVISIONS, EDITIONS)}
     expected, previous = [], {}
     for month in sorted({f"{row[-1]:%Y-%m}" for row in tables[REVISIONS] + tables[EDITIONS]}):
-        known = {t: [r for r in tables[t] if f"{r[-1]:%Y-%m}" <= month] for t in (REVISIONS, EDITIONS)}
+        known = {
+            t: [r for r in tables[t] if f"{r[-1]:%Y-%m}" <= month] for t in (REVISIONS, EDITIONS)
+        }
         folder = write_data_folder(tmp_path / month, tables | known)
         revised = defined_rows("merge_fuel_revisions", folder).select(FUEL.columns)
         write_rows(FUEL.path(folder), FUEL, as_tuples(revised))

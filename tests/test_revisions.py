@@ -36,7 +36,9 @@ def test_stopped_merge_changes_nothing_and_can_be_repeated(spark, awkward_dir, t
 def test_a_revision_in_every_year_leaves_the_published_files_untouched(spark, table):
     before = set(table.published.read().inputFiles())
     feed = [(n, "SUL", "NOVA", "DIESEL", 5, str(n), False, START, START) for n in range(2013, 2025)]
-    assert len(table.merge(frame(spark, REVISIONS.schema, feed))) == 1 < len(table.published.parts())
+    assert len(
+        table.merge(frame(spark, REVISIONS.schema, feed))
+    ) == 1 < len(table.published.parts())
     assert set(table.published.read().inputFiles()) == before
     assert not table.published.unused_folders()
     assert table.revised.read().count() == len(feed)

@@ -77,7 +77,9 @@ def test_records_survive_every_buffer_boundary():
     records = ["uf,municipio", 'SUL,"SÃO\n""X""\r\n,"', "", '"\n\n",🚗']
     data = "".join(f"{record}\n" for record in records).encode()
     for size in range(1, len(data) + 1):
-        assert sum((part.to_pylist() for part in split_records(io.BytesIO(data), size)), []) == records
+        assert sum(
+            (part.to_pylist() for part in split_records(io.BytesIO(data), size)), []
+        ) == records
 
 
 @pytest.mark.usefixtures("as_if_large")

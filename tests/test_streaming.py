@@ -139,7 +139,9 @@ def test_totals_have_the_range_of_doubles(spark, inbox, tmp_path):
 @pytest.mark.parametrize(
     "name", ["stream_revised_totals", "stream_revision_alerts", "stream_revision_bursts"]
 )
-def test_later_batches_use_only_the_parts_that_they_touch(spark, inbox, tmp_path, monkeypatch, name):
+def test_later_batches_use_only_the_parts_that_they_touch(
+    spark, inbox, tmp_path, monkeypatch, name
+):
     monkeypatch.setattr("fleetmix.sources.stored.ROWS_PER_PART", 10)
     monkeypatch.setattr("fleetmix.sources.stored.MOST_ADDITIONS", 3)
     times = [START + timedelta(minutes=minute) for minute in (0, 60, 200, 30)]
@@ -163,7 +165,9 @@ def test_later_batches_use_only_the_parts_that_they_touch(spark, inbox, tmp_path
     for path in [Path(FUEL.path(folder)), *(p for p in others if "subtotals" not in p.parts)]:
         path.write_bytes(b"corrupted on purpose")
     assert_same_rows(deliver_and_run(feed[1:]), expected)
-    assert others == {p for p in (tmp_path / "out").rglob("*.parquet") if p.parent.name not in in_use}
+    assert others == {
+        p for p in (tmp_path / "out").rglob("*.parquet") if p.parent.name not in in_use
+    }
 
 
 def test_late_revision_unites_two_bursts_across_a_month_end(inbox, tmp_path):
@@ -204,7 +208,9 @@ def test_workbooks_count_once_however_late_and_bad_ones_are_reported(spark, tmp_
 
 def test_a_running_watch_reports_an_empty_file_when_it_arrives(spark, tmp_path):
     (tmp_path / "types").mkdir()
-    job = tallies.start_type_totals(spark, f"{tmp_path}/types", f"{tmp_path}/out", "100 milliseconds")
+    job = tallies.start_type_totals(
+        spark, f"{tmp_path}/types", f"{tmp_path}/out", "100 milliseconds"
+    )
     try:
         job.query.processAllAvailable()
         (tmp_path / "types" / "_empty").touch()
