@@ -8,6 +8,7 @@ tells it from the rest.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from fleetmix.llm.batches import Columns, annotate, arrow_schema, record_batch, resized
-from fleetmix.llm.ngrams import GAP, Letters
+from fleetmix.llm.ngrams import GAP, Section, folded_sections
 from fleetmix.llm.training import sample_per_label
 from fleetmix.operators.lineage import materialize
 from fleetmix.sources.paths import scratch_scope
@@ -102,12 +103,23 @@ def identify_language(
 
 def presence_vectors(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A unit row per text whose inner products are the kernel, and the bucket of each column."""
-    letters = Letters.of(texts)
-    buckets = np.stack([letters.buckets(n + 1, _BUCKET_BITS) for n in range(LONGEST_NGRAM)])
-    buckets[0, letters.data == GAP] = _BUCKETS
+    parts = (_unit_vectors(s.rows, _ngram_buckets(s), len(texts)) for s in folded_sections(texts))
+    return reduce(_united, parts)
+
+
+def _ngram_buckets(section: Section) -> np.ndarray:
+    buckets = np.stack([section.buckets(n + 1, _BUCKET_BITS) for n in range(LONGEST_NGRAM)])
+    buckets[0, section.data == GAP] = _BUCKETS
     for n in range(1, LONGEST_NGRAM):
-        buckets[n, letters.overruns(n + 1)] = _BUCKETS
-    return _unit_vectors(letters.rows, buckets, len(texts))
+        buckets[n, section.overruns(n + 1)] = _BUCKETS
+    return buckets
+
+
+def _united(*parts: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The presence vectors of texts, from those of their sections."""
+    vectors, buckets = map(np.hstack, zip(*parts))
+    rows, columns = np.nonzero(vectors)
+    return _unit_vectors(rows, buckets[columns], len(vectors))
 
 
 def _unit_vectors(

@@ -1,5 +1,6 @@
 """Hashed character n-grams of a batch of texts. Characters are counted in bytes of UTF-8."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,13 +11,14 @@ from fleetmix.llm.arrays import from_binary, odd_constants, row_numbers
 from fleetmix.llm.words import eight_byte_loads
 
 GAP = ord(" ")
+SECTION_BYTES = 2**19
 
 
 @dataclass(frozen=True)
-class Letters:
-    """Texts in lower case, where each run of ASCII white space and punctuation is one `GAP`.
+class Section:
+    """A run of folded text from one gap to another, with the `rows` that its bytes belong to.
 
-    Every text starts and ends with a gap. `rows` tells the text of each byte.
+    `bounds` are those of all the batch's texts, counted from the section's start.
     """
 
     data: np.ndarray
@@ -24,18 +26,6 @@ class Letters:
     rows: np.ndarray
     loads: np.ndarray
 
-    @classmethod
-    def of(cls, texts: pa.Array) -> "Letters":
-        """Fold texts. A null text is empty."""
-        lowered = pc.utf8_lower(texts.cast(pa.string()).fill_null(""))
-        raw, bounds = from_binary(pc.binary_join_element_wise("", lowered, "", " "))
-        folding = bytes(b if b >= 0x80 or chr(b).isalnum() else GAP for b in range(256))
-        data = np.frombuffer(raw.tobytes().translate(folding), np.uint8)
-        is_repeat = (data == GAP) & (np.roll(data, 1) == GAP)
-        is_repeat[bounds[:-1]] = False
-        data, bounds = data[~is_repeat], bounds - np.searchsorted(np.flatnonzero(is_repeat), bounds)
-        return cls(data, bounds, row_numbers(bounds), eight_byte_loads(data).copy())
-
     def buckets(self, n: int, bits: int) -> np.ndarray:
         """For each position, which of 2^`bits` buckets holds the `n` bytes from there (n <= 8)."""
         hashes = self.loads & np.uint64(2 ** (8 * n) - 1)
@@ -46,4 +36,28 @@ class Letters:
     def overruns(self, n: int) -> np.ndarray:
         """The positions whose `n` bytes reach beyond their text."""
         positions = self.bounds[1:, None] - np.arange(1, n)
-        return positions[positions >= self.bounds[:-1, None]]
+        firsts = self.bounds[:-1, None].clip(0)
+        return positions[(positions >= firsts) & (positions < len(self.data))]
+
+
+def folded_sections(texts: pa.Array) -> Iterator[Section]:
+    """Texts in lower case, with one `GAP` for each run of ASCII white space and punctuation.
+
+    Every text starts and ends with a gap, and a null text is empty. Sections have about
+    `SECTION_BYTES`, which bounds the memory that the n-grams of a very long text take.
+    """
+    lowered = pc.utf8_lower(texts.cast(pa.string()).fill_null(""))
+    raw, bounds = from_binary(pc.binary_join_element_wise("", lowered, "", " "))
+    folding = bytes(b if b >= 0x80 or chr(b).isalnum() else GAP for b in range(256))
+    data = np.frombuffer(raw.tobytes().translate(folding), np.uint8)
+    is_repeat = (data == GAP) & (np.roll(data, 1) == GAP)
+    is_repeat[bounds[:-1]] = False
+    data, bounds = data[~is_repeat], bounds - np.searchsorted(np.flatnonzero(is_repeat), bounds)
+
+    start, searchable, loads = 0, data.tobytes(), eight_byte_loads(data)
+    while start < len(data):
+        last = searchable.index(GAP, min(start + SECTION_BYTES, len(data) - 1))
+        own, own_bounds = slice(start, last + 1), bounds - start
+        rows = row_numbers(own_bounds.clip(0, last + 1 - start))
+        yield Section(data[own], own_bounds, rows, loads[own].copy())
+        start = last if last < len(data) - 1 else len(data)

@@ -25,15 +25,15 @@ from fleetmix.llm.batches import (
     record_batch,
     resized,
 )
-from fleetmix.llm.ngrams import GAP, Letters
+from fleetmix.llm.ngrams import GAP, folded_sections
 from fleetmix.llm.softmax import BagClassifier, Bags, train_bag_classifier
 from fleetmix.llm.training import sample_per_label
-from fleetmix.llm.words import Words
+from fleetmix.llm.words import span_hashes
 from fleetmix.operators.joins import lookup
 from fleetmix.operators.lineage import measure
 from fleetmix.sources.paths import scratch_scope
 
-SHORTEST_NGRAM, LONGEST_NGRAM = 3, 7
+LONGEST_NGRAM = 7
 
 _BUCKET_BITS = 22
 _BUCKETS = 2**_BUCKET_BITS
@@ -103,22 +103,18 @@ def score_toxicity(
 
 
 def subwords(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The text and bucket of every word, then of its n-grams of each length, with its two ends."""
-    letters = Letters.of(texts)
-    is_letter = letters.data != GAP
-    edges = np.flatnonzero(np.diff(is_letter)) + 1
-    starts, ends = edges[::2], edges[1::2]
-    words = Words(
-        letters.data, letters.bounds, starts, ends, np.searchsorted(starts, letters.bounds)
-    )
-    yield letters.rows[starts], (words.hashes() >> np.uint64(64 - _BUCKET_BITS)).view(np.int64)
-
-    within_word = np.ones(len(is_letter), bool)
-    for n in range(3, LONGEST_NGRAM + 1):
-        within_word &= np.roll(is_letter, 2 - n)
-        if n >= SHORTEST_NGRAM:
+    """The texts and buckets of all words, and of their n-grams from 3 on, counting both gaps."""
+    for section in folded_sections(texts):
+        is_letter = section.data != GAP
+        starts, ends = (np.flatnonzero(np.diff(is_letter)) + 1).reshape(-1, 2).T
+        whole_words = span_hashes(section.data, starts, ends) >> np.uint64(64 - _BUCKET_BITS)
+        yield section.rows[starts], whole_words.view(np.int64)
+
+        within_word = np.ones(len(is_letter), bool)
+        for n in range(3, LONGEST_NGRAM + 1):
+            within_word &= np.roll(is_letter, 2 - n)
             positions = np.flatnonzero(within_word)
-            yield letters.rows.take(positions), letters.buckets(n, _BUCKET_BITS).take(positions)
+            yield section.rows.take(positions), section.buckets(n, _BUCKET_BITS).take(positions)
 
 
 def bags_of(texts: pa.Array, vocabulary: np.ndarray) -> Bags:
@@ -145,8 +141,8 @@ def _telling_subwords(examples: DataFrame, clean: int, toxic: int, max_entries:
     def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, _BUCKETS), np.int32)
         for batch in resized(batches, "text", _BATCH_BYTES):
-            cells = np.sort(np.concatenate([r * _BUCKETS + b for r, b in subwords(batch["text"])]))
-            rows, buckets = np.divmod(cells[changes(cells)], _BUCKETS)
+            cells = [_distinct(rows * _BUCKETS + own) for rows, own in subwords(batch["text"])]
+            rows, buckets = np.divmod(_distinct(np.concatenate(cells)), _BUCKETS)
             classes = batch["toxic"].to_numpy()[rows]
             np.add.at(counts.ravel(), classes * _BUCKETS + buckets, np.int32(1))
         seen = np.flatnonzero(counts.any(axis=0))
@@ -163,6 +159,11 @@ def _telling_subwords(examples: DataFrame, clean: int, toxic: int, max_entries:
     return np.sort(buckets[best[fits & (evidence[best] >= _LEAST_EVIDENCE)]])
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    ordered = np.sort(values)
+    return ordered[changes(ordered)]
+
+
 def _g_statistic(present: np.ndarray, class_sizes: np.ndarray) -> np.ndarray:
     """Per row, how far the numbers of texts with and without a subword depend on their class."""
     observed = np.stack([present, class_sizes - present])

@@ -48,18 +48,8 @@ class Words:
         return np.diff(self.bounds)
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word. Its first and last eight bytes cover most words."""
-        lengths = self.ends - self.starts
-        loads = eight_byte_loads(self.data)
-        excess_bits = (np.maximum(_LOAD - lengths, 0) * 8).astype(np.uint64)
-        heads = loads[self.starts] << excess_bits
-        tails = loads[np.maximum(self.ends - _LOAD, self.starts)] << excess_bits
-        long = np.flatnonzero(lengths > 2 * _LOAD)
-        view, spans = self.data.data, zip(self.starts[long].tolist(), self.ends[long].tolist())
-        tails[long] = np.fromiter(
-            (xxhash.xxh3_64_intdigest(view[a:b]) for a, b in spans), np.uint64
-        )
-        return scramble((scramble(heads) ^ lengths.astype(np.uint64)) + tails)
+        """A 64-bit hash of each word."""
+        return span_hashes(self.data, self.starts, self.ends)
 
     def text_between(self, first: int, end: int) -> bytes:
         """The text from word `first` to the word before `end`, as it was written."""
@@ -77,6 +67,18 @@ def eight_byte_loads(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data), "<u8", padded, strides=(1,))
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of bytes. Its first and last eight bytes cover most words."""
+    lengths, loads = ends - starts, eight_byte_loads(data)
+    excess_bits = (np.maximum(_LOAD - lengths, 0) * 8).astype(np.uint64)
+    heads = loads[starts] << excess_bits
+    tails = loads[np.maximum(ends - _LOAD, starts)] << excess_bits
+    long, view = np.flatnonzero(lengths > 2 * _LOAD), data.data
+    spans = (view[start:end] for start, end in zip(starts[long].tolist(), ends[long].tolist()))
+    tails[long] = np.fromiter(map(xxhash.xxh3_64_intdigest, spans), np.uint64)
+    return scramble((scramble(heads) ^ lengths.astype(np.uint64)) + tails)
+
+
 def shingle_hashes(
     hashes: np.ndarray, bounds: np.ndarray, length: int
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -11,7 +12,7 @@ import pytest
 from fleetmix.llm import queries
 from fleetmix.llm.language import fit_language_model, identify_language, presence_vectors
 from fleetmix.llm.tables import DOCUMENTS, LABELS
-from fleetmix.llm.toxicity import fit_toxicity_model, score_toxicity
+from fleetmix.llm.toxicity import fit_toxicity_model, score_toxicity, subwords
 from fleetmix.llm.training import sample_per_label
 from tests.llm.support import SYLLABLES, docs_frame, prose, rows_frame, words, write_corpus
 from tests.support.compare import as_tuples, assert_same_rows
@@ -40,6 +41,18 @@ def test_kernel_counts_shared_ngrams_of_all_lengths():
     np.testing.assert_allclose(vectors @ vectors.T, expected, atol=1e-6)
 
 
+@pytest.mark.parametrize("section_bytes", [1, 7, 300])
+def test_sections_do_not_change_a_texts_features(monkeypatch, section_bytes):
+    def features():
+        pairs = Counter(pair for found in subwords(texts) for pair in zip(*found))
+        return pairs, *(part.tolist() for part in presence_vectors(texts))
+
+    texts = pa.array([prose(random.Random(1), 200, "bb"), None, "a", "", "x" * 40, "b, c"])
+    whole = features()
+    monkeypatch.setattr("fleetmix.llm.ngrams.SECTION_BYTES", section_bytes)
+    assert features() == whole
+
+
 def test_languages_of_new_odd_and_very_long_texts(spark):
     rng = random.Random(6)
     examples = [(prose(rng, rng.randint(5, 80), lang), lang) for lang in [*SYLLABLES] * 60]

@@ -48,7 +48,7 @@ MARKUP = {
     "<p><b>open<br><p>next</i></span>": "open\nnext",
     "<script>'</p>x'</script><style>p{}</style><!-- <p>x -->1 < 2": "1 < 2",
     "one<svg><text>x</text></svg>!": "one!",
-    "<header><h1>Title</h1></header><ul><li>one<li>two</ul><button>Like</button>": "Title\none\ntwo",
+    "<header><h1>Title</h1></header><ul><li>one<li>two</ul><button>x</button>": "Title\none\ntwo",
     f"<p>&#{'9' * 5000};&#{'0' * 5000}65;": "�A",
 }
 
