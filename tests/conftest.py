@@ -32,6 +32,11 @@ def spark() -> Iterator[SparkSession]:
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        # The default manager starts a process for every rename on a local disk.
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing."
+            "FileSystemBasedCheckpointFileManager"
+        ),
         # Results must not depend on the session's zone, so the tests run far from UTC.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }

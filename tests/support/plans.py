@@ -3,6 +3,7 @@
 import re
 
 from pyspark.sql import DataFrame
+from pyspark.util import PythonEvalType
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -15,4 +16,5 @@ def assert_scalable(rows: DataFrame) -> None:
     """The plan has no all-pairs join, no row-at-a-time Python and no window over everything."""
     plan = plan_of(rows)
     assert not re.findall("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+    assert not re.findall(rf"\[pythonUDF.*\], {PythonEvalType.SQL_ARROW_BATCHED_UDF}\b", plan)
     assert "SinglePartition" not in plan or "Window" not in plan
