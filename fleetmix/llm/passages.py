@@ -1,9 +1,9 @@
 """Removing passages that repeat earlier documents, with sharded Aho-Corasick automata.
 
 `recurring` confirms which phrases recur and sends each to the documents in which it can occur.
-Here, every shard of documents compiles the phrases sent to it into an automaton, and streams all its
-documents through it. No automaton holds the whole corpus's phrases, and no document meets more than
-one automaton, so the work stays proportional to the corpus.
+Here, every shard of documents compiles the phrases sent to it into an automaton, and streams all
+its documents through it. No automaton holds the whole corpus's phrases, and no document meets more
+than one automaton, so the work stays proportional to the corpus.
 """
 
 import ahocorasick
@@ -16,7 +16,6 @@ from pyspark.sql.types import StructType
 from fleetmix.llm.batches import Columns, map_batches, other_columns, packed, unpacked
 from fleetmix.llm.recurring import recurring_phrases
 from fleetmix.llm.words import Words
-from fleetmix.operators.joins import lookup
 
 _ADDED = (
     "text string, n_words bigint, n_removed bigint, "
@@ -40,7 +39,8 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 50) -> DataFra
     added = StructType.fromDDL(_ADDED)
     others = other_columns(docs.columns, added.names)
     rows = docs.select(docs["doc_id"].cast("bigint"), "text", packed(others).alias("others"))
-    shards = lookup(rows, recurring_phrases(rows.drop("others"), window_words), ["doc_id"])
+    phrases = recurring_phrases(rows, window_words)
+    shards = rows.join(phrases.hint("merge"), "doc_id", "left")
     schema = StructType([rows.schema["others"], *added])
     cleaned = map_batches(shards, lambda b: [b["others"], *_clean_shard(b, window_words)], schema)
     return cleaned.select(*unpacked("others", others), *added.names)

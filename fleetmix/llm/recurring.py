@@ -28,50 +28,33 @@ from fleetmix.llm.arrays import (
 )
 from fleetmix.llm.batches import Columns, map_batches
 from fleetmix.llm.words import Words
-from fleetmix.operators.joins import lookup
-from fleetmix.operators.lineage import Measured, discard, keep, materialize, measure
+from fleetmix.operators.joins import shuffled_lookup
+from fleetmix.operators.lineage import discard, keep, materialize, measure
 from fleetmix.sources.paths import scratch_scope
 
 # A span is the `windows` consecutive windows from word `start` on.
 _SPAN = "doc_id bigint, start int, windows int, digest bigint"
 
 
-def recurring_phrases(docs: DataFrame, window_words: int) -> Measured:
+def recurring_phrases(docs: DataFrame, window_words: int) -> DataFrame:
     """Per `doc_id`, `phrases` of earlier documents whose occurrences cover all that it repeats.
 
     A phrase is one window, as `origin_id` and `phrase`. Documents that repeat nothing have no row.
     """
     docs = docs.select("doc_id", "text").dropna()
-    with scratch_scope():
-        needs = _needed_windows(docs, window_words)
-        asked = needs.groupBy(needs["origin_id"].alias("doc_id")).agg(
-            *exprs(starts="collect_set(start)")
-        )
-        phrases = map_batches(
-            lookup(docs, asked, ["doc_id"], "inner"),
-            lambda batch: _cut_phrases(batch, window_words),
-            "origin_id bigint, start int, phrase string",
-        )
-        routed = lookup(needs, phrases, ["origin_id", "start"], "inner").groupBy("doc_id")
-        result = measure(routed.agg(*exprs(phrases="collect_list(struct(origin_id, phrase))")))
-        keep(result.frame)
-    return result
-
-
-def _needed_windows(docs: DataFrame, window_words: int) -> DataFrame:
-    """The `origin_id` and `start` of enough windows to cover each `doc_id`'s repeated passages."""
     with scratch_scope():
         stretches = _stretches_with_shared_anchor(docs, window_words)
         first_stretches = materialize(_first_copies(stretches))
-        contested = first_stretches.select("first.*").where("varied").groupBy("doc_id")
-        spans = contested.agg(*exprs(spans="collect_list(struct(start, windows))"))
-        holders = lookup(docs, spans, ["doc_id"], "inner")
-        windows = materialize(map_batches(holders, lambda b: _cut_windows(b, window_words), _SPAN))
-
+        origins = _origins(docs, first_stretches)
+        windows = materialize(map_batches(origins, lambda b: _cut_windows(b, window_words), _SPAN))
         copies = _later_copies(stretches, first_stretches).unionByName(
             _later_copies(windows, _first_copies(windows))
         )
-        return keep(materialize(_covering_windows(_passages(copies), window_words)))
+        needs = keep(materialize(_covering_windows(_passages(copies), window_words)))
+        phrases = measure(_phrase_texts(origins, needs, window_words))
+        keep(phrases.frame)
+    routed = shuffled_lookup(needs, phrases, ["origin_id", "start"], "inner")
+    return routed.groupBy("doc_id").agg(*exprs(phrases="collect_list(struct(origin_id, phrase))"))
 
 
 def _stretches_with_shared_anchor(docs: DataFrame, window_words: int) -> DataFrame:
@@ -81,7 +64,7 @@ def _stretches_with_shared_anchor(docs: DataFrame, window_words: int) -> DataFra
     anchors = stretches.groupBy("anchor").agg(
         *exprs(shared="min(doc_id) < max(doc_id)", varied="min(digest) < max(digest)")
     )
-    shared = lookup(stretches, anchors.where("shared").drop("shared"), ["anchor"], "inner")
+    shared = shuffled_lookup(stretches, anchors.where("shared").drop("shared"), ["anchor"], "inner")
     result = materialize(shared.drop("anchor"))
     discard(stretches)
     return result
@@ -94,12 +77,19 @@ def _first_copies(spans: DataFrame) -> DataFrame:
     )
 
 
+def _origins(docs: DataFrame, first_stretches: DataFrame) -> DataFrame:
+    """The documents that are first to hold a stretch, with the `spans` of those that are varied."""
+    varied = exprs(spans="collect_list(struct(start, windows)) FILTER (WHERE varied)")
+    spans = first_stretches.select("first.*").groupBy("doc_id").agg(*varied)
+    return materialize(docs.join(spans.hint("merge"), "doc_id"))
+
+
 def _later_copies(spans: DataFrame, first_copies: DataFrame) -> DataFrame:
     """Spans that an earlier document holds, by their `start` there and the `shift` to their own."""
     recurring = first_copies.where("first.doc_id < last_id").select(
         "digest", *exprs(origin_id="first.doc_id", origin_start="first.start")
     )
-    later = lookup(spans, recurring, ["digest"], "inner").where("origin_id < doc_id")
+    later = shuffled_lookup(spans, recurring, ["digest"], "inner").where("origin_id < doc_id")
     places = exprs(shift="start - origin_start", start="origin_start", end="origin_start + windows")
     return later.select("doc_id", "origin_id", *places)
 
@@ -122,6 +112,15 @@ def _covering_windows(passages: DataFrame, window_words: int) -> DataFrame:
     return passages.select("doc_id", "origin_id", *exprs(start=starts)).distinct()
 
 
+def _phrase_texts(origins: DataFrame, needs: DataFrame, window_words: int) -> DataFrame:
+    asked = needs.groupBy(*exprs(doc_id="origin_id")).agg(*exprs(starts="collect_set(start)"))
+    return map_batches(
+        origins.drop("spans").join(asked.hint("merge"), "doc_id"),
+        lambda batch: _cut_phrases(batch, window_words),
+        "origin_id bigint, start int, phrase string",
+    )
+
+
 def _cut_stretches(batch: pa.RecordBatch, window_words: int) -> Columns:
     words = Words.of(batch["text"])
     hashes = words.hashes()
