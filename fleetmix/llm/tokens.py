@@ -1,6 +1,7 @@
 """Token ids for batches of texts, from a tokenizer file of the `tokenizers` library."""
 
 import os
+from collections.abc import Iterable
 from itertools import chain
 from pathlib import Path
 
@@ -15,9 +16,13 @@ from fleetmix.llm.arrays import bounds_of, from_binary, ranges, to_binary
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _MOST_REMEMBERED = 1_000_000
-_WORDS_PER_CALL = 500
+_WORDS_PER_CALL = 50
+_WORDS_PER_GATHER = 2**14
 _PUNCTUATION = ".,"
 
+# Latin, Greek and Cyrillic letters, which every version of Unicode classes alike.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x500))))
+
 
 def read_tokenizer(path: str | None = None) -> str:
     """The content of a tokenizer file; by default of `DEFAULT_TOKENIZER` in `$TOKENIZER_DIR`."""
@@ -36,70 +41,98 @@ class BatchTokenizer:
         self._tokenizer = tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        vocabulary = tokenizer.get_vocab()
-        added = {at: token.content for at, token in tokenizer.get_added_tokens_decoder().items()}
-        self.id_type = np.min_scalar_type(max(vocabulary.values()))
-        self._by_word = _splits_at_word_ends(tokenizer)
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._token_bytes[list(added)] = [len(content.encode()) for content in added.values()]
-        self._forget()
+        self._memory = _WordMemory(tokenizer) if _splits_at_word_ends(tokenizer) else None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, and their bounds. A null text has none."""
-        if not self._by_word:
-            return self._encode_whole(texts.fill_null("").to_pylist())
+        """The ids of all texts, as unsigned integers, and their bounds. A null text has none."""
+        if not self._memory:
+            return _encode(self._tokenizer, texts.fill_null("").to_pylist())
         data, bounds = from_binary(texts)
         cuts = _word_cuts(data, bounds)
         words = to_binary(data, cuts).dictionary_encode()
-        places = self._remember(words.dictionary)[words.indices.to_numpy()]
-        starts = self._bounds[places]
-        lengths = self._bounds[places + 1] - starts
-        return self._ids[ranges(starts, lengths)], bounds_of(lengths)[np.searchsorted(cuts, bounds)]
-
-    def _encode_whole(self, inputs: list, pretokenized: bool = False) -> tuple[np.ndarray, np.ndarray]:
-        ids = [
-            self._tokenizer.encode_batch_fast([one], pretokenized, add_special_tokens=False)[0].ids
-            for one in inputs
-        ]
-        return np.fromiter(chain.from_iterable(ids), self.id_type), bounds_of(list(map(len, ids)))
-
-    def _remember(self, words: pa.Array) -> np.ndarray:
-        """The places of distinct words among those remembered, after encoding the new ones."""
+        places = self._memory.places_of(words.dictionary).take(words.indices.to_numpy())
+        ids, word_bounds = self._memory.ids_at(places)
+        return ids, word_bounds[np.searchsorted(cuts, bounds)]
+
+
+class _WordMemory:
+    """The ids of the words seen so far. It starts afresh when it is full."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer, self._merger = tokenizer, Tokenizer(tokenizer.model)
+        spell = tokenizer.pre_tokenizer.pre_tokenize_str
+        self._spelling = {ord(character): spell(character)[0][0] for character in f" {_LETTERS}"}
+        vocabulary, added = tokenizer.get_vocab(), tokenizer.get_added_tokens_decoder()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._token_bytes[list(added)] = [len(token.content.encode()) for token in added.values()]
+        self._forget()
+
+    def places_of(self, words: pa.Array) -> np.ndarray:
+        """Where each of some distinct words is kept, after encoding the new ones."""
         if len(self._words) > _MOST_REMEMBERED:
             self._forget()
-        places = np.full(len(words), -1)
+        places = np.full(len(words), -1, np.int32)
         found = pc.index_in(self._words, words)
         places[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-
-        listed = new.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        calls = [listed[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL)]
-        ids, _ = self._encode_whole(calls, pretokenized=True)
-        ends = np.searchsorted(bounds_of(self._token_bytes[ids]), from_binary(new)[1][1:])
-        self._words = pa.concat_arrays([self._words, new])
-        self._bounds = np.concatenate([self._bounds, len(self._ids) + ends])
-        self._ids = np.concatenate([self._ids, ids])
+        new = np.flatnonzero(places < 0)
+        texts = words.take(new).cast(pa.large_string())
+        is_plain = np.asarray(pc.match_substring_regex(texts, f"^ [{_LETTERS}]+$"))
+        for kind in (True, False):
+            chosen = is_plain == kind
+            places[new[chosen]] = len(self._words) + np.arange(chosen.sum())
+            self._add(texts.filter(chosen), plain=kind)
         return places
 
+    def ids_at(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words at these places, and their bounds."""
+        lengths, parts = np.diff(self._bounds).take(places), [self._ids[:0]]
+        for at in range(0, len(places), _WORDS_PER_GATHER):
+            some = slice(at, at + _WORDS_PER_GATHER)
+            parts.append(self._ids.take(ranges(self._bounds.take(places[some]), lengths[some])))
+        return np.concatenate(parts), bounds_of(lengths)
+
+    def _add(self, words: pa.Array, plain: bool) -> None:
+        """A plain word, a space and letters, needs no splitting: runs of them are only merged."""
+        listed, (_, bounds) = words.to_numpy(zero_copy_only=False).tolist(), from_binary(words)
+        runs = [listed[at : at + _WORDS_PER_CALL] for at in range(0, len(words), _WORDS_PER_CALL)]
+        if plain:
+            ids, _ = _encode(self._merger, ["".join(run).translate(self._spelling) for run in runs])
+        else:
+            ids, _ = _encode(self._tokenizer, runs, pretokenized=True)
+        token_bounds = bounds_of(self._token_bytes[ids])
+        ends = np.searchsorted(token_bounds, bounds[1:])
+        if plain and not np.array_equal(token_bounds.take(ends, mode="clip"), bounds[1:]):
+            return self._add(words, plain=False)
+        self._words = pa.concat_arrays([self._words, words.cast(self._words.type)])
+        self._bounds = np.concatenate([self._bounds, len(self._ids) + ends])
+        self._ids = np.concatenate([self._ids, ids.astype(self._ids.dtype)])
+
     def _forget(self) -> None:
-        self._words = pa.array([], pa.large_binary())
-        self._ids, self._bounds = np.zeros(0, self.id_type), np.zeros(1, np.int64)
+        self._words, self._bounds = pa.array([], pa.large_binary()), np.zeros(1, np.int64)
+        self._ids = np.zeros(0, np.min_scalar_type(len(self._token_bytes) - 1))
+
+
+def _encode(
+    tokenizer: Tokenizer, inputs: list, pretokenized: bool = False
+) -> tuple[np.ndarray, np.ndarray]:
+    calls = (
+        tokenizer.encode_batch_fast([one], pretokenized, add_special_tokens=False) for one in inputs
+    )
+    ids = [encoding.ids for (encoding,) in calls]
+    return np.fromiter(chain.from_iterable(ids), np.uint32), bounds_of(list(map(len, ids)))
 
 
 def _splits_at_word_ends(tokenizer: Tokenizer) -> bool:
     splitter = tokenizer.pre_tokenizer
-    spans_words = (
-        token.lstrip or token.rstrip or token.single_word or set(token.content) & set(f" {_PUNCTUATION}")
-        for token in tokenizer.get_added_tokens_decoder().values()
-    )
+    added = tokenizer.get_added_tokens_decoder().values()
     return (
         isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
         and tokenizer.normalizer is None
-        and not any(spans_words)
+        and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+        and not any(t.content.isalpha() or {*t.content} & {" ", *_PUNCTUATION} for t in added)
     )
 
 
@@ -124,7 +157,7 @@ def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_cut)
 
 
-def _endings(characters) -> np.ndarray:
+def _endings(characters: Iterable[str]) -> np.ndarray:
     """For each pair of bytes, whether one of the characters ends like that in UTF-8."""
     table = np.zeros((256, 256), bool)
     for *before, last in map(str.encode, characters):
