@@ -15,6 +15,12 @@ OUTPUTS = {
     "ingest-fuel {fuel_dir}": "fuel_lines_csv",
     "ingest-types {type_dir}": "type_totals.csv",
     "ingest-new-fuel {fuel_dir}": "fuel_ledger/commits",
+    "ingest-new-types {type_dir}": "growing_type_totals/commits",
+    "ingest-type-export {types}": "type_lines/year=2020",
+    "clean {fuel} {types}": "quarantine/year=2020",
+    "estimate-with-factors {fuel} {types} {factors}": "fleet_estimate.csv",
+    "sync {fuel_dir} {type_dir}": "fleet_estimate.csv",
+    "release {fuel} {types} {feed} {editions}": "fleet_release_2025-02.csv",
     "estimate {fuel} {types}": "fleet_estimate.csv",
     "from-workbooks {fuel_dir} {type_dir}": "fleet_estimate.csv",
     "refresh {fuel} {types} {editions}": "fleet_estimate/commits",
@@ -33,10 +39,13 @@ OUTPUTS = {
 
 
 @pytest.fixture(scope="module")
-def inputs(spark, awkward_dir):
+def inputs(spark, awkward_dir, tmp_path_factory):
+    factors = tmp_path_factory.mktemp("factors") / "factors.csv"
+    factors.write_text("ano,fator_correcao_frota\n2020,1.05\n2021,NA\n")
     tables = {"fuel": FUEL, "types": TYPES, "editions": EDITIONS, "feed": REVISIONS}
     return {name: table.path(awkward_dir) for name, table in tables.items()} | {
         "data_dir": awkward_dir,
+        "factors": factors,
         "fuel_dir": fuel_folder(spark, awkward_dir),
         "type_dir": type_folder(spark, awkward_dir),
     }
