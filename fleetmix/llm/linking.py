@@ -1,11 +1,12 @@
 """Finding the connected components of a pairwise test within groups of any size.
 
-Members have a `group`, an `id` and a `weight` in bytes. Their `payload` is looked up by `id`. Groups
-are cut into blocks of bounded weight, and a task compares two blocks at most. It returns just enough
+Members have a `group`, an `id`, the `payload` that is tested, and its `weight` in bytes. Groups are
+cut into blocks of bounded weight, and a task compares two blocks at most. It returns just enough
 links to connect what it found, never the pairs themselves.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,12 +16,13 @@ from fleetmix.functions.sql import derive, exprs
 from fleetmix.llm.batches import arrow_schema, record_batch
 from fleetmix.operators.components import connected_components
 from fleetmix.operators.joins import lookup
-from fleetmix.operators.lineage import materialize, measure
+from fleetmix.operators.lineage import Measured, measure
 from fleetmix.operators.partitioning import spread
 
 LINKS = "node bigint, root bigint"
 BLOCK_ROWS = 1024
-BLOCK_BYTES = 2**23
+BLOCK_BYTES = 2**22
+LINKS_PER_TASK = 2**18
 
 # About one member in this many of a block also sits in all other blocks of its group.
 _ROWS_PER_PIVOT = 64
@@ -29,7 +31,7 @@ _ROWS_PER_PIVOT = 64
 PairTest = Callable[[pa.Array, pa.Array], np.ndarray]
 
 
-def components_within(members: DataFrame, payloads: DataFrame, test: PairTest) -> DataFrame:
+def components_within(members: DataFrame, test: PairTest) -> Measured:
     """Each linked `node` with its component's smallest id as `root`. Roots have no row.
 
     Blocks are first compared with themselves. A few pivots that all blocks share join a large group
@@ -40,23 +42,23 @@ def components_within(members: DataFrame, payloads: DataFrame, test: PairTest) -
     sized = lookup(members, groups, ["group"], "inner")
     is_pivot = f"pmod(xxhash64(id, 'pivot'), blocks * {_ROWS_PER_PIVOT}) = 0"
     places = f"explode(IF({is_pivot}, sequence(0, blocks - 1), array({_block_of('blocks')})))"
-    seats = derive(derive(sized, across=places), down="across", root="id", asks="true", answers="true")
-    components = connected_components(_compare(seats, payloads, test), "node", "root")
+    seats = derive(
+        derive(sized, across=places), down="across", root="id", asks="true", answers="true"
+    )
+    components = connect(measure(_compare(seats, test)))
     if (groups.metrics["most"] or 0) <= 1:
         return components
-    return complete_components(components, sized.where("blocks > 1"), payloads, test)
+    return complete_components(components, sized.where("blocks > 1"), test)
 
 
-def complete_components(
-    components: DataFrame, members: DataFrame, payloads: DataFrame, test: PairTest
-) -> DataFrame:
+def complete_components(components: Measured, members: DataFrame, test: PairTest) -> Measured:
     """Extend `components` by all links within groups that they do not account for yet.
 
     Pairs within one component cannot add anything. So only the members outside of their group's
     largest component are compared, block by block, with the whole group.
     """
-    placed = lookup(members, components.withColumnRenamed("node", "id"), ["id"])
-    rooted = materialize(placed.select("group", "id", "weight", *exprs(root="coalesce(root, id)")))
+    placed = lookup(members, components.select("node AS id", "root"), ["id"])
+    rooted = placed.select("group", "id", "payload", "weight", *exprs(root="coalesce(root, id)"))
     parts = rooted.groupBy("group", "root").agg(*exprs(weight=f"sum({_load()})"))
     totals = parts.groupBy("group").agg(
         *exprs(
@@ -74,10 +76,27 @@ def complete_components(
     asking = derive(asking, across=_block_of("outside_blocks"), down=_every("blocks"))
     answering = derive(rows, asks="false", answers="true")
     answering = derive(answering, across=_every("outside_blocks"), down=_block_of("blocks"))
-    links = measure(_compare(asking.unionByName(answering), payloads, test))
-    if not links.rows:
-        return components
-    return connected_components(components.unionByName(links.frame), "node", "root")
+    links = measure(_compare(asking.unionByName(answering), test))
+    return connect(components, links) if links.rows else components
+
+
+def connect(*tables: Measured) -> Measured:
+    """The components of tables of links, as each `node` with its `root`.
+
+    Every task first contracts a bounded share of the links to stars, which leaves the distributed
+    passes little to do.
+    """
+    schema = arrow_schema(LINKS)
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ends = [np.stack([batch["node"], batch["root"]]) for batch in batches]
+        ids = np.hstack([np.zeros((2, 0), np.int64), *ends]).ravel()
+        yield record_batch(spanning_links(ids, *np.split(np.arange(len(ids)), 2)), schema)
+
+    links = reduce(DataFrame.unionByName, (table.frame for table in tables))
+    tasks = sum(table.rows for table in tables) // LINKS_PER_TASK + 1
+    stars = links.repartition(tasks).mapInArrow(contract, LINKS)
+    return measure(stars if tasks == 1 else connected_components(stars, "node", "root"))
 
 
 def spanning_links(ids: np.ndarray, one: np.ndarray, other: np.ndarray) -> list[np.ndarray]:
@@ -94,8 +113,8 @@ def spanning_links(ids: np.ndarray, one: np.ndarray, other: np.ndarray) -> list[
     return [nodes[linked], nodes[roots[linked]]]
 
 
-def _compare(seats: DataFrame, payloads: DataFrame, test: PairTest) -> DataFrame:
-    """In each tile (`group`, `across`, `down`), test the rows that ask against those that answer."""
+def _compare(seats: DataFrame, test: PairTest) -> DataFrame:
+    """In each tile (`group`, `across`, `down`), test rows that ask against those that answer."""
     schema, tile = arrow_schema(LINKS), ["group", "across", "down"]
 
     def compare_tile(rows: pa.Table) -> pa.Table:
@@ -105,8 +124,8 @@ def _compare(seats: DataFrame, payloads: DataFrame, test: PairTest) -> DataFrame
         links = spanning_links(rows["root"].to_numpy(), asking[one], answering[other])
         return pa.table(record_batch(links, schema))
 
-    filled = lookup(payloads, seats.select(*tile, "id", "root", "asks", "answers"), ["id"], "inner")
-    return spread(filled, *tile).groupBy(*tile).applyInArrow(compare_tile, LINKS)
+    tiles = spread(seats.select(*tile, "root", "payload", "asks", "answers"), *tile)
+    return tiles.groupBy(*tile).applyInArrow(compare_tile, LINKS)
 
 
 def _load() -> str:

@@ -14,13 +14,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from fleetmix.functions.sql import exprs, listed
+from fleetmix.functions.sql import derive, exprs, listed
 from fleetmix.llm.arrays import changes, from_binary, odd_constants, run_minima, scramble
 from fleetmix.llm.batches import arrow_schema, record_batch
-from fleetmix.llm.linking import LINKS, complete_components, spanning_links
-from fleetmix.operators.components import connected_components
-from fleetmix.operators.joins import lookup
-from fleetmix.operators.lineage import measure
+from fleetmix.llm.linking import LINKS, complete_components, connect, spanning_links
+from fleetmix.operators.joins import shuffled_lookup
+from fleetmix.operators.lineage import Measured, measure
 
 # Signatures may agree this many standard deviations less than the threshold and stay candidates.
 _TOLERANCE = 5
@@ -60,7 +59,7 @@ class Forest:
         return scramble(minima).astype(np.uint8)
 
     def candidates(self, paths: np.ndarray, regions: np.ndarray) -> Iterator[np.ndarray]:
-        """Pairs of positions, as two rows, among signatures that are sorted within their regions."""
+        """Pairs of positions, as two rows, among signatures sorted within their regions."""
         differ = paths[1:] != paths[:-1]
         common = np.where(differ.any(axis=1), differ.argmax(axis=1), self.width)
         common[regions[1:] != regions[:-1]] = 0
@@ -90,22 +89,21 @@ class Forest:
         return from_binary(signatures)[0].reshape(-1, self.width)
 
 
-def candidate_families(signed: DataFrame, forest: Forest) -> DataFrame:
+def candidate_families(signed: DataFrame, forest: Forest) -> Measured:
     """The connected components of the plausible candidates among rows of `id` and `signature`.
 
     Where a crowded region still spans several components, its other pairs are checked too. So the
     adaptive depth saves work, and loses no pair that shares a region.
     """
     signed = signed.select("id", "signature")
-    members = measure(_shared_regions(signed, forest), largest="max(size)")
-    entries = members.frame.join(signed, "id")
-    families = connected_components(_neighbour_links(entries, forest), "node", "root")
-    if (members.metrics["largest"] or 0) <= forest.leaf_size:
+    shared = _shared_regions(signed, forest).join(signed.hint("merge"), "id")
+    entries = measure(shared, largest="max(size)")
+    families = connect(measure(_neighbour_links(entries.frame, forest)))
+    if (entries.metrics["largest"] or 0) <= forest.leaf_size:
         return families
-    crowded = members.frame.where(f"size > {forest.leaf_size}")
-    grouped = crowded.select("id", *exprs(group="region", weight=f"{forest.width}L"))
-    payloads = signed.toDF("id", "payload")
-    return complete_components(families, grouped, payloads, forest.plausible_pairs)
+    crowded = entries.frame.where(f"size > {forest.leaf_size}")
+    members = derive(crowded, group="region", payload="signature", weight=f"{forest.width}L")
+    return complete_components(families, members, forest.plausible_pairs)
 
 
 def _shared_regions(signed: DataFrame, forest: Forest) -> DataFrame:
@@ -116,7 +114,7 @@ def _shared_regions(signed: DataFrame, forest: Forest) -> DataFrame:
     )
     entries = signed.selectExpr("id", f"posexplode(array({listed(prefixes)})) AS (tree, region)")
     sizes = entries.groupBy("region").agg(*exprs(size="count(*)"))
-    return lookup(entries, sizes.where("size > 1"), ["region"], "inner")
+    return shuffled_lookup(entries, sizes.where("size > 1"), ["region"], "inner")
 
 
 def _neighbour_links(entries: DataFrame, forest: Forest) -> DataFrame:

@@ -16,25 +16,24 @@ from fleetmix.llm.batches import Columns, map_batches, packed, unpacked
 from fleetmix.llm.linking import components_within
 from fleetmix.llm.lsh_forest import Forest, candidate_families
 from fleetmix.llm.words import shingle_sets
-from fleetmix.operators.joins import lookup
+from fleetmix.operators.joins import join_on, lookup
 from fleetmix.operators.lineage import keep, materialize, measure
 from fleetmix.sources.paths import scratch_scope
 
 _SIGNED = "id bigint, n_shingles bigint, digest binary, signature binary"
-_BYTES_PER_SHINGLE = 8
 _SHINGLES_AT_ONCE = 4096
 
 
 def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Per row: `doc_id`, `n_shingles`, the smallest `component_id` that links reach, and `kept`.
 
-    A document's set is its distinct runs of `shingle_words` words, with A-Z in lower case; a shorter
-    text is one shingle. Two documents are linked if their intersection is at least `percent` of
-    their union. No link is false, and `Forest` states the small chance of missing one. `kept` marks
-    the smallest id of each component.
+    A document's set is its distinct runs of `shingle_words` words, with A-Z in lower case; a
+    shorter text is one shingle. Two documents are linked if their intersection is at least
+    `percent` of their union. No link is false, and `Forest` states the small chance of missing one.
+    `kept` marks the smallest id of each component.
 
-    A null or blank text has no shingles and is linked with nothing. So is a row without an id, which
-    is kept. Repeated rows get the same result.
+    A null or blank text has no shingles and is linked with nothing. So is a row without an id,
+    which is kept. Repeated rows get the same result.
     """
     if not 0 < percent <= 100 or shingle_words < 1:
         raise ValueError("percent must be from 1 to 100, and shingle_words at least 1")
@@ -49,26 +48,26 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int
 
     with scratch_scope():
         signed = materialize(map_batches(texts, lambda b: _sign(b, shingle_words, forest), _SIGNED))
-        comparable = signed.where("n_shingles > 0 AND id IS NOT NULL")
-        copies = measure(_equal_sets(comparable))
-        distinct = materialize(lookup(comparable, copies, ["id"], "anti").dropDuplicates(["id"]))
-        members = _family_members(distinct, candidate_families(distinct, forest))
-        components = components_within(members, texts.toDF("id", "payload"), similar)
-
-        rows = lookup(signed.select("id", "n_shingles"), copies, ["id"])
-        nodes = materialize(derive(rows, node="coalesce(original, id)"))
-        grouped = derive(lookup(nodes, components, ["node"]), component_id="coalesce(root, node)")
+        comparable = "n_shingles > 0 AND id IS NOT NULL"
+        sets = materialize(_distinct_sets(signed.where(comparable)))
+        members = _family_members(texts, candidate_families(sets, forest).frame)
+        components = components_within(members, similar)
+
+        rooted = lookup(sets, components.select("node AS id", "root"), ["id"])
+        roots = derive(rooted, root="coalesce(root, id)").where("root < last_id")
+        rows = lookup(signed.drop("signature"), roots.select("digest", "root"), ["digest"])
+        grouped = derive(rows, component_id=f"IF({comparable}, coalesce(root, id), id)")
         columns = "id AS doc_id", "n_shingles", "component_id", "id <=> component_id AS kept"
         return keep(materialize(grouped.selectExpr(*columns)))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """The rows that `group_near_duplicates` keeps, with all their columns. Repeated rows stay once."""
+    """The rows that `group_near_duplicates` keeps, with all columns. Repeated rows stay once."""
     groups = group_near_duplicates(docs, shingle_words, percent).groupBy("doc_id")
     verdicts = groups.agg(*exprs(kept="bool_or(kept)", copies="count(*)"))
     special = measure(verdicts.where("NOT kept OR copies > 1"), repeated="count_if(kept)")
     rows = docs.select("doc_id", packed(docs.columns).alias("row"))
-    kept = lookup(rows, special.select("doc_id"), ["doc_id"], "anti")
+    kept = join_on(rows, special.frame.select("doc_id").hint("merge"), ["doc_id"], "anti")
     if special.metrics["repeated"]:
         repeated = lookup(rows, special.frame.where("kept").select("doc_id"), ["doc_id"], "semi")
         kept = kept.union(repeated.distinct())
@@ -111,15 +110,15 @@ def _sign(batch: pa.RecordBatch, shingle_words: int, forest: Forest) -> Columns:
     return batch["id"], np.diff(bounds), digests, cells
 
 
-def _equal_sets(signed: DataFrame) -> DataFrame:
-    """Each `id` whose set also has a smaller id, with the smallest as its `original`."""
-    sets = signed.groupBy("digest").agg(*exprs(original="min(id)", last="max(id)"))
-    shared = sets.where("original < last").drop("last")
-    copies = lookup(signed.select("id", "digest"), shared, ["digest"], "inner")
-    return copies.where("original < id").groupBy("id").agg(*exprs(original="min(original)"))
+def _distinct_sets(signed: DataFrame) -> DataFrame:
+    """Each set once, under the smallest `id` that has it, and with the largest as `last_id`."""
+    alike = {column: f"any_value({column})" for column in ("n_shingles", "signature")}
+    return signed.groupBy("digest").agg(*exprs(id="min(id)", last_id="max(id)", **alike))
 
 
-def _family_members(signed: DataFrame, families: DataFrame) -> DataFrame:
-    members = families.select(*exprs(id="explode(array(node, root))", group="root")).distinct()
-    weights = signed.select("id", *exprs(weight=f"n_shingles * {_BYTES_PER_SHINGLE}"))
-    return materialize(members.join(weights, "id"))
+def _family_members(texts: DataFrame, families: DataFrame) -> DataFrame:
+    """The texts that have candidates. No others are read again."""
+    ends = derive(families, id="explode(array(node, root))")
+    members = ends.groupBy("id").agg(*exprs(group="min(root)"))
+    own = texts.toDF("id", "payload").join(members.hint("merge"), "id").dropDuplicates(["id"])
+    return materialize(derive(own, weight="bigint(octet_length(payload))"))
