@@ -4,8 +4,8 @@ Each tree cuts the space along its own random directions into leaves of bounded
 compared only with the others in its leaves. So the work per point does not grow with their number.
 Spark makes the upper cuts, until a cell fits in a task, and the task makes the rest.
 
-All distances are true ones. With the defaults, about 97 in 100 peers are among the true nearest
-if points are spread evenly over nine dimensions, and more if they are clustered.
+All distances are true ones. With the defaults, over 95 in 100 peers are among the true nearest
+if 20,000 points are spread evenly over nine dimensions, and more if they are clustered.
 """
 
 from collections.abc import Iterator, Sequence
