@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmix.functions.sql import listed
-from fleetmix.operators.lineage import Measured, measure
+from fleetmix.operators.key_filter import split_candidates
+from fleetmix.operators.lineage import Measured, materialize, measure
 from fleetmix.operators.partitioning import shuffle_tasks
 
 MAX_HOT_KEYS = 10_000
 
+_NEVER = "false"
 _HOT_KEY_SAMPLE = 0.01
 _FEWEST_SAMPLED_IF_HOT = 10
 _HASH_BYTES_PER_TASK = 64 * 2**20
@@ -30,15 +32,30 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame | Measured, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame | Measured,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    sparse: bool = False,
 ) -> DataFrame:
     """`join_on` for many, possibly skewed `rows` and a `table` with a few rows per key.
 
     The table is measured first. Within the session's broadcast threshold it is broadcast, and
     `rows` are not shuffled. Beyond it this is `shuffled_lookup`.
+
+    `sparse` says that most rows have no match. Unless the table is small even uncompressed, just a
+    filter of its keys is then broadcast, and only the rows that pass it are shuffled.
     """
     measured = table if isinstance(table, Measured) else measure(table)
-    if measured.bytes <= _COMPRESSION * _broadcast_threshold(rows.sparkSession):
+    threshold = _broadcast_threshold(rows.sparkSession)
+    if sparse and measured.bytes > threshold:
+        candidates, unmatched = split_candidates(rows, measured, keys)
+        joined = shuffled_lookup(materialize(candidates), measured, keys, how)
+        if how in ("inner", "semi"):
+            return joined
+        return joined.unionByName(unmatched, allowMissingColumns=True)
+    if measured.bytes <= _COMPRESSION * threshold:
         return join_on(rows, F.broadcast(measured.frame), keys, how)
     return shuffled_lookup(rows, measured, keys, how)
 
@@ -56,15 +73,20 @@ def shuffled_lookup(
     measured = table if isinstance(table, Measured) else measure(table)
     fits_in_tasks = measured.bytes <= shuffle_tasks(spark) * _HASH_BYTES_PER_TASK
     shuffled = measured.frame.hint("shuffle_hash" if fits_in_tasks else "merge")
-    key_hash = f"xxhash64({listed(keys)})"
-    hot = _hot_values(rows, key_hash)
-    if not hot:
+    is_hot = has_hot_key(rows, keys)
+    if is_hot == _NEVER:
         return join_on(rows, shuffled, keys, how)
-    is_hot = f"{key_hash} IN ({listed(f'{value}L' for value in hot)})"
     in_place = join_on(rows.where(is_hot), F.broadcast(measured.frame.where(is_hot)), keys, how)
     return in_place.union(join_on(rows.where(f"NOT {is_hot}"), shuffled, keys, how))
 
 
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> str:
+    """Whether a row's key is one that holds too many of `rows` for one task; never null."""
+    key_hash = f"xxhash64({listed(keys)})"
+    hot = _hot_values(rows, key_hash)
+    return f"{key_hash} IN ({listed(f'{value}L' for value in hot)})" if hot else _NEVER
+
+
 def _hot_values(rows: DataFrame, key: str) -> list[int]:
     """The values that a sample puts above half of a task's fair share: `MAX_HOT_KEYS` at most."""
     one_in = min(2 * shuffle_tasks(rows.sparkSession), MAX_HOT_KEYS)

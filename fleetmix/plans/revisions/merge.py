@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetmix.functions.counts import finite, strict_sum
 from fleetmix.functions.sql import derive, exprs
-from fleetmix.operators.joins import lookup
+from fleetmix.operators.joins import has_hot_key, lookup
 from fleetmix.operators.lineage import discard, measure
+from fleetmix.operators.totals import totals_in_parts
 from fleetmix.sources.paths import scratch_folder
 from fleetmix.sources.stored import StoredTable, hashed_parts
 from fleetmix.sources.tables import FUEL, REVISIONS
@@ -20,9 +21,16 @@ _COUNTS_SCHEMA = "ano string, uf string, municipio string, combustivel string, q
 _REVISED_SCHEMA = f"{_COUNTS_SCHEMA}, revision_id bigint, revised_at timestamp, withdrawn boolean"
 
 
-def key_totals(fuel: DataFrame) -> DataFrame:
-    """The published count of each key: the sum of its lines, or null if one of them is blank."""
-    return fuel.groupBy(*FUEL_KEY).agg(*exprs(quantidade=strict_sum("quantidade")))
+def key_totals(fuel: DataFrame, lines: int | None = None) -> DataFrame:
+    """The published count of each key: the sum of its lines, or null if one of them is blank.
+
+    Given the number of `lines`, the counts come gathered in their `hashed_parts` by municipality.
+    """
+    total = {"quantidade": strict_sum("quantidade")}
+    if lines is None:
+        return fuel.groupBy(*FUEL_KEY).agg(*exprs(**total))
+    hot = has_hot_key(fuel, PLACE)
+    return totals_in_parts(fuel, FUEL_KEY, total, together=PLACE, size=lines, hot=hot)
 
 
 def published_counts(fuel: DataFrame, revisions: DataFrame) -> DataFrame:
@@ -40,8 +48,9 @@ def stored_key_totals(folder: str, fuel: DataFrame) -> StoredTable:
     """`key_totals` in small parts by municipality. `fuel` is read only if the table is missing."""
     spark = fuel.sparkSession
     if not StoredTable(spark, folder, _COUNTS_SCHEMA).exists():
-        parts = hashed_parts(PLACE, fuel.count())
-        StoredTable(spark, folder, _COUNTS_SCHEMA, parts).replace(key_totals(fuel))
+        lines = fuel.count()
+        table = StoredTable(spark, folder, _COUNTS_SCHEMA, hashed_parts(PLACE, lines))
+        table.replace(key_totals(fuel, lines), gathered=True)
     return StoredTable.open(spark, folder)
 
 
@@ -78,7 +87,8 @@ class StoredTally:
     def read(self, parts: Collection[int] | None = None) -> DataFrame:
         """The live keys of all or some parts, each with the revision that last set it, if any."""
         in_force = measure(winners(self.revised.read(parts)))
-        untouched = lookup(self.published.read(parts), in_force.select(*FUEL_KEY), FUEL_KEY, "anti")
+        published, revised = self.published.read(parts), in_force.select(*FUEL_KEY)
+        untouched = lookup(published, revised, FUEL_KEY, "anti", sparse=True)
         restated = in_force.frame.where("NOT withdrawn").select(*untouched.columns, "revision_id")
         return derive(untouched, revision_id="bigint(NULL)").union(restated)
 

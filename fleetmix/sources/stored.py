@@ -25,9 +25,14 @@ ROWS_PER_PART = 2**17
 MOST_PARTS = 2**14
 
 
+def part_count(rows: int) -> int:
+    """The number of `hashed_parts` for about so many `rows`."""
+    return min(rows // ROWS_PER_PART + 1, MOST_PARTS)
+
+
 def hashed_parts(keys: Collection[str], rows: int) -> str:
     """A division of about so many `rows` into small parts, with equal `keys` in the same part."""
-    return f"int(pmod(xxhash64({', '.join(keys)}), {min(rows // ROWS_PER_PART + 1, MOST_PARTS)}))"
+    return f"int(pmod(xxhash64({', '.join(keys)}), {part_count(rows)}))"
 
 
 @dataclass
@@ -81,10 +86,19 @@ class StoredTable:
         return self._read(_among(self._latest().folders, parts))
 
     def replace(
-        self, rows: DataFrame, parts: Collection[int] | None = None, batch: int = -1
+        self,
+        rows: DataFrame,
+        parts: Collection[int] | None = None,
+        batch: int = -1,
+        *,
+        gathered: bool = False,
     ) -> None:
-        """Put `rows` in place of the given parts, or of the whole table."""
-        self._commit(self._write(rows), _among(self._latest().folders, parts), batch)
+        """Put `rows` in place of the given parts, or of the whole table.
+
+        Rows that are `gathered`, with each part in one task already, are not shuffled again.
+        """
+        written = self._write(rows, gathered=gathered)
+        self._commit(written, _among(self._latest().folders, parts), batch)
 
     def append(
         self,
@@ -115,10 +129,10 @@ class StoredTable:
     def _read(self, folders: list[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*(f"{self.folder}/{f}" for f in folders))
 
-    def _write(self, rows: DataFrame, level: int = 0) -> list[str]:
+    def _write(self, rows: DataFrame, level: int = 0, gathered: bool = False) -> list[str]:
         write = f"{uuid.uuid4().hex}-{level}"
         divided = rows.selectExpr(*StructType.fromDDL(self.schema).names, f"{self.part} AS part")
-        if self.part not in (SINGLE_PART, YEAR_PART):
+        if not gathered and self.part not in (SINGLE_PART, YEAR_PART):
             # There can be many such parts, and every task would write a small file to each.
             divided = divided.hint("rebalance", "part")
         divided.write.parquet(f"{self.folder}/data/{write}", partitionBy="part")
