@@ -56,7 +56,7 @@ def start_activity(
 
 def alerts_for(revisions: DataFrame, counts: DataFrame) -> DataFrame:
     """The revisions that withdraw, blank or drastically change a positive count in `counts`."""
-    revised = lookup(counts, revisions.select(*FUEL_KEY).distinct(), FUEL_KEY, "semi")
+    revised = lookup(counts, revisions.select(*FUEL_KEY).distinct(), FUEL_KEY, "semi", sparse=True)
     published = revised.withColumnRenamed("quantidade", "published")
     stated = derive(revisions, quantidade=f"IF(withdrawn, NULL, {finite('quantidade')})")
     reason = f"""CASE WHEN withdrawn THEN 'withdrawn'

@@ -79,3 +79,7 @@ def test_a_large_municipality_is_stored_without_meeting_in_one_task(spark, tmp_p
 
 def test_merge_shuffles_the_tally_once(shuffles_per_line):
     assert shuffles_per_line("merge_fuel_revisions") < 1.25
+
+
+def test_alerts_shuffle_the_tally_once(shuffles_per_line):
+    assert shuffles_per_line("stream_revision_alerts") < 1.25
