@@ -83,3 +83,7 @@ def test_merge_shuffles_the_tally_once(shuffles_per_line):
 
 def test_alerts_shuffle_the_tally_once(shuffles_per_line):
     assert shuffles_per_line("stream_revision_alerts") < 1.25
+
+
+def test_revised_totals_shuffle_the_tally_once(shuffles_per_line):
+    assert shuffles_per_line("stream_revised_totals") < 1.25
