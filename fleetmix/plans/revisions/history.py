@@ -90,7 +90,7 @@ def monthly_totals(
 def impact_on_estimate(fuel: DataFrame, types: DataFrame, revisions: DataFrame) -> DataFrame:
     """The cells of the estimate that differ once the revisions are applied."""
     in_force = measure(winners(revisions))
-    published = lookup(fuel, in_force.select(*FUEL_KEY, "revision_id"), FUEL_KEY)
+    published = lookup(fuel, in_force.select(*FUEL_KEY, "revision_id"), FUEL_KEY, sparse=True)
     restated = in_force.frame.where("NOT withdrawn").select(*published.columns)
     lines = derive(published, edit="IF(revision_id IS NULL, 'kept', 'removed')").union(
         derive(restated, edit="'added'")

@@ -87,3 +87,7 @@ def test_alerts_shuffle_the_tally_once(shuffles_per_line):
 
 def test_revised_totals_shuffle_the_tally_once(shuffles_per_line):
     assert shuffles_per_line("stream_revised_totals") < 1.25
+
+
+def test_impact_leaves_unrevised_lines_unshuffled(shuffles_per_line):
+    assert shuffles_per_line("revision_impact") < 0.25
