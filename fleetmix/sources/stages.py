@@ -1,6 +1,7 @@
 """Stages: typed Parquet tables, divided by year, that one job leaves for the next."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,9 @@ from fleetmix.functions.sql import derive, listed, one_of
 from fleetmix.sources.paths import output_folder
 
 OTHER_YEARS = -1
+YEARS_AT_ONCE = 32
+
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 # `ano` is free text, so it stays in the files and folders are named after this instead. That keeps
 # its exact value and allows at most 10,001 folders. Writers sort by it, which is fast for a number.
@@ -25,10 +29,14 @@ def in_year_parts(parts: Collection[int]) -> str:
 
 
 def save_stage(rows: DataFrame, output_dir: str, name: str) -> None:
-    """Write `rows` as the stage `name`, in place of an earlier one. Nothing is shuffled."""
+    """Write `rows` as the stage `name`, in place of an earlier one. Nothing is shuffled.
+
+    A task passes each row straight to its year's file, and sorts only beyond `YEARS_AT_ONCE` years.
+    """
     writer = derive(rows, year=YEAR_PART).write.option("partitionOverwriteMode", "static")
     folder = output_folder(rows.sparkSession, output_dir, name)
-    writer.parquet(folder, mode="overwrite", partitionBy="year")
+    with _years_at_once(rows.sparkSession):
+        writer.parquet(folder, mode="overwrite", partitionBy="year")
 
 
 def load_stage(
@@ -43,3 +51,21 @@ def load_stage(
     if years is not None:
         rows = rows.where(F.col("year").isin(list(years)))
     return rows.drop("year")
+
+
+@contextmanager
+def _years_at_once(spark: SparkSession) -> Iterator[None]:
+    """By default a task has one file open, and so first sorts all its rows by year in memory."""
+    before = spark.conf.get(_OPEN_FILES, None)
+    if int(before or 0) > YEARS_AT_ONCE:
+        yield
+        return
+    # Spark starts to sort as soon as this many files are open.
+    spark.conf.set(_OPEN_FILES, YEARS_AT_ONCE + 1)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_OPEN_FILES)
+        else:
+            spark.conf.set(_OPEN_FILES, before)

@@ -4,6 +4,7 @@ import pytest
 
 from fleetmix import queries
 from fleetmix.operators.joins import join_on, lookup
+from fleetmix.plans.ingest.exports import load_both_tallies, save_both_tallies
 from fleetmix.plans.revisions.merge import stored_key_totals
 from fleetmix.sources.tables import FUEL, REVISIONS, TYPES
 from tests.support.compare import as_tuples, assert_same_rows, defined_rows
@@ -91,3 +92,13 @@ def test_revised_totals_shuffle_the_tally_once(shuffles_per_line):
 
 def test_impact_leaves_unrevised_lines_unshuffled(shuffles_per_line):
     assert shuffles_per_line("revision_impact") < 0.25
+
+
+def test_staging_holds_no_lines_in_memory_on_a_plain_session(spark, configure, tmp_path):
+    configure("spark.sql.maxConcurrentOutputFileWriters", "0")
+    fuel = made_up_fuel(spark, LINES)
+    with costs_of_work(spark) as costs:
+        save_both_tallies(fuel, fuel.toDF(*TYPES.columns), str(tmp_path))
+    assert (costs.task_memory, costs.shuffled_rows) == (0, 0)
+    assert load_both_tallies(spark, str(tmp_path), [2007]).count() == 2 * LINES / 20
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
