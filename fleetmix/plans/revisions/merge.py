@@ -35,7 +35,8 @@ def key_totals(fuel: DataFrame, lines: int | None = None) -> DataFrame:
 
 def published_counts(fuel: DataFrame, revisions: DataFrame) -> DataFrame:
     """`key_totals` of only the keys that `revisions` name. Other lines are not aggregated."""
-    return key_totals(lookup(fuel, revisions.select(*FUEL_KEY).distinct(), FUEL_KEY, "semi"))
+    revised = revisions.select(*FUEL_KEY).distinct()
+    return key_totals(lookup(fuel, revised, FUEL_KEY, "semi", sparse=True))
 
 
 def winners(revisions: DataFrame, keys: Sequence[str] = FUEL_KEY) -> DataFrame:

@@ -102,3 +102,7 @@ def test_staging_holds_no_lines_in_memory_on_a_plain_session(spark, configure, t
     assert (costs.task_memory, costs.shuffled_rows) == (0, 0)
     assert load_both_tallies(spark, str(tmp_path), [2007]).count() == 2 * LINES / 20
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_history_leaves_unrevised_lines_unshuffled(shuffles_per_line):
+    assert shuffles_per_line("revision_history") < 0.25
