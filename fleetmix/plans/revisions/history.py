@@ -70,7 +70,7 @@ def monthly_totals(
 
     first_revised = periods.frame.groupBy(*FUEL_KEY).agg(*exprs(until="min(since)"))
     restated = periods.frame.where("NOT winner.withdrawn")
-    counts = lookup(fuel, first_revised, FUEL_KEY).unionByName(
+    counts = lookup(fuel, first_revised, FUEL_KEY, sparse=True).unionByName(
         restated.select(*FUEL_KEY, "since", "until", "winner.quantidade"), allowMissingColumns=True
     )
     total = [*STATE_YEAR, "combustivel"]

@@ -106,3 +106,7 @@ def test_staging_holds_no_lines_in_memory_on_a_plain_session(spark, configure, t
 
 def test_history_leaves_unrevised_lines_unshuffled(shuffles_per_line):
     assert shuffles_per_line("revision_history") < 0.25
+
+
+def test_monthly_totals_leave_unrevised_lines_unshuffled(shuffles_per_line):
+    assert shuffles_per_line("fuel_totals_as_of") < 0.25
