@@ -110,3 +110,13 @@ def test_history_leaves_unrevised_lines_unshuffled(shuffles_per_line):
 
 def test_monthly_totals_leave_unrevised_lines_unshuffled(shuffles_per_line):
     assert shuffles_per_line("fuel_totals_as_of") < 0.25
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_releases_leave_unrevised_lines_unshuffled(spark, few_revised_dir):
+    with costs_of_work(spark) as costs:
+        released = as_tuples(queries.publish_fleet_releases(spark, few_revised_dir))
+    assert 0 < costs.shuffled_rows / LINES < 0.25
+    changed = as_tuples(defined_rows("revision_impact", few_revised_dir))
+    assert changed
+    assert {(*row[:4], row[5]) for row in changed} <= {row[1:6] for row in released}
