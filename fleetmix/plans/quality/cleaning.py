@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetmix.functions.calendar import is_year
 from fleetmix.functions.counts import is_blank, known_sum
 from fleetmix.functions.sql import derive, exprs, none_of, one_of, recode
-from fleetmix.operators.joins import lookup
+from fleetmix.operators.joins import has_hot_key, lookup
 from fleetmix.operators.lineage import Measured, materialize, measure
+from fleetmix.operators.totals import totals_in_parts
 from fleetmix.plans.lines import stack_tallies
 from fleetmix.plans.names.respelling import repaired_label, state_spellings
 from fleetmix.plans.names.spellings import canonical_names
@@ -40,7 +41,7 @@ def store_cleaned(fuel: DataFrame, types: DataFrame, output_dir: str) -> None:
     lines = stack_tallies(fuel, types, PLACE_YEAR)
     with scratch_scope():
         states, places, labels = _replacements(lines)
-        respelled = lookup(lines, states, ["uf"])
+        respelled = lookup(_with_hot(lines), states, ["uf"])
         respelled = derive(respelled, clean_uf="coalesce(repaired_uf, uf)")
         respelled = lookup(respelled, places, ["clean_uf", "municipio"])
         respelled = derive(
@@ -52,7 +53,7 @@ def store_cleaned(fuel: DataFrame, types: DataFrame, output_dir: str) -> None:
         )
         names = {"uf": "clean_uf", "municipio": "coalesce(canonical, municipio)"}
         clean = derive(respelled.where("status = 'clean'"), **names, label="clean_label")
-        save_stage(_totalled(clean), output_dir, CLEAN)
+        save_stage(_totalled(clean, lines.count()), output_dir, CLEAN)
         unusable = respelled.where("status != 'clean'").select(*_KEY, "vehicles")
         save_stage(unusable, output_dir, QUARANTINE)
         folder = output_folder(fuel.sparkSession, output_dir, RESPELLINGS)
@@ -62,7 +63,8 @@ def store_cleaned(fuel: DataFrame, types: DataFrame, output_dir: str) -> None:
 def run_cleaning(spark: SparkSession, fuel_path: str, type_path: str, output_dir: str) -> DataFrame:
     """Store both tallies as clean municipal totals, a quarantine, and a list of respellings."""
     store_cleaned(FUEL.load(spark, fuel_path), TYPES.load(spark, type_path), output_dir)
-    quarantined = _totalled(load_stage(spark, output_dir, QUARANTINE, QUARANTINE_SCHEMA))
+    unusable = load_stage(spark, output_dir, QUARANTINE, QUARANTINE_SCHEMA)
+    quarantined = _totalled(_with_hot(unusable), unusable.count())
     return load_stage(spark, output_dir, CLEAN, CLEAN_SCHEMA).unionByName(quarantined)
 
 
@@ -98,5 +100,12 @@ def _as_one_list(states: DataFrame, places: DataFrame, labels: DataFrame) -> Dat
     )
 
 
-def _totalled(lines: DataFrame) -> DataFrame:
-    return lines.groupBy(*_KEY).agg(*exprs(lines="count(*)", vehicles=known_sum("vehicles")))
+def _with_hot(lines: DataFrame) -> DataFrame:
+    """Mark as `hot` the lines of municipalities that have too many for one task."""
+    return derive(lines, hot=has_hot_key(lines, PLACE))
+
+
+def _totalled(lines: DataFrame, size: int) -> DataFrame:
+    totals = {"lines": "coalesce(sum(lines), 0L)", "vehicles": known_sum("vehicles")}
+    counted = derive(lines, lines="1L")
+    return totals_in_parts(counted, _KEY, totals, together=PLACE, size=size, hot="hot")

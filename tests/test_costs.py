@@ -5,6 +5,7 @@ import pytest
 from fleetmix import queries
 from fleetmix.operators.joins import join_on, lookup
 from fleetmix.plans.ingest.exports import load_both_tallies, save_both_tallies
+from fleetmix.plans.quality.cleaning import run_cleaning
 from fleetmix.plans.revisions.merge import stored_key_totals
 from fleetmix.sources.tables import FUEL, REVISIONS, TYPES
 from tests.support.compare import as_tuples, assert_same_rows, defined_rows
@@ -120,3 +121,20 @@ def test_releases_leave_unrevised_lines_unshuffled(spark, few_revised_dir):
     changed = as_tuples(defined_rows("revision_impact", few_revised_dir))
     assert changed
     assert {(*row[:4], row[5]) for row in changed} <= {row[1:6] for row in released}
+
+
+def test_cleaning_gives_a_task_no_more_lines_as_the_tallies_grow(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("fleetmix.sources.stored.ROWS_PER_PART", 1000)
+    fuel = made_up_fuel(spark, 10 * LINES, "string(id DIV 20)").where("ano < '2002'")
+    paths = str(tmp_path / "fuel"), str(tmp_path / "types")
+    fuel.write.parquet(paths[0])
+    fuel.toDF(*TYPES.columns).write.parquet(paths[1])
+    result = run_cleaning(spark, *paths, str(tmp_path / "out"))
+    assert_same_rows(
+        result.groupBy("status").sum("lines"), [("clean", LINES), ("other_label", LINES)]
+    )
+    clean = spark.read.parquet(str(tmp_path / "out" / "clean_tallies"))
+    writers = clean.selectExpr("left(_metadata.file_name, 10) AS task")
+    readers = result.selectExpr("spark_partition_id() AS task", "status").where("status != 'clean'")
+    for tasks in (writers, readers):
+        assert tasks.toPandas().task.value_counts().max() < 3500
