@@ -5,7 +5,7 @@ listed name as it is. Every file counts, whatever its name or size.
 """
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -18,6 +18,7 @@ from fleetmix.sources.paths import SharedPath, arrow_location, scratch_folder
 FILES_SCHEMA = "file_name string, content binary"
 _LISTING = pa.schema({"file_name": pa.string(), "size": pa.int64(), "modified_ns": pa.int64()})
 _FILES_PER_TASK = 16
+_BATCH_BYTES = 2**19
 
 FileReader = Callable[[str, pa.NativeFile], Iterator[pa.RecordBatch]]
 
@@ -89,7 +90,7 @@ def read_files(
     # Names are tiny, so adaptive execution must not choose the number of tasks by their size.
     tasks = shuffle_tasks(names.sparkSession)
     dealt = names.select("file_name").repartition(min(tasks, most_tasks or tasks), "file_name")
-    return dealt.mapInArrow(read, schema)
+    return dealt.mapInArrow(lambda batches: bundled(read(batches)), schema)
 
 
 def unpack_files(files: DataFrame, folder: str | None = None) -> str:
@@ -121,3 +122,17 @@ def each_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
     for batch in batches:
         for name, content in zip(batch["file_name"], batch["content"]):
             yield name.as_py(), content.as_py()
+
+
+def bundled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows with small batches joined, since handing one to Spark has a fixed cost."""
+    waiting, size = [], 0
+    for batch in batches:
+        added = batch.get_total_buffer_size()
+        if waiting and (size + added > _BATCH_BYTES or batch.schema != waiting[0].schema):
+            yield pa.concat_batches(waiting)
+            waiting, size = [], 0
+        waiting.append(batch)
+        size += added
+    if waiting:
+        yield pa.concat_batches(waiting)

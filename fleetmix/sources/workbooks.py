@@ -17,7 +17,7 @@ from fleetmix.functions.calendar import year_in
 from fleetmix.functions.counts import to_number
 from fleetmix.functions.sql import derive
 from fleetmix.functions.text import normalise_headers
-from fleetmix.sources.folders import each_file
+from fleetmix.sources.folders import bundled, each_file
 from fleetmix.sources.xlsx import Sheet, first_sheet
 
 HEADER_ROW = 1
@@ -73,7 +73,8 @@ def decode_workbooks(files: DataFrame, layout: Layout) -> DataFrame:
 
     text_columns = ", ".join(f"{column} string" for column in layout.columns)
     decoded = files.select("file_name", "content").mapInArrow(
-        decode, f"file_name string, problem string, sheet_row bigint, {text_columns}"
+        lambda batches: bundled(decode(batches)),
+        f"file_name string, problem string, sheet_row bigint, {text_columns}",
     )
     return derive(decoded, **{layout.count: to_number(layout.count)}, ano=year_in("file_name"))
 

@@ -1,5 +1,6 @@
 """Workbook decoding, CSV, stages, stored tables and scratch space."""
 
+import cProfile
 import io
 import math
 from decimal import Decimal
@@ -38,6 +39,16 @@ def test_sheet_cells_of_every_kind():
     }
 
 
+@pytest.mark.parametrize("shared", [False, True])
+def test_long_sheet_is_read_whole_with_few_python_calls_per_cell(shared):
+    lines = [("SUL", f"SÃO {n}", "Ç" * (40_000 if n == 700 else 3), n) for n in range(1, 2001)]
+    content = workbook(lines, shared)
+    with cProfile.Profile(builtins=False) as profile:
+        sheet = first_sheet(content)
+    assert sheet == {line[3]: dict(enumerate(map(str, line))) for line in lines}
+    assert sum(entry.callcount for entry in profile.getstats()) < 5 * 4 * len(lines)
+
+
 def test_damaged_workbook_is_unreadable_or_unchanged():
     # Each byte of a made-up workbook is corrupted in turn.
     content = workbook([("UF", "Qtde"), ("SUL", 3)])
