@@ -1,7 +1,15 @@
 """Spreading rows over tasks when their size says little about the work that they cause."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
+ROWS_PER_SCAN_TASK = 2**20
+
+_FEWEST_SPLITS = "spark.sql.files.minPartitionNum"
+_OPEN_COST = "spark.sql.files.openCostInBytes"
+
 
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of tasks that the session gives a shuffle."""
@@ -11,3 +19,26 @@ def shuffle_tasks(spark: SparkSession) -> int:
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by `keys` over all tasks. Adaptive execution would merge small rows into few."""
     return rows.repartition(shuffle_tasks(rows.sparkSession), *keys)
+
+
+@contextmanager
+def scanning_by_rows(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Have the block's jobs read a table of so many `rows` about `ROWS_PER_SCAN_TASK` to a task.
+
+    Spark divides files by their compressed size, and a tally line is some fifty times as large in
+    memory. A task that sorts such a share for a shuffle spills it, and so writes it twice.
+    A Parquet row group is never divided.
+    """
+    before = {key: spark.conf.get(key, None) for key in (_FEWEST_SPLITS, _OPEN_COST)}
+    usual = int(before[_FEWEST_SPLITS] or spark.sparkContext.defaultParallelism)
+    spark.conf.set(_FEWEST_SPLITS, max(rows // ROWS_PER_SCAN_TASK + 1, usual))
+    # No split is smaller than this cost, and by default it outweighs millions of lines.
+    spark.conf.set(_OPEN_COST, "1k")
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

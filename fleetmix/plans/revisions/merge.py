@@ -9,6 +9,7 @@ from fleetmix.functions.counts import finite, strict_sum
 from fleetmix.functions.sql import derive, exprs
 from fleetmix.operators.joins import has_hot_key, lookup
 from fleetmix.operators.lineage import discard, measure
+from fleetmix.operators.partitioning import scanning_by_rows
 from fleetmix.operators.totals import totals_in_parts
 from fleetmix.sources.paths import scratch_folder
 from fleetmix.sources.stored import StoredTable, hashed_parts
@@ -51,7 +52,9 @@ def stored_key_totals(folder: str, fuel: DataFrame) -> StoredTable:
     if not StoredTable(spark, folder, _COUNTS_SCHEMA).exists():
         lines = fuel.count()
         table = StoredTable(spark, folder, _COUNTS_SCHEMA, hashed_parts(PLACE, lines))
-        table.replace(key_totals(fuel, lines), gathered=True)
+        counts = key_totals(fuel, lines)
+        with scanning_by_rows(spark, lines):
+            table.replace(counts, gathered=True)
     return StoredTable.open(spark, folder)
 
 

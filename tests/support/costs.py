@@ -9,11 +9,12 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Costs:
-    """The rows shuffled in all, and the most bytes of memory and shuffled rows of one task."""
+    """The rows shuffled in all, and one task's most bytes of memory, rows taken and rows sent."""
 
     shuffled_rows: int = 0
     task_memory: int = 0
     task_rows: int = 0
+    task_sent_rows: int = 0
 
 
 @contextmanager
@@ -30,9 +31,11 @@ def costs_of_work(spark: SparkSession) -> Iterator[Costs]:
         if (summary := store.taskSummary(stage, 0, largest)).isDefined():
             memory = summary.get().peakExecutionMemory().head()
             rows = summary.get().shuffleReadMetrics().readRecords().head()
+            sent = summary.get().shuffleWriteMetrics().writeRecords().head()
             costs.shuffled_rows += store.lastStageAttempt(stage).shuffleWriteRecords()
             costs.task_memory = max(costs.task_memory, int(memory))
             costs.task_rows = max(costs.task_rows, int(rows))
+            costs.task_sent_rows = max(costs.task_sent_rows, int(sent))
 
 
 def _next_stage(spark: SparkSession) -> int:

@@ -79,6 +79,24 @@ def test_a_large_municipality_is_stored_without_meeting_in_one_task(spark, tmp_p
     assert table.read().selectExpr("count(*)", "sum(quantidade)").first() == (LINES / 2 + 10, LINES)
 
 
+@pytest.mark.parametrize("files", [1, 64])
+def test_storing_gives_a_reader_no_more_lines_as_the_tally_grows(
+    spark, configure, tmp_path, monkeypatch, files
+):
+    monkeypatch.setattr("fleetmix.operators.partitioning.ROWS_PER_SCAN_TASK", 1000)
+    configure("spark.sql.files.openCostInBytes", "4m")
+    for lines in (LINES, 4 * LINES):
+        path = str(tmp_path / f"fuel_{lines}")
+        writer = made_up_fuel(spark, lines, tasks=files).write
+        writer.option("parquet.block.size", 4096).parquet(path)
+        settings = spark.conf.getAll
+        with costs_of_work(spark) as costs:
+            table = stored_key_totals(f"{path}_stored", FUEL.load(spark, path))
+        assert 0 < costs.task_sent_rows < 2500
+        assert table.read().selectExpr("count(*)", "sum(quantidade)").first() == (lines, lines)
+        assert spark.conf.getAll == settings
+
+
 def test_merge_shuffles_the_tally_once(shuffles_per_line):
     assert shuffles_per_line("merge_fuel_revisions") < 1.25
 
