@@ -60,6 +60,11 @@ def lookup(
     return shuffled_lookup(rows, measured, keys, how)
 
 
+def fits_broadcast(table: Measured) -> bool:
+    """Whether a `lookup` that is not `sparse` would broadcast `table`, and so shuffle no rows."""
+    return table.bytes <= _COMPRESSION * _broadcast_threshold(table.frame.sparkSession)
+
+
 def shuffled_lookup(
     rows: DataFrame, table: DataFrame | Measured, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:

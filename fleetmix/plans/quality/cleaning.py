@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetmix.functions.calendar import is_year
 from fleetmix.functions.counts import is_blank, known_sum
 from fleetmix.functions.sql import derive, exprs, none_of, one_of, recode
-from fleetmix.operators.joins import has_hot_key, lookup
+from fleetmix.operators.joins import fits_broadcast, has_hot_key, lookup
 from fleetmix.operators.lineage import Measured, materialize, measure
+from fleetmix.operators.partitioning import scanning_by_rows
 from fleetmix.operators.totals import totals_in_parts
 from fleetmix.plans.lines import stack_tallies
 from fleetmix.plans.names.respelling import repaired_label, state_spellings
@@ -39,23 +40,16 @@ def store_cleaned(fuel: DataFrame, types: DataFrame, output_dir: str) -> None:
     with the first reason that applies as its `status`.
     """
     lines = stack_tallies(fuel, types, PLACE_YEAR)
+    sizes = fuel.count(), types.count()
     with scratch_scope():
         states, places, labels = _replacements(lines)
-        respelled = lookup(_with_hot(lines), states, ["uf"])
-        respelled = derive(respelled, clean_uf="coalesce(repaired_uf, uf)")
-        respelled = lookup(respelled, places, ["clean_uf", "municipio"])
-        respelled = derive(
-            lookup(respelled, labels, ["tally", "label"]),
-            raw="coalesce(repaired_label, label)",
-            clean_label=f"""IF(tally = 'fuel',
-                {recode("raw", FUEL_CLASSES)}, IF({one_of("raw", KEPT_TYPES)}, raw, NULL))""",
-            status=_STATUS,
-        )
-        names = {"uf": "clean_uf", "municipio": "coalesce(canonical, municipio)"}
-        clean = derive(respelled.where("status = 'clean'"), **names, label="clean_label")
-        save_stage(_totalled(clean, lines.count()), output_dir, CLEAN)
-        unusable = respelled.where("status != 'clean'").select(*_KEY, "vehicles")
-        save_stage(unusable, output_dir, QUARANTINE)
+        with scanning_by_rows(fuel.sparkSession, max(sizes)):
+            respelled = _respelled(_with_hot(lines), states, places, labels)
+            names = {"uf": "clean_uf", "municipio": "coalesce(canonical, municipio)"}
+            clean = derive(respelled.where("status = 'clean'"), **names, label="clean_label")
+            save_stage(_totalled(clean, sum(sizes)), output_dir, CLEAN)
+            unusable = respelled.where("status != 'clean'").select(*_KEY, "vehicles")
+            save_stage(unusable, output_dir, QUARANTINE)
         folder = output_folder(fuel.sparkSession, output_dir, RESPELLINGS)
         _as_one_list(states.frame, places.frame, labels.frame).write.parquet(folder, "overwrite")
 
@@ -90,6 +84,24 @@ def _replacements(lines: DataFrame) -> tuple[Measured, Measured, Measured]:
     return states, places, measure(repaired.where("label != repaired_label"))
 
 
+def _respelled(lines: DataFrame, states: Measured, places: Measured, labels: Measured) -> DataFrame:
+    """Add each line's `clean_uf`, `canonical` name if it changes, `clean_label` and `status`.
+
+    `places` grows with the data, but few lines have such a name. The others stay in the tasks that
+    read them: a join would gather them in fewer tasks, which spill before the lines are totalled.
+    """
+    respelled = derive(lookup(lines, states, ["uf"]), clean_uf="coalesce(repaired_uf, uf)")
+    sparse = not fits_broadcast(places)
+    respelled = lookup(respelled, places, ["clean_uf", "municipio"], sparse=sparse)
+    return derive(
+        lookup(respelled, labels, ["tally", "label"]),
+        raw="coalesce(repaired_label, label)",
+        clean_label=f"""IF(tally = 'fuel',
+            {recode("raw", FUEL_CLASSES)}, IF({one_of("raw", KEPT_TYPES)}, raw, NULL))""",
+        status=_STATUS,
+    )
+
+
 def _as_one_list(states: DataFrame, places: DataFrame, labels: DataFrame) -> DataFrame:
     """`field`, `written` and `replacement`; `within` is a name's state or a label's tally."""
     return (

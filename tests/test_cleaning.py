@@ -61,6 +61,25 @@ def test_cleaning_accounts_for_every_line(spark, data_dir):
     assert list(result.groupby("tally").lines.sum()) == sizes
 
 
+def test_odd_lines_are_cleaned_alike_when_no_respelling_is_broadcast(
+    spark, configure, awkward_dir, tmp_path
+):
+    paths = FUEL.path(awkward_dir), TYPES.path(awkward_dir)
+    expected = run_cleaning(spark, *paths, f"{tmp_path}/broadcast").toArrow()
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert_same_rows(run_cleaning(spark, *paths, f"{tmp_path}/filtered"), expected)
+    for table in ("clean_tallies", "quarantine", "respellings"):
+        assert_same_rows(
+            spark.read.parquet(f"{tmp_path}/filtered/{table}"),
+            spark.read.parquet(f"{tmp_path}/broadcast/{table}"),
+        )
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_empty_tallies_are_cleaned_without_broadcasts(spark, tmp_path):
+    assert_same_rows(queries.clean_municipal_tallies(spark, write_data_folder(tmp_path, {})), [])
+
+
 def test_csv_export_with_odd_headers_and_counts(spark, tmp_path):
     export = '﻿UF,uf,Qtd. Veículos,Típo,,ANO\n" a\r\n""b""",x, 1e3\t,NA,,0007\n,x,"1,5","",,\n'
     (tmp_path / "types.csv").write_bytes(export.encode())

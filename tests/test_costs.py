@@ -5,7 +5,7 @@ import pytest
 from fleetmix import queries
 from fleetmix.operators.joins import join_on, lookup
 from fleetmix.plans.ingest.exports import load_both_tallies, save_both_tallies
-from fleetmix.plans.quality.cleaning import run_cleaning
+from fleetmix.plans.quality.cleaning import run_cleaning, store_cleaned
 from fleetmix.plans.revisions.merge import stored_key_totals
 from fleetmix.sources.tables import FUEL, REVISIONS, TYPES
 from tests.support.compare import as_tuples, assert_same_rows, defined_rows
@@ -156,3 +156,26 @@ def test_cleaning_gives_a_task_no_more_lines_as_the_tallies_grow(spark, tmp_path
     readers = result.selectExpr("spark_partition_id() AS task", "status").where("status != 'clean'")
     for tasks in (writers, readers):
         assert tasks.toPandas().task.value_counts().max() < 3500
+
+
+@pytest.mark.parametrize("broadcast_threshold", ["1k", "10m"])
+def test_cleaning_holds_few_lines_per_task_whether_or_not_names_are_broadcast(
+    spark, configure, tmp_path, monkeypatch, broadcast_threshold
+):
+    monkeypatch.setattr("fleetmix.operators.partitioning.ROWS_PER_SCAN_TASK", 2500)
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_threshold)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    # One line of each made-up municipality spells its name in lower case.
+    place = "concat(IF(id % 100 = 0, 'vila ', 'VILA '), id DIV 100)"
+    lines = made_up_fuel(spark, 4 * LINES, place, tasks=40).replace("2001", "20x1")
+    lines.write.parquet(str(tmp_path / "fuel"))
+    fuel = FUEL.load(spark, tmp_path / "fuel")
+    splits = ["spark.sql.files.minPartitionNum", "spark.sql.files.openCostInBytes"]
+    settings = [spark.conf.get(key) for key in splits]
+    with costs_of_work(spark) as costs:
+        store_cleaned(fuel, fuel.toDF(*TYPES.columns).limit(0), str(tmp_path))
+    assert 0 < costs.task_sent_rows < 5000
+    assert costs.shuffled_rows < 1.25 * 4 * LINES
+    assert [spark.conf.get(key) for key in splits] == settings
+    clean = spark.read.parquet(str(tmp_path / "clean_tallies"))
+    assert clean.selectExpr("count(DISTINCT municipio)", "sum(lines)").first() == (800, 76_000)
