Order export_fuel_csv without shuffling its lines

Symptom: export_fuel_csv shuffled 283 MB for a 23 MB tally of 10.8 million lines.
Evidence: All of it was the range exchange of the sort by year and line number, although each year's lines already come in that order.
Fix: Each task writes a file per year, and the files are named by year and task. Records and their order stay the same, in more files. Tallies with over 32 different years, or that would give tiny files, are still sorted.
Effect: at 1 GB of input CPU 519 -> 425 s, shuffle 2.83 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.23 GB, longest task 7 -> 17 s, peak JVM execution memory of a task 369 -> 68 MB; at 6 GB of input CPU 2142 -> 1695 s, shuffle 16.96 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.73 -> 1.38 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 604 -> 68 MB; with hot keys, at 1 GB of input CPU 468 -> 423 s, shuffle 3.08 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.31 GB, longest task 7 -> 20 s, peak JVM execution memory of a task 369 -> 68 MB.

@@ -40,7 +40,9 @@ def publish_fuel_lines(fuel: DataFrame, output_dir: str) -> str:
     """
     numbered = derive(fuel, line="monotonically_increasing_id()")
     order = ["ano", "line"]
-    return write_csv_parts(numbered, output_dir, "fuel_tally", FUEL.columns, order)
+    return write_csv_parts(
+        numbered, output_dir, "fuel_tally", FUEL.columns, order, sorted_within_years=True
+    )
 
 
 def stage_both_tallies(spark: SparkSession, data_dir: str) -> DataFrame:

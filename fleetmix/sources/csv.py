@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmix.functions.counts import plain_number
-from fleetmix.functions.sql import derive
+from fleetmix.functions.sql import derive, exprs, listed
 from fleetmix.sources.folders import Folder, read_files
 from fleetmix.sources.paths import SharedPath, output_folder, scratch_folder, scratch_scope
+from fleetmix.sources.stages import YEARS_AT_ONCE, years_at_once
 
 RECORDS_PER_FILE = 5_000_000
+FEWEST_RECORDS_PER_FILE = 1_000
 
 _FORMAT = {
     "header": True,
@@ -35,17 +37,27 @@ _BUFFER_BYTES = 2**22
 
 
 def write_csv_parts(
-    rows: DataFrame, output_dir: str, name: str, columns: Sequence[str], order: Sequence[str]
+    rows: DataFrame,
+    output_dir: str,
+    name: str,
+    columns: Sequence[str],
+    order: Sequence[str],
+    *,
+    sorted_within_years: bool = False,
 ) -> str:
     """Write a table of any size to the folder `<name>_csv`, in place of an earlier one.
 
     Every file has a header. Taken by name, the files are sorted by `order` with nulls last; its
     later columns should tell rows apart, so that one year can spread over many tasks.
+
+    `sorted_within_years` says that `order` starts with the year, and that each year's rows already
+    come in that order. They are then not shuffled, unless that would give too many or tiny files.
     """
     folder = output_folder(rows.sparkSession, output_dir, f"{name}_csv")
-    ordered = rows.orderBy(*map(F.asc_nulls_last, order)).select(*columns)
-    writer = _as_text(ordered).write.options(**_FORMAT, maxRecordsPerFile=RECORDS_PER_FILE)
-    writer.mode("overwrite").csv(folder)
+    if sorted_within_years and (rank := _year_rank(rows, order[0])):
+        _write_by_year(rows.select(*columns, *exprs(year=rank)), folder)
+    else:
+        _part_files(rows.orderBy(*map(F.asc_nulls_last, order)).select(*columns)).csv(folder)
     return folder
 
 
@@ -113,6 +125,43 @@ def read_any_table(spark: SparkSession, path: str) -> DataFrame:
     return read_csv_table(spark, path) if is_csv else spark.read.parquet(str(path))
 
 
+def _year_rank(rows: DataFrame, year: str) -> str | None:
+    """The rank of a row's year, nulls last; none if a file per year and task would be too many."""
+    files = derive(rows, task="spark_partition_id()").groupBy(year, "task").count()
+    totals = files.groupBy(year).agg(*exprs(files="count(*)", records="sum(count)"))
+    # As text, a year that is not valid UTF-8 would change on its way to Python.
+    encoded = derive(totals, encoded=f"hex({year})")
+    years = encoded.orderBy(F.asc_nulls_last(year)).drop(year).take(YEARS_AT_ONCE + 1)
+    if not 0 < len(years) <= YEARS_AT_ONCE:
+        return None
+    if sum(y.records for y in years) < FEWEST_RECORDS_PER_FILE * sum(y.files for y in years):
+        return None
+    known = listed(f"string(X'{y.encoded}')" for y in years if y.encoded is not None)
+    return f"coalesce(array_position(array({known}), {year}), {len(years)})"
+
+
+def _write_by_year(rows: DataFrame, folder: str) -> None:
+    """Each task writes a file for each rank in `year`. Files are then named by rank and task."""
+    spark = rows.sparkSession
+    writer = _part_files(rows).partitionBy("year").option("partitionOverwriteMode", "static")
+    with years_at_once(spark):
+        # The output is complete only when its files have their final names.
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).csv(folder)
+    for entry in SharedPath(spark, folder).names():
+        if rank := entry.partition("year=")[2]:
+            written = SharedPath(spark, f"{folder}/{entry}")
+            for part in written.names():
+                target = f"{folder}/part-{int(rank):05}-{part.removeprefix('part-')}"
+                SharedPath(spark, f"{folder}/{entry}/{part}").move_to(target)
+            written.remove_emptied()
+    SharedPath(spark, f"{folder}/_SUCCESS").write_text("")
+
+
+def _part_files(rows: DataFrame) -> DataFrameWriter:
+    writer = _as_text(rows).write.options(**_FORMAT, maxRecordsPerFile=RECORDS_PER_FILE)
+    return writer.mode("overwrite")
+
+
 def _whole_files(rows: DataFrame, order: Sequence[str], *files: str) -> DataFrameWriter:
     ordered = rows.sortWithinPartitions(*files, *map(F.asc_nulls_last, order))
     return _as_text(ordered).write.options(**_FORMAT, maxRecordsPerFile=0, compression="none")

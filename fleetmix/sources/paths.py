@@ -84,6 +84,15 @@ class SharedPath:
         else:
             other._take_over(draft)
 
+    def move_to(self, target: str) -> None:
+        """Give this file the path `target`, which must be new and on the same file system."""
+        SharedPath(self._spark, target)._take_over(self)
+
+    def remove_emptied(self) -> None:
+        """Remove a folder that the caller has made and emptied. It fails if anything is left."""
+        with_content = False
+        self._fs.delete(self._path, with_content)
+
     def _draft(self) -> "SharedPath":
         return SharedPath(self._spark, f"{self._path.getParent()}/.{uuid.uuid4().hex}.draft")
 
@@ -119,7 +128,7 @@ class ScratchFolder(SharedPath):
     """A folder that all executors can reach, made under a fresh name in `spark.checkpoint.dir`.
 
     It lasts until the enclosing `scratch_scope` ends, or else the application. Nothing but such a
-    folder is ever removed.
+    folder is ever removed with its content.
     """
 
     def __init__(self, spark: SparkSession, purpose: str):

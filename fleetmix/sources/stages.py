@@ -35,7 +35,7 @@ def save_stage(rows: DataFrame, output_dir: str, name: str) -> None:
     """
     writer = derive(rows, year=YEAR_PART).write.option("partitionOverwriteMode", "static")
     folder = output_folder(rows.sparkSession, output_dir, name)
-    with _years_at_once(rows.sparkSession):
+    with years_at_once(rows.sparkSession):
         writer.parquet(folder, mode="overwrite", partitionBy="year")
 
 
@@ -54,8 +54,11 @@ def load_stage(
 
 
 @contextmanager
-def _years_at_once(spark: SparkSession) -> Iterator[None]:
-    """By default a task has one file open, and so first sorts all its rows by year in memory."""
+def years_at_once(spark: SparkSession) -> Iterator[None]:
+    """Let the block's tasks write to the files of `YEARS_AT_ONCE` years as their rows come.
+
+    By default a task has one file open, and so first sorts all its rows by year in memory.
+    """
     before = spark.conf.get(_OPEN_FILES, None)
     if int(before or 0) > YEARS_AT_ONCE:
         yield

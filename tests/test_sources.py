@@ -19,9 +19,10 @@ from fleetmix.sources.stages import OTHER_YEARS, load_stage, save_stage
 from fleetmix.sources.stored import StoredTable
 from fleetmix.sources.tables import FUEL, FUEL_WORKBOOKS
 from fleetmix.sources.xlsx import first_sheet
-from tests.support.compare import assert_same_rows
+from tests.support.compare import as_tuples, assert_same_rows
+from tests.support.costs import costs_of_work
 from tests.support.faults import Stopped, stopping_at
-from tests.support.tables import frame, read_rows
+from tests.support.tables import frame, read_rows, write_rows
 from tests.support.workbooks import workbook, workbook_from_xml
 
 SCHEMA = "ano string, n bigint"
@@ -106,6 +107,70 @@ def test_export_is_sorted_across_files_that_each_have_a_header(spark, awkward_di
     assert "".join(records for _, records in parts) == expected
 
 
+def exported_bytes(folder):
+    """The records of a complete export, with its files taken by name."""
+    entries = sorted(entry for entry in Path(folder).iterdir() if entry.suffix != ".crc")
+    assert entries[0].name == "_SUCCESS"
+    parts = [part.read_bytes().split(b"\n", 1) for part in entries[1:]]
+    assert {header for header, _ in parts} == {b"uf,municipio,combustivel,quantidade,ano"}
+    return b"".join(records for _, records in parts)
+
+
+def records_by_year(lines):
+    ordered = sorted(lines, key=lambda line: (line[4] is None, line[4] or ""))
+    return "".join(",".join(map(csv_field, line)) + "\n" for line in ordered).encode()
+
+
+@pytest.fixture
+def tiny_files_allowed(monkeypatch):
+    monkeypatch.setattr("fleetmix.sources.csv.FEWEST_RECORDS_PER_FILE", 0)
+
+
+def test_export_orders_lines_without_shuffling_them(spark, tmp_path):
+    years = ["2021", None, "2019", "2021"]
+    for file in range(3):
+        lines = [("SUL", f"{file} {n}", "DIESEL", n, years[n % 4]) for n in range(8000)]
+        write_rows(tmp_path / "fuel" / f"{file}.parquet", FUEL, lines)
+    fuel = FUEL.load(spark, tmp_path / "fuel")
+    with costs_of_work(spark) as costs:
+        folder = publish_fuel_lines(fuel, str(tmp_path))
+    assert costs.shuffled_rows < 100
+    assert exported_bytes(folder) == records_by_year(as_tuples(fuel))
+
+
+@pytest.mark.usefixtures("tiny_files_allowed")
+def test_unshuffled_export_of_odd_lines_replaces_a_stopped_one(
+    spark, configure, awkward_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("fleetmix.sources.csv.RECORDS_PER_FILE", 200)
+    configure("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    fuel = FUEL.read(spark, awkward_dir)
+    with stopping_at(SharedPath, "move_to", call=5), pytest.raises(Stopped):
+        publish_fuel_lines(fuel, str(tmp_path))
+    assert not list(tmp_path.rglob("_SUCCESS"))
+    for _ in range(2):
+        folder = publish_fuel_lines(fuel, str(tmp_path))
+        assert exported_bytes(folder) == records_by_year(read_rows(FUEL, awkward_dir))
+
+
+@pytest.mark.usefixtures("tiny_files_allowed")
+@pytest.mark.parametrize("years", [0, 1, 32, 33])
+def test_export_is_ordered_with_any_number_of_years(spark, tmp_path, years):
+    lines = [(None, "", None, n, str(y) if y else None) for n in (2.0, 1.0) for y in range(years)]
+    write_rows(tmp_path / "fuel", FUEL, lines)
+    folder = publish_fuel_lines(FUEL.load(spark, tmp_path / "fuel"), str(tmp_path))
+    assert exported_bytes(folder) == records_by_year(lines)
+
+
+@pytest.mark.usefixtures("tiny_files_allowed")
+def test_export_orders_years_that_are_not_valid_text_by_their_bytes(spark, tmp_path):
+    # The corrupted years are made up.
+    lines = [("SUL", "A", "DIESEL", n, year) for n, year in enumerate(["FF", "32", "FE", "FF"])]
+    fuel = frame(spark, FUEL.schema, lines).selectExpr(*FUEL.columns[:4], "string(unhex(ano)) ano")
+    records = exported_bytes(publish_fuel_lines(fuel, str(tmp_path))).splitlines()
+    assert [record.split(b",")[3] for record in records] == [b"1", b"2", b"0", b"3"]
+
+
 def test_one_year_of_a_stage_loads_without_the_others(spark, tmp_path):
     rows = [("2019", 1), ("2020", 2), ("0007", 3), ("", 4), (None, 5), ("a/b" * 200, 6)]
     save_stage(frame(spark, SCHEMA, [("1999", 0)]), str(tmp_path), "counts")
