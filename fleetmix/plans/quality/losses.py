Keep single lines out of the shuffles of repeated_fuel_keys

Symptom: repeated_fuel_keys shuffled 123 MB for a 23 MB tally, although fewer than one key in a hundred repeats.
Evidence: Counting sent one hash per key: 9.6 million rows and 109 MB. Once the repeated keys outgrew a broadcast, the join shuffled every line as well.
Fix: Count one row per municipality and year, with a column per usual label; one more scan picks those labels, or none if wide rows would cost more. Beyond the broadcast limit, a bounded Bloom filter keeps most single lines out of the join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 384 -> 400 s, shuffle 1.22 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.40 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 638 -> 185 MB; at 6 GB of input CPU 2103 -> 1574 s, shuffle 35.77 -> 3.27 GB, spill 0.00 -> 0.00 GB, read 2.39 -> 4.26 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 638 -> 503 MB; with hot keys, at 1 GB of input CPU 437 -> 330 s, shuffle 1.13 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.64 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 570 -> 168 MB.

@@ -3,12 +3,13 @@
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetmix.functions.counts import finite, is_blank, known_sum
 from fleetmix.functions.sql import derive, exprs, listed, one_of
 from fleetmix.functions.text import nearest_label
-from fleetmix.operators.joins import lookup
-from fleetmix.operators.lineage import materialize
+from fleetmix.operators.joins import fits_broadcast, lookup
+from fleetmix.operators.lineage import materialize, measure
 from fleetmix.operators.reshape import unstack
 from fleetmix.plans.lines import (
     FUEL_CLASS,
@@ -22,7 +23,11 @@ from fleetmix.sources.tables import FUEL, TYPES, read_tallies
 from fleetmix.vocabulary import CLASS_OF_LABEL, FUEL_KEY, KEPT_TYPES, PLACE_YEAR, STATE_YEAR
 
 MAX_TYPOS = 2
+MOST_LABEL_COLUMNS = 32
 
+# In an aggregation, a row of a hash and a count takes as much memory as so many further counts.
+_COUNTS_PER_ROW = 6
+_KEY_HASH = "xxhash64(report, combustivel)"
 _BLANK_AND_KNOWN = {"blanks": f"count_if({is_blank('vehicles')})", "known": known_sum("vehicles")}
 
 
@@ -102,12 +107,14 @@ def unknown_labels(lines: DataFrame, label: str, count: str, known: Collection[s
 def repeated_keys(fuel: DataFrame) -> DataFrame:
     """Keys with several lines. `surplus` is the vehicles that exact copies add to them.
 
-    Most keys have one line. Counting key hashes rules those out, so their text is never shuffled.
+    Most keys have one line. Counting key hashes rules those out, so their text is seldom shuffled.
+    A `report` is the hash of a municipality and year.
     """
-    lines = derive(fuel, quantidade=finite("quantidade"), key=f"xxhash64({listed(FUEL_KEY)})")
-    repeated = lines.groupBy("key").count().where("count > 1").select("key")
+    reported = derive(fuel, report=f"xxhash64({listed(PLACE_YEAR)})")
+    lines = derive(reported, quantidade=finite("quantidade"), key=_KEY_HASH)
+    repeated = measure(_repeated_hashes(lines))
     values = (
-        lookup(lines, repeated, ["key"], "semi")
+        lookup(lines.drop("report"), repeated, ["key"], "semi", sparse=not fits_broadcast(repeated))
         .groupBy(*FUEL_KEY, "quantidade")
         .agg(*exprs(copies="count(*)"))
     )
@@ -143,3 +150,47 @@ def match_unknown_type_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_fuel_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the keys that the fuel tally reports more than once."""
     return repeated_keys(FUEL.read(spark, data_dir))
+
+
+def _repeated_hashes(lines: DataFrame) -> DataFrame:
+    """The hashed `key` of each `report` and label that has several lines.
+
+    The `_usual_labels` are counted side by side, so that a task sends one row for all of a report's
+    lines with them. Any other label, or none, has a row of its own, and is counted in column 0.
+    """
+    labels = _usual_labels(lines)
+    if not labels:
+        return lines.groupBy("key").count().where("count > 1").select("key")
+    usual = F.lit(labels)
+    placed = derive(
+        lines.select("report", "combustivel", usual.alias("usual")),
+        column="coalesce(array_position(usual, combustivel), 0)",
+        other="IF(column = 0, combustivel, NULL)",
+    )
+    counts = listed(f"count_if(column = {column})" for column in range(len(labels) + 1))
+    wide = placed.groupBy("report", "other").agg(*exprs(counts=f"array({counts})"))
+    long = wide.selectExpr("report", "other", "posexplode(counts) AS (column, lines)")
+    repeated = long.where("lines > 1").withColumn("usual", usual)
+    labelled = derive(repeated, combustivel="IF(column = 0, other, get(usual, column - 1))")
+    return labelled.select(*exprs(key=_KEY_HASH))
+
+
+def _usual_labels(lines: DataFrame) -> list[str]:
+    """The labels that are cheaper to count in columns than in rows. Any choice counts right.
+
+    Sheets list a municipality's yearly report in one piece. Where its lines are scattered over many
+    tasks instead, wide rows would stay mostly empty, and no label is chosen.
+    """
+    estimates = exprs(
+        size="count(*)",
+        reports="approx_count_distinct(report)",
+        keys="approx_count_distinct(key)",
+        commonest=f"approx_top_k(combustivel, {MOST_LABEL_COLUMNS})",
+    )
+    per_task = derive(lines, report="xxhash64(report, spark_partition_id())")
+    size, reports, keys, commonest = derive(per_task, key=_KEY_HASH).agg(*estimates).first()
+    fewest = reports / MOST_LABEL_COLUMNS
+    usual = {label: count for label, count in commonest if label is not None and count >= fewest}
+    wide_rows = reports + size - sum(usual.values())
+    is_cheaper = wide_rows * (_COUNTS_PER_ROW + len(usual)) < keys * _COUNTS_PER_ROW
+    return list(usual) if is_cheaper else []
